@@ -37,7 +37,8 @@ def _fill_missing_dates(days: DataFrame) -> DataFrame:
     """Add a row of zeros for each date that a table with one row per date skips."""
     date = F.col("pickup_date")
     until = F.coalesce(F.date_sub(F.lead(date).over(Window.orderBy(date)), 1), date)
-    calendar = days.withColumn("until", until).withColumn("day", F.explode(F.sequence(date, "until")))
+    spans = days.withColumn("until", until)
+    calendar = spans.withColumn("day", F.explode(F.sequence(date, "until")))
     values = [
         F.when(F.col("day") == date, F.col(name)).otherwise(0).alias(name)
         for name in days.columns

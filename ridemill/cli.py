@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridemill.errors import RidemillError, SettingsError
 from ridemill.named_queries import all_queries
 from ridemill.operators.filters import TripFilter
-from ridemill.plans import database_load, load, maintenance, quarantine, recovery
+from ridemill.plans import database_load, load, quarantine, recovery
 from ridemill.plans.resumable import ResumableLoad
 from ridemill.quality.deliveries import column_profile
 from ridemill.reports import metrics, monitor, rankings
@@ -103,7 +103,10 @@ def _load_database(spark: SparkSession, options: Options) -> list[load.LoadRepor
     database = Database(spark, settings)
     if options.create_tables:
         database.create_tables()
-    return [database_load.load_into_database(database, read_delivery(spark, options.source))]
+    report = database_load.load_into_database(database, read_delivery(spark, options.source))
+    if options.create_tables:
+        database.create_indexes()
+    return [report]
 
 
 def _stream(spark: SparkSession, options: Options) -> list[object]:
@@ -247,7 +250,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("name", nargs="?")
     _add_setting(options, "data-dir", "folder with the deliveries and tables")
     options.add_argument("--output", metavar="FOLDER", help="new folder for the exported result")
-    options.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
+    options.add_argument("--format", choices=exports.FORMAT_OPTIONS, default="parquet")
     return parser
 
 

@@ -30,9 +30,14 @@ FAR_TRIP_MILES = 30
 HIGH_PAY = 80
 
 
+def holds(condition: Column) -> Column:
+    """Whether a condition is true, with null counting as false."""
+    return F.coalesce(condition, F.lit(False))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
-    """Whether at least one condition is true; a null condition counts as false."""
-    return F.coalesce(reduce(operator.or_, conditions), F.lit(False))
+    """Whether at least one of the conditions `holds`."""
+    return holds(reduce(operator.or_, conditions))
 
 
 def first_broken(conditions: Mapping[str, Column]) -> Column:
@@ -45,18 +50,16 @@ def missing_field() -> Column:
     return any_of(F.isnull(name) for name in (*RIDE, "trip_miles"))
 
 
-def _not_within(name: str, limit: int) -> Column:
-    return F.coalesce((F.col(name) <= 0) | (F.col(name) > limit), F.lit(True))
-
-
 def bad_miles() -> Column:
-    """The distance is not above zero and at most `MAX_MILES`."""
-    return _not_within("trip_miles", MAX_MILES)
+    """The distance is missing, not above zero or above `MAX_MILES`."""
+    miles = F.col("trip_miles")
+    return ~holds((miles > 0) & (miles <= MAX_MILES))
 
 
 def bad_duration() -> Column:
-    """The duration is not above zero and at most `MAX_MINUTES`."""
-    return _not_within("trip_duration_minutes", MAX_MINUTES)
+    """The duration is missing, not above zero or above `MAX_MINUTES`."""
+    forwards = F.col("dropoff_datetime") > F.col("pickup_datetime")
+    return ~holds(forwards & (F.col("trip_duration_minutes") <= MAX_MINUTES))
 
 
 def negative_amount() -> Column:
@@ -77,7 +80,7 @@ def cleaning_rules() -> dict[str, Column]:
 def storage_constraints() -> dict[str, Column]:
     """The ways in which a valid trip, rounded or not, can exceed the fact table's columns."""
     return {
-        "license_length": any_of([F.length(LICENSE) > MAX_LICENSE_LENGTH]),
+        "license_length": holds(F.length(LICENSE) > MAX_LICENSE_LENGTH),
         "zone_range": any_of(~F.col(name).between(*ZONE_RANGE) for name in ROUTE),
         "amount_overflow": any_of(round_to_hundredths(name) >= AMOUNT_LIMIT for name in AMOUNTS),
     }
@@ -90,22 +93,22 @@ def lacks_required_value() -> Column:
 
 def is_long_trip() -> Column:
     """The trip took more than `LONG_TRIP_MINUTES`."""
-    return any_of([F.col("trip_duration_minutes") > LONG_TRIP_MINUTES])
+    return holds(F.col("trip_duration_minutes") > LONG_TRIP_MINUTES)
 
 
 def is_far_trip() -> Column:
     """The trip covered more than `FAR_TRIP_MILES`."""
-    return any_of([F.col("trip_miles") > FAR_TRIP_MILES])
+    return holds(F.col("trip_miles") > FAR_TRIP_MILES)
 
 
 def is_highly_paid() -> Column:
     """The trip paid more than `HIGH_PAY`."""
-    return any_of([F.col("driver_pay") > HIGH_PAY])
+    return holds(F.col("driver_pay") > HIGH_PAY)
 
 
 def is_tipped() -> Column:
     """The trip has a tip above zero."""
-    return any_of([F.col("tips") > 0])
+    return holds(F.col("tips") > 0)
 
 
 def has_zero_tip() -> Column:

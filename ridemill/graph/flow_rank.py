@@ -4,13 +4,13 @@ from collections import deque
 from collections.abc import Callable
 
 import numpy as np
-import pyarrow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemill.operators.grouping import count_trips
 from ridemill.operators.lineage import checkpoint
 from ridemill.schemas import ROUTE
+from ridemill.sources.literals import number_array
 
 DAMPING = 0.85
 TOLERANCE = 1e-11
@@ -65,15 +65,14 @@ def zone_flow_rank(
     zones = traffic.toArrow().sort_by("location_id")
     if not len(zones):
         return traffic.withColumn("score", F.lit(0.0))
-    ids, pickups = zones["location_id"].to_numpy(), zones["pickups"].to_numpy()
-    inflow = F.sum(F.col("trips") * F.col("score_per_trip")).alias("inflow")
+    ids, pickups = zones["location_id"].to_numpy().astype(int), zones["pickups"].to_numpy()
 
     def walk_one_step(scores: np.ndarray) -> np.ndarray:
-        outflow = {"pu_location_id": ids, "score_per_trip": scores / np.maximum(pickups, 1)}
-        flows = routes.join(
-            F.broadcast(spark.createDataFrame(pyarrow.table(outflow))), "pu_location_id"
-        )
-        arrivals = flows.groupBy("do_location_id").agg(inflow).toArrow()
+        score_per_trip = np.zeros(ids[-1] - ids[0] + 1)
+        score_per_trip[ids - ids[0]] = scores / np.maximum(pickups, 1)
+        origin = F.col("pu_location_id").cast("int") - int(ids[0])
+        inflow = F.sum(F.col("trips") * number_array(score_per_trip)[origin])
+        arrivals = routes.groupBy("do_location_id").agg(inflow.alias("inflow")).toArrow()
         followed = np.zeros(len(ids))
         followed[np.searchsorted(ids, arrivals["do_location_id"])] = arrivals["inflow"]
         return damping * followed + (1 - damping * followed.sum()) / len(ids)

@@ -29,7 +29,8 @@ def service_areas(links: DataFrame) -> DataFrame:
     )
 
     def with_walk_ahead(rows: DataFrame) -> DataFrame:
-        onward = rows.select("location_id", "ahead", "lowest").toDF("ahead", "beyond", "lowest_beyond")
+        walked = rows.select("location_id", "ahead", "lowest")
+        onward = walked.toDF("ahead", "beyond", "lowest_beyond")
         return rows.join(sized_for_join(onward, zone_count), "ahead")
 
     for _ in range(zone_count.bit_length()):

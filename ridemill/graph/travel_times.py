@@ -40,7 +40,8 @@ def fastest_chains(legs: DataFrame) -> DataFrame:
     # A chain has fewer than MAX_ZONES legs, so one number can order by time and then by legs.
     cost = to_hundredths("direct_minutes") * MAX_ZONES + 1
     direct, leg_count = checkpoint_and_count(legs.withColumn("cost", cost))
-    next_legs = sized_for_join(direct.select(*PAIR, "cost").toDF("via", "to", "leg_cost"), leg_count)
+    onward = direct.select(*PAIR, "cost").toDF("via", "to", "leg_cost")
+    next_legs = sized_for_join(onward, leg_count)
 
     best, improved = direct.select(*PAIR, "cost", F.lit(True).alias("improved")), leg_count
     while improved:

@@ -75,7 +75,8 @@ def _fit(rows: DataFrame, usable: Mapping[str, Column]) -> dict[str, Norm]:
     def upper_triangle(check: str) -> Column:
         terms = [*_terms(check), F.col(check)]
         pairs = zip(*np.triu_indices(len(terms)))
-        return F.array(*(F.avg(F.when(F.col(f"use_{check}"), terms[i] * terms[j])) for i, j in pairs))
+        used = F.col(f"use_{check}")
+        return F.array(*(F.avg(F.when(used, terms[i] * terms[j])) for i, j in pairs))
 
     marked = rows.withColumns({f"use_{check}": condition for check, condition in usable.items()})
     norms = {}

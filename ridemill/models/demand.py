@@ -55,7 +55,8 @@ def _zone_pattern(history: DataFrame) -> DataFrame:
 def forecast_demand(training: DataFrame, first_day: int, days: int) -> DataFrame:
     """`forecast_trips` for each known zone and each hour of `days` days, from day `first_day`."""
     history = checkpoint(_with_slots(count_trips(training, *ZONE_HOUR)))
-    dates = F.sequence(*(F.date_from_unix_date(F.lit(day)) for day in (first_day, first_day + days - 1)))
+    first_date = F.date_from_unix_date(F.lit(first_day))
+    dates = F.sequence(first_date, F.date_add(first_date, days - 1))
     hours = F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)).cast("array<short>")
     horizon = (
         history.select("pu_location_id")

@@ -5,8 +5,6 @@ three equations are then solved exactly as well, so whether they have a unique s
 without a tolerance, and the order of the rows cannot matter.
 """
 
-from itertools import combinations_with_replacement
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,18 +15,22 @@ MIN_TRIPS = 30
 
 # The variables of the regression z = base + a·x + b·y.
 VARIABLES = {"x": "trip_miles", "y": "trip_duration_minutes", "z": "driver_pay"}
+PRODUCTS = ("xx", "xy", "xz", "yy", "yz", "zz")
+
+# In hundredths. Products of offsets stay below 2^20, so a long can add up 2^43 of them.
+CELL_SIZE = 1024
+
+FIT_TYPE = "base_pay double, pay_per_mile double, pay_per_minute double, rmse double"
 
 
 def _solve(sums: Column) -> Column:
     """The fit from a licence's sums. Its products exceed 38 digits, so Python computes them."""
 
-    @F.udf("base_pay double, pay_per_mile double, pay_per_minute double, rmse double", useArrow=True)
+    @F.udf(FIT_TYPE, useArrow=False)
     def solve(row):
         total = {name: int(value) for name, value in row.asDict().items()}
         n = total["trips"]
-        xx, xy, xz, yy, yz, zz = (
-            n * total[a + b] - total[a] * total[b] for a, b in ("xx", "xy", "xz", "yy", "yz", "zz")
-        )
+        xx, xy, xz, yy, yz, zz = (n * total[a + b] - total[a] * total[b] for a, b in PRODUCTS)
         determinant = xx * yy - xy * xy
         if not determinant:
             return None, None, None, None
@@ -45,18 +47,35 @@ def _solve(sums: Column) -> Column:
     return solve(sums)
 
 
-def fit_driver_pay(fact: DataFrame, min_trips: int = MIN_TRIPS) -> DataFrame:
-    """The fit and its error for each licence with enough paid trips; null where it isn't unique."""
-    values = fact.where(F.isnotnull("driver_pay")).select(
-        LICENSE,
-        *(to_hundredths(column).cast("decimal(11,0)").alias(name) for name, column in VARIABLES.items()),
+def _exact_sums(paid: DataFrame) -> DataFrame:
+    """Per licence: `trips`, the sum of each variable and the sum of each product of two.
+
+    Products can overflow a long, and wide decimals are five times slower. So trips are first
+    summed per cell of a grid, by their small offsets from its corner, and only the cells are
+    added up as decimals.
+    """
+    values = {name: to_hundredths(column) for name, column in VARIABLES.items()}
+    offsets = {name: F.pmod(value, F.lit(CELL_SIZE)) for name, value in values.items()}
+    corners = [(values[name] - offsets[name]).alias(f"corner_{name}") for name in VARIABLES]
+    cells = paid.groupBy(LICENSE, *corners).agg(
+        F.count("*").alias("trips"),
+        *(F.sum(offsets[a]).alias(a) for a in VARIABLES),
+        *(F.sum(offsets[a] * offsets[b]).alias(a + b) for a, b in PRODUCTS),
     )
-    products = [
-        F.sum(F.col(a) * F.col(b)).alias(a + b) for a, b in combinations_with_replacement(VARIABLES, 2)
-    ]
-    sums = values.groupBy(LICENSE).agg(
-        F.count("*").alias("trips"), *(F.sum(name).alias(name) for name in VARIABLES), *products
+    corner = {name: F.col(f"corner_{name}").cast("decimal(11,0)") for name in VARIABLES}
+    total = {name: corner[name] * F.col("trips") + F.col(name) for name in VARIABLES}
+    return cells.groupBy(LICENSE).agg(
+        F.sum("trips").alias("trips"),
+        *(F.sum(total[a]).alias(a) for a in VARIABLES),
+        *(
+            F.sum(corner[a] * total[b] + corner[b] * F.col(a) + F.col(a + b)).alias(a + b)
+            for a, b in PRODUCTS
+        ),
     )
-    fit = _solve(F.struct(*(name for name in sums.columns if name != LICENSE)))
-    fitted = sums.where(F.col("trips") >= min_trips).withColumn("fit", fit)
-    return fitted.select(LICENSE, "trips", "fit.*")
+
+
+def fit_driver_pay(fact: DataFrame, min_trips: int = MIN_TRIPS) -> DataFrame:
+    """The fit and its error for each licence with enough paid trips; null where it isn't unique."""
+    sums = _exact_sums(fact.where(F.isnotnull("driver_pay"))).where(F.col("trips") >= min_trips)
+    fit = _solve(F.struct("trips", *VARIABLES, *PRODUCTS))
+    return sums.withColumn("fit", fit).select(LICENSE, "trips", "fit.*")

@@ -11,13 +11,14 @@ from ridemill.sources.literals import number_array
 
 CLUSTERS = 4
 
-# Centres that move less than this have settled; it only absorbs the order of summation.
-SETTLED = 1e-12
+# Distances below this are rounding noise: the mean of equal profiles is not exactly that profile.
+NOISE = 1e-10
 
 
 def hourly_profiles(fact: DataFrame) -> DataFrame:
     """Each pickup zone's `trips` and its `profile`: their shares by hour of the day."""
-    by_hour = F.map_from_entries(F.collect_list(F.struct(F.col("pickup_hour").cast("int"), "trips")))
+    hour_and_trips = F.struct(F.col("pickup_hour").cast("int"), "trips")
+    by_hour = F.map_from_entries(F.collect_list(hour_and_trips))
     zones = (
         count_trips(fact, "pu_location_id", "pickup_hour")
         .groupBy("pu_location_id")
@@ -49,7 +50,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
         "cluster_id": F.array_position("distances", F.array_min("distances")).cast("int"),
         "distance": F.sqrt(F.array_min("distances")),
     }
-    misfit = (F.col("distance") * F.sqrt("trips")).alias("misfit")
+    misfit = ((F.col("distance") - NOISE) * F.sqrt("trips")).alias("misfit")
     description = [
         F.min("pu_location_id").alias("lowest_zone"),
         F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY))).alias("centre"),
@@ -70,6 +71,6 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
         worst = max(cluster.worst for cluster in found)
         if len(centres) < clusters and worst.misfit > 0:
             centres.append(worst.profile)
-        if len(centres) == len(previous) and np.allclose(centres, previous, rtol=0, atol=SETTLED):
+        if len(centres) == len(previous) and np.allclose(centres, previous, rtol=0, atol=NOISE):
             break
     return assign(centres).select("pu_location_id", "trips", "cluster_id", "distance")

@@ -25,9 +25,9 @@ def pickup_days() -> Column:
     return F.collect_set(F.unix_date("pickup_date"))
 
 
-def days_of(rows: DataFrame) -> list[int]:
-    """The `pickup_days` of `rows`."""
-    return rows.agg(pickup_days()).first()[0]
+def size_and_days(rows: DataFrame) -> tuple[int, list[int]]:
+    """The number of rows and their `pickup_days`."""
+    return tuple(rows.agg(F.count("*"), pickup_days()).first())
 
 
 def on_days(days: Sequence[int]) -> Column:

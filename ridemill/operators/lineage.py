@@ -25,13 +25,18 @@ def checkpoint_and_count(rows: DataFrame, condition: Column | None = None) -> tu
     return stored, seen.get["rows"]
 
 
+def fits_broadcast(row_count: int) -> bool:
+    """Whether a narrow table with this measured number of rows may be sent to every executor."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def sized_for_join(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark one side of a join for broadcast if its measured `row_count` allows it.
 
     A broadcast spares the other side its shuffle. Beyond `MAX_BROADCAST_ROWS` the join shuffles
     both sides, and adaptive execution splits the partitions of frequent keys.
     """
-    return rows.hint("broadcast" if row_count <= MAX_BROADCAST_ROWS else "merge")
+    return rows.hint("broadcast" if fits_broadcast(row_count) else "merge")
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

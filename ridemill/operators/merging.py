@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemill.operators.layout import on_days
-from ridemill.operators.lineage import lookup_table
+from ridemill.operators.lineage import fits_broadcast, lookup_table
 from ridemill.schemas import LICENSE, STORED_TRIP_SCHEMA
 
 # Equal trips agree on all three. With the key alone, a table of a billion trips would already
@@ -19,13 +19,19 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
     return trips.dropDuplicates(TRIP_IDENTITY)
 
 
-def unseen_trips(trips: DataFrame, stored: DataFrame, days: Sequence[int]) -> DataFrame:
-    """One row for each cleaned trip that `stored` lacks.
+def unseen_trips(
+    trips: DataFrame, stored: DataFrame, row_count: int, days: Sequence[int]
+) -> DataFrame:
+    """One row for each cleaned trip that `stored` lacks, given the trips' count and pickup days.
 
-    `days` are the trips' pickup days. A key that cleaning computed can only be stored under its
-    own date, so the cost depends on the batch and not on how much history the table holds.
+    A key that cleaning computed can only be stored under its own date, so no other date is read,
+    however much history the table holds. A small batch goes further: its keys are broadcast, so a
+    few late trips do not make Spark shuffle the stored keys of all their dates.
     """
     known = stored.where(on_days(days)).select(*TRIP_IDENTITY)
+    if fits_broadcast(row_count):
+        batch_keys = F.broadcast(trips.select("trip_key"))
+        known = F.broadcast(known.join(batch_keys, "trip_key", "left_semi"))
     return distinct_trips(trips).join(known, TRIP_IDENTITY, "left_anti").select(*trips.columns)
 
 

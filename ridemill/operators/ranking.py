@@ -23,7 +23,8 @@ def in_order(report: DataFrame, *order: Column | str) -> DataFrame:
 
 def ranked(rows: DataFrame, order: Order) -> DataFrame:
     """Sort a report of bounded size and number its rows in a leading `rank` column."""
-    return rows.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+    rank = F.row_number().over(Window.orderBy(*order))
+    return rows.select(rank.alias("rank"), "*").orderBy(*order)
 
 
 def top(rows: DataFrame, order: Order, count: int) -> DataFrame:

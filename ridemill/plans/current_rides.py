@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType
 
 from ridemill.functions.rules import lacks_required_value
-from ridemill.operators.layout import days_of, on_days
-from ridemill.operators.lineage import checkpoint
+from ridemill.operators.layout import on_days, size_and_days
+from ridemill.operators.lineage import checkpoint, sized_for_join
 from ridemill.operators.merging import known_keys
 from ridemill.schemas import FACT_SCHEMA, RIDE, schema_of
 from ridemill.sources.catalog import Namespace, PartitionedTable
@@ -43,6 +43,20 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return versions.groupBy(*RIDE).agg(latest).select(*RIDE, "latest.*")
 
 
+def _dated(rides: DataFrame) -> DataFrame:
+    return rides.withColumn("pickup_date", F.col("pickup_datetime").cast("date"))
+
+
+def _join_on_ride(stored: DataFrame, others: DataFrame, other_count: int, how: str) -> DataFrame:
+    return stored.join(sized_for_join(others.select(*RIDE), other_count), list(RIDE), how)
+
+
+def _newer_than(offered: DataFrame, held: DataFrame) -> DataFrame:
+    version = F.struct(*VERSION_ORDER)
+    compared = offered.join(held.select(*RIDE, version.alias("held")), list(RIDE), "left")
+    return compared.where(F.isnull("held") | (version > F.col("held"))).drop("held")
+
+
 class CurrentRides:
     """The stored table, partitioned by the date of the pickup, which all versions share."""
 
@@ -54,25 +68,26 @@ class CurrentRides:
         """One row per ride."""
         return self._table.read().drop("pickup_date")
 
-    def build(self, fact: DataFrame) -> int:
-        """Write the rides of all the fact table's dates afresh and return their number."""
+    def build(self, fact: DataFrame) -> None:
+        """Write the rides of all the fact table's dates afresh."""
         with self._table.lock():
             self._table.create()
-            return self._write(stored_versions(fact))
+            self._table.replace_partitions(_dated(latest_versions(stored_versions(fact))))
 
     def upsert(self, versions: DataFrame) -> int:
-        """Update corrected rides and insert new ones; return the number of rows rewritten.
+        """Update corrected rides and insert new ones; return how many rides changed.
 
-        Only the dates of the given versions are read and rewritten.
+        Only the dates of the given versions are read, and only those with a change are rewritten.
         """
-        updates = checkpoint(self._dated(versions))
+        offered = checkpoint(_dated(latest_versions(versions)))
+        size, days = size_and_days(offered)
         with self._table.lock():
-            affected = self._table.read().where(on_days(days_of(updates)))
-            return self._write(affected.unionByName(updates))
-
-    @staticmethod
-    def _dated(rides: DataFrame) -> DataFrame:
-        return rides.withColumn("pickup_date", F.col("pickup_datetime").cast("date"))
-
-    def _write(self, versions: DataFrame) -> int:
-        return self._table.replace_partitions(self._dated(latest_versions(versions)))
+            self._table.recover_partitions()
+            stored = self._table.read()
+            held = _join_on_ride(stored.where(on_days(days)), offered, size, "left_semi")
+            changes = checkpoint(_newer_than(offered, held))
+            size, days = size_and_days(changes)
+            if size:
+                rest = _join_on_ride(stored.where(on_days(days)), changes, size, "left_anti")
+                self._table.replace_partitions(rest.unionByName(changes))
+        return size

@@ -31,6 +31,8 @@ from ridemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+COUNTER_COLUMNS = "rows_read long, rows_kept long, rows_inserted long"
+
 
 @dataclass(frozen=True)
 class StagedBatch:
@@ -113,7 +115,8 @@ def merge_batch(
         with warehouse.fact.lock():
             warehouse.fact.recover_partitions()
             staged = warehouse.staging.read(batch.batch_id).drop("load_batch_id", "loaded_at")
-            new_trips = unseen_trips(staged, warehouse.fact.read(), batch.pickup_days)
+            stored = warehouse.fact.read()
+            new_trips = unseen_trips(staged, stored, batch.rows_kept, batch.pickup_days)
             inserted = warehouse.fact.insert(new_trips, load_time)
             warehouse.staging.remove([batch.batch_id])
     report = LoadReport(batch.batch_id, batch.rows_read, batch.rows_kept, inserted)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridemill.functions.measures import figures_of_tallies, tallies
-from ridemill.operators.layout import days_of, on_days
-from ridemill.operators.lineage import checkpoint_and_count
+from ridemill.operators.layout import on_days, size_and_days
+from ridemill.operators.lineage import checkpoint
 from ridemill.schemas import ROUTE
 from ridemill.sources.catalog import Namespace
 from ridemill.sources.warehouse import FactTable
@@ -62,7 +62,7 @@ def describe_layout(stored: DataFrame) -> DataFrame:
             F.bool_and("follows").alias("sorted"),
         )
     )
-    dates, unsorted_dates = checkpoint_and_count(per_date, ~F.col("sorted"))
-    suspects = days_of(dates.where(~F.col("sorted"))) if unsorted_dates else []
+    dates = checkpoint(per_date)
+    _, suspects = size_and_days(dates.where(~F.col("sorted")))
     unordered = _count_unordered_rows(rows.where(on_days(suspects)))
     return dates.drop("sorted").join(unordered, "pickup_date", "left").fillna({"unordered_rows": 0})

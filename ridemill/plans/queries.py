@@ -41,8 +41,6 @@ FIRST_LOAD_TIME = datetime(2026, 2, 1, 6)
 SECOND_LOAD_TIME = datetime(2026, 2, 8, 6)
 LEFTOVER_MERGE_TIME = datetime(2026, 1, 10, 6)
 
-COUNTERS = "rows_read long, rows_kept long, rows_inserted long"
-
 
 def _loaded(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
     warehouse = scratch_warehouse(spark)
@@ -60,7 +58,7 @@ def _working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def _counters_by_source(spark: SparkSession, reports: Mapping[str, load.LoadReport]) -> DataFrame:
     rows = ({"source": name, **asdict(report)} for name, report in reports.items())
-    return small_table(spark, rows, f"source string, {COUNTERS}")
+    return small_table(spark, rows, f"source string, {load.COUNTER_COLUMNS}")
 
 
 def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +106,8 @@ def load_rerun_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         fact_rows, staged_rows = warehouse.fact.read().count(), warehouse.staging.read().count()
         sizes = {"fact_rows": fact_rows, "staged_rows": staged_rows}
         runs.append({"run_no": run_no, **asdict(report), **sizes})
-    return small_table(spark, runs, f"run_no int, {COUNTERS}, fact_rows long, staged_rows long")
+    columns = f"run_no int, {load.COUNTER_COLUMNS}, fact_rows long, staged_rows long"
+    return small_table(spark, runs, columns)
 
 
 def load_refuse_faulty(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,9 @@ def merge_leftover_batch(
     return inserted
 
 
-def recover_batches(warehouse: Warehouse, load_time: datetime | None = None) -> list[RecoveredBatch]:
+def recover_batches(
+    warehouse: Warehouse, load_time: datetime | None = None
+) -> list[RecoveredBatch]:
     """Merge every sound batch and hold back the others, whole.
 
     The outcome is that of merging them one by one, oldest first, but it takes one pass: each new

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from ridemill.errors import SettingsError
-from ridemill.operators.layout import pickup_days
+from ridemill.operators.layout import size_and_days
 from ridemill.plans.load import (
     LoadReport,
     StagedBatch,
@@ -95,8 +95,7 @@ class ResumableLoad:
         staging = self._warehouse.staging
         if not staging.holds(batch_id):
             return stage_batch(self._warehouse, rows, batch_id)
-        rows_kept, days = staging.read(batch_id).agg(F.count("*"), pickup_days()).first()
-        return StagedBatch(batch_id, rows.count(), rows_kept, days)
+        return StagedBatch(batch_id, rows.count(), *size_and_days(staging.read(batch_id)))
 
     def _record(self, report: LoadReport) -> None:
         entry = {"load_name": self._name, **asdict(report)}

@@ -80,19 +80,20 @@ def rejection_counts(delivery: DataFrame) -> DataFrame:
 def compare_deliveries(previous: DataFrame, current: DataFrame) -> DataFrame:
     """Each valid trip of `current` once, with a `change_type` of resent, corrected or new.
 
-    A trip is corrected if `previous` has the same ride with other measures. Values are compared,
-    not keys, so the answer is exact. Copies of a trip and versions of a ride collapse before
-    their shuffles, and only the few corrected rides are joined back.
+    A trip is corrected if `previous` has the same ride with other measures. Hashes of the rides
+    only weed out the bulk of `previous` that has no counterpart; values decide, so the answer is
+    exact. Copies of a trip and versions of a ride collapse before they are grouped.
     """
+    ride_hash = F.xxhash64(LICENSE, *TIMES)
+    now = valid_trips(current).select(*TRIP)
+    hashes = lookup_table(now.select(ride_hash.alias("ride_hash")).distinct())
+    before = valid_trips(previous).select(*TRIP)
+    related = before.join(hashes, ride_hash == F.col("ride_hash"), "left_semi")
 
-    def side(delivery: DataFrame, is_current: bool) -> DataFrame:
-        return valid_trips(delivery).select(*TRIP, F.lit(is_current).alias("is_current"))
-
-    both = side(previous, False).unionByName(side(current, True))
+    both = related.withColumn("earlier", F.lit(True)).union(now.withColumn("earlier", F.lit(False)))
     trips = checkpoint(
         both.groupBy(*TRIP).agg(
-            F.bool_or(~F.col("is_current")).alias("sent_before"),
-            F.bool_or("is_current").alias("sent_now"),
+            F.bool_or("earlier").alias("sent_before"), (~F.bool_and("earlier")).alias("sent_now")
         )
     )
     corrected_rides = (

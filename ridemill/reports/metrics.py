@@ -85,5 +85,7 @@ def quality_flags(trips: DataFrame, selection: TripFilter = ALL_TRIPS) -> DataFr
 
 def quality_ratios(trips: DataFrame, selection: TripFilter = ALL_TRIPS) -> DataFrame:
     """Long, far and untipped trips as percentages of all; no row if there are no trips."""
-    shares = [(100 * F.col(flag) / F.col("trips")).alias(name) for name, flag in FLAG_SHARES.items()]
+    shares = [
+        (100 * F.col(flag) / F.col("trips")).alias(name) for name, flag in FLAG_SHARES.items()
+    ]
     return quality_flags(trips, selection).where(F.col("trips") > 0).select(*shares)

@@ -5,6 +5,7 @@ import secrets
 from collections import deque
 from collections.abc import Iterable
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,8 @@ class Namespace:
     @cached_property
     def location(self) -> str:
         """The folder that the catalog has on record for the namespace."""
-        return dict(self.spark.sql(f"DESCRIBE NAMESPACE `{self.name}`").collect())["Location"]
+        details = dict(self.spark.sql(f"DESCRIBE NAMESPACE `{self.name}`").collect())
+        return unquote(details["Location"])
 
 
 class Table:

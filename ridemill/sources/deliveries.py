@@ -77,7 +77,7 @@ def read_footers(files: DataFrame) -> DataFrame:
     Executors read the footers and nothing else. A null path counts as an empty file.
     """
 
-    @F.udf("row_count long, row_groups long", useArrow=True)
+    @F.udf("row_count long, row_groups long", useArrow=False)
     def footer(uri):
         from pyarrow import fs, parquet
 

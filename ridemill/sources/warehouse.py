@@ -1,6 +1,7 @@
 """The staging table and the insert-only fact table that loads write to."""
 
 import hashlib
+import re
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -51,54 +52,57 @@ class FactTable(PartitionedTable):
 class StagingTable:
     """Batches on their way into the fact table, one partition each.
 
-    A partition is named after a digest of its batch id, so any text can serve as an id without
-    ever becoming part of a path.
+    A plain batch id, such as a UUID, is its own partition value and need not be written with each
+    row. Any other text is partitioned by its digest, so that it never becomes part of a path.
     """
 
+    PLAIN_ID = "[a-z0-9_-]{1,40}"
+
     def __init__(self, namespace: Namespace, name: str = DEFAULT_STAGING_TABLE):
-        schema = schema_of(*STAGING_SCHEMA, batch_digest=StringType())
-        self.table = PartitionedTable(namespace, name, schema, "batch_digest")
+        schema = schema_of(*STAGING_SCHEMA, batch=StringType())
+        self.table = PartitionedTable(namespace, name, schema, "batch")
 
-    @staticmethod
-    def _digest(batch_id: str) -> str:
+    def _partition_of(self, batch_id: str) -> str:
+        if re.fullmatch(self.PLAIN_ID, batch_id):
+            return batch_id
         return hashlib.sha256(batch_id.encode()).hexdigest()
 
     def read(self, batch_id: str | None = None) -> DataFrame:
         """The rows of one batch, or of all."""
         rows = self.table.read()
         if batch_id is not None:
-            rows = rows.where(F.col("batch_digest") == self._digest(batch_id))
-        return rows.drop("batch_digest")
+            rows = rows.where(F.col("batch") == self._partition_of(batch_id))
+        return rows.withColumn("load_batch_id", F.coalesce("load_batch_id", "batch")).drop("batch")
 
     def holds(self, batch_id: str) -> bool:
         """Whether the batch is staged."""
-        return self._digest(batch_id) in self.table.partition_values()
-
-    def batch_count(self) -> int:
-        """How many batches are staged."""
-        return len(self.table.partition_values())
+        return self._partition_of(batch_id) in self.table.partition_values()
 
     def write_draft(self, trips: DataFrame, batch_id: str, load_time: datetime | None) -> OwnPath:
         """Write a batch's files, which no reader sees until they are passed to `accept`."""
+        rows = trips.withColumn("loaded_at", _time_or_now(load_time))
+        if self._partition_of(batch_id) != batch_id:
+            rows = rows.withColumn("load_batch_id", F.lit(batch_id))
         draft = OwnPath(self.table.spark, self.table.location, "batch-")
-        tags = {"load_batch_id": F.lit(batch_id), "loaded_at": _time_or_now(load_time)}
-        writer = trips.withColumns(tags).write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        writer.parquet(draft.path)
+        rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(draft.path)
         return draft
 
     def accept(self, draft: OwnPath, batch_id: str) -> None:
         """Stage a draft as a whole, in place of an earlier attempt at the same batch."""
         if self.holds(batch_id):
             self.remove([batch_id])
-        self.table.attach_partition(self._digest(batch_id), draft.path)
+        self.table.attach_partition(self._partition_of(batch_id), draft.path)
 
     def import_batches(self, staged: DataFrame) -> None:
         """Take over rows that were staged elsewhere, with their own batch ids and times."""
-        self.table.append(staged.withColumn("batch_digest", F.sha2("load_batch_id", 256)))
+        batch_id = F.col("load_batch_id")
+        plain = F.when(batch_id.rlike(rf"\A{self.PLAIN_ID}\z"), batch_id)
+        with self.table.lock():
+            self.table.append(staged.withColumn("batch", plain.otherwise(F.sha2(batch_id, 256))))
 
     def remove(self, batch_ids: Iterable[str]) -> None:
         """Remove these batches and no others."""
-        self.table.drop_partitions(map(self._digest, batch_ids))
+        self.table.drop_partitions(map(self._partition_of, batch_ids))
 
 
 class Warehouse:

@@ -26,12 +26,17 @@ def watch_folder(
     only: Sequence[str] = (),
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """A stream of the files that lie or arrive in `folder`, or `only` in these entries of it."""
-    entries = [re.sub(r"[^\w.-]", lambda special: "\\" + special.group(), name) for name in only]
-    for path in [join_path(folder, entry) for entry in entries] or [folder]:
+    """A stream of the files that lie or arrive in `folder`, or `only` in these entries of it.
+
+    File names should be plain. If one contains a glob character such as `[`, Spark reads the other
+    files of its batch twice, which does not affect stored trips but inflates counts of rows.
+    """
+    if unusual := [name for name in only if not re.fullmatch(r"[\w .=-]+", name)]:
+        raise SourceError(f"Cannot stream entries with special characters: {unusual}")
+    for path in [join_path(folder, name) for name in only] or [folder]:
         if not path_exists(spark, path):
             raise SourceError(f"Source {path} does not exist")
-    pattern = join_path(folder, "{" + ",".join(entries) + "}") if entries else str(folder)
+    pattern = join_path(folder, "{" + ",".join(only) + "}") if only else str(folder)
     reader = spark.readStream.schema(schema).options(
         maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
     )
@@ -55,7 +60,10 @@ class Schedule:
     poll_every: str | None = None
 
     def start(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        output_mode: str = "append",
     ) -> StreamingQuery:
         """Call `handle` with each batch and its number. After a failure, a batch comes again."""
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}

@@ -15,7 +15,7 @@ from ridemill.functions.clock import hour_number, hour_start
 from ridemill.functions.rules import is_tipped
 from ridemill.operators.cleaning import clean_trips, valid_trips
 from ridemill.operators.grouping import tally
-from ridemill.operators.layout import days_of, on_days
+from ridemill.operators.layout import on_days, size_and_days
 from ridemill.operators.merging import TRIP_IDENTITY, unseen_trips
 from ridemill.quality.deliveries import rejection_counts
 from ridemill.reports.rankings import ROUTE_TALLIES, top_routes
@@ -47,8 +47,9 @@ def _report_on_distinct_trips(
     table.create(report(trips).schema)
 
     def revise(batch: DataFrame, _: int) -> None:
-        if days := days_of(batch):
-            seen.append(unseen_trips(batch, seen.read(), days))
+        row_count, days = size_and_days(batch)
+        if row_count:
+            seen.append(unseen_trips(batch, seen.read(), row_count, days))
             revised = report(seen.read().where(on_days(days)))
             table.publish(revised.unionByName(table.read().where(~on_days(days))))
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ridemill.operators.grouping import count_trips, summarise
+from ridemill.plans.load import COUNTER_COLUMNS
 from ridemill.schemas import DELIVERY_SCHEMA, FACT_SCHEMA
 from ridemill.sources import dataset
 from ridemill.sources.catalog import PublishedTable
@@ -48,11 +49,11 @@ def stream_load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream two overlapping deliveries into one fact table; return all batches' summed counters."""
+    """Stream two overlapping deliveries into one fact table and add up the batches' counters."""
     deliveries, reports = _stream(spark, data_dir, FIRST_DELIVERY, SECOND_DELIVERY), []
     schedule = Schedule(scratch_folder(spark))
     stream_load(deliveries, scratch_warehouse(spark), schedule, reports.append).awaitTermination()
-    counters = small_table(spark, map(asdict, reports), "rows_read long, rows_kept long, rows_inserted long")
+    counters = small_table(spark, map(asdict, reports), COUNTER_COLUMNS)
     return counters.agg(*(F.sum(name).alias(name) for name in counters.columns)).fillna(0)
 
 
@@ -85,7 +86,8 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and tipped trips per pickup zone and clock hour, from a raw stream."""
-    counts = _final_report(live_reports.stream_zone_demand, _stream(spark, data_dir, FIRST_DELIVERY))
+    deliveries = _stream(spark, data_dir, FIRST_DELIVERY)
+    counts = _final_report(live_reports.stream_zone_demand, deliveries)
     zone_as_delivered = F.col("pu_location_id").cast("int")
     return counts.select(zone_as_delivered, "hour_start", "trips", "tipped_trips")
 

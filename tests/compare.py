@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow
-from pyspark.sql import DataFrame
 
 from ridemill.sources import dataset
 
@@ -40,9 +39,8 @@ def _same(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_same_table(actual: DataFrame, expected: pyarrow.Table) -> None:
+def assert_same_table(found: pyarrow.Table, expected: pyarrow.Table) -> None:
     """Same column names and types, and the same rows in any order."""
-    found = actual.toArrow()
     assert found.column_names == expected.column_names
     assert found.schema.types == expected.schema.types
     assert found.num_rows == expected.num_rows

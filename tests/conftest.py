@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from ridemill.operators import lineage
 from ridemill.session import local_session
 from ridemill.sources.scratch import scratch_namespace
 from ridemill.sources.warehouse import scratch_warehouse
@@ -54,8 +55,16 @@ def set_conf(spark):
         spark.conf.set(name, value)
 
     yield change
-    for name, value in previous.items():
+    for name, value in reversed(previous.items()):
         if value is None:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture(params=["broadcast", "shuffle"])
+def either_join(request, monkeypatch, set_conf):
+    """Run a test twice: as usual, and as if nothing were small enough to broadcast."""
+    if request.param == "shuffle":
+        monkeypatch.setattr(lineage, "MAX_BROADCAST_ROWS", -1)
+        set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
