@@ -7,14 +7,14 @@ import sys
 from argparse import ArgumentParser
 from argparse import Namespace as Options
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridemill.errors import RidemillError, SettingsError
 from ridemill.named_queries import all_queries
 from ridemill.operators.filters import TripFilter
-from ridemill.plans import database_load, load, quarantine, recovery
+from ridemill.plans import database_load, load, maintenance, quarantine, recovery
 from ridemill.plans.resumable import ResumableLoad
 from ridemill.quality.deliveries import column_profile
 from ridemill.reports import metrics, monitor, rankings
@@ -125,6 +125,19 @@ def _recover(spark: SparkSession, options: Options) -> Sequence[object]:
     return recovery.recover_batches(warehouse)
 
 
+def _compact(spark: SparkSession, options: Options) -> list[DataFrame]:
+    """Rewrite the fact table into a new one with large, sorted files, and describe those."""
+    warehouse = _warehouse(spark, options)
+    copy = maintenance.write_clustered(warehouse.fact.snapshot(), warehouse.namespace, options.into)
+    return [maintenance.describe_layout(copy.read())]
+
+
+def _unused_folders(spark: SparkSession, options: Options) -> list[str]:
+    """List the folders that earlier runs left and no table uses any more. Nothing is deleted."""
+    tables, min_age = _warehouse(spark, options).namespace.tables(), timedelta(options.min_days)
+    return [folder for table in tables for folder in table.unused_folders(min_age)]
+
+
 def _inspect(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Show a delivery's size, first rows and column profile without loading it."""
     delivery = read_delivery(spark, options.source)
@@ -235,6 +248,12 @@ def build_parser() -> ArgumentParser:
     options = add("recover", _recover, tables)
     options.add_argument("--dry-run", action="store_true", help="only audit the batches")
 
+    options = add("compact", _compact, tables)
+    options.add_argument("--into", required=True, metavar="TABLE", help="name of the new table")
+
+    options = add("unused-folders", _unused_folders, tables)
+    options.add_argument("--min-days", type=float, default=1, help="skip younger folders")
+
     options = add("inspect", _inspect, source)
     options.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="rows to preview")
 

@@ -14,7 +14,7 @@ from ridemill.operators.layout import on_days, size_and_days
 from ridemill.operators.lineage import checkpoint, sized_for_join
 from ridemill.operators.merging import known_keys
 from ridemill.schemas import FACT_SCHEMA, RIDE, schema_of
-from ridemill.sources.catalog import Namespace, PartitionedTable
+from ridemill.sources.catalog import Namespace, ReplaceableTable
 
 # The version with the highest values of these columns, compared in this order, is current.
 VERSION_ORDER = ("version_at", "tips", "driver_pay", "trip_miles", "trip_key")
@@ -62,7 +62,7 @@ class CurrentRides:
 
     def __init__(self, namespace: Namespace, name: str = "current_rides"):
         schema = schema_of(*CURRENT_RIDE_SCHEMA, pickup_date=DateType())
-        self._table = PartitionedTable(namespace, name, schema, "pickup_date")
+        self._table = ReplaceableTable(namespace, name, schema, "pickup_date")
 
     def read(self) -> DataFrame:
         """One row per ride."""
@@ -82,7 +82,6 @@ class CurrentRides:
         offered = checkpoint(_dated(latest_versions(versions)))
         size, days = size_and_days(offered)
         with self._table.lock():
-            self._table.recover_partitions()
             stored = self._table.read()
             held = _join_on_ride(stored.where(on_days(days)), offered, size, "left_semi")
             changes = checkpoint(_newer_than(offered, held))

@@ -7,6 +7,7 @@ partitions, and files sorted by route let a zone filter skip most pages.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridemill.errors import SettingsError
 from ridemill.functions.measures import figures_of_tallies, tallies
 from ridemill.operators.layout import on_days, size_and_days
 from ridemill.operators.lineage import checkpoint
@@ -16,11 +17,16 @@ from ridemill.sources.warehouse import FactTable
 
 
 def write_clustered(trips: DataFrame, namespace: Namespace, name: str) -> FactTable:
-    """Write fact rows, unchanged, to a table in which each file has one date, sorted by route."""
+    """Write fact rows, unchanged, to a new table whose files each hold one date, sorted by route.
+
+    This also compacts the small files that many loads of late trips leave behind.
+    """
     table = FactTable(namespace, name)
     with table.lock():
         table.create()
-        table.replace_partitions(trips)
+        if table.partition_values():
+            raise SettingsError(f"Table {table.full_name} already has rows; choose a new name")
+        table.append(trips)
     return table
 
 

@@ -12,7 +12,7 @@ from ridemill.operators.cleaning import as_delivery, parse_delivery
 from ridemill.plans.load import LoadReport, load_batch
 from ridemill.schemas import DELIVERY_SCHEMA, ZONE_RENAMES, schema_of
 from ridemill.session import run_together
-from ridemill.sources.catalog import PartitionedTable, plain_identifier
+from ridemill.sources.catalog import ReplaceableTable, plain_identifier
 from ridemill.sources.warehouse import Warehouse
 
 QUARANTINE_SCHEMA = schema_of(
@@ -25,10 +25,10 @@ QUARANTINE_SCHEMA = schema_of(
 )
 
 
-def quarantine_table(warehouse: Warehouse) -> PartitionedTable:
+def quarantine_table(warehouse: Warehouse) -> ReplaceableTable:
     """The rejected rows of a fact table's deliveries, with their values as delivered."""
     name = f"{warehouse.fact.name}_quarantine"
-    return PartitionedTable(warehouse.namespace, name, QUARANTINE_SCHEMA, "source")
+    return ReplaceableTable(warehouse.namespace, name, QUARANTINE_SCHEMA, "source")
 
 
 def rejection_reason() -> Column:
@@ -53,8 +53,8 @@ def load_with_quarantine(warehouse: Warehouse, deliveries: Mapping[str, DataFram
         quarantine = quarantine_table(warehouse)
         with quarantine.lock():
             quarantine.create()
-            quarantine.drop_partitions(deliveries)
-            quarantine.append(judged.where(F.isnotnull("reason")))
+            with_rejects = quarantine.replace_partitions(judged.where(F.isnotnull("reason")))
+            quarantine.drop_partitions(deliveries.keys() - with_rejects)
 
     def load_the_rest() -> LoadReport:
         return load_batch(warehouse, as_delivery(judged.where(F.isnull("reason"))))

@@ -19,7 +19,7 @@ from ridemill.plans.load import (
     stage_batch,
 )
 from ridemill.schemas import schema_of
-from ridemill.sources.catalog import PartitionedTable, plain_identifier
+from ridemill.sources.catalog import AppendOnlyTable, plain_identifier
 from ridemill.sources.deliveries import in_files, read_delivery
 from ridemill.sources.literals import small_table
 from ridemill.sources.warehouse import Warehouse
@@ -49,7 +49,7 @@ class ResumableLoad:
         self._name = plain_identifier(name)
         split_id = repeatable_batch_id(name, self._files, batches)
         self._batch_ids = [repeatable_batch_id(split_id, index) for index in range(batches)]
-        self._progress = PartitionedTable(
+        self._progress = AppendOnlyTable(
             warehouse.namespace, f"{warehouse.fact.name}_loads", PROGRESS_SCHEMA, "load_name"
         )
 

@@ -8,7 +8,7 @@ from ridemill.functions.hundredths import TOTAL_TYPE
 from ridemill.operators.filters import FILTER_COLUMNS
 from ridemill.operators.grouping import tally
 from ridemill.schemas import FACT_SCHEMA, LICENSE, MEASURES, schema_of
-from ridemill.sources.catalog import Namespace, PartitionedTable, PublishedTable
+from ridemill.sources.catalog import Namespace, PublishedTable, ReplaceableTable
 
 DAILY_KEYS = ("pickup_date", LICENSE)
 
@@ -21,10 +21,8 @@ ADDED_PARTS = {
     "total_tips": "added_tips",
 }
 
-LEDGER_SCHEMA = schema_of(
-    *(FACT_SCHEMA[name] for name in ("trip_key", *DAILY_KEYS, *MEASURES)),
-    pickup_month=StringType(),
-)
+LEDGER_COLUMNS = ("trip_key", *DAILY_KEYS, *MEASURES)
+LEDGER_SCHEMA = schema_of(*(FACT_SCHEMA[name] for name in LEDGER_COLUMNS), update_id=StringType())
 
 
 def dashboard_summary(trips: DataFrame) -> DataFrame:
@@ -51,7 +49,7 @@ class DailySummary:
 
     def __init__(self, namespace: Namespace, name: str = "daily_summary"):
         self._table = PublishedTable(namespace, name)
-        self._ledger = PartitionedTable(namespace, f"{name}_ledger", LEDGER_SCHEMA, "pickup_month")
+        self._ledger = ReplaceableTable(namespace, f"{name}_ledger", LEDGER_SCHEMA, "update_id")
 
     def read(self) -> DataFrame:
         """The totals, and how many of their trips came after the last rebuild."""
@@ -70,8 +68,8 @@ class DailySummary:
         """Count trips, one row per key, that the fact table lacked at the last rebuild."""
         with self._table.lock():
             unlisted = new_trips.join(self._ledger.read(), "trip_key", "left_anti")
-            month = F.trunc("pickup_date", "month").cast("string")
-            self._ledger.append(unlisted.withColumn("pickup_month", month))
+            entries = self._ledger.write_draft(unlisted.select(*LEDGER_COLUMNS))
+            self._ledger.attach(entries.name, entries)
 
             as_rebuilt = self._table.read().select(
                 *DAILY_KEYS,

@@ -1,9 +1,17 @@
-"""Parquet tables in Spark's catalog: large partitioned ones and small ones replaced whole."""
+"""Parquet tables in Spark's catalog.
+
+No table is ever overwritten in place. It either grows by new files, or new content is written to a
+folder of its own and the catalog is then pointed at it. So a failed job leaves the old content
+whole, readers at work keep their files, and new content may be computed from the old. All tables
+are external: a run deletes only folders that it wrote itself, and `unused_folders` lists the rest.
+"""
 
 import re
 import secrets
+import time
 from collections import deque
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from datetime import timedelta
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -12,11 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridemill.errors import MissingTableError, SettingsError
-from ridemill.sources.files import OwnPath, absolute_path, join_path
+from ridemill.sources import files
+from ridemill.sources.files import OwnPath, join_path
 from ridemill.sources.locks import WriterLock
 
 MAX_ROWS_PER_FILE = 20_000_000
 
+VERSION_PREFIX = "version-"
+
 
 def plain_identifier(name: str) -> str:
     """`name`, if it is safe to put into a SQL statement and a folder name."""
@@ -45,7 +56,7 @@ class Namespace:
         """Create the namespace unless it exists."""
         statement = f"CREATE NAMESPACE IF NOT EXISTS `{self.name}`"
         if self._requested_location:
-            folder = absolute_path(self.spark, self._requested_location)
+            folder = files.absolute_path(self.spark, self._requested_location)
             statement += f" LOCATION {_literal(folder)}"
         self.spark.sql(statement)
 
@@ -55,9 +66,14 @@ class Namespace:
         details = dict(self.spark.sql(f"DESCRIBE NAMESPACE `{self.name}`").collect())
         return unquote(details["Location"])
 
+    def tables(self) -> list["Table"]:
+        """The stored tables of the namespace."""
+        listed = self.spark.sql(f"SHOW TABLES IN `{self.name}`").collect()
+        return [Table(self, row.tableName) for row in listed if not row.isTemporary]
+
 
 class Table:
-    """A named table of a namespace."""
+    """A named table, whose files lie in the namespace's folder of that name."""
 
     def __init__(self, namespace: Namespace, name: str):
         self.spark = namespace.spark
@@ -65,6 +81,11 @@ class Table:
         self.name = plain_identifier(name).lower()
         self.full_name = f"`{namespace.name}`.`{self.name}`"
 
+    @property
+    def location(self) -> str:
+        """The table's folder."""
+        return join_path(self.namespace.location, self.name)
+
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.full_name)
@@ -84,9 +105,73 @@ class Table:
         """A context in which no other job that asks for the lock writes to this table."""
         return WriterLock(self.spark, join_path(self.namespace.location, "_locks", self.name))
 
+    def unused_folders(self, min_age: timedelta) -> list[str]:
+        """Superseded or abandoned versions. A younger one may belong to a job still at work."""
+        if not files.count_entries(self.spark, self.location, VERSION_PREFIX):
+            return []
+        in_use = {name for file in self.read().inputFiles() for name in file.split("/")}
+        changed = files.modification_times(self.spark, self.location)
+        cutoff = time.time() - min_age.total_seconds()
+        return [
+            join_path(self.location, name)
+            for name in sorted(changed.keys() - in_use)
+            if name.startswith(VERSION_PREFIX) and changed[name] <= cutoff
+        ]
+
+    def _new_version(self) -> OwnPath:
+        return OwnPath(self.spark, self.location, VERSION_PREFIX)
+
+    def _write_version(self, rows: DataFrame, partition_by: str | None = None) -> OwnPath:
+        version = self._new_version()
+        writer = rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+        writer.parquet(version.path, partitionBy=partition_by)
+        return version
+
+
+class PublishedTable(Table):
+    """A report or summary that is replaced whole."""
+
+    # Of the versions that one object writes, this many are kept for readers still at work.
+    VERSIONS_KEPT = 3
+
+    def __init__(self, namespace: Namespace, name: str):
+        super().__init__(namespace, name)
+        self._own_versions: deque[OwnPath] = deque()
+
+    def create(self, schema: StructType) -> None:
+        """Create the table without rows, unless it exists."""
+        if not self.exists():
+            empty = self._new_version()
+            files.make_folder(self.spark, empty.path)
+            self.switch_to(empty, schema)
+
+    def publish(self, rows: DataFrame) -> None:
+        """Replace the table's content with `rows`, creating the table if it is missing."""
+        self.switch_to(self.write_draft(rows), rows.schema)
+
+    def write_draft(self, rows: DataFrame) -> OwnPath:
+        """Write future content of the table without showing it to readers yet."""
+        return self._write_version(rows)
+
+    def switch_to(self, draft: OwnPath, schema: StructType) -> None:
+        """Show readers a finished draft."""
+        folder, columns = _literal(draft.path), _column_definitions(schema)
+        if not self.exists():
+            self.spark.sql(
+                f"CREATE TABLE {self.full_name} ({columns}) USING parquet LOCATION {folder}"
+            )
+        elif _column_definitions(self.spark.table(self.full_name).schema) == columns:
+            self.spark.sql(f"ALTER TABLE {self.full_name} SET LOCATION {folder}")
+        else:
+            draft.discard()
+            raise SettingsError(f"Table {self.full_name} already exists with other columns")
+        self._own_versions.append(draft)
+        if len(self._own_versions) > self.VERSIONS_KEPT:
+            self._own_versions.popleft().discard()
+
 
 class PartitionedTable(Table):
-    """A managed table that is changed one partition at a time."""
+    """A large table, of which a job reads and writes only the partitions that concern it."""
 
     def __init__(self, namespace: Namespace, name: str, schema: StructType, partition_column: str):
         super().__init__(namespace, name)
@@ -95,44 +180,49 @@ class PartitionedTable(Table):
 
     def create(self) -> None:
         """Create the table unless it exists; existing rows are kept."""
+        files.make_folder(self.spark, self.location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.full_name} ({_column_definitions(self.schema)}) "
             f"USING parquet PARTITIONED BY ({self.partition_column}) "
-            f"OPTIONS (partitionOverwriteMode 'dynamic', maxRecordsPerFile {MAX_ROWS_PER_FILE})"
+            f"OPTIONS (maxRecordsPerFile {MAX_ROWS_PER_FILE}) LOCATION {_literal(self.location)}"
         )
 
-    @cached_property
-    def location(self) -> str:
-        """The folder that the catalog has on record for the table."""
-        details = self.spark.sql(f"DESCRIBE EXTENDED {self.full_name}").collect()
-        return next(row.data_type for row in details if row.col_name == "Location")
-
     def read(self) -> DataFrame:
         """The table's rows with the columns in their declared order."""
         return super().read().select(*self.schema.names)
 
+    def partition_values(self) -> set[str]:
+        """The values of the partition column that the catalog lists, as text."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()
+        return {self._value_of(row.partition) for row in listed}
+
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Spread rows over the writing tasks so that files come out evenly sized."""
         return rows.hint("rebalance", self.partition_column)
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows and return how many were written."""
-        return self._insert("INTO", rows)
+    def _value_of(self, folder_name: str) -> str:
+        return unquote(folder_name.removeprefix(f"{self.partition_column}="))
 
-    def replace_partitions(self, rows: DataFrame) -> int:
-        """Replace each partition that occurs in `rows`, leaving all others as they are."""
-        return self._insert("OVERWRITE", rows)
 
-    def _insert(self, mode: str, rows: DataFrame) -> int:
-        # Counted in the writing stage, where Spark adds each task's count once despite retries.
-        written = Observation()
+class AppendOnlyTable(PartitionedTable):
+    """A partitioned table that only ever gains rows. It takes one writer at a time."""
+
+    def create(self) -> None:
+        """Create the table unless it exists, taking on the rows that its folder already holds."""
+        super().create()
+        self.recover_partitions()
+
+    def append(self, rows: DataFrame) -> int:
+        """Add rows and return how many were written."""
         data_columns = [name for name in self.schema.names if name != self.partition_column]
         arranged = self.arrange(rows.select(*data_columns, self.partition_column))
+        # Counted in the writing stage, where Spark adds each task's count once despite retries.
+        written = Observation()
         # Jobs share attempt number 0 by default, so one would also commit the finished tasks that
         # a crashed predecessor left in the table's work folder, and store their rows twice.
         attempt = secrets.randbits(30) + 1
         rows.sparkSession.sql(
-            f"INSERT {mode} {self.full_name} "
+            f"INSERT INTO {self.full_name} "
             f"WITH ('mapreduce.job.application.attempt.id' = '{attempt}') SELECT * FROM {{rows}}",
             rows=arranged.observe(written, F.count("*").alias("rows")),
         )
@@ -140,75 +230,63 @@ class PartitionedTable(Table):
 
     def recover_partitions(self) -> None:
         """Tell the catalog of partitions that a crashed job wrote but did not get to register."""
-        self.spark.catalog.recoverPartitions(self.full_name)
+        folders = files.count_entries(self.spark, self.location, f"{self.partition_column}=")
+        if folders and folders != len(self.partition_values()):
+            self.spark.catalog.recoverPartitions(self.full_name)
 
-    def partition_values(self) -> set[str]:
-        """The values of the partition column that the catalog lists, as text."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name}").collect()
-        return {row.partition.split("=", 1)[1] for row in listed}
 
-    def attach_partition(self, value: str, folder: str) -> None:
-        """Make the finished files in `folder` visible, all at once, as a new partition."""
-        self.spark.sql(
-            f"ALTER TABLE {self.full_name} ADD {self._partition(value)} LOCATION {_literal(folder)}"
-        )
+class ReplaceableTable(PartitionedTable):
+    """A partitioned table whose partitions appear, change and go whole."""
+
+    def __init__(self, namespace: Namespace, name: str, schema: StructType, partition_column: str):
+        super().__init__(namespace, name, schema, partition_column)
+        self._own_drafts: dict[str, OwnPath] = {}
+
+    def write_draft(self, rows: DataFrame) -> OwnPath:
+        """Write the files of one partition, which no reader sees until they are attached."""
+        return self._write_version(rows)
+
+    def attach(self, value: str, draft: OwnPath) -> None:
+        """Make a finished draft the content of the partition with this value."""
+        self._point_at({value: draft.path})
+        self._own_drafts[value] = draft
+
+    def replace_partitions(self, rows: DataFrame) -> set[str]:
+        """Replace each partition that occurs in `rows`, and no other; return their values."""
+        arranged = self.arrange(rows.to(self.schema))
+        version = self._write_version(arranged, self.partition_column)
+        folders = {
+            self._value_of(name): join_path(version.path, name)
+            for name in files.entry_names(self.spark, version.path)
+            if name.startswith(f"{self.partition_column}=")
+        }
+        self._point_at(folders)
+        return set(folders)
 
     def drop_partitions(self, values: Iterable[str]) -> None:
-        """Remove these partitions from the table without rewriting any other."""
-        if partitions := ", ".join(map(self._partition, values)):
+        """Take these partitions out of the table without rewriting any other."""
+        if dropped := list(values):
+            partitions = ", ".join(map(self._partition, dropped))
             self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS {partitions}")
+            self._discard_own_drafts(dropped)
+
+    def _point_at(self, folders: Mapping[str, str]) -> None:
+        listed = self.partition_values()
+        additions = []
+        for value, folder in folders.items():
+            partition, location = self._partition(value), f"LOCATION {_literal(folder)}"
+            if value in listed:
+                self.spark.sql(f"ALTER TABLE {self.full_name} {partition} SET {location}")
+            else:
+                additions.append(f"{partition} {location}")
+        if additions:
+            self.spark.sql(f"ALTER TABLE {self.full_name} ADD {' '.join(additions)}")
+        self._discard_own_drafts(folders)
+
+    def _discard_own_drafts(self, values: Iterable[str]) -> None:
+        for value in values:
+            if draft := self._own_drafts.pop(value, None):
+                draft.discard()
 
     def _partition(self, value: str) -> str:
         return f"PARTITION ({self.partition_column} = {_literal(value)})"
-
-
-class PublishedTable(Table):
-    """A report or summary that is replaced whole.
-
-    New content goes to a new folder, and only then is the table pointed at it. Readers never see
-    half a result, a failed job leaves the old content in place, and the new content may be
-    computed from the old. Of the versions that this object wrote, the latest few are kept for
-    readers still at work; versions from earlier runs are never deleted.
-    """
-
-    VERSIONS_KEPT = 3
-
-    def __init__(self, namespace: Namespace, name: str):
-        super().__init__(namespace, name)
-        self._own_versions: deque[OwnPath] = deque()
-
-    def create(self, schema: StructType) -> None:
-        """Create the table without rows, unless it exists."""
-        if not self.exists():
-            empty = self._new_version()
-            empty.make_folder()
-            self.switch_to(empty, schema)
-
-    def publish(self, rows: DataFrame) -> None:
-        """Replace the table's content with `rows`, creating the table if it is missing."""
-        self.switch_to(self.write_version(rows), rows.schema)
-
-    def write_version(self, rows: DataFrame) -> OwnPath:
-        """Write future content of the table without showing it to readers yet."""
-        version = self._new_version()
-        rows.write.parquet(version.path)
-        return version
-
-    def switch_to(self, version: OwnPath, schema: StructType) -> None:
-        """Show readers a version that `write_version` has finished."""
-        folder, columns = _literal(version.path), _column_definitions(schema)
-        if not self.exists():
-            self.spark.sql(
-                f"CREATE TABLE {self.full_name} ({columns}) USING parquet LOCATION {folder}"
-            )
-        elif _column_definitions(self.read().schema) == columns:
-            self.spark.sql(f"ALTER TABLE {self.full_name} SET LOCATION {folder}")
-        else:
-            version.discard()
-            raise SettingsError(f"Table {self.full_name} already exists with other columns")
-        self._own_versions.append(version)
-        if len(self._own_versions) > self.VERSIONS_KEPT:
-            self._own_versions.popleft().discard()
-
-    def _new_version(self) -> OwnPath:
-        return OwnPath(self.spark, join_path(self.namespace.location, self.name), "version-")

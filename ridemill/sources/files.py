@@ -1,5 +1,6 @@
 """The few direct file operations that jobs need, on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+
+
+def count_entries(spark: SparkSession, folder: str, prefix: str) -> int:
+    """How many entries of a folder have a name that starts with `prefix`."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", join_path(folder, prefix))
+    system, pattern = _resolve(spark, f"{literal}*")
+    return len(system.globStatus(pattern) or ())
+
+
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries."""
+    system, location = _resolve(spark, folder)
+    return [entry.getPath().getName() for entry in system.listStatus(location)]
+
+
 def modification_times(spark: SparkSession, folder: str) -> dict[str, float]:
     """The entries of a small folder with their last change, in seconds of the storage's clock."""
     system, location = _resolve(spark, folder)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 
 from ridemill.operators.layout import cluster_by_date_and_route
 from ridemill.schemas import FACT_SCHEMA, STAGING_SCHEMA, schema_of
-from ridemill.sources.catalog import MAX_ROWS_PER_FILE, Namespace, PartitionedTable
+from ridemill.sources.catalog import AppendOnlyTable, Namespace, ReplaceableTable
 from ridemill.sources.files import OwnPath
 from ridemill.sources.scratch import scratch_namespace
 
@@ -24,7 +24,7 @@ def _time_or_now(time: datetime | None) -> Column:
     return F.localtimestamp() if time is None else F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
-class FactTable(PartitionedTable):
+class FactTable(AppendOnlyTable):
     """Stored trips: one partition per pickup date, and files sorted by route."""
 
     def __init__(self, namespace: Namespace, name: str = DEFAULT_FACT_TABLE):
@@ -60,7 +60,7 @@ class StagingTable:
 
     def __init__(self, namespace: Namespace, name: str = DEFAULT_STAGING_TABLE):
         schema = schema_of(*STAGING_SCHEMA, batch=StringType())
-        self.table = PartitionedTable(namespace, name, schema, "batch")
+        self.table = ReplaceableTable(namespace, name, schema, "batch")
 
     def _partition_of(self, batch_id: str) -> str:
         if re.fullmatch(self.PLAIN_ID, batch_id):
@@ -83,22 +83,18 @@ class StagingTable:
         rows = trips.withColumn("loaded_at", _time_or_now(load_time))
         if self._partition_of(batch_id) != batch_id:
             rows = rows.withColumn("load_batch_id", F.lit(batch_id))
-        draft = OwnPath(self.table.spark, self.table.location, "batch-")
-        rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(draft.path)
-        return draft
+        return self.table.write_draft(rows)
 
     def accept(self, draft: OwnPath, batch_id: str) -> None:
         """Stage a draft as a whole, in place of an earlier attempt at the same batch."""
-        if self.holds(batch_id):
-            self.remove([batch_id])
-        self.table.attach_partition(self._partition_of(batch_id), draft.path)
+        self.table.attach(self._partition_of(batch_id), draft)
 
     def import_batches(self, staged: DataFrame) -> None:
         """Take over rows that were staged elsewhere, with their own batch ids and times."""
         batch_id = F.col("load_batch_id")
         plain = F.when(batch_id.rlike(rf"\A{self.PLAIN_ID}\z"), batch_id)
-        with self.table.lock():
-            self.table.append(staged.withColumn("batch", plain.otherwise(F.sha2(batch_id, 256))))
+        partition = plain.otherwise(F.sha2(batch_id, 256))
+        self.table.replace_partitions(staged.withColumn("batch", partition))
 
     def remove(self, batch_ids: Iterable[str]) -> None:
         """Remove these batches and no others."""

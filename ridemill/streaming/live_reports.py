@@ -20,7 +20,7 @@ from ridemill.operators.merging import TRIP_IDENTITY, unseen_trips
 from ridemill.quality.deliveries import rejection_counts
 from ridemill.reports.rankings import ROUTE_TALLIES, top_routes
 from ridemill.schemas import ROUTE
-from ridemill.sources.catalog import PartitionedTable, PublishedTable
+from ridemill.sources.catalog import AppendOnlyTable, PublishedTable
 from ridemill.streaming.files import Schedule
 
 Report = Callable[[DataFrame], DataFrame]
@@ -41,9 +41,8 @@ def _report_on_distinct_trips(
     A batch adds its unseen trips to the table of seen ones, and the report's rows for its dates
     are computed again from there. Both steps give the same outcome when a batch is replayed.
     """
-    seen = PartitionedTable(table.namespace, f"{table.name}_seen", trips.schema, "pickup_date")
+    seen = AppendOnlyTable(table.namespace, f"{table.name}_seen", trips.schema, "pickup_date")
     seen.create()
-    seen.recover_partitions()
     table.create(report(trips).schema)
 
     def revise(batch: DataFrame, _: int) -> None:

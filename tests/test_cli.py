@@ -44,6 +44,9 @@ def test_streamed_trips_can_be_reported_on(run, tmp_path):
     one_day = "--start-date 2026-01-06 --end-date 2026-01-06"
     assert values(run(f"report daily_metrics {one_day} --csv {tmp_path}/out")[0], "trips") == [1]
     assert run("recover") == [] and run("recover --dry-run")[0].isEmpty()
+    assert sum(values(run("compact --into compacted")[0], "trips")) == 4
+    run("dashboard")
+    assert len(run("unused-folders --min-days 0")) == 7
 
 
 def test_a_delivery_can_be_inspected_and_loaded_into_a_database(spark, run):

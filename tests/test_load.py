@@ -1,5 +1,5 @@
 import shutil
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
@@ -175,7 +175,9 @@ def test_a_stopped_load_resumes_from_what_is_stored(spark, warehouse, tmp_path,
     assert resumed.run() == [] and resumed.finished_batches().count() == 3
     assert before < set(values(warehouse.fact.read()))
     assert stored_keys(warehouse) == keys_of(spark, rows)
-    assert_staging_is_empty(warehouse)
+    assert warehouse.staging.read().isEmpty()
+    # The second run did not write the batch that it found, so it only lists those files as unused.
+    assert len(warehouse.staging.table.unused_folders(timedelta(0))) == 1
 
 
 def test_quarantine_accounts_for_every_row_and_can_be_repeated(spark, warehouse):
@@ -186,3 +188,6 @@ def test_quarantine_accounts_for_every_row_and_can_be_repeated(spark, warehouse)
     rejected = values(quarantine_table(warehouse).read(), "source", "reason", "do_location_id")
     assert sorted(rejected) == [("a", "duration", 20)] * 2 + [("b", "zone_range", 2**40)]
     assert stored_keys(warehouse) == keys_of(spark, raw_trips(3))
+
+    load_with_quarantine(warehouse, {"a": frame(spark, raw_trips(3))})
+    assert values(quarantine_table(warehouse).read(), "source") == ["b"]

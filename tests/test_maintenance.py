@@ -2,6 +2,7 @@ from datetime import date, datetime
 
 import pytest
 
+from ridemill.errors import SettingsError
 from ridemill.plans.current_rides import CurrentRides, staged_versions
 from ridemill.plans.maintenance import describe_layout, write_clustered
 from ridemill.reports.summaries import DailySummary, build_dashboard_summary
@@ -26,6 +27,8 @@ def test_the_layout_check_counts_rows_that_are_out_of_order(spark, namespace, tm
     clustered = write_clustered(scattered, namespace, "clustered").read()
     assert layout(clustered) == [(1, 1, 1, 0), (6, 4, 1, 0)]
     assert sorted(values(clustered)) == sorted(values(scattered))
+    with pytest.raises(SettingsError, match="already has rows"):
+        write_clustered(scattered, namespace, "clustered")
 
 
 @pytest.mark.usefixtures("either_join")

@@ -1,5 +1,6 @@
 import os
 import time
+from datetime import timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -11,7 +12,7 @@ from ridemill.errors import LockError, SettingsError
 from ridemill.plans.load import load_batch
 from ridemill.session import run_together
 from ridemill.sources import scratch
-from ridemill.sources.catalog import Namespace, PublishedTable
+from ridemill.sources.catalog import Namespace, PublishedTable, ReplaceableTable
 from ridemill.sources.locks import WriterLock
 from ridemill.sources.warehouse import Warehouse
 from tests.rows import fact_frame, fact_trip, frame, raw_trips, values
@@ -68,6 +69,35 @@ def test_publishing_deletes_only_its_own_superseded_versions(spark, namespace):
     assert from_an_earlier_run.exists() and len(list(folder.iterdir())) == table.VERSIONS_KEPT + 1
 
 
+def test_replacing_and_dropping_partitions_spares_the_files_of_earlier_runs(spark, namespace):
+    def numbered(*ids: int):
+        return spark.createDataFrame([(n, f"part {n % 10}:") for n in ids], "id int, part string")
+
+    def open_table() -> ReplaceableTable:
+        return ReplaceableTable(namespace, "parts", numbered().schema, "part")
+
+    open_table().create()
+    open_table().replace_partitions(numbered(1, 2, 3))
+    earlier_files = set(Path(urlparse(namespace.location).path).rglob("*.parquet"))
+
+    table = open_table()
+    assert table.replace_partitions(numbered(11, 14)) == {"part 1:", "part 4:"}
+    table.drop_partitions(["part 2:"])
+    assert sorted(values(table.read(), "id")) == [3, 11, 14]
+    assert table.unused_folders(timedelta(0)) == []
+
+    table.drop_partitions(["part 3:"])
+    assert [len(table.unused_folders(timedelta(days))) for days in (0, 1)] == [1, 0]
+    assert all(file.exists() for file in earlier_files)
+
+
+def test_a_new_catalog_entry_takes_on_the_stored_trips(spark, warehouse):
+    warehouse.fact.append(fact_frame(spark, [fact_trip()]))
+    reattached = Warehouse(Namespace(spark, scratch.scratch_name(), warehouse.namespace.location))
+    reattached.create_tables()
+    assert reattached.fact.read().count() == 1
+
+
 def test_a_snapshot_does_not_see_later_loads(spark, warehouse):
     assert warehouse.fact.snapshot().isEmpty()
     warehouse.fact.append(fact_frame(spark, [fact_trip()]))
