@@ -64,7 +64,7 @@ def daily_demand_trend(fact: DataFrame) -> DataFrame:
 def demand_spikes(fact: DataFrame, count: int = 50, weeks: int = 4) -> DataFrame:
     """The zone-days whose trips most exceed the zone's mean on the last `weeks` such weekdays.
 
-    A day without trips counts as zero, and days with too short a history are not judged.
+    A day without trips counts as zero, and days with too short a history are left out.
     """
     history = weeks * DAYS_PER_WEEK
     same_weekday_before = (

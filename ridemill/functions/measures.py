@@ -6,6 +6,7 @@ computed from trips or from any stored table of tallies, with the same result.
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,7 +79,8 @@ def tallies(*names: str) -> list[Column]:
 
 def figures_of_trips(*names: str) -> list[Column]:
     """Aggregates that compute the named figures from trips."""
-    return [FIGURES[name](lambda tally: TALLIES[tally]()).alias(name) for name in names]
+    tally = cache(lambda name: TALLIES[name]())
+    return [FIGURES[name](tally).alias(name) for name in names]
 
 
 def figures_of_tallies(*names: str) -> list[Column]:

@@ -1,6 +1,5 @@
 """Where cars end up when they keep following trips: PageRank on the network of routes."""
 
-from collections import deque
 from collections.abc import Callable
 
 import numpy as np
@@ -14,7 +13,7 @@ from ridemill.sources.literals import number_array
 
 DAMPING = 0.85
 TOLERANCE = 1e-11
-STEPS_REMEMBERED = 30
+ACCELERATED_STEPS = 40
 
 
 def zone_traffic(routes: DataFrame) -> DataFrame:
@@ -29,25 +28,24 @@ def zone_traffic(routes: DataFrame) -> DataFrame:
 def fixed_point(
     step: Callable[[np.ndarray], np.ndarray], start: np.ndarray, tolerance: float
 ) -> np.ndarray:
-    """Repeat a contracting affine `step` until it moves the vector by less than `tolerance`.
+    """Repeat a damped linear `step` until it moves the vector by less than `tolerance`.
 
-    Every step is a Spark job, so each new guess is the mix of recent results that least squares
-    expects to move least (Anderson acceleration). The mix is only used where it beats the plain
-    next step, which keeps the guarantee of convergence.
+    Every step is a Spark job, so at first each guess is the mix of all results so far that least
+    squares expects to move least (Anderson acceleration), which takes about a third of the steps.
+    Should that not settle, plain steps follow, and they always do.
     """
-    results, moves = deque(maxlen=STEPS_REMEMBERED), deque(maxlen=STEPS_REMEMBERED)
-    guess = start
+    results, moves, guess = [], [], start
     while True:
         result = step(guess)
         move = result - guess
         if np.abs(move).sum() < tolerance:
             return result
-        results.append(result)
-        moves.append(move)
-        move_changes = np.diff(moves, axis=0).T
-        weights = np.linalg.lstsq(move_changes, move, rcond=None)[0]
-        mix_is_better = np.abs(move - move_changes @ weights).sum() < np.abs(move).sum()
-        guess = result - np.diff(results, axis=0).T @ weights if mix_is_better else result
+        guess = result
+        if len(results) < ACCELERATED_STEPS:
+            results.append(result)
+            moves.append(move)
+            weights = np.linalg.lstsq(np.diff(moves, axis=0).T, move, rcond=None)[0]
+            guess = result - np.diff(results, axis=0).T @ weights
 
 
 def zone_flow_rank(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridemill.functions.hundredths import from_hundredths, to_hundredths
 from ridemill.operators.grouping import count_trips
-from ridemill.operators.lineage import checkpoint_and_count, sized_for_join
+from ridemill.operators.lineage import checkpoint_and_count, checkpoint_and_measure, sized_for_join
 from ridemill.operators.quantiles import histogram_quantiles
 from ridemill.schemas import MAX_ZONES, ROUTE
 
@@ -31,40 +31,49 @@ def observed_legs(fact: DataFrame, min_trips: int = MIN_TRIPS_PER_LEG) -> DataFr
     return legs.withColumnsRenamed(dict(zip(ROUTE, PAIR)))
 
 
+def _extend_improved_chains(best: DataFrame, onward: DataFrame, onward_count: int) -> DataFrame:
+    """One pass: offer each improved chain plus each `onward` one; keep the cheapest per pair."""
+    suffixes = onward.select(*PAIR, "cost").toDF("via", "to", "onward_cost")
+    offers = (
+        best.where("improved")
+        .join(sized_for_join(suffixes, onward_count), F.col("to_location_id") == F.col("via"))
+        .where(F.col("to") != F.col("from_location_id"))
+        .select(
+            "from_location_id",
+            F.col("to").alias("to_location_id"),
+            (F.col("cost") + F.col("onward_cost")).alias("offer"),
+        )
+    )
+    known, offered = F.min("cost"), F.min("offer")
+    return (
+        best.unionByName(offers, allowMissingColumns=True)
+        .groupBy(*PAIR)
+        .agg(
+            F.least(known, offered).alias("cost"),
+            (known.isNull() | (offered < known)).alias("improved"),
+        )
+    )
+
+
 def fastest_chains(legs: DataFrame) -> DataFrame:
     """For each connected pair of zones: the least total time and the fewest legs that reach it.
 
-    This is Bellman-Ford from all origins at once. A pass extends only the chains that the last
-    one improved, and passes go on until none improves, so chains of any length are found.
+    This is Bellman-Ford from all origins at once: a pass adds a leg to the chains that the last
+    one improved, until none improves. When those chains are few, whole known chains are added
+    instead. That costs about as much as a full pass and doubles their length, so even a network
+    that is one long line takes few passes.
     """
     # A chain has fewer than MAX_ZONES legs, so one number can order by time and then by legs.
     cost = to_hundredths("direct_minutes") * MAX_ZONES + 1
     direct, leg_count = checkpoint_and_count(legs.withColumn("cost", cost))
-    onward = direct.select(*PAIR, "cost").toDF("via", "to", "leg_cost")
-    next_legs = sized_for_join(onward, leg_count)
 
-    best, improved = direct.select(*PAIR, "cost", F.lit(True).alias("improved")), leg_count
+    best = direct.select(*PAIR, "cost", F.lit(True).alias("improved"))
+    pair_count = improved = leg_count
     while improved:
-        extended = (
-            best.where("improved")
-            .join(next_legs, F.col("to_location_id") == F.col("via"))
-            .where(F.col("to") != F.col("from_location_id"))
-            .select(
-                "from_location_id",
-                F.col("to").alias("to_location_id"),
-                (F.col("cost") + F.col("leg_cost")).alias("offer"),
-            )
-        )
-        known, offered = F.min("cost"), F.min("offer")
-        compared = (
-            best.unionByName(extended, allowMissingColumns=True)
-            .groupBy(*PAIR)
-            .agg(
-                F.least(known, offered).alias("cost"),
-                (known.isNull() | (offered < known)).alias("improved"),
-            )
+        onward = (best, pair_count) if improved <= leg_count else (direct, leg_count)
+        best, (pair_count, improved) = checkpoint_and_measure(
+            _extend_improved_chains(best, *onward), F.count("*"), F.count_if("improved")
         )
-        best, improved = checkpoint_and_count(compared, F.col("improved"))
 
     return best.join(direct.drop("cost"), PAIR, "left").select(
         *PAIR,

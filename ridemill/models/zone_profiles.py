@@ -4,9 +4,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ridemill.functions.clock import HOURS_PER_DAY
 from ridemill.operators.grouping import count_trips
-from ridemill.operators.lineage import checkpoint
+from ridemill.operators.lineage import checkpoint_and_measure
 from ridemill.sources.literals import number_array
 
 CLUSTERS = 4
@@ -16,19 +15,18 @@ NOISE = 1e-10
 
 
 def hourly_profiles(fact: DataFrame) -> DataFrame:
-    """Each pickup zone's `trips` and its `profile`: their shares by hour of the day."""
-    hour_and_trips = F.struct(F.col("pickup_hour").cast("int"), "trips")
-    by_hour = F.map_from_entries(F.collect_list(hour_and_trips))
-    zones = (
-        count_trips(fact, "pu_location_id", "pickup_hour")
-        .groupBy("pu_location_id")
-        .agg(F.sum("trips").alias("trips"), by_hour.alias("by_hour"))
+    """Each pickup zone's `trips` and its `profile`: their shares in every hour that has trips."""
+    cells = count_trips(fact, "pu_location_id", "pickup_hour")
+    by_hour = F.map_from_entries(F.collect_list(F.struct("pickup_hour", "trips")))
+    zones = cells.groupBy("pu_location_id").agg(
+        F.sum("trips").alias("trips"), by_hour.alias("by_hour")
     )
+    hours = fact.select("pickup_hour").distinct().agg(F.sort_array(F.collect_list("pickup_hour")))
     shares = F.transform(
-        F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)),
-        lambda hour: F.coalesce(F.col("by_hour")[hour], F.lit(0)) / F.col("trips"),
+        "hours", lambda hour: F.coalesce(F.col("by_hour")[hour], F.lit(0)) / F.col("trips")
     )
-    return zones.select("pu_location_id", "trips", shares.alias("profile"))
+    with_hours = zones.withColumn("hours", hours.scalar())
+    return with_hours.select("pu_location_id", "trips", shares.alias("profile"))
 
 
 def _squared_distance(centre: Column) -> Column:
@@ -44,7 +42,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
     for its size founds a new one. So unlike MLlib's k-means it needs no random seed, and it
     returns fewer clusters only if there are fewer different profiles.
     """
-    zones = checkpoint(profiles)
+    width = F.coalesce(F.max(F.size("profile")), F.lit(1))
+    zones, (hours,) = checkpoint_and_measure(profiles, width)
     distances = F.transform("centres", _squared_distance)
     nearest = {
         "cluster_id": F.array_position("distances", F.array_min("distances")).cast("int"),
@@ -53,7 +52,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
     misfit = ((F.col("distance") - NOISE) * F.sqrt("trips")).alias("misfit")
     description = [
         F.min("pu_location_id").alias("lowest_zone"),
-        F.array(*(F.avg(F.col("profile")[hour]) for hour in range(HOURS_PER_DAY))).alias("centre"),
+        F.array(*(F.avg(F.col("profile")[hour]) for hour in range(hours))).alias("centre"),
         F.max(F.struct(misfit, "pu_location_id", "profile")).alias("worst"),
     ]
 
@@ -65,12 +64,13 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
         found = assign(centres).groupBy("cluster_id").agg(*description).collect()
         return sorted(found, key=lambda cluster: cluster.lowest_zone)
 
-    centres = [[0.0] * HOURS_PER_DAY]
+    centres = [[0.0] * hours]
     while found := describe(centres):
-        previous, centres = centres, [cluster.centre for cluster in found]
+        moved = [cluster.centre for cluster in found]
         worst = max(cluster.worst for cluster in found)
-        if len(centres) < clusters and worst.misfit > 0:
-            centres.append(worst.profile)
-        if len(centres) == len(previous) and np.allclose(centres, previous, rtol=0, atol=NOISE):
+        if len(moved) < clusters and worst.misfit > 0:
+            moved.append(worst.profile)
+        if len(moved) == len(centres) and np.allclose(moved, centres, rtol=0, atol=NOISE):
             break
+        centres = moved
     return assign(centres).select("pu_location_id", "trips", "cluster_id", "distance")

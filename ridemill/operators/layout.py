@@ -25,9 +25,9 @@ def pickup_days() -> Column:
     return F.collect_set(F.unix_date("pickup_date"))
 
 
-def size_and_days(rows: DataFrame) -> tuple[int, list[int]]:
-    """The number of rows and their `pickup_days`."""
-    return tuple(rows.agg(F.count("*"), pickup_days()).first())
+def size_and_days() -> tuple[Column, Column]:
+    """Aggregates: the number of rows and their `pickup_days`, by which a merge is planned."""
+    return F.count("*"), pickup_days()
 
 
 def on_days(days: Sequence[int]) -> Column:

@@ -17,12 +17,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Checkpoint `rows` and count them, or those that meet `condition`, in the same pass."""
+def checkpoint_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Checkpoint `rows` and compute aggregates of them in the same pass."""
     seen = Observation()
-    count = F.count("*") if condition is None else F.count_if(condition)
-    stored = checkpoint(rows.observe(seen, count.alias("rows")))
-    return stored, seen.get["rows"]
+    named = {f"measure_{index}": aggregate for index, aggregate in enumerate(aggregates)}
+    stored = checkpoint(rows.observe(seen, *(value.alias(name) for name, value in named.items())))
+    measured = seen.get
+    return stored, [measured[name] for name in named]
+
+
+def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint `rows` and count them in the same pass."""
+    stored, (row_count,) = checkpoint_and_measure(rows, F.count("*"))
+    return stored, row_count
 
 
 def fits_broadcast(row_count: int) -> bool:

@@ -9,9 +9,9 @@ from ridemill.operators.layout import on_days
 from ridemill.operators.lineage import fits_broadcast, lookup_table
 from ridemill.schemas import LICENSE, STORED_TRIP_SCHEMA
 
-# Equal trips agree on all three. With the key alone, a table of a billion trips would already
-# risk losing one to a hash collision; this way only one operator's trips of one day can collide.
-TRIP_IDENTITY = ["trip_key", "pickup_date", LICENSE]
+# Equal trips agree on all of these. By the 64-bit key alone, a table of a few billion trips would
+# lose some to hash collisions; this way two trips would also have to start at the same instant.
+TRIP_IDENTITY = ["trip_key", "pickup_date", "pickup_datetime", LICENSE]
 
 
 def distinct_trips(trips: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
--- Common table expressions for the other files: every delivered row parsed and judged, the valid
+-- Common table expressions for the other files: every delivered row parsed and checked, the valid
 -- rows, each source's distinct trips, and those trips as the fact table stores them.
 text_delivery AS (
     SELECT
@@ -33,7 +33,7 @@ parsed AS (
         hour(pickup_datetime)::SMALLINT AS pickup_hour
     FROM delivered
 ),
-judged AS (
+checked AS (
     SELECT
         *,
         CASE
@@ -52,7 +52,7 @@ judged AS (
 ),
 kept AS (
     SELECT * EXCLUDE (broken_rule, license_length, zone_range, amount_overflow)
-    FROM judged
+    FROM checked
     WHERE broken_rule IS NULL
 ),
 trips AS (SELECT DISTINCT * FROM kept),

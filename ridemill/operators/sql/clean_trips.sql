@@ -1,6 +1,6 @@
 -- The valid rows with rounded measures, apart from their keys.
 WITH
--- include: judged_deliveries
+-- include: checked_deliveries
 SELECT
     hvfhs_license_num, pickup_datetime, dropoff_datetime,
     pu_location_id::INTEGER AS pu_location_id, do_location_id::INTEGER AS do_location_id,

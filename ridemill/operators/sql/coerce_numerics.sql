@@ -1,6 +1,6 @@
 -- The parsed zones and measures of the all-text delivery.
 WITH
--- include: judged_deliveries
+-- include: checked_deliveries
 SELECT pu_location_id, do_location_id, trip_miles, tips, driver_pay
 FROM parsed
 WHERE source = 'raw_trips_text'

@@ -1,4 +1,4 @@
 -- The parsed times of the all-text delivery.
 WITH
--- include: judged_deliveries
+-- include: checked_deliveries
 SELECT pickup_datetime, dropoff_datetime FROM parsed WHERE source = 'raw_trips_text'

@@ -1,6 +1,6 @@
 -- The rounded measures of the valid rows.
 WITH
--- include: judged_deliveries
+-- include: checked_deliveries
 SELECT round_even(COLUMNS('miles|tips|pay|minutes') * 100, 0) / 100
 FROM kept
 WHERE source = 'raw_trips'

@@ -1,6 +1,6 @@
 -- The unrounded values that are keyed, apart from the key itself.
 WITH
--- include: judged_deliveries
+-- include: checked_deliveries
 SELECT
     hvfhs_license_num, pickup_datetime, dropoff_datetime,
     pu_location_id::INTEGER AS pu_location_id, do_location_id::INTEGER AS do_location_id,

@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, TimestampNTZType
 
 from ridemill.functions.rules import lacks_required_value
 from ridemill.operators.layout import on_days, size_and_days
-from ridemill.operators.lineage import checkpoint, sized_for_join
+from ridemill.operators.lineage import checkpoint_and_measure, sized_for_join
 from ridemill.operators.merging import known_keys
 from ridemill.schemas import FACT_SCHEMA, RIDE, schema_of
 from ridemill.sources.catalog import Namespace, ReplaceableTable
@@ -79,13 +79,13 @@ class CurrentRides:
 
         Only the dates of the given versions are read, and only those with a change are rewritten.
         """
-        offered = checkpoint(_dated(latest_versions(versions)))
-        size, days = size_and_days(offered)
+        offered = _dated(latest_versions(versions))
+        offered, (size, days) = checkpoint_and_measure(offered, *size_and_days())
         with self._table.lock():
             stored = self._table.read()
             held = _join_on_ride(stored.where(on_days(days)), offered, size, "left_semi")
-            changes = checkpoint(_newer_than(offered, held))
-            size, days = size_and_days(changes)
+            changes = _newer_than(offered, held)
+            changes, (size, days) = checkpoint_and_measure(changes, *size_and_days())
             if size:
                 rest = _join_on_ride(stored.where(on_days(days)), changes, size, "left_anti")
                 self._table.replace_partitions(rest.unionByName(changes))

@@ -6,11 +6,9 @@ from datetime import datetime
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ridemill.errors import DatabaseError, SettingsError
 from ridemill.operators.cleaning import to_stored_types, valid_trips
-from ridemill.operators.merging import distinct_trips
 from ridemill.plans.load import LoadReport, constraint_audit, enforce_constraints, new_batch_id
 from ridemill.sources.database import Database, DatabaseSettings
 from ridemill.sources.scratch import runs_in_one_process, scratch_folder
@@ -56,7 +54,7 @@ def load_into_database(
 
     inserted = 0
     if audit.rows_kept:
-        rows = to_stored_types(distinct_trips(trips)).sortWithinPartitions(F.col("trip_key"))
+        rows = to_stored_types(trips).dropDuplicates(["trip_key"]).sortWithinPartitions("trip_key")
         try:
             database.stage(rows, batch_id, load_time or datetime.now())
             inserted = database.merge(batch_id)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridemill.errors import SettingsError
 from ridemill.functions.measures import figures_of_tallies, tallies
-from ridemill.operators.layout import on_days, size_and_days
+from ridemill.operators.layout import on_days, pickup_days
 from ridemill.operators.lineage import checkpoint
 from ridemill.schemas import ROUTE
 from ridemill.sources.catalog import Namespace
@@ -69,6 +69,6 @@ def describe_layout(stored: DataFrame) -> DataFrame:
         )
     )
     dates = checkpoint(per_date)
-    _, suspects = size_and_days(dates.where(~F.col("sorted")))
+    (suspects,) = dates.where(~F.col("sorted")).agg(pickup_days()).first()
     unordered = _count_unordered_rows(rows.where(on_days(suspects)))
     return dates.drop("sorted").join(unordered, "pickup_date", "left").fillna({"unordered_rows": 0})

@@ -1,9 +1,10 @@
 """A load that loses nothing and never fails on a row: what it cannot store, it sets aside."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
@@ -39,24 +40,26 @@ def rejection_reason() -> Column:
 def load_with_quarantine(warehouse: Warehouse, deliveries: Mapping[str, DataFrame]) -> LoadReport:
     """Quarantine the rejected rows of named deliveries and load all others as one batch.
 
-    The report counts the rows that were not quarantined. Loading a delivery again replaces its
-    quarantined rows instead of doubling them.
+    In the report, the rows that were read but not kept are the quarantined ones. Loading a delivery
+    again replaces them instead of doubling them.
     """
     warehouse.require_tables()
     parsed = (
         parse_delivery(rows).withColumn("source", F.lit(plain_identifier(name)))
         for name, rows in deliveries.items()
     )
-    judged = reduce(DataFrame.unionByName, parsed).withColumn("reason", rejection_reason())
+    checked = reduce(DataFrame.unionByName, parsed).withColumn("reason", rejection_reason())
 
     def set_aside() -> None:
         quarantine = quarantine_table(warehouse)
         with quarantine.lock():
             quarantine.create()
-            with_rejects = quarantine.replace_partitions(judged.where(F.isnotnull("reason")))
+            with_rejects = quarantine.replace_partitions(checked.where(F.isnotnull("reason")))
             quarantine.drop_partitions(deliveries.keys() - with_rejects)
 
     def load_the_rest() -> LoadReport:
-        return load_batch(warehouse, as_delivery(judged.where(F.isnull("reason"))))
+        read = Observation()
+        accepted = checked.observe(read, F.count("*").alias("rows")).where(F.isnull("reason"))
+        return replace(load_batch(warehouse, as_delivery(accepted)), rows_read=read.get["rows"])
 
     return run_together(warehouse.spark, [load_the_rest, set_aside])[0]

@@ -95,7 +95,8 @@ class ResumableLoad:
         staging = self._warehouse.staging
         if not staging.holds(batch_id):
             return stage_batch(self._warehouse, rows, batch_id)
-        return StagedBatch(batch_id, rows.count(), *size_and_days(staging.read(batch_id)))
+        rows_kept, days = staging.read(batch_id).agg(*size_and_days()).first()
+        return StagedBatch(batch_id, rows.count(), rows_kept, days)
 
     def _record(self, report: LoadReport) -> None:
         entry = {"load_name": self._name, **asdict(report)}

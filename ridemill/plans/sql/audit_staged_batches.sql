@@ -1,4 +1,4 @@
 -- Each staged batch against the fact table's constraints and keys.
 WITH
--- include: judged_batches
+-- include: checked_batches
 SELECT * FROM batches

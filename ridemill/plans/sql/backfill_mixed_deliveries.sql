@@ -1,6 +1,6 @@
 -- The counters of four deliveries loaded in order.
 WITH
--- include: judged_deliveries
+-- include: checked_deliveries
 SELECT
     sources.source,
     (SELECT count(*) FROM parsed WHERE parsed.source = sources.source) AS rows_read,

@@ -1,10 +1,10 @@
 -- The valid rows of the faulty delivery that break each constraint.
 WITH
--- include: judged_deliveries
+-- include: checked_deliveries
 SELECT
     count(*) AS rows_kept,
     count(*) FILTER (license_length) AS license_length,
     count(*) FILTER (zone_range) AS zone_range,
     count(*) FILTER (amount_overflow) AS amount_overflow
-FROM judged
+FROM checked
 WHERE source = 'raw_trips_faulty' AND broken_rule IS NULL

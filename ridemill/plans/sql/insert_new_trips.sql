@@ -1,6 +1,6 @@
 -- Daily totals of the filled fact table together with a delivery's distinct trips.
 WITH
--- include: judged_deliveries
+-- include: checked_deliveries
 SELECT
     pickup_date,
     count(*) AS trips,

@@ -1,6 +1,6 @@
 -- The daily trend of a delivery's stored trips.
 WITH
--- include: judged_deliveries
+-- include: checked_deliveries
 SELECT
     pickup_date,
     count(*) AS trips,

@@ -1,6 +1,6 @@
 -- Daily totals of two deliveries loaded one after the other.
 WITH
--- include: judged_deliveries
+-- include: checked_deliveries
 SELECT
     pickup_date,
     count(*) AS trips,

@@ -1,7 +1,7 @@
 -- A delivery's rows by date as dropped, repeated or stored.
 WITH
--- include: judged_deliveries
-, copies AS (SELECT *, count(*) AS copies FROM judged WHERE source = 'raw_trips' GROUP BY ALL)
+-- include: checked_deliveries
+, copies AS (SELECT *, count(*) AS copies FROM checked WHERE source = 'raw_trips' GROUP BY ALL)
 SELECT
     pickup_date,
     sum(copies)::BIGINT AS rows_read,

@@ -1,6 +1,6 @@
 -- What a sound and a faulty delivery break, and what each leaves in the fact table.
 WITH
--- include: judged_deliveries
+-- include: checked_deliveries
 , attempts AS (
     SELECT
         source,
@@ -10,7 +10,7 @@ WITH
         count(*) FILTER (amount_overflow) AS bad_amounts,
         if(long_licenses + bad_zones + bad_amounts > 0, 'FAILED', 'LOADED') AS status
     FROM unnest(['raw_trips', 'raw_trips_faulty']) AS sources (source)
-    LEFT JOIN (SELECT * FROM judged WHERE broken_rule IS NULL) USING (source)
+    LEFT JOIN (SELECT * FROM checked WHERE broken_rule IS NULL) USING (source)
     GROUP BY source
 ),
 inserted AS (

@@ -1,6 +1,6 @@
 -- The counters and table sizes after loading the same delivery twice.
 WITH
--- include: judged_deliveries
+-- include: checked_deliveries
 SELECT
     run_no,
     (SELECT count(*) FROM raw_trips) AS rows_read,

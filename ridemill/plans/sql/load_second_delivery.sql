@@ -1,6 +1,6 @@
 -- The stored trips of two deliveries with the time of their first load, apart from their keys.
 WITH
--- include: judged_deliveries
+-- include: checked_deliveries
 SELECT
     * EXCLUDE (loaded, source),
     if(source = 'raw_trips', TIMESTAMP '2026-02-01 06:00:00', TIMESTAMP '2026-02-08 06:00:00')

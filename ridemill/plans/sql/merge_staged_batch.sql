@@ -1,6 +1,6 @@
 -- The fact table with the new keys of the oldest sound batch.
 WITH
--- include: judged_batches
+-- include: checked_batches
 SELECT * FROM fact_trips
 UNION ALL
 SELECT

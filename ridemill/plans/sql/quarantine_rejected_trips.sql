@@ -1,6 +1,6 @@
 -- The rows of two deliveries that break a rule or a constraint, with the first reason.
 WITH
--- include: judged_deliveries
+-- include: checked_deliveries
 SELECT
     source,
     CASE
@@ -12,5 +12,5 @@ SELECT
     hvfhs_license_num, pickup_datetime, dropoff_datetime,
     pu_location_id::INTEGER AS pu_location_id, do_location_id::INTEGER AS do_location_id,
     trip_miles, tips, driver_pay
-FROM judged
+FROM checked
 WHERE source IN ('raw_trips', 'raw_trips_faulty') AND reason IS NOT NULL

@@ -1,6 +1,6 @@
 -- What merging the sound batches, oldest first, makes of each batch.
 WITH
--- include: judged_batches
+-- include: checked_batches
 , winners AS (SELECT arg_min(load_batch_id, batch_no) AS winner FROM candidates GROUP BY trip_key)
 SELECT
     load_batch_id,

@@ -1,6 +1,6 @@
 -- The valid rows of a delivery as staged, repeats included, apart from their keys.
 WITH
--- include: judged_deliveries
+-- include: checked_deliveries
 SELECT
     hvfhs_license_num, pickup_datetime, dropoff_datetime,
     COLUMNS('location_id')::SMALLINT,

@@ -1,6 +1,6 @@
 -- The latest version of each ride among the stored and the new staged rows.
 WITH
--- include: judged_batches
+-- include: checked_batches
 SELECT
     hvfhs_license_num, pickup_datetime, dropoff_datetime, pu_location_id, do_location_id,
     trip_key, trip_miles, tips, driver_pay, version_at

@@ -66,11 +66,11 @@ def column_profile(delivery: DataFrame) -> DataFrame:
 
 def rejection_counts(delivery: DataFrame) -> DataFrame:
     """Per licence, its rows by the first cleaning rule they break. Works on streams as well."""
-    judged = parse_delivery(delivery).withColumn("broken", first_broken(cleaning_rules()))
+    checked = parse_delivery(delivery).withColumn("broken", first_broken(cleaning_rules()))
     counters = [
         F.count_if(F.col("broken") == rule).alias(name) for rule, name in RULE_COUNTERS.items()
     ]
-    return judged.groupBy(LICENSE).agg(
+    return checked.groupBy(LICENSE).agg(
         F.count("*").alias("rows_read"),
         *counters,
         F.count_if(F.isnull("broken")).alias("rows_kept"),

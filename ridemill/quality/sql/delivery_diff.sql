@@ -1,6 +1,6 @@
 -- The second delivery's trips as resent, corrected or new.
 WITH
--- include: judged_deliveries
+-- include: checked_deliveries
 , compared AS (
     SELECT
         * EXCLUDE (source),

@@ -1,6 +1,6 @@
 -- Repeats across two deliveries, given that no two of their trips share a key.
 WITH
--- include: judged_deliveries
+-- include: checked_deliveries
 , copies AS (
     SELECT * EXCLUDE (source), count(*) AS copies
     FROM kept

@@ -82,7 +82,7 @@ def flagged_trips(fact: DataFrame) -> DataFrame:
 def route_duration_outliers(fact: DataFrame, min_trips: int = 5, spreads: int = 3) -> DataFrame:
     """Trips more than `spreads` interquartile ranges outside the quartiles of their own route.
 
-    Routes with fewer than `min_trips` trips are not judged.
+    Routes with fewer than `min_trips` trips are left out.
     """
     quartiles = histogram_quantiles(
         count_trips(fact, *ROUTE, MINUTES),

@@ -76,8 +76,15 @@ def peak_hours(trips: DataFrame, selection: TripFilter = ALL_TRIPS) -> DataFrame
 
 
 def latest_trips(trips: DataFrame, count: int = LATEST_TRIPS) -> DataFrame:
-    """The trips with the latest pickups, whenever they were loaded."""
-    return top(trips, [F.desc("pickup_datetime"), "trip_key"], count)
+    """The trips with the latest pickups, whenever they were loaded.
+
+    A pass over two columns finds the earliest date that can hold one of them, so that whole rows
+    are read from the last partitions only.
+    """
+    latest_first = F.desc("pickup_datetime")
+    candidates = trips.orderBy(latest_first, "pickup_date").limit(count)
+    recent = trips.where(F.col("pickup_date") >= candidates.agg(F.min("pickup_date")).scalar())
+    return top(recent, [latest_first, "trip_key"], count)
 
 
 def sample_trips(trips: DataFrame, count: int = SAMPLE_TRIPS) -> DataFrame:

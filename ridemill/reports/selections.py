@@ -4,12 +4,13 @@ A saved filter means the same as a `TripFilter`. Trips are first reduced to tall
 that filters can tell apart, so the work of matching them does not grow with the number of trips.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemill.functions.clock import HOURS_PER_DAY
 from ridemill.operators.filters import FILTER_COLUMNS
 from ridemill.operators.grouping import summarise, tally
+from ridemill.operators.lineage import lookup_table
 from ridemill.operators.ranking import busiest_first, top_per_group
 from ridemill.reports.metrics import KPI_FIGURES
 from ridemill.reports.rankings import ROUTE_FIGURES, ROUTE_TALLIES, TOP_ROUTES
@@ -19,15 +20,14 @@ from ridemill.schemas import LICENSE, ROUTE
 def match_filters(rows: DataFrame, filters: DataFrame) -> DataFrame:
     """Each row once for every saved filter that selects it, with that `filter_id`.
 
-    Filters are listed under each hour they cover, which makes this a hash join on the hour. Spark
-    broadcasts them while their measured size allows it.
+    Filters are listed under each hour they cover, which makes this a hash join on the hour.
     """
 
-    def hour_of_day(name: str):
+    def hour_of_day(name: str) -> Column:
         return F.least(F.greatest(name, F.lit(0)), F.lit(HOURS_PER_DAY - 1))
 
     hours = F.sequence(hour_of_day("hour_from"), hour_of_day("hour_to"))
-    by_hour = filters.withColumn("listed_hour", F.explode(hours))
+    by_hour = lookup_table(filters.withColumn("listed_hour", F.explode(hours)))
     any_date = F.isnull("start_date") | F.isnull("end_date")
     any_license = F.isnull("licenses") | (F.size("licenses") == 0)
     selects = (

@@ -1,6 +1,6 @@
 -- A rebuild of the daily summary from the stored and the new staged trips.
 WITH
--- include: judged_batches
+-- include: checked_batches
 , all_trips AS (
     SELECT *, false AS added FROM fact_trips
     UNION ALL BY NAME

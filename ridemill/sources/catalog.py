@@ -12,7 +12,7 @@ import time
 from collections import deque
 from collections.abc import Iterable, Mapping
 from datetime import timedelta
-from functools import cached_property
+from functools import cached_property, partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridemill.errors import MissingTableError, SettingsError
+from ridemill.session import run_together
 from ridemill.sources import files
 from ridemill.sources.files import OwnPath, join_path
 from ridemill.sources.locks import WriterLock
@@ -272,15 +273,17 @@ class ReplaceableTable(PartitionedTable):
 
     def _point_at(self, folders: Mapping[str, str]) -> None:
         listed = self.partition_values()
-        additions = []
+        changes, additions = [], []
         for value, folder in folders.items():
             partition, location = self._partition(value), f"LOCATION {_literal(folder)}"
             if value in listed:
-                self.spark.sql(f"ALTER TABLE {self.full_name} {partition} SET {location}")
+                changes.append(f"{partition} SET {location}")
             else:
                 additions.append(f"{partition} {location}")
         if additions:
-            self.spark.sql(f"ALTER TABLE {self.full_name} ADD {' '.join(additions)}")
+            changes.append(f"ADD {' '.join(additions)}")
+        statements = (f"ALTER TABLE {self.full_name} {change}" for change in changes)
+        run_together(self.spark, [partial(self.spark.sql, statement) for statement in statements])
         self._discard_own_drafts(folders)
 
     def _discard_own_drafts(self, values: Iterable[str]) -> None:

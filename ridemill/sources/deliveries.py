@@ -22,9 +22,11 @@ def _reading(path: str) -> Iterator[None]:
     try:
         yield
     except (PySparkException, Py4JJavaError) as error:
-        missing = isinstance(error, PySparkException) and error.getCondition() == "PATH_NOT_FOUND"
-        problem = "does not exist" if missing else "cannot be read as Parquet"
-        raise SourceError(f"Source {path} {problem}") from error
+        if isinstance(error, PySparkException) and error.getCondition() == "PATH_NOT_FOUND":
+            raise SourceError(f"Source {path} does not exist") from error
+        cause = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else error
+        reason = str(cause).partition("\n")[0]
+        raise SourceError(f"Source {path} cannot be read as Parquet: {reason}") from error
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:

@@ -46,7 +46,7 @@ def _report_on_distinct_trips(
     table.create(report(trips).schema)
 
     def revise(batch: DataFrame, _: int) -> None:
-        row_count, days = size_and_days(batch)
+        row_count, days = batch.agg(*size_and_days()).first()
         if row_count:
             seen.append(unseen_trips(batch, seen.read(), row_count, days))
             revised = report(seen.read().where(on_days(days)))
@@ -80,18 +80,15 @@ def stream_zone_demand(
     """Keep the trips and tipped trips of a raw stream current per pickup zone and clock hour."""
 
     def by_zone_and_hour(trips: DataFrame) -> DataFrame:
-        counts = trips.groupBy("pickup_date", "pu_location_id", "hour").agg(
+        hour = hour_number(F.col("pickup_datetime")).alias("hour")
+        counts = trips.groupBy("pickup_date", "pu_location_id", hour).agg(
             F.count("*").alias("trips"), F.count_if("tipped").alias("tipped_trips")
         )
         started = counts.withColumn("hour", hour_start(F.col("hour")))
         return started.withColumnRenamed("hour", "hour_start")
 
-    trips = valid_trips(deliveries).select(
-        *TRIP_IDENTITY,
-        "pu_location_id",
-        hour_number(F.col("pickup_datetime")).alias("hour"),
-        is_tipped().alias("tipped"),
-    )
+    tipped = is_tipped().alias("tipped")
+    trips = valid_trips(deliveries).select(*TRIP_IDENTITY, "pu_location_id", tipped)
     return _report_on_distinct_trips(trips, by_zone_and_hour, table, schedule)
 
 

@@ -1,6 +1,6 @@
 -- The summed counters of streaming two deliveries, however they are batched.
 WITH
--- include: judged_deliveries
+-- include: checked_deliveries
 , streamed AS (SELECT unnest(['raw_trips', 'raw_trips_resent']) AS source)
 SELECT
     (SELECT count(*) FROM parsed JOIN streamed USING (source)) AS rows_read,

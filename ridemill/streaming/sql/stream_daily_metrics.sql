@@ -1,6 +1,6 @@
 -- The daily trend of the distinct trips of two deliveries.
 WITH
--- include: judged_deliveries
+-- include: checked_deliveries
 SELECT
     pickup_date,
     count(*) AS trips,

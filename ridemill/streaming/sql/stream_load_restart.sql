@@ -1,6 +1,6 @@
 -- Each date's trips from the first delivery and from the second.
 WITH
--- include: judged_deliveries
+-- include: checked_deliveries
 SELECT
     pickup_date,
     count(*) FILTER (source = 'raw_trips') AS trips_before,

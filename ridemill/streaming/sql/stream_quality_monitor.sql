@@ -1,6 +1,6 @@
 -- Each licence's rows by the first cleaning rule they break.
 WITH
--- include: judged_deliveries
+-- include: checked_deliveries
 SELECT
     hvfhs_license_num,
     count(*) AS rows_read,
@@ -9,6 +9,6 @@ SELECT
     count(*) FILTER (broken_rule = 'duration') AS bad_duration,
     count(*) FILTER (broken_rule = 'negative_amount') AS negative_amount,
     count(*) FILTER (broken_rule IS NULL) AS rows_kept
-FROM judged
+FROM checked
 WHERE source = 'raw_trips'
 GROUP BY hvfhs_license_num

@@ -1,6 +1,6 @@
 -- Distinct trips by pickup zone and clock hour.
 WITH
--- include: judged_deliveries
+-- include: checked_deliveries
 SELECT
     pu_location_id::INTEGER AS pu_location_id,
     date_trunc('hour', pickup_datetime) AS hour_start,

@@ -23,7 +23,7 @@ def test_an_ordinary_trip_gets_duration_date_and_hour(spark):
     assert derived == [(30.0, date(2026, 1, 5), 8)]
 
 
-def test_each_row_is_judged_by_the_first_rule_it_breaks(spark):
+def test_each_row_is_reported_under_the_first_rule_it_breaks(spark):
     cases = [
         (raw_trip(hvfhs_license_num=""), None),
         (raw_trip(hvfhs_license_num="🚕" * 10), None),

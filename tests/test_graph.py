@@ -1,11 +1,13 @@
 import heapq
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ridemill.graph import travel_times
 from ridemill.graph.flow_rank import fixed_point, zone_flow_rank
 from ridemill.graph.service_areas import main_destinations, service_areas
 from ridemill.graph.travel_times import fastest_chains, observed_legs
@@ -84,6 +86,14 @@ def test_fastest_times_follow_long_chains_and_prefer_fewer_legs(spark):
     assert_exact_chains(fact_frame(spark, trips + [fact_trip(route=(6, 20))] * 2))
 
 
+def test_a_network_that_is_one_long_line_takes_few_passes(spark):
+    line = [fact_trip(route=(zone, zone + 1)) for zone in range(200)] * 3
+    one_pass = travel_times._extend_improved_chains
+    with mock.patch.object(travel_times, one_pass.__name__, wraps=one_pass) as passes:
+        assert_exact_chains(fact_frame(spark, line))
+    assert passes.call_count <= 20
+
+
 @pytest.mark.usefixtures("either_join")
 def test_service_areas_span_long_tails_loops_and_lone_zones(spark):
     tail = [(zone, zone + 1) for zone in range(-10, 50)]

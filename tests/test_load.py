@@ -184,7 +184,7 @@ def test_quarantine_accounts_for_every_row_and_can_be_repeated(spark, warehouse)
     wide_zone = frame(spark, [raw_trip()]).withColumn("DOLocationID", F.lit(2**40))
     deliveries = {"a": frame(spark, [*raw_trips(3), *[raw_trip(minutes=0)] * 2]), "b": wide_zone}
     reports = [load_with_quarantine(warehouse, deliveries) for _ in range(2)]
-    assert list(map(counters, reports)) == [(3, 3, 3), (3, 3, 0)]
+    assert list(map(counters, reports)) == [(6, 3, 3), (6, 3, 0)]
     rejected = values(quarantine_table(warehouse).read(), "source", "reason", "do_location_id")
     assert sorted(rejected) == [("a", "duration", 20)] * 2 + [("b", "zone_range", 2**40)]
     assert stored_keys(warehouse) == keys_of(spark, raw_trips(3))

@@ -71,9 +71,10 @@ def test_a_merge_reads_only_its_dates_and_broadcasts_only_small_batches(
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(lineage, "MAX_BROADCAST_ROWS", limit)
     trips = to_stored_types(valid_trips(frame(spark, raw_trips(3))))
-    plan = plan_of(unseen_trips(trips, warehouse.fact.read(), *size_and_days(trips)))
+    size, days = trips.agg(*size_and_days()).first()
+    plan = plan_of(unseen_trips(trips, warehouse.fact.read(), size, days))
     assert re.search(r"PartitionFilters: \[[^\]]*= 2026-01-05", plan)
-    assert columns_read(plan) == {"trip_key", "hvfhs_license_num"}
+    assert columns_read(plan) == {"trip_key", "pickup_datetime", "hvfhs_license_num"}
     assert plan.count("BroadcastExchange") == broadcasts
 
 
