@@ -68,6 +68,28 @@ def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return warehouse
 
 
+def _database(spark: SparkSession, options: Options) -> Database:
+    if not options.url:
+        raise SettingsError("Name the database with --url")
+    settings = DatabaseSettings(
+        url=options.url,
+        user=options.user,
+        password=_from_environment("password"),
+        schema=options.namespace,
+        fact_table=options.fact_table,
+        staging_table=options.staging_table,
+    )
+    return Database(spark, settings)
+
+
+def _stored_trips(spark: SparkSession, options: Options) -> DataFrame:
+    if not options.url:
+        return _warehouse(spark, options).fact.read()
+    database = _database(spark, options)
+    database.require_tables()
+    return database.read_fact()
+
+
 def _selection(options: Options) -> TripFilter:
     hours = tuple(options.hours) if options.hours else None
     return TripFilter(options.start_date, options.end_date, hours, tuple(options.license))
@@ -91,16 +113,8 @@ def _load_with_quarantine(spark: SparkSession, options: Options) -> list[load.Lo
 
 
 def _load_database(spark: SparkSession, options: Options) -> list[load.LoadReport]:
-    """Load a delivery into a relational database. RIDEMILL_PASSWORD holds the password."""
-    settings = DatabaseSettings(
-        url=options.url,
-        user=options.user,
-        password=os.environ.get("RIDEMILL_PASSWORD"),
-        schema=options.namespace,
-        fact_table=options.fact_table,
-        staging_table=options.staging_table,
-    )
-    database = Database(spark, settings)
+    """Load a delivery into the fact table of a relational database."""
+    database = _database(spark, options)
     if options.create_tables:
         database.create_tables()
     report = database_load.load_into_database(database, read_delivery(spark, options.source))
@@ -147,14 +161,14 @@ def _inspect(spark: SparkSession, options: Options) -> list[DataFrame]:
 
 def _status(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Compare a delivery with the fact table, and show its licences, dates and latest trips."""
-    fact = _warehouse(spark, options).fact.read()
+    fact = _stored_trips(spark, options)
     status = monitor.load_status({options.source: read_delivery(spark, options.source)}, fact)
     return [status, monitor.filter_options(fact), rankings.latest_trips(fact)]
 
 
 def _report(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Show one report on the selected trips, and export it if asked."""
-    rows = REPORTS[options.name](_warehouse(spark, options).fact.read(), _selection(options))
+    rows = REPORTS[options.name](_stored_trips(spark, options), _selection(options))
     return [exports.export_report_csv(rows, options.csv) if options.csv else rows]
 
 
@@ -206,6 +220,13 @@ def _table_options() -> ArgumentParser:
     return parser
 
 
+def _database_options() -> ArgumentParser:
+    parser = ArgumentParser(add_help=False)
+    _add_setting(parser, "url", "JDBC URL of a database that holds the tables")
+    _add_setting(parser, "user", "database user; RIDEMILL_PASSWORD holds the password")
+    return parser
+
+
 def _filter_options() -> ArgumentParser:
     parser = ArgumentParser(add_help=False)
     parser.add_argument("--start-date", type=date.fromisoformat, help="first pickup date")
@@ -219,7 +240,8 @@ def build_parser() -> ArgumentParser:
     """The parser of all commands; each sets `command` to the function that runs it."""
     parser = ArgumentParser(prog="ridemill", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    source, tables, filters = _source_options(), _table_options(), _filter_options()
+    source, tables = _source_options(), _table_options()
+    database, filters = _database_options(), _filter_options()
 
     def add(name: str, command: Command, *parents: ArgumentParser) -> ArgumentParser:
         about = command.__doc__
@@ -237,9 +259,7 @@ def build_parser() -> ArgumentParser:
     options = add("load-with-quarantine", _load_with_quarantine, source, tables)
     options.add_argument("--name", required=True, help="labels the delivery's rejected rows")
 
-    options = add("load-database", _load_database, source, tables)
-    _add_required_setting(options, "url", "JDBC URL of the database")
-    _add_setting(options, "user", "database user")
+    add("load-database", _load_database, source, tables, database)
 
     options = add("stream", _stream, source, tables)
     _add_required_setting(options, "checkpoint", "shared folder for the stream's progress")
@@ -257,9 +277,9 @@ def build_parser() -> ArgumentParser:
     options = add("inspect", _inspect, source)
     options.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="rows to preview")
 
-    add("status", _status, source, tables)
+    add("status", _status, source, tables, database)
 
-    options = add("report", _report, tables, filters)
+    options = add("report", _report, tables, database, filters)
     options.add_argument("name", choices=REPORTS)
     options.add_argument("--csv", metavar="FOLDER", help="new folder for the exported report")
 

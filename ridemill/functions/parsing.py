@@ -47,7 +47,7 @@ def parse_zone(value: Column, kind: DataType) -> Column:
     if isinstance(kind, IntegralType):
         return value
     if isinstance(kind, FractionalType):
-        whole = F.when(value % 1 == 0, value)
+        whole = F.when(value - F.rint(value) == 0, value)
     else:
         whole = _text_matching(value, INTEGER_PATTERN)
     return F.when(whole.isNotNull(), F.coalesce(whole.try_cast("long"), F.lit(LARGEST_LONG)))

@@ -17,11 +17,23 @@ ZONE_HOUR = ["pu_location_id", "pickup_date", "pickup_hour"]
 # A zone's own pattern and the city's weigh the same once this many trips are expected in a slot.
 PRIOR_TRIPS = 5.0
 
+# An hour had a one-off crowd if it exceeds this multiple of its usual level by this many trips.
+CROWD_FACTOR = 3
+CROWD_MARGIN = 10
+
 
 def _with_slots(hours: DataFrame) -> DataFrame:
     return hours.withColumns({"weekday": F.weekday("pickup_date"), "slot": hour_of_day_type()})
 
 
+def _without_crowds(hours: DataFrame) -> DataFrame:
+    """Replace one-off crowds by the zone's median for that hour of the week; they won't recur."""
+    usual = F.median("trips").over(Window.partitionBy("pu_location_id", "weekday", "pickup_hour"))
+    crowded = F.col("trips") > CROWD_FACTOR * F.col("usual") + CROWD_MARGIN
+    ordinary = F.when(crowded, F.col("usual")).otherwise(F.col("trips"))
+    return hours.withColumn("usual", usual).withColumn("trips", ordinary).drop("usual")
+
+
 def _city_pattern(history: DataFrame) -> DataFrame:
     """Mean pickups per hour of the week. Dates without any trip are outages and do not count."""
     dates_seen = F.size(F.collect_set("pickup_date").over(Window.partitionBy("weekday")))
@@ -54,7 +66,7 @@ def _zone_pattern(history: DataFrame) -> DataFrame:
 
 def forecast_demand(training: DataFrame, first_day: int, days: int) -> DataFrame:
     """`forecast_trips` for each known zone and each hour of `days` days, from day `first_day`."""
-    history = checkpoint(_with_slots(count_trips(training, *ZONE_HOUR)))
+    history = checkpoint(_without_crowds(_with_slots(count_trips(training, *ZONE_HOUR))))
     first_date = F.date_from_unix_date(F.lit(first_day))
     dates = F.sequence(first_date, F.date_add(first_date, days - 1))
     hours = F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)).cast("array<short>")

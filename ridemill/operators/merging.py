@@ -30,6 +30,7 @@ def unseen_trips(
     """
     known = stored.where(on_days(days)).select(*TRIP_IDENTITY)
     if fits_broadcast(row_count):
+        # A key is stored once, so the matches are no more numerous than the batch.
         batch_keys = F.broadcast(trips.select("trip_key"))
         known = F.broadcast(known.join(batch_keys, "trip_key", "left_semi"))
     return distinct_trips(trips).join(known, TRIP_IDENTITY, "left_anti").select(*trips.columns)

@@ -5,7 +5,7 @@ and returns what it stored or the counters of what it did.
 """
 
 from collections.abc import Mapping
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import datetime
 from functools import partial
 
@@ -97,6 +97,8 @@ def load_rerun_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "load",
         f"--source={dataset.path(data_dir, FIRST_DELIVERY)}",
         f"--namespace={warehouse.namespace.name}",
+        f"--fact-table={warehouse.fact.name}",
+        f"--staging-table={warehouse.staging.table.name}",
         f"--location={scratch_folder(spark)}",
         "--create-tables",
     ]
@@ -161,7 +163,7 @@ def load_concurrent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a delivery into the session's database, or an embedded one, and total what it holds."""
     settings = database_load.configured_database(spark) or database_load.embedded_database(spark)
-    database = Database(spark, settings)
+    database = Database(spark, replace(settings, schema=scratch_name()))
     database.create_tables()
     database_load.load_into_database(database, dataset.delivery(spark, data_dir))
     return daily_totals(database.read_fact())

@@ -9,7 +9,9 @@ too. The holder keeps renewing its claim; the claim of a crashed writer ages and
 import random
 import threading
 import time
+from contextlib import suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from ridemill.errors import LockError
@@ -81,4 +83,6 @@ class WriterLock:
 
     def _keep_renewing(self) -> None:
         while not self._released.wait(self._lease / 4) and not self._lapsed():
-            self._renew()
+            # The lease outlasts a few failed renewals, and leaving the lock reports a lapse.
+            with suppress(Py4JJavaError):
+                self._renew()

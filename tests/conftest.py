@@ -7,6 +7,7 @@ from ridemill.operators import lineage
 from ridemill.session import local_session
 from ridemill.sources.scratch import scratch_namespace
 from ridemill.sources.warehouse import scratch_warehouse
+from tests.data_folders import write_awkward_folder
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +36,17 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def either_dir(request) -> str:
+    """Run a test twice: on the supplied tables and on made-up, awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def namespace(spark):
     return scratch_namespace(spark)

@@ -82,8 +82,9 @@ def test_estimates_from_the_sample_are_within_six_standard_errors(spark, data_ro
             assert row.sampled_trips < 100 or abs(estimate - measure.mean()) <= allowed
 
 
-def test_estimated_percentiles_are_values_at_about_the_right_rank(spark, data_root):
-    data_dir = str(data_root / "sf0.1")
+@pytest.mark.parametrize("awkward", [False, True])
+def test_estimated_percentiles_have_about_the_right_rank(spark, data_root, awkward_dir, awkward):
+    data_dir = awkward_dir if awkward else str(data_root / "sf0.1")
     zones = dict(list(dataset.fact(spark, data_dir).toPandas().groupby("pu_location_id")))
     rows = queries.approx_trip_percentiles(spark, data_dir).collect()
     assert {row.pu_location_id for row in rows} == set(zones)
@@ -96,21 +97,22 @@ def test_estimated_percentiles_are_values_at_about_the_right_rank(spark, data_ro
             assert first < last and abs(nearest - share * len(ordered)) <= len(ordered) / 1000 + 1
 
 
-def test_route_coverage_is_close_to_the_exact_count(spark, data_dir):
+def test_route_coverage_is_close_to_the_exact_count(spark, either_dir):
     routes, trips = defaultdict(set), Counter()
-    for name, day, *route in values(dataset.fact(spark, data_dir), LICENSE, "pickup_date", *ROUTE):
+    fact = dataset.fact(spark, either_dir)
+    for name, day, *route in values(fact, LICENSE, "pickup_date", *ROUTE):
         for week in (None, day - timedelta(day.weekday())):
             routes[name, week].add(tuple(route))
             trips[name, week] += 1
-    rows = values(queries.approx_route_coverage(spark, data_dir))
+    rows = values(queries.approx_route_coverage(spark, either_dir))
     assert {(name, week): count for name, week, count, _ in rows} == trips
     assert all(is_close_count(found, len(routes[name, week])) for name, week, _, found in rows)
 
 
-def test_estimated_distinct_trips_are_close_to_the_exact_count(spark, data_dir):
+def test_estimated_distinct_trips_are_close_to_the_exact_count(spark, either_dir):
     by_date = defaultdict(list)
-    for row in values(valid_trips(dataset.overlapping_deliveries(spark, data_dir)), *TRIP):
+    for row in values(valid_trips(dataset.overlapping_deliveries(spark, either_dir)), *TRIP):
         by_date[row[1].date()].append(row)
-    rows = values(approx_distinct_trips(spark, data_dir))
+    rows = values(approx_distinct_trips(spark, either_dir))
     assert {day: kept for day, kept, _ in rows} == {day: len(kept) for day, kept in by_date.items()}
     assert all(is_close_count(estimate, len(set(by_date[day]))) for day, _, estimate in rows)

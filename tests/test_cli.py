@@ -51,8 +51,12 @@ def test_streamed_trips_can_be_reported_on(run, tmp_path):
 
 def test_a_delivery_can_be_inspected_and_loaded_into_a_database(spark, run):
     assert [result.count() for result in run("inspect")] == [1, 5, 8]
-    (report,) = run(f"load-database --create-tables --url {embedded_database(spark).url}")
+    in_database = f"--url {embedded_database(spark).url}"
+    (report,) = run(f"load-database --create-tables {in_database}")
     assert report.rows_inserted == 4
+    one_day = "--start-date 2026-01-05 --end-date 2026-01-05"
+    assert values(run(f"report kpis {one_day} {in_database}")[0], "trips") == [3]
+    assert [result.count() for result in run(f"status {in_database}")] == [1, 1, 4]
 
 
 def test_named_queries_can_be_listed_and_exported(run, data_dir, tmp_path):

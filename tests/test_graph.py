@@ -34,8 +34,8 @@ def assert_exact_ranks(fact) -> None:
     assert scores == pytest.approx(dict(zip(zones, exact_scores(follow))), abs=1e-10)
 
 
-def test_flow_rank_solves_the_walk_on_the_supplied_table(spark, data_dir):
-    assert_exact_ranks(dataset.fact(spark, data_dir))
+def test_flow_rank_solves_the_walk(spark, either_dir):
+    assert_exact_ranks(dataset.fact(spark, either_dir))
 
 
 def test_flow_rank_handles_loops_dead_ends_and_extreme_ids(spark):
@@ -74,8 +74,8 @@ def assert_exact_chains(fact) -> None:
     assert sorted(values(fastest_chains(observed_legs(fact)))) == sorted(expected)
 
 
-def test_fastest_times_agree_with_dijkstra_on_the_supplied_table(spark, data_dir):
-    assert_exact_chains(dataset.fact(spark, data_dir))
+def test_fastest_times_agree_with_dijkstra(spark, either_dir):
+    assert_exact_chains(dataset.fact(spark, either_dir))
 
 
 @pytest.mark.usefixtures("either_join")

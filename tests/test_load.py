@@ -58,6 +58,13 @@ def test_the_first_write_wins(spark, warehouse):
     assert sorted(values(warehouse.fact.read(), "ingested_at")) == [MONDAY] * 4 + [TUESDAY] * 3
 
 
+@pytest.mark.usefixtures("either_join")
+def test_trips_whose_keys_collide_are_all_stored(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("ridemill.operators.cleaning.trip_key", lambda: F.lit(7))
+    batches = [frame(spark, raw_trips(count)) for count in (2, 3)]
+    assert [load_batch(warehouse, batch).rows_inserted for batch in batches] == [2, 1]
+
+
 def test_a_batch_without_kept_rows_writes_nothing(spark, warehouse):
     no_distance = frame(spark, raw_trips(2)).withColumn("trip_miles", F.lit(None))
     assert counters(load_batch(warehouse, no_distance)) == (2, 0, 0)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridemill.models import anomalies, queries
+from ridemill.models.demand import forecast_demand
 from ridemill.models.duration import predict_duration
 from ridemill.models.pay import fit_driver_pay
 from ridemill.models.tipping import predict_tipping, tip_shortfalls
@@ -112,6 +113,15 @@ def test_the_demand_forecast_beats_each_zones_mean(spark, data_root):
     assert error <= 0.8 * np.linalg.norm(baseline - forecast.actual_trips)
 
 
+def test_neither_a_one_off_crowd_nor_an_outage_shapes_the_forecast(spark):
+    mornings = [PICKUP + timedelta(day) for day in range(35) if day != 9]
+    trips = [fact_trip(morning) for morning in mornings * 2 + [PICKUP] * 500]
+    split = hold_out_latest(fact_frame(spark, trips), 7)
+    forecast = forecast_demand(split.training, split.first_held_out_day, 7)
+    by_hour = set(values(forecast, "pickup_hour", "forecast_trips"))
+    assert by_hour == {(hour, 2.0 if hour == PICKUP.hour else 0.0) for hour in range(24)}
+
+
 def assert_stable_clusters(fact, expected_clusters: int) -> None:
     trips = fact.toPandas()
     profiles = pd.crosstab(trips.pu_location_id, trips.pickup_hour, normalize="index")
@@ -126,8 +136,8 @@ def assert_stable_clusters(fact, expected_clusters: int) -> None:
     assert own == pytest.approx(distances.min(axis=1), abs=1e-9)
 
 
-def test_every_zone_is_nearest_to_its_own_cluster(spark, data_dir):
-    assert_stable_clusters(dataset.fact(spark, data_dir), 4)
+def test_every_zone_is_nearest_to_its_own_cluster(spark, either_dir):
+    assert_stable_clusters(dataset.fact(spark, either_dir), 4)
 
 
 @pytest.mark.parametrize("shapes", [1, 3, 4])

@@ -62,9 +62,9 @@ def test_revenue_zones_ranks_only_the_busiest(spark):
     assert values(rankings.top_earning_zones(fact, count=2), "pu_location_id") == [3, 2]
 
 
-def test_sampled_trips_are_rows_of_the_table(spark, data_dir):
-    sample = set(values(queries.sample_trips(spark, data_dir)))
-    assert len(sample) == 20 and sample < set(values(dataset.fact(spark, data_dir)))
+def test_sampled_trips_are_rows_of_the_table(spark, either_dir):
+    sample = set(values(queries.sample_trips(spark, either_dir)))
+    assert len(sample) == 20 and sample < set(values(dataset.fact(spark, either_dir)))
 
 
 def test_a_refresh_replaces_every_report_with_its_full_version(spark, data_dir, namespace):

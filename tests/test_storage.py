@@ -48,6 +48,12 @@ def test_the_claim_of_a_crashed_writer_expires_and_is_left_in_place(spark, tmp_p
     assert list(tmp_path.iterdir()) == [claim]
 
 
+def test_a_writer_learns_that_its_claim_has_lapsed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(WriterLock, "_keep_renewing", lambda lock: None)
+    with pytest.raises(LockError, match="lapsed"), WriterLock(spark, str(tmp_path), 0.1):
+        time.sleep(0.2)
+
+
 def test_a_failed_publication_leaves_the_old_content(spark, namespace):
     table = PublishedTable(namespace, "report")
     table.publish(spark.range(1))
