@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemill.functions.clock import HOURS_PER_DAY
+from ridemill.functions.hundredths import TOTAL_TYPE, from_hundredths
 from ridemill.operators.filters import FILTER_COLUMNS
 from ridemill.operators.grouping import summarise, tally
 from ridemill.operators.lineage import lookup_table
@@ -53,5 +54,14 @@ def top_routes_per_filter(
 ) -> DataFrame:
     """The busiest routes of every saved filter that matches any trip."""
     cells = tally(trips, [*FILTER_COLUMNS, *ROUTE], ROUTE_TALLIES)
-    routes = summarise(match_filters(cells, filters), ["filter_id", *ROUTE], ROUTE_FIGURES)
+    # Each cell is added once per filter that selects it, which is much cheaper in whole hundredths.
+    totals = [field.name for field in cells.schema if field.dataType == TOTAL_TYPE]
+    in_hundredths = cells.withColumns({name: (F.col(name) * 100).cast("long") for name in totals})
+    sums = (
+        match_filters(in_hundredths, filters)
+        .groupBy("filter_id", *ROUTE)
+        .agg(*(F.sum(name).alias(name) for name in ROUTE_TALLIES))
+        .withColumns({name: from_hundredths(F.col(name)) for name in totals})
+    )
+    routes = summarise(sums, ["filter_id", *ROUTE], ROUTE_FIGURES)
     return top_per_group(routes, "filter_id", busiest_first(*ROUTE), count)

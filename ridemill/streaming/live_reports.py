@@ -43,6 +43,9 @@ def _report_on_distinct_trips(
     """
     seen = AppendOnlyTable(table.namespace, f"{table.name}_seen", trips.schema, "pickup_date")
     seen.create()
+    if seen.partition_values() and not table.exists():
+        # The files outlived the catalog, and no batch will come again for the dates they hold.
+        table.publish(report(seen.read()))
     table.create(report(trips).schema)
 
     def revise(batch: DataFrame, _: int) -> None:

@@ -68,7 +68,10 @@ def test_named_queries_can_be_listed_and_exported(run, data_dir, tmp_path):
 
 
 def test_tables_outlive_the_process_that_loaded_them(tmp_path):
-    environment = os.environ | {"PYTHONPATH": str(Path(ridemill.__file__).parents[1])}
+    environment = os.environ | {
+        "PYTHONPATH": str(Path(ridemill.__file__).parents[1]),
+        "SPARK_SUBMIT_OPTS": "-XX:TieredStopAtLevel=1",
+    }
 
     def load(count: int) -> str:
         source = write_file(tmp_path / f"{count}.parquet", raw_trips(count))

@@ -81,6 +81,11 @@ def test_one_training_trip_is_enough_for_a_usable_prediction(spark, strangers, t
     assert values(predict_tipping(training, strangers), "tip_probability") == [tips > 0] * 2
 
 
+@pytest.mark.parametrize("predict", [predict_duration, predict_tipping])
+def test_nothing_is_predicted_without_training_trips(spark, strangers, predict):
+    assert predict(fact_frame(spark, []), strangers).isEmpty()
+
+
 def test_unseen_values_get_plausible_predictions(split, strangers):
     minutes = values(predict_duration(split.training, strangers), "predicted_minutes")
     chances = values(predict_tipping(split.training, strangers), "tip_probability")

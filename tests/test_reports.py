@@ -138,6 +138,15 @@ def test_a_preview_follows_the_stored_order_across_files(spark, tmp_path):
             preview(delivery, rows)
 
 
+def test_a_preview_opens_only_the_files_it_needs(spark, tmp_path):
+    for name in ("a.parquet", "b.parquet"):
+        write_file(tmp_path / name, raw_trips(15))
+    delivery = read_delivery(spark, tmp_path)
+    # This content is made up for the test: reading the file would now fail.
+    (tmp_path / "b.parquet").write_text("no trips here")
+    assert len(values(preview(delivery))) == 15
+
+
 def test_source_health_adds_up_the_footers_of_a_folder(spark, tmp_path):
     write_file(tmp_path / "a b%" / "1.parquet", raw_trips(5), row_group_size=2)
     single = write_file(tmp_path / "a b%" / "2.parquet", raw_trips(1))

@@ -6,7 +6,8 @@ from pyspark.errors import StreamingQueryException
 
 from ridemill.errors import SourceError
 from ridemill.schemas import FACT_SCHEMA
-from ridemill.sources.catalog import PublishedTable
+from ridemill.sources.catalog import Namespace, PublishedTable
+from ridemill.sources.scratch import scratch_name
 from ridemill.streaming import live_reports
 from ridemill.streaming.files import Schedule, land_delivery, watch_folder
 from ridemill.streaming.load import stream_load
@@ -105,6 +106,17 @@ def test_late_trips_revise_their_own_day_even_after_a_failure(spark, inbox, name
     assert run(PublishedTable(namespace, "daily")) == [(2, 1e12 / 2 + 1), (1, 2.0)]
 
 
+def test_a_live_report_survives_the_loss_of_its_catalog_entry(spark, inbox, namespace, schedule):
+    same_files = Namespace(spark, scratch_name(), namespace.location)
+    same_files.create()
+    for day, catalog in enumerate([namespace, same_files]):
+        write_file(inbox / f"{day}.parquet", [raw_trip(PICKUP + timedelta(day))])
+        table = PublishedTable(catalog, "daily")
+        stream = watch_folder(spark, str(inbox))
+        live_reports.stream_daily_metrics(stream, table, schedule).awaitTermination()
+    assert values(table.read(), "trips") == [1, 1]
+
+
 def test_a_running_stream_updates_its_counts_after_each_batch(spark, inbox, namespace, tmp_path):
     table = PublishedTable(namespace, "demand")
     polling = Schedule(str(tmp_path / "progress"), poll_every="100 milliseconds")
