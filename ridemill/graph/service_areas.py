@@ -10,6 +10,7 @@ from ridemill.schemas import ROUTE
 
 def main_destinations(fact: DataFrame) -> DataFrame:
     """Every zone with the other zone that receives most of its trips, or null if none does."""
+    # A route is listed under both its zones, so that zones which only receive trips appear too.
     ends = count_trips(fact, *ROUTE).withColumn("location_id", F.explode(F.array(*ROUTE)))
     leaves_the_zone = F.col("location_id") != F.col("do_location_id")
     strongest = F.min(F.when(leaves_the_zone, F.struct(-F.col("trips"), "do_location_id")))

@@ -27,6 +27,8 @@ def embedded_database(spark: SparkSession) -> DatabaseSettings:
     """
     if not runs_in_one_process(spark):
         raise SettingsError(f"Set {URL_SETTING} to a database that all executors can reach")
+    if spark._jvm.java.util.TimeZone.getDefault().useDaylightTime():
+        log.warning("Derby shifts times that this JVM's time zone skips; use -Duser.timezone=UTC")
     return DatabaseSettings(f"jdbc:derby:{urlparse(scratch_folder(spark)).path};create=true")
 
 
