@@ -2,11 +2,15 @@
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from ridemill.sources.scratch import shared_folder
 
-# Lookup tables here have a few narrow columns, so this many rows stay below about 100 MB.
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
+
+# In a join's hash table, each value takes one slot and each row about three more.
+SLOT_BYTES = 8
+SLOTS_PER_ROW = 3
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -32,20 +36,49 @@ def checkpoint_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, row_count
 
 
-def fits_broadcast(row_count: int) -> bool:
-    """Whether a narrow table with this measured number of rows may be sent to every executor."""
-    return row_count <= MAX_BROADCAST_ROWS
+def _bytes_beyond_slot(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType | BinaryType):
+        size = F.octet_length(value)
+    elif isinstance(kind, ArrayType):
+        size = F.aggregate(
+            value,
+            F.lit(SLOT_BYTES).cast("long"),
+            lambda total, item: total + SLOT_BYTES + _bytes_beyond_slot(item, kind.elementType),
+        )
+    elif isinstance(kind, StructType):
+        size = sum(SLOT_BYTES + _bytes_beyond_slot(value[f.name], f.dataType) for f in kind)
+    else:
+        return F.lit(0)
+    return F.coalesce(size.cast("long"), F.lit(0))
+
+
+def variable_bytes(rows: DataFrame) -> Column:
+    """An aggregate: how many bytes the texts, arrays and structs of `rows` take."""
+    per_row = sum(_bytes_beyond_slot(F.col(field.name), field.dataType) for field in rows.schema)
+    return F.coalesce(F.sum(per_row), F.lit(0))
+
 
+def fits_broadcast(rows: DataFrame, row_count: int, extra_bytes: int = 0) -> bool:
+    """Whether `rows` may be sent to every executor, given their count and `variable_bytes`."""
+    slots = row_count * (SLOTS_PER_ROW + len(rows.columns))
+    return slots * SLOT_BYTES + extra_bytes <= MAX_BROADCAST_BYTES
 
-def sized_for_join(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark one side of a join for broadcast if its measured `row_count` allows it.
 
-    A broadcast spares the other side its shuffle. Beyond `MAX_BROADCAST_ROWS` the join shuffles
+def sized_for_join(rows: DataFrame, row_count: int, extra_bytes: int = 0) -> DataFrame:
+    """Mark one side of a join for broadcast if its measured size allows it.
+
+    A broadcast spares the other side its shuffle. Beyond `MAX_BROADCAST_BYTES` the join shuffles
     both sides, and adaptive execution splits the partitions of frequent keys.
     """
-    return rows.hint("broadcast" if fits_broadcast(row_count) else "merge")
+    return rows.hint("broadcast" if fits_broadcast(rows, row_count, extra_bytes) else "merge")
+
+
+def counted_lookup_table(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A `lookup_table` and its number of rows."""
+    stored, size = checkpoint_and_measure(rows, F.count("*"), variable_bytes(rows))
+    return sized_for_join(stored, *size), size[0]
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Prepare the smaller side of a join: store it, count it and broadcast it if it fits."""
-    return sized_for_join(*checkpoint_and_count(rows))
+    """Prepare the smaller side of a join: store it, measure it and broadcast it if it fits."""
+    return counted_lookup_table(rows)[0]

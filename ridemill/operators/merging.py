@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridemill.operators.layout import on_days
 from ridemill.operators.lineage import fits_broadcast, lookup_table
-from ridemill.schemas import LICENSE, STORED_TRIP_SCHEMA
+from ridemill.schemas import LICENSE, MAX_LICENSE_BYTES, STORED_TRIP_SCHEMA
 
 # Equal trips agree on all of these. By the 64-bit key alone, a table of a few billion trips would
 # lose some to hash collisions; this way two trips would also have to start at the same instant.
@@ -29,7 +29,7 @@ def unseen_trips(
     few late trips do not make Spark shuffle the stored keys of all their dates.
     """
     known = stored.where(on_days(days)).select(*TRIP_IDENTITY)
-    if fits_broadcast(row_count):
+    if fits_broadcast(known, row_count, row_count * MAX_LICENSE_BYTES):
         # A key is stored once, so the matches are no more numerous than the batch.
         batch_keys = F.broadcast(trips.select("trip_key"))
         known = F.broadcast(known.join(batch_keys, "trip_key", "left_semi"))

@@ -32,6 +32,9 @@ ZONE_RENAMES = {"PULocationID": "pu_location_id", "DOLocationID": "do_location_i
 # Stored zone ids have 16 bits, which bounds every table that has one row per zone.
 MAX_ZONES = 2**16
 
+# A load refuses licences of over ten characters, and a character has at most four bytes.
+MAX_LICENSE_BYTES = 40
+
 
 def schema_of(*fields: StructField, **more: DataType) -> StructType:
     """A schema of existing fields followed by new ones."""

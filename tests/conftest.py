@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -78,5 +80,5 @@ def set_conf(spark):
 def either_join(request, monkeypatch, set_conf):
     """Run a test twice: as usual, and as if nothing were small enough to broadcast."""
     if request.param == "shuffle":
-        monkeypatch.setattr(lineage, "MAX_BROADCAST_ROWS", -1)
+        monkeypatch.setattr(lineage, "MAX_BROADCAST_BYTES", -1)
         set_conf("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -64,12 +64,12 @@ def test_joins_have_keys(spark, data_dir, plan_of, name):
     assert not re.search("NestedLoop|Cartesian", plan_of(QUERIES[name](spark, data_dir)))
 
 
-@pytest.mark.parametrize("limit, broadcasts", [(3, 2), (2, 0)])
+@pytest.mark.parametrize("limit, broadcasts", [(300, 2), (200, 0)])
 def test_a_merge_reads_only_its_dates_and_broadcasts_only_small_batches(
     spark, warehouse, plan_of, set_conf, monkeypatch, limit, broadcasts
 ):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    monkeypatch.setattr(lineage, "MAX_BROADCAST_ROWS", limit)
+    monkeypatch.setattr(lineage, "MAX_BROADCAST_BYTES", limit)
     trips = to_stored_types(valid_trips(frame(spark, raw_trips(3))))
     size, days = trips.agg(*size_and_days()).first()
     plan = plan_of(unseen_trips(trips, warehouse.fact.read(), size, days))
