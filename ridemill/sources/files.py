@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that does not exist yet."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def count_entries(spark: SparkSession, folder: str, prefix: str) -> int:
     """How many entries of a folder have a name that starts with `prefix`."""
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", join_path(folder, prefix))
