@@ -14,7 +14,6 @@ from ridemill.functions.clock import hour_of_day_type
 from ridemill.functions.rules import MAX_MINUTES
 from ridemill.models.training import Features, fit_linear_model, log_scale
 
-DISTANCE_BANDS_PER_LOG_MILE = 3
 RIDGE_PENALTY = 1e-3
 
 
@@ -25,15 +24,11 @@ def predict_duration(training: DataFrame, trips: DataFrame) -> DataFrame:
         categories={"zone": F.col("pu_location_id"), "time_slot": hour_of_day_type()},
         numbers={"log_miles": miles, "log_miles_squared": miles * miles},
     )
-    model = fit_linear_model(
-        LinearRegression(regParam=RIDGE_PENALTY),
-        training,
-        features,
-        label=log_scale("trip_duration_minutes"),
-        alike=[F.floor(miles * DISTANCE_BANDS_PER_LOG_MILE)],
-    )
+    learner = LinearRegression(regParam=RIDGE_PENALTY)
+    model = fit_linear_model(learner, training, features, log_scale("trip_duration_minutes"))
     if model is None:
         return trips.limit(0).withColumn("predicted_minutes", F.lit(0.0))
-    not_negative = F.greatest(model.score(features), F.lit(0.0))
+    not_negative = F.greatest("log_minutes", F.lit(0.0))
     plausible = F.least(not_negative, F.lit(math.log1p(MAX_MINUTES)))
-    return trips.withColumn("predicted_minutes", F.expm1(plausible))
+    scored = model.add_score(trips, features, "log_minutes")
+    return scored.withColumn("predicted_minutes", F.expm1(plausible)).drop("log_minutes")

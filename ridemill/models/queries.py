@@ -12,11 +12,6 @@ PREDICTED_DAYS = 14
 FORECAST_DAYS = 7
 
 
-def _with_tip_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = hold_out_latest(dataset.fact(spark, data_dir), PREDICTED_DAYS)
-    return tipping.predict_tipping(split.training, split.held_out)
-
-
 def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and predicted minutes of the latest two weeks' trips."""
     split = hold_out_latest(dataset.fact(spark, data_dir), PREDICTED_DAYS)
@@ -27,13 +22,14 @@ def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_tipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each of the latest two weeks' trips was tipped, and how likely that was."""
-    scored = _with_tip_probability(spark, data_dir)
+    split = hold_out_latest(dataset.fact(spark, data_dir), PREDICTED_DAYS)
+    scored = tipping.predict_tipping(split.training, split.held_out)
     return scored.select("trip_key", is_tipped().alias("tipped"), "tip_probability")
 
 
 def tip_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each operator's tipped trips against the expected number, for each of the latest 14 days."""
-    return tipping.tip_shortfalls(_with_tip_probability(spark, data_dir))
+    """Each operator's tipped trips against the expected number, on every date of the history."""
+    return tipping.tip_shortfalls(dataset.fact_history(spark, data_dir))
 
 
 def forecast_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:

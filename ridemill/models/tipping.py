@@ -3,53 +3,84 @@
 The model is a logistic regression on operator, pickup zone, part of the day and distance.
 """
 
+from functools import partial, reduce
+
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemill.functions.rules import is_tipped
 from ridemill.models.training import Features, fit_linear_model, log_scale
+from ridemill.operators.layout import on_days, pickup_days
+from ridemill.operators.lineage import checkpoint_and_measure
 from ridemill.schemas import LICENSE
+from ridemill.session import run_together
 
 HOURS_PER_PART_OF_DAY = 6
 DISTANCE_BANDS_PER_LOG_MILE = 2
 RIDGE_PENALTY = 1e-2
+BLOCKS_OF_DATES = 4
 
 
-def predict_tipping(training: DataFrame, trips: DataFrame) -> DataFrame:
-    """Learn from `training` and add `tip_probability` to `trips`; no rows without training."""
-    band = F.rint(log_scale("trip_miles") * DISTANCE_BANDS_PER_LOG_MILE)
-    features = Features(
+def _features() -> Features:
+    return Features(
         categories={
-            "operator": F.xxhash64(LICENSE),
+            "operator": F.col(LICENSE),
             "zone": F.col("pu_location_id"),
             "part_of_day": F.floor(F.col("pickup_hour") / HOURS_PER_PART_OF_DAY),
         },
-        numbers={"distance_band": band},
-    )
-    model = fit_linear_model(
-        LogisticRegression(family="binomial", regParam=RIDGE_PENALTY, tol=1e-4),
-        training,
-        features,
-        label=is_tipped().cast("double"),
-        alike=[band, is_tipped()],
+        numbers={"distance_band": F.rint(log_scale("trip_miles") * DISTANCE_BANDS_PER_LOG_MILE)},
     )
+
+
+def _with_probability(
+    training: DataFrame, rows: DataFrame, features: Features, tipped: Column
+) -> DataFrame | None:
+    learner = LogisticRegression(family="binomial", regParam=RIDGE_PENALTY, tol=1e-4)
+    model = fit_linear_model(learner, training, features, tipped.cast("double"))
     if model is None:
-        return trips.limit(0).withColumn("tip_probability", F.lit(0.0))
-    return trips.withColumn("tip_probability", 1 / (1 + F.exp(-model.score(features))))
+        return None
+    scored = model.add_score(rows, features, "log_odds")
+    probability = 1 / (1 + F.exp(-F.col("log_odds")))
+    return scored.withColumn("tip_probability", probability).drop("log_odds")
 
 
-def tip_shortfalls(scored: DataFrame) -> DataFrame:
-    """Per operator and date, the tipped trips against those that `predict_tipping` expected.
+def predict_tipping(training: DataFrame, trips: DataFrame) -> DataFrame:
+    """Learn from `training` and add `tip_probability` to `trips`; no rows without training."""
+    scored = _with_probability(training, trips, _features(), is_tipped())
+    return trips.limit(0).withColumn("tip_probability", F.lit(0.0)) if scored is None else scored
+
+
+def tip_shortfalls(trips: DataFrame, blocks: int = BLOCKS_OF_DATES) -> DataFrame:
+    """For every operator and date, the tipped trips against those that the model expects.
 
     `z_score` is the difference in standard deviations. Far below zero, it points to a feed that
     has stopped reporting tips rather than to a day of trips that are seldom tipped anyway.
+
+    Each block of consecutive dates is scored by a model of the other blocks, so that an outage
+    cannot pass for normal. A table of a single date has no expectation. The trips are read once.
     """
-    chance = F.col("tip_probability")
-    tipped, expected = F.count_if(is_tipped()), F.sum(chance)
-    return scored.groupBy(LICENSE, "pickup_date").agg(
-        F.count("*").alias("trips"),
-        tipped.alias("tipped_trips"),
+    features, tipped = _features(), F.col("tipped")
+    grouped = trips.groupBy("pickup_date", is_tipped().alias("tipped"), *features.columns())
+    cells, (days,) = checkpoint_and_measure(grouped.agg(F.count("*").alias("trips")), pickup_days())
+
+    def score(block: list[int]) -> DataFrame:
+        own, others = cells.where(on_days(block)), cells.where(~on_days(block))
+        scored = _with_probability(others, own, features.precomputed(), tipped) if block else None
+        unknown = F.lit(None).cast("double")
+        return own.withColumn("tip_probability", unknown) if scored is None else scored
+
+    jobs = [partial(score, block.tolist()) for block in np.array_split(sorted(days), blocks)]
+    scored = reduce(DataFrame.unionByName, run_together(trips.sparkSession, jobs))
+    count, chance = F.col("trips"), F.col("tip_probability")
+    found, expected = F.sum(count * tipped.cast("long")), F.sum(count * chance)
+    deviation = F.sqrt(F.sum(count * chance * (1 - chance)))
+    # Counts are whole, so half a trip of the gap means nothing; one untipped trip is no outage.
+    gap = F.signum(found - expected) * F.greatest(F.abs(found - expected) - 0.5, F.lit(0))
+    return scored.groupBy(F.col("operator").alias(LICENSE), "pickup_date").agg(
+        F.sum(count).alias("trips"),
+        found.alias("tipped_trips"),
         expected.alias("expected_tipped_trips"),
-        F.try_divide(tipped - expected, F.sqrt(F.sum(chance * (1 - chance)))).alias("z_score"),
+        F.try_divide(gap, deviation).alias("z_score"),
     )

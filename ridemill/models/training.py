@@ -6,16 +6,14 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import Estimator
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.classification import Classifier
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridemill.operators.lineage import checkpoint_and_count
+from ridemill.operators.lineage import checkpoint_and_measure
 from ridemill.sources.literals import number_array
 
-# A category has at most this many effects, which bounds the size of a model whatever the data.
-LEVELS_PER_CATEGORY = 1024
-
 GROUPS_PER_TASK = 250_000
 
 # Means are summed as multiples of this unit, so they do not depend on the order of the trips.
@@ -47,66 +45,91 @@ def log_scale(name: str) -> Column:
 
 @dataclass(frozen=True)
 class Features:
-    """A model's inputs: integer categories, which get one effect per value, and numbers."""
+    """A model's inputs: categories, which get one effect per value, and numbers."""
 
     categories: Mapping[str, Column]
     numbers: Mapping[str, Column]
 
-    def levels(self) -> dict[str, Column]:
-        """Each category as the position of its effect."""
-        return {
-            name: F.pmod(value, F.lit(LEVELS_PER_CATEGORY)).cast("int")
-            for name, value in self.categories.items()
-        }
+    def columns(self) -> list[Column]:
+        """Every input under its name."""
+        return [value.alias(name) for name, value in {**self.categories, **self.numbers}.items()]
+
+    def precomputed(self) -> "Features":
+        """The same inputs for rows that have their `columns` already."""
+        parts = self.categories, self.numbers
+        return Features(*({name: F.col(name) for name in part} for part in parts))
 
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept, the effects of each category and the slope of each number."""
+    """An intercept, an effect for each value that `levels` knows, and a slope for each number."""
 
+    levels: Sequence[StringIndexerModel]
     intercept: float
     effects: Mapping[str, np.ndarray]
     slopes: Mapping[str, float]
 
-    def score(self, features: Features) -> Column:
-        """Their sum for a trip, as a plain expression. An unseen value has no effect."""
+    def add_score(self, trips: DataFrame, features: Features, name: str) -> DataFrame:
+        """Add their sum for each trip as the column `name`. An unseen value has no effect."""
         effects = [
-            F.coalesce(F.get(number_array(self.effects[name]), level), F.lit(0.0))
-            for name, level in features.levels().items()
+            F.coalesce(F.get(number_array(values), F.col(level).cast("int")), F.lit(0.0))
+            for level, values in self.effects.items()
         ]
-        trends = [value * self.slopes[name] for name, value in features.numbers.items()]
-        return sum([*effects, *trends], F.lit(self.intercept))
+        trends = [value * self.slopes[number] for number, value in features.numbers.items()]
+        score = sum([*effects, *trends], F.lit(self.intercept))
+        return _with_levels(trips, features, self.levels).select(*trips.columns, score.alias(name))
+
+
+def _level_name(value: Column) -> Column:
+    """A category's value as text that is never empty, which MLlib requires."""
+    return F.concat(F.lit("="), value.cast("string"))
+
+
+def _with_levels(
+    rows: DataFrame, features: Features, levels: Sequence[StringIndexerModel]
+) -> DataFrame:
+    for value, indexer in zip(features.categories.values(), levels):
+        rows = indexer.transform(rows.withColumn(indexer.getInputCol(), _level_name(value)))
+    return rows
 
 
 def fit_linear_model(
-    learner: Estimator, trips: DataFrame, features: Features, label: Column, alike: Sequence[Column]
+    learner: Estimator, rows: DataFrame, features: Features, label: Column
 ) -> LinearModel | None:
-    """Fit a linear MLlib learner to all trips; None if there are none.
+    """Fit a linear MLlib learner to trips, or to rows that count `trips`; None if there are none.
 
-    Trips that share their categories and their values of `alike` form one example, which has their
-    mean numbers and label and is weighted by their count. That trains almost the same model, and
-    the number of examples that the learner iterates on stops growing with the data.
+    Trips with exactly the same inputs form one example, weighted by their count: one per class
+    for a classifier, and one with their mean label for least squares. Either has the same optimum
+    as the trips themselves. Every value of a category that occurs gets an effect of its own.
     """
-    levels = features.levels()
-    keys = levels | {f"alike_{index}": value for index, value in enumerate(alike)}
-    means = [
-        (F.sum(F.rint(value / MEAN_UNIT).cast("long")) * MEAN_UNIT / F.count("*")).alias(name)
-        for name, value in {**features.numbers, "label": label}.items()
-    ]
-    grouped = trips.groupBy(*(value.alias(name) for name, value in keys.items()))
-    examples, size = checkpoint_and_count(grouped.agg(F.count("*").alias("trips"), *means))
+    weight = F.col("trips") if "trips" in rows.columns else F.lit(1)
+    keys, aggregates = features.columns(), [F.sum(weight).alias("weight")]
+    if isinstance(learner, Classifier):
+        keys.append(label.alias("label"))
+    else:
+        total = F.sum(F.rint(label / MEAN_UNIT).cast("long") * weight)
+        aggregates.append((total * MEAN_UNIT / F.sum(weight)).alias("label"))
+    names = list(features.categories)
+    seen = (F.sort_array(F.collect_set(_level_name(F.col(name)))) for name in names)
+    grouped = rows.groupBy(*keys).agg(*aggregates)
+    examples, (size, *values) = checkpoint_and_measure(grouped, F.count("*"), *seen)
     if not size:
         return None
-    examples = examples.repartition(math.ceil(size / GROUPS_PER_TASK), *keys)
 
-    indicators = [f"{name}_indicators" for name in levels]
-    encoder = OneHotEncoder(inputCols=list(levels), outputCols=indicators, dropLast=False)
-    encoding = encoder.fit(examples)
+    positions, indicators = ([f"{name}_{kind}" for name in names] for kind in ("level", "flags"))
+    levels = [
+        StringIndexerModel.from_labels(list(known), f"{position}_name", position, "keep")
+        for known, position in zip(values, positions)
+    ]
+    examples = examples.repartition(math.ceil(size / GROUPS_PER_TASK), *examples.columns)
+    ordered = examples.sortWithinPartitions(*examples.columns)
+    indexed = _with_levels(ordered, features.precomputed(), levels)
+    # The last level, which the encoder drops, is the one for unseen values.
+    encoding = OneHotEncoder(inputCols=positions, outputCols=indicators).fit(indexed)
     assembler = VectorAssembler(inputCols=[*indicators, *features.numbers], outputCol="features")
-    vectors = assembler.transform(encoding.transform(examples.sortWithinPartitions(*keys)))
-    fitted = learner.fit(vectors, {learner.weightCol: "trips"})
+    vectors = assembler.transform(encoding.transform(indexed))
+    fitted = learner.fit(vectors, {learner.weightCol: "weight"})
 
-    *effects, slopes = np.split(fitted.coefficients.toArray(), np.cumsum(encoding.categorySizes))
-    return LinearModel(
-        fitted.intercept, dict(zip(levels, effects)), dict(zip(features.numbers, slopes.tolist()))
-    )
+    *effects, slopes = np.split(fitted.coefficients.toArray(), np.cumsum(list(map(len, values))))
+    slopes = dict(zip(features.numbers, slopes.tolist()))
+    return LinearModel(levels, fitted.intercept, dict(zip(positions, effects)), slopes)

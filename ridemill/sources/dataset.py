@@ -16,10 +16,11 @@ FAULTY_DELIVERY = "raw_trips_faulty"
 DELIVERIES = (FIRST_DELIVERY, SECOND_DELIVERY, TEXT_DELIVERY, BARE_DELIVERY, FAULTY_DELIVERY)
 
 FACT = "fact_trips"
+EARLIER_FACT = "fact_trips_earlier"
 STAGED = "staged_trips"
 SAVED_FILTERS = "report_filters"
 
-TABLES = (*DELIVERIES, FACT, STAGED, SAVED_FILTERS)
+TABLES = (*DELIVERIES, FACT, EARLIER_FACT, STAGED, SAVED_FILTERS)
 
 
 def file_name(name: str) -> str:
@@ -53,6 +54,12 @@ def fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_with_schema(spark, path(data_dir, FACT), FACT_SCHEMA)
 
 
+def fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table together with the stored trips of the time before it."""
+    earlier = read_with_schema(spark, path(data_dir, EARLIER_FACT), FACT_SCHEMA)
+    return earlier.union(fact(spark, data_dir))
+
+
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches that stopped loads left in staging."""
     return read_with_schema(spark, path(data_dir, STAGED), STAGING_SCHEMA)

@@ -40,6 +40,7 @@ SCHEMAS = {
     dataset.BARE_DELIVERY: StructType([f for f in DELIVERY_SCHEMA[::-1] if f.name not in AMOUNTS]),
     dataset.FAULTY_DELIVERY: RAW_SCHEMA,
     dataset.FACT: FACT_SCHEMA,
+    dataset.EARLIER_FACT: FACT_SCHEMA,
     dataset.STAGED: STAGING_SCHEMA,
     dataset.SAVED_FILTERS: SAVED_FILTER_SCHEMA,
 }

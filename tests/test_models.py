@@ -1,5 +1,5 @@
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -93,12 +93,50 @@ def test_unseen_values_get_plausible_predictions(split, strangers):
     assert all(0 <= value <= 1 for value in chances) and len(chances) == 2
 
 
-def test_a_feed_that_stops_reporting_tips_stands_out(split):
-    day = split.held_out.first().pickup_date
-    silent = (F.col(LICENSE) == "RH0101") & (F.col("pickup_date") == day)
-    held_out = split.held_out.withColumn("tips", F.when(~silent, F.col("tips")))
-    shortfalls = tip_shortfalls(predict_tipping(split.training, held_out))
-    assert values(shortfalls.where("z_score < -4"), LICENSE, "pickup_date") == [("RH0101", day)]
+def test_every_value_has_its_own_effect_and_an_unseen_one_has_none(spark):
+    def trip(zone: int, name: str, **outcome) -> dict:
+        return fact_trip(route=(zone, 1), hvfhs_license_num=name, **outcome)
+
+    known = [trip(77, "RH0117", minutes=10, tips=0), trip(1101, "RH0125", minutes=60, tips=1)]
+    training = fact_frame(spark, known * 50)
+    by_zone = fact_frame(spark, [*known, trip(2125, "RH0146")])
+    minutes = values(predict_duration(training, by_zone), "predicted_minutes")
+    assert minutes == pytest.approx([10, 60, np.sqrt(11 * 61) - 1], rel=0.01)
+    by_license = by_zone.withColumn("pu_location_id", F.lit(5))
+    chances = values(predict_tipping(training, by_license), "tip_probability")
+    assert chances[0] < 0.2 and chances[1] > 0.8 and chances[2] == pytest.approx(0.5)
+
+
+def test_the_duration_fit_equals_least_squares_on_the_trips(spark, monkeypatch):
+    monkeypatch.setattr("ridemill.models.duration.RIDGE_PENALTY", 1e-9)
+    chance = np.random.default_rng(0)
+    miles, zones = chance.integers(200, 260, 400) / 100, chance.integers(0, 3, 400)
+    minutes = np.round(miles**4 + 3 * zones + chance.random(400), 2)
+    trips = [
+        fact_trip(minutes=taken, route=(zone, 1), trip_miles=distance)
+        for taken, zone, distance in zip(minutes.tolist(), zones.tolist(), miles.tolist())
+    ]
+    inputs = np.column_stack([np.eye(3)[zones], np.log1p(miles), np.log1p(miles) ** 2])
+    expected = np.expm1(inputs @ np.linalg.lstsq(inputs, np.log1p(minutes))[0])
+    fact = fact_frame(spark, trips)
+    predicted = values(predict_duration(fact, fact), "predicted_minutes")
+    assert predicted == pytest.approx(expected, rel=1e-4)
+
+
+def test_feeds_that_stop_reporting_tips_stand_out_on_any_date(spark, data_dir):
+    outage = [date(2025, 10, 3), date(2025, 10, 4), date(2025, 12, 19)]
+    silent = (F.col(LICENSE) == "RH0101") & F.col("pickup_date").isin(outage)
+    fact = dataset.fact(spark, data_dir).withColumn("tips", F.when(~silent, F.col("tips")))
+    shortfalls = tip_shortfalls(fact).orderBy(LICENSE, "pickup_date")
+    every_day = fact.groupBy(LICENSE, "pickup_date").count().orderBy(LICENSE, "pickup_date")
+    assert values(shortfalls, LICENSE, "pickup_date", "trips") == values(every_day)
+    alarms = values(shortfalls.where("z_score < -4"), LICENSE, "pickup_date")
+    assert alarms == [("RH0101", day) for day in outage]
+
+
+def test_a_single_date_is_listed_without_an_expectation(spark):
+    shortfalls = tip_shortfalls(fact_frame(spark, [fact_trip()]))
+    assert values(shortfalls, "tipped_trips", "z_score") == [(1, None)]
 
 
 def test_the_demand_forecast_beats_each_zones_mean(spark, data_root):
