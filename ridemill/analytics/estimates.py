@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ridemill.functions.clock import week_start
 from ridemill.functions.sketches import distinct_sketch
-from ridemill.operators.grouping import count_trips, summarise
-from ridemill.operators.sampling import stratified_sample
+from ridemill.operators.grouping import summarise
+from ridemill.operators.sampling import Sample, stratified_sample
 from ridemill.schemas import LICENSE, MAX_ZONES, MEASURES
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -69,12 +69,13 @@ def route_coverage(sketches: DataFrame) -> DataFrame:
     )
 
 
-def sample_per_license(fact: DataFrame, share: Fraction = SAMPLE_SHARE) -> DataFrame:
+def sample_per_license(fact: DataFrame, share: Fraction = SAMPLE_SHARE) -> Sample:
     """The same share of every operator's trips; the same table always gives the same sample."""
     return stratified_sample(fact, LICENSE, "trip_key", share)
 
 
-def kpis_from_sample(sample: DataFrame, fact: DataFrame) -> DataFrame:
+def kpis_from_sample(sample: Sample) -> DataFrame:
     """Per licence, its exact trip count next to headline figures estimated from its sample."""
-    estimates = summarise(sample, [LICENSE], list(SAMPLE_ESTIMATES))
-    return count_trips(fact, LICENSE).join(estimates.withColumnsRenamed(SAMPLE_ESTIMATES), LICENSE)
+    estimates = summarise(sample.rows, [LICENSE], list(SAMPLE_ESTIMATES))
+    exact = sample.strata.withColumnRenamed("size", "trips")
+    return exact.join(estimates.withColumnsRenamed(SAMPLE_ESTIMATES), LICENSE)

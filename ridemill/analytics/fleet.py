@@ -9,7 +9,8 @@ each date, and over the dates. At every level a *span* of time is described by
 - `rise` and `rise_at`: the most it gets above its opening value from `starts` on, and when first.
 
 Spans combine into longer spans of the same shape, and no window is wider than a minute of
-distinct instants, a day of minutes or the calendar.
+distinct instants, a day of minutes or the calendar. Events are first summed per minute, and only
+the few minutes that could hold their date's peak are then shuffled and sorted by instant.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,17 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from ridemill.functions.clock import hour_number
+from ridemill.operators.lineage import checkpoint_and_measure, sized_for_join
 
 
-def _instants(fact: DataFrame) -> DataFrame:
+def _events(fact: DataFrame) -> DataFrame:
     def event(time: str, change: int) -> Column:
         return F.struct(F.col(time).alias("starts"), F.lit(change).alias("change"))
 
-    events = fact.where(F.col("dropoff_datetime") > F.col("pickup_datetime")).select(
+    return fact.where(F.col("dropoff_datetime") > F.col("pickup_datetime")).select(
         F.inline(F.array(event("pickup_datetime", 1), event("dropoff_datetime", -1)))
     )
-    instants = events.groupBy("starts").agg(F.sum("change").alias("change"))
-    return instants.withColumns({"rise": F.col("change"), "rise_at": F.col("starts")})
 
 
 def _change_before(spans: WindowSpec) -> Column:
@@ -37,7 +37,7 @@ def _change_before(spans: WindowSpec) -> Column:
 
 def _combine(spans: DataFrame, longer_span: Column) -> DataFrame:
     height = _change_before(Window.partitionBy("span")) + F.col("rise")
-    highest_then_earliest = F.min(F.struct(-F.col("height"), "rise_at"))
+    summit = F.when(F.isnotnull("height"), F.struct(-F.col("height"), "rise_at"))
     return (
         spans.withColumn("span", longer_span)
         .withColumn("height", height)
@@ -46,19 +46,45 @@ def _combine(spans: DataFrame, longer_span: Column) -> DataFrame:
             F.min("starts").alias("starts"),
             F.sum("change").alias("change"),
             F.max("height").alias("rise"),
-            highest_then_earliest["rise_at"].alias("rise_at"),
+            F.min(summit)["rise_at"].alias("rise_at"),
         )
     )
 
 
+def _minutes(fact: DataFrame) -> DataFrame:
+    """Every minute with an event as a span. One that cannot hold its date's peak has no `rise`.
+
+    That is so if, even with all its pickups first, it stays below where another minute ends.
+    """
+    starts, change = F.col("starts"), F.col("change")
+    minute = hour_number(starts) * 60 + F.minute(starts)
+    events = _events(fact).withColumn("span", minute)
+    totals = events.groupBy("span").agg(
+        F.min(starts).alias("starts"),
+        F.sum(change).alias("change"),
+        F.count_if(change > 0).alias("pickups"),
+    )
+    same_date, opening = Window.partitionBy(starts.cast("date")), F.col("opening")
+    contends = opening + F.col("pickups") >= F.max(opening + change).over(same_date)
+    totals = totals.withColumn("opening", _change_before(same_date))
+    totals, (contender_count,) = checkpoint_and_measure(
+        totals.select("span", starts, change, contends.alias("contends")), F.count_if("contends")
+    )
+
+    contenders = sized_for_join(totals.where("contends").select("span"), contender_count)
+    instants = events.join(contenders, "span", "left_semi").groupBy("starts")
+    instants = instants.agg(F.sum(change).alias("change"))
+    exact = _combine(instants.withColumns({"rise": change, "rise_at": starts}), minute)
+    return exact.unionByName(totals.where("NOT contends"), allowMissingColumns=True)
+
+
 def peak_concurrent_trips(fact: DataFrame) -> DataFrame:
     """For each date on which a trip is under way: the most at once, and when that first occurs.
 
     A trip counts from its pickup up to, but not including, its dropoff, also across midnight.
     """
     starts = F.col("starts")
-    minutes = _combine(_instants(fact), hour_number(starts) * 60 + F.minute(starts))
-    dates = _combine(minutes, starts.cast("date"))
+    dates = _combine(_minutes(fact), starts.cast("date"))
 
     # Trips can outlast whole dates on which nothing starts or ends; those dates are added here.
     date, opening, closing = F.col("span"), F.col("opening"), F.col("opening") + F.col("change")

@@ -72,7 +72,7 @@ def approx_route_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_kpis_from_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a tenth of each operator's trips and estimate headline figures from that sample."""
-    fact = dataset.fact(spark, data_dir)
-    sample = PublishedTable(scratch_namespace(spark), "trip_sample")
-    sample.publish(estimates.sample_per_license(fact))
-    return estimates.kpis_from_sample(sample.read(), fact)
+    sample = estimates.sample_per_license(dataset.fact(spark, data_dir))
+    table = PublishedTable(scratch_namespace(spark), "trip_sample")
+    table.publish(sample.rows)
+    return estimates.kpis_from_sample(sample._replace(rows=table.read()))

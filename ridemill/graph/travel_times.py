@@ -1,5 +1,6 @@
 """Travel times between all zones, found by chaining the routes that trips were seen to take."""
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from ridemill.operators.quantiles import histogram_quantiles
 from ridemill.schemas import MAX_ZONES, ROUTE
 
 MIN_TRIPS_PER_LEG = 3
+OFFERS_PER_TASK = 500_000
 
 PAIR = ["from_location_id", "to_location_id"]
 
@@ -31,11 +33,19 @@ def observed_legs(fact: DataFrame, min_trips: int = MIN_TRIPS_PER_LEG) -> DataFr
     return legs.withColumnsRenamed(dict(zip(ROUTE, PAIR)))
 
 
-def _extend_improved_chains(best: DataFrame, onward: DataFrame, onward_count: int) -> DataFrame:
-    """One pass: offer each improved chain plus each `onward` one; keep the cheapest per pair."""
+def extend_improved_chains(
+    best: DataFrame, improved_count: int, onward: DataFrame, onward_count: int
+) -> DataFrame:
+    """One pass: offer each improved chain plus each `onward` one; keep the cheapest per pair.
+
+    Few bytes of chains fan out into many offers, which Spark cannot foresee, so the number of
+    tasks is set here. A task has whole origins and so reduces their offers before the shuffle.
+    """
+    tasks = math.ceil(improved_count * math.sqrt(onward_count) / OFFERS_PER_TASK)
     suffixes = onward.select(*PAIR, "cost").toDF("via", "to", "onward_cost")
     offers = (
         best.where("improved")
+        .repartition(tasks, "from_location_id")
         .join(sized_for_join(suffixes, onward_count), F.col("to_location_id") == F.col("via"))
         .where(F.col("to") != F.col("from_location_id"))
         .select(
@@ -72,7 +82,7 @@ def fastest_chains(legs: DataFrame) -> DataFrame:
     while improved:
         onward = (best, pair_count) if improved <= leg_count else (direct, leg_count)
         best, (pair_count, improved) = checkpoint_and_measure(
-            _extend_improved_chains(best, *onward), F.count("*"), F.count_if("improved")
+            extend_improved_chains(best, improved, *onward), F.count("*"), F.count_if("improved")
         )
 
     return best.join(direct.drop("cost"), PAIR, "left").select(

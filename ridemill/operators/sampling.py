@@ -1,43 +1,54 @@
 """Stratified samples of exact size that do not sort a stratum."""
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridemill.operators.lineage import lookup_table
+from ridemill.operators.lineage import checkpoint_and_measure, sized_for_join, variable_bytes
 
+BUCKET_BITS = 16
 
-def stratified_sample(rows: DataFrame, stratum: str, key: str, share: Fraction) -> DataFrame:
+
+class Sample(NamedTuple):
+    """The drawn `rows`, and for each stratum the `size` of what they were drawn from."""
+
+    rows: DataFrame
+    strata: DataFrame
+
+
+def stratified_sample(rows: DataFrame, stratum: str, key: str, share: Fraction) -> Sample:
     """Exactly `share` of each stratum's rows, rounded up, whatever their order or partitioning.
 
-    The rows with the lowest hashes of their unique `key` are drawn. Hashes are counted in about
-    √n buckets, which shows for each stratum the one bucket in which the draw ends. Lower buckets
-    are taken whole, so only that one bucket, of at most about √n rows, has to be ranked.
+    The rows with the lowest hashes of their unique `key` are drawn. Counting hashes in buckets
+    shows the bucket in which each stratum's draw ends, and ranking only that bucket gives the last
+    hash drawn. Both steps read two columns; the whole rows are read once, by a plain filter.
     """
-    bucket_bits = rows.count().bit_length() // 2 + 1
-    lot, bucket = F.col("lot"), F.col("bucket")
-    lots = rows.withColumn("lot", F.xxhash64(key)).withColumn(
-        "bucket", F.shiftright(lot, 64 - bucket_bits)
-    )
-
-    whole_stratum = Window.partitionBy(stratum)
-    size = F.sum("count").over(whole_stratum)
-    wanted = F.ceil(size.cast("decimal(20,0)") * share.numerator / share.denominator).cast("long")
-    in_lower_buckets = F.sum("count").over(whole_stratum.orderBy(bucket)) - F.col("count")
-    ends = (
-        lots.groupBy(stratum, bucket)
+    lot = F.struct(F.xxhash64(key).alias("hash"), F.col(key).alias("key"))
+    bucket = F.shiftright(F.xxhash64(key), 64 - BUCKET_BITS)
+    whole_stratum = Window.partitionBy("of")
+
+    def stored_and_joined(per_stratum: DataFrame) -> tuple[DataFrame, DataFrame]:
+        width = variable_bytes(per_stratum)
+        stored, size = checkpoint_and_measure(per_stratum, F.count("*"), width)
+        same_stratum = F.col(stratum).eqNullSafe(F.col("of"))
+        return stored, rows.join(sized_for_join(stored, *size), same_stratum)
+
+    wanted = F.ceil(F.col("size").cast("decimal(20,0)") * share.numerator / share.denominator)
+    in_lower_buckets = F.sum("count").over(whole_stratum.orderBy("last_bucket")) - F.col("count")
+    _, with_last_bucket = stored_and_joined(
+        rows.groupBy(F.col(stratum).alias("of"), bucket.alias("last_bucket"))
         .count()
-        .withColumn("still_wanted", wanted - in_lower_buckets)
+        .withColumn("size", F.sum("count").over(whole_stratum))
+        .withColumn("still_wanted", wanted.cast("long") - in_lower_buckets)
         .where(F.col("still_wanted").between(1, F.col("count")))
-        .select(F.col(stratum).alias("end_of"), bucket.alias("last_bucket"), "still_wanted")
     )
-
-    placed = lots.join(lookup_table(ends), F.col(stratum).eqNullSafe(F.col("end_of")))
-    from_last_bucket = (
-        placed.where(bucket == F.col("last_bucket"))
-        .withColumn("place", F.row_number().over(whole_stratum.orderBy(lot, key)))
-        .where(F.col("place") <= F.col("still_wanted"))
+    cutoffs, with_cutoff = stored_and_joined(
+        with_last_bucket.where(bucket == F.col("last_bucket"))
+        .select("of", "size", "still_wanted", lot.alias("last_lot"))
+        .withColumn("place", F.row_number().over(whole_stratum.orderBy("last_lot")))
+        .where(F.col("place") == F.col("still_wanted"))
     )
-    from_lower_buckets = placed.where(bucket < F.col("last_bucket"))
-    return from_lower_buckets.select(*rows.columns).union(from_last_bucket.select(*rows.columns))
+    drawn = with_cutoff.where(lot <= F.col("last_lot")).select(*rows.columns)
+    return Sample(drawn, cutoffs.select(F.col("of").alias(stratum), "size"))

@@ -67,7 +67,8 @@ def test_a_sample_is_the_lowest_hashes_of_each_stratum(spark):
         for row in [row for row in by_hash if row[1] == name][: math.ceil(size * Fraction(3, 10))]
     ]
     sample = sample_per_license(fact.repartition(5), Fraction(3, 10))
-    assert sorted(values(sample)) == sorted(expected)
+    assert sorted(values(sample.rows)) == sorted(expected)
+    assert dict(values(sample.strata)) == sizes
 
 
 def test_estimates_from_the_sample_are_within_six_standard_errors(spark, data_root):
