@@ -2,7 +2,8 @@
 
 Cleaning drops rows that break a *rule*. A row that breaks a *constraint* is a valid trip that
 the fact table cannot hold, so it fails its batch. A *flag* only marks a stored trip for review.
-Every condition here is true for the offending rows and never null.
+Rules and constraints are true for the offending rows and never null. Flags and the conditions for
+keeping a row are bare comparisons, which a filter can push into the scan.
 """
 
 import operator
@@ -50,16 +51,16 @@ def missing_field() -> Column:
     return any_of(F.isnull(name) for name in (*RIDE, "trip_miles"))
 
 
-def bad_miles() -> Column:
-    """The distance is missing, not above zero or above `MAX_MILES`."""
+def plausible_miles() -> Column:
+    """The distance is above zero and at most `MAX_MILES`."""
     miles = F.col("trip_miles")
-    return ~holds((miles > 0) & (miles <= MAX_MILES))
+    return (miles > 0) & (miles <= MAX_MILES)
 
 
-def bad_duration() -> Column:
-    """The duration is missing, not above zero or above `MAX_MINUTES`."""
+def plausible_duration() -> Column:
+    """The duration is above zero and at most `MAX_MINUTES`."""
     forwards = F.col("dropoff_datetime") > F.col("pickup_datetime")
-    return ~holds(forwards & (F.col("trip_duration_minutes") <= MAX_MINUTES))
+    return forwards & (F.col("trip_duration_minutes") <= MAX_MINUTES)
 
 
 def negative_amount() -> Column:
@@ -71,8 +72,8 @@ def cleaning_rules() -> dict[str, Column]:
     """The reasons for dropping a parsed, unrounded row, in the order they are reported."""
     return {
         "missing_field": missing_field(),
-        "miles": bad_miles(),
-        "duration": bad_duration(),
+        "miles": ~holds(plausible_miles()),
+        "duration": ~holds(plausible_duration()),
         "negative_amount": negative_amount(),
     }
 
@@ -93,17 +94,17 @@ def lacks_required_value() -> Column:
 
 def is_long_trip() -> Column:
     """The trip took more than `LONG_TRIP_MINUTES`."""
-    return holds(F.col("trip_duration_minutes") > LONG_TRIP_MINUTES)
+    return F.col("trip_duration_minutes") > LONG_TRIP_MINUTES
 
 
 def is_far_trip() -> Column:
     """The trip covered more than `FAR_TRIP_MILES`."""
-    return holds(F.col("trip_miles") > FAR_TRIP_MILES)
+    return F.col("trip_miles") > FAR_TRIP_MILES
 
 
 def is_highly_paid() -> Column:
     """The trip paid more than `HIGH_PAY`."""
-    return holds(F.col("driver_pay") > HIGH_PAY)
+    return F.col("driver_pay") > HIGH_PAY
 
 
 def is_tipped() -> Column:

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StructField
+from pyspark.sql.types import DataType, DecimalType, DoubleType, StructField
 
 from ridemill.errors import SourceError
 from ridemill.functions import rules
@@ -29,8 +29,11 @@ from ridemill.schemas import (
 )
 
 
-def select_trip_columns(delivery: DataFrame) -> DataFrame:
-    """The eight trip columns, found by name in any order and case; absent amounts are null."""
+def select_trip_columns(delivery: DataFrame, *also: str) -> DataFrame:
+    """The eight trip columns, found by name in any order and case; absent amounts are null.
+
+    Here and below, `also` names further columns to carry along unchanged.
+    """
     spelling = {name.lower(): name for name in delivery.columns}
     absent = [name for name in DELIVERY_SCHEMA.names if name.lower() not in spelling]
     if required := [name for name in absent if name not in AMOUNTS]:
@@ -39,7 +42,7 @@ def select_trip_columns(delivery: DataFrame) -> DataFrame:
     def column(name: str) -> Column:
         return F.lit(None).cast("double") if name in absent else F.col(spelling[name.lower()])
 
-    return delivery.select(*(column(name).alias(name) for name in DELIVERY_SCHEMA.names))
+    return delivery.select(*(column(name).alias(name) for name in DELIVERY_SCHEMA.names), *also)
 
 
 def rename_zones(rows: DataFrame) -> DataFrame:
@@ -77,10 +80,10 @@ def add_pickup_calendar(rows: DataFrame) -> DataFrame:
     )
 
 
-def parse_delivery(delivery: DataFrame) -> DataFrame:
+def parse_delivery(delivery: DataFrame, *also: str) -> DataFrame:
     """Every delivered row with stored names, parsed values, duration, date and hour."""
     return (
-        delivery.transform(select_trip_columns)
+        delivery.transform(select_trip_columns, *also)
         .withColumn(LICENSE, F.col(LICENSE).cast("string"))
         .transform(rename_zones)
         .transform(parse_times)
@@ -101,6 +104,13 @@ def conform_delivery(delivery: DataFrame) -> DataFrame:
     return as_delivery(parse_delivery(delivery))
 
 
+def skip_implausible_miles(delivery: DataFrame, *also: str) -> DataFrame:
+    """Apply the limits on distance before parsing, if its type allows, so they reach the scan."""
+    rows = select_trip_columns(delivery, *also)
+    is_number = isinstance(rows.schema["trip_miles"].dataType, DoubleType)
+    return rows.where(rules.plausible_miles()) if is_number else rows
+
+
 def drop_incomplete(rows: DataFrame) -> DataFrame:
     """Keep rows that have a licence, both times, both zones and a distance."""
     return rows.where(~rules.missing_field())
@@ -108,7 +118,7 @@ def drop_incomplete(rows: DataFrame) -> DataFrame:
 
 def drop_out_of_range(rows: DataFrame) -> DataFrame:
     """Keep rows whose distance and duration are plausible."""
-    return rows.where(~rules.bad_miles() & ~rules.bad_duration())
+    return rows.where(rules.plausible_miles() & rules.plausible_duration())
 
 
 def drop_negative_amounts(rows: DataFrame) -> DataFrame:
@@ -121,10 +131,10 @@ def add_trip_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("trip_key", trip_key())
 
 
-def valid_trips(delivery: DataFrame) -> DataFrame:
+def valid_trips(delivery: DataFrame, *also: str) -> DataFrame:
     """The delivered rows that pass all cleaning rules: keyed, unrounded, repeats included."""
     return (
-        parse_delivery(delivery)
+        parse_delivery(skip_implausible_miles(delivery, *also), *also)
         .transform(drop_incomplete)
         .transform(drop_out_of_range)
         .transform(drop_negative_amounts)
@@ -142,7 +152,7 @@ def clean_trips(delivery: DataFrame) -> DataFrame:
     return round_measures(valid_trips(delivery)).select(*STORED_TRIP_SCHEMA.names)
 
 
-def to_stored_types(trips: DataFrame) -> DataFrame:
+def to_stored_types(trips: DataFrame, *also: str) -> DataFrame:
     """Narrow clean trips that meet the storage constraints to the fact table's types."""
 
     def stored(field: StructField) -> Column:
@@ -150,4 +160,4 @@ def to_stored_types(trips: DataFrame) -> DataFrame:
             return from_hundredths(to_hundredths(field.name), field.dataType)
         return F.col(field.name).cast(field.dataType.simpleString())
 
-    return trips.select(*(stored(field).alias(field.name) for field in STORED_TRIP_SCHEMA))
+    return trips.select(*(stored(field).alias(field.name) for field in STORED_TRIP_SCHEMA), *also)

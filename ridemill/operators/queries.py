@@ -65,7 +65,8 @@ def pickup_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_trip_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered rows whose distance and duration are plausible."""
-    return cleaning.drop_out_of_range(_parsed(spark, data_dir)).select(*TRIP)
+    delivery = cleaning.skip_implausible_miles(dataset.delivery(spark, data_dir))
+    return cleaning.drop_out_of_range(cleaning.parse_delivery(delivery)).select(*TRIP)
 
 
 def filter_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,12 @@ from pyspark.sql.types import DateType, TimestampNTZType
 
 from ridemill.functions.rules import lacks_required_value
 from ridemill.operators.layout import on_days, size_and_days
-from ridemill.operators.lineage import checkpoint_and_measure, sized_for_join
+from ridemill.operators.lineage import (
+    checkpoint_and_measure,
+    lookup_table,
+    sized_for_join,
+    variable_bytes,
+)
 from ridemill.operators.merging import known_keys
 from ridemill.schemas import FACT_SCHEMA, RIDE, schema_of
 from ridemill.sources.catalog import Namespace, ReplaceableTable
@@ -30,25 +35,32 @@ def stored_versions(fact: DataFrame) -> DataFrame:
     return fact.withColumnRenamed("ingested_at", "version_at").select(*CURRENT_RIDE_SCHEMA.names)
 
 
-def staged_versions(staged: DataFrame, fact: DataFrame) -> DataFrame:
-    """The complete staged rows whose key the fact table lacks, as versions dated by staging."""
-    complete = staged.where(~lacks_required_value())
-    fresh = complete.join(known_keys(complete, fact), "trip_key", "left_anti")
-    return fresh.withColumnRenamed("loaded_at", "version_at").select(*CURRENT_RIDE_SCHEMA.names)
-
-
-def latest_versions(versions: DataFrame) -> DataFrame:
+def latest_versions(versions: DataFrame, *also_by: str) -> DataFrame:
     """One row per ride. A ride's versions are reduced before the shuffle, however many it has."""
     latest = F.max(F.struct(*VERSION_ORDER)).alias("latest")
-    return versions.groupBy(*RIDE).agg(latest).select(*RIDE, "latest.*")
+    return versions.groupBy(*RIDE, *also_by).agg(latest).select(*RIDE, "latest.*")
+
+
+def staged_versions(staged: DataFrame, fact: DataFrame) -> DataFrame:
+    """The complete staged rows whose key the fact table lacks, as versions dated by staging.
+
+    Only the latest row of each key and ride can win, so the others never reach the join.
+    """
+    complete = staged.where(~lacks_required_value())
+    versions = latest_versions(complete.withColumnRenamed("loaded_at", "version_at"), "trip_key")
+    fresh = versions.join(lookup_table(known_keys(complete, fact)), "trip_key", "left_anti")
+    return fresh.select(*CURRENT_RIDE_SCHEMA.names)
 
 
 def _dated(rides: DataFrame) -> DataFrame:
     return rides.withColumn("pickup_date", F.col("pickup_datetime").cast("date"))
 
 
-def _join_on_ride(stored: DataFrame, others: DataFrame, other_count: int, how: str) -> DataFrame:
-    return stored.join(sized_for_join(others.select(*RIDE), other_count), list(RIDE), how)
+def _measured(versions: DataFrame) -> tuple[DataFrame, DataFrame, int, list[int]]:
+    """The stored versions, their rides as one side of a join, their number and their days."""
+    width = variable_bytes(versions.select(*RIDE))
+    versions, (size, days, extra) = checkpoint_and_measure(versions, *size_and_days(), width)
+    return versions, sized_for_join(versions.select(*RIDE), size, extra), size, days
 
 
 def _newer_than(offered: DataFrame, held: DataFrame) -> DataFrame:
@@ -79,14 +91,12 @@ class CurrentRides:
 
         Only the dates of the given versions are read, and only those with a change are rewritten.
         """
-        offered = _dated(latest_versions(versions))
-        offered, (size, days) = checkpoint_and_measure(offered, *size_and_days())
+        offered, rides, _, days = _measured(_dated(latest_versions(versions)))
         with self._table.lock():
             stored = self._table.read()
-            held = _join_on_ride(stored.where(on_days(days)), offered, size, "left_semi")
-            changes = _newer_than(offered, held)
-            changes, (size, days) = checkpoint_and_measure(changes, *size_and_days())
+            held = stored.where(on_days(days)).join(rides, list(RIDE), "left_semi")
+            changes, rides, size, days = _measured(_newer_than(offered, held))
             if size:
-                rest = _join_on_ride(stored.where(on_days(days)), changes, size, "left_anti")
+                rest = stored.where(on_days(days)).join(rides, list(RIDE), "left_anti")
                 self._table.replace_partitions(rest.unionByName(changes))
         return size

@@ -9,7 +9,8 @@ from ridemill.functions.keys import trip_key
 from ridemill.functions.rules import any_of, cleaning_rules, first_broken
 from ridemill.functions.sketches import distinct_sketch
 from ridemill.operators.cleaning import conform_delivery, parse_delivery, valid_trips
-from ridemill.operators.lineage import checkpoint, lookup_table
+from ridemill.operators.layout import on_days, size_and_days
+from ridemill.operators.lineage import checkpoint, fits_broadcast, lookup_table
 from ridemill.schemas import AMOUNTS, DELIVERY_SCHEMA, LICENSE, RIDE, TIMES, TRIP, ZONE_RENAMES
 from ridemill.sources.literals import small_table
 
@@ -77,25 +78,32 @@ def rejection_counts(delivery: DataFrame) -> DataFrame:
     )
 
 
-def compare_deliveries(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """Each valid trip of `current` once, with a `change_type` of resent, corrected or new.
+def trips_of_both(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """The valid trips of `current` and those of `previous` that may share a ride with one.
 
-    A trip is corrected if `previous` has the same ride with other measures. Hashes of the rides
-    only weed out the bulk of `previous` that has no counterpart; values decide, so the answer is
-    exact. Copies of a trip and versions of a ride collapse before they are grouped.
+    Each comes once, with `sent_before` and `sent_now`; copies collapse before the only shuffle.
+    `previous` is cut down to the current dates and, if they can be broadcast, rides' hashes.
     """
+    now, before = valid_trips(current), valid_trips(previous)
+    row_count, days = now.agg(*size_and_days()).first()
+    before = before.where(on_days(days))
     ride_hash = F.xxhash64(LICENSE, *TIMES)
-    now = valid_trips(current).select(*TRIP)
-    hashes = lookup_table(now.select(ride_hash.alias("ride_hash")).distinct())
-    before = valid_trips(previous).select(*TRIP)
-    related = before.join(hashes, ride_hash == F.col("ride_hash"), "left_semi")
-
-    both = related.withColumn("earlier", F.lit(True)).union(now.withColumn("earlier", F.lit(False)))
-    trips = checkpoint(
-        both.groupBy(*TRIP).agg(
-            F.bool_or("earlier").alias("sent_before"), (~F.bool_and("earlier")).alias("sent_now")
-        )
+    hashes = now.select(ride_hash.alias("ride_hash"))
+    if fits_broadcast(hashes, row_count):
+        before = before.join(F.broadcast(hashes), ride_hash == F.col("ride_hash"), "left_semi")
+    both = before.select(*TRIP, F.lit(True).alias("earlier")).union(now.select(*TRIP, F.lit(False)))
+    return both.groupBy(*TRIP).agg(
+        F.bool_or("earlier").alias("sent_before"), (~F.bool_and("earlier")).alias("sent_now")
     )
+
+
+def compare_deliveries(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Each valid trip of `current` once, with a `change_type` of resent, corrected or new.
+
+    A trip is corrected if `previous` has the same ride with other measures. Values decide, not
+    hashes, so the answer is exact. Versions of a ride collapse before they are grouped.
+    """
+    trips = checkpoint(trips_of_both(previous, current))
     corrected_rides = (
         trips.groupBy(*RIDE)
         .agg((F.bool_or("sent_before") & ~F.bool_and("sent_before")).alias("corrected"))

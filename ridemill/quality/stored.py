@@ -1,6 +1,8 @@
 """Signs of trouble in the fact table: double counting, late data, gaps and implausible trips."""
 
+import operator
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,14 +69,14 @@ def flagged_trips(fact: DataFrame) -> DataFrame:
         "over_30mi": rules.is_far_trip(),
         "high_pay": rules.is_highly_paid(),
     }
-    return fact.where(rules.any_of(flags.values())).select(
+    return fact.where(reduce(operator.or_, flags.values())).select(
         "trip_key",
         LICENSE,
         "pickup_datetime",
         "trip_miles",
         MINUTES,
         "driver_pay",
-        *(flag.alias(name) for name, flag in flags.items()),
+        *(rules.holds(flag).alias(name) for name, flag in flags.items()),
         rules.has_zero_tip().alias("zero_tip"),
     )
 
