@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridemill.errors import RidemillError, SettingsError
 from ridemill.named_queries import all_queries
 from ridemill.operators.filters import TripFilter
-from ridemill.plans import database_load, load, maintenance, quarantine, recovery
+from ridemill.plans import database_load, load, maintenance, quarantine, recovery, row_batches
 from ridemill.plans.resumable import ResumableLoad
 from ridemill.quality.deliveries import column_profile
 from ridemill.reports import metrics, monitor, rankings
@@ -23,7 +23,7 @@ from ridemill.session import build_session
 from ridemill.sources import exports
 from ridemill.sources.catalog import Namespace
 from ridemill.sources.database import Database, DatabaseSettings
-from ridemill.sources.deliveries import PREVIEW_ROWS, preview, read_delivery
+from ridemill.sources.deliveries import PREVIEW_ROWS, number_rows, preview, read_delivery
 from ridemill.sources.warehouse import (
     DEFAULT_FACT_TABLE,
     DEFAULT_NAMESPACE,
@@ -36,6 +36,7 @@ from ridemill.streaming.load import stream_load
 Command = Callable[[SparkSession, Options], Sequence[object]]
 
 ROWS_SHOWN = 100
+WIDTH_SHOWN = 60
 
 REPORTS = {
     report.__name__: report
@@ -85,9 +86,7 @@ def _database(spark: SparkSession, options: Options) -> Database:
 def _stored_trips(spark: SparkSession, options: Options) -> DataFrame:
     if not options.url:
         return _warehouse(spark, options).fact.read()
-    database = _database(spark, options)
-    database.require_tables()
-    return database.read_fact()
+    return _database(spark, options).read_fact()
 
 
 def _selection(options: Options) -> TripFilter:
@@ -106,6 +105,13 @@ def _load_in_batches(spark: SparkSession, options: Options) -> list[load.LoadRep
     return ResumableLoad(warehouse, options.source, options.name, options.batches).run()
 
 
+def _load_row_batches(spark: SparkSession, options: Options) -> list[DataFrame]:
+    """Load a delivery in batches of a set number of rows and show each one's counters."""
+    warehouse, source = _warehouse(spark, options), read_delivery(spark, options.source)
+    batches = row_batches.RowBatches(number_rows(source), int(options.batch_rows))
+    return [row_batches.load_row_batches(warehouse, batches).orderBy("batch_no")]
+
+
 def _load_with_quarantine(spark: SparkSession, options: Options) -> list[load.LoadReport]:
     """Load what is valid in a delivery and set every other row aside with its reason."""
     deliveries = {options.name: read_delivery(spark, options.source)}
@@ -117,7 +123,8 @@ def _load_database(spark: SparkSession, options: Options) -> list[load.LoadRepor
     database = _database(spark, options)
     if options.create_tables:
         database.create_tables()
-    report = database_load.load_into_database(database, read_delivery(spark, options.source))
+    delivery, size = read_delivery(spark, options.source), int(options.batch_rows)
+    report = database_load.load_into_database(database, delivery, rows_per_batch=size)
     if options.create_tables:
         database.create_indexes()
     return [report]
@@ -131,12 +138,12 @@ def _stream(spark: SparkSession, options: Options) -> list[object]:
     return []
 
 
-def _recover(spark: SparkSession, options: Options) -> Sequence[object]:
+def _recover(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Merge the sound batches that stopped loads left in staging."""
     warehouse = _warehouse(spark, options)
     if options.dry_run:
         return [recovery.audit_batches(warehouse.staging.read(), warehouse.fact.read())]
-    return recovery.recover_batches(warehouse)
+    return [recovery.recover_batches(warehouse)]
 
 
 def _compact(spark: SparkSession, options: Options) -> list[DataFrame]:
@@ -146,6 +153,19 @@ def _compact(spark: SparkSession, options: Options) -> list[DataFrame]:
     return [maintenance.describe_layout(copy.read())]
 
 
+def _compact_dates(spark: SparkSession, options: Options) -> list[DataFrame]:
+    """Rewrite only the dates of the fact table that have many small files."""
+    limits = options.max_small_files, options.small_file_mib << 20
+    dates = maintenance.compact_dates(_warehouse(spark, options).fact, *limits)
+    return [dates.where("compacted").orderBy("pickup_date")]
+
+
+def _undo(spark: SparkSession, options: Options) -> list[DataFrame]:
+    """Remove from the fact table the rows that were loaded in a period."""
+    lost = maintenance.undo_loads(_warehouse(spark, options).fact, options.start, options.end)
+    return [lost.orderBy("pickup_date")]
+
+
 def _unused_folders(spark: SparkSession, options: Options) -> list[str]:
     """List the folders that earlier runs left and no table uses any more. Nothing is deleted."""
     tables, min_age = _warehouse(spark, options).namespace.tables(), timedelta(options.min_days)
@@ -155,7 +175,7 @@ def _unused_folders(spark: SparkSession, options: Options) -> list[str]:
 def _inspect(spark: SparkSession, options: Options) -> list[DataFrame]:
     """Show a delivery's size, first rows and column profile without loading it."""
     delivery = read_delivery(spark, options.source)
-    health = monitor.source_health({options.source: delivery})
+    health = monitor.source_health(spark, {options.source: options.source})
     return [health, preview(delivery, options.rows), column_profile(delivery)]
 
 
@@ -173,11 +193,18 @@ def _report(spark: SparkSession, options: Options) -> list[DataFrame]:
 
 
 def _dashboard(spark: SparkSession, options: Options) -> list[DataFrame]:
-    """Publish all dashboard reports on the selected trips as tables, replacing the last ones."""
-    warehouse = _warehouse(spark, options)
-    dashboard = Dashboard(warehouse.namespace)
-    dashboard.refresh(warehouse.fact.snapshot(), _selection(options))
-    return [dashboard.read("kpis")]
+    """Publish all dashboard reports on the selected trips, replacing the last ones."""
+    namespace = Namespace(spark, options.namespace, options.location)
+    dashboard, about_the_table = Dashboard(namespace), []
+    if options.url:
+        namespace.create()
+        database = _database(spark, options)
+        about_the_table = dashboard.refresh_from_database(database, _selection(options))
+    else:
+        dashboard.refresh(_warehouse(spark, options).fact.snapshot(), _selection(options))
+    if options.csv:
+        dashboard.export_csv(options.csv)
+    return [dashboard.read("kpis"), *about_the_table]
 
 
 def _query(spark: SparkSession, options: Options) -> Sequence[object]:
@@ -247,6 +274,10 @@ def build_parser() -> ArgumentParser:
         about = command.__doc__
         options = commands.add_parser(name, parents=parents, help=about, description=about)
         options.set_defaults(command=command)
+        options.add_argument("--show-rows", type=int, default=ROWS_SHOWN, help="rows to print")
+        options.add_argument(
+            "--show-width", type=int, default=WIDTH_SHOWN, help="characters per value; 0 for all"
+        )
         return options
 
     options = add("load", _load, source, tables)
@@ -259,7 +290,11 @@ def build_parser() -> ArgumentParser:
     options = add("load-with-quarantine", _load_with_quarantine, source, tables)
     options.add_argument("--name", required=True, help="labels the delivery's rejected rows")
 
-    add("load-database", _load_database, source, tables, database)
+    for options in (
+        add("load-row-batches", _load_row_batches, source, tables),
+        add("load-database", _load_database, source, tables, database),
+    ):
+        _add_setting(options, "batch-rows", "rows per batch", str(row_batches.ROWS_PER_BATCH))
 
     options = add("stream", _stream, source, tables)
     _add_required_setting(options, "checkpoint", "shared folder for the stream's progress")
@@ -271,6 +306,14 @@ def build_parser() -> ArgumentParser:
     options = add("compact", _compact, tables)
     options.add_argument("--into", required=True, metavar="TABLE", help="name of the new table")
 
+    options = add("compact-dates", _compact_dates, tables)
+    options.add_argument("--max-small-files", type=int, default=maintenance.MAX_SMALL_FILES)
+    options.add_argument("--small-file-mib", type=int, default=maintenance.SMALL_FILE_BYTES >> 20)
+
+    options = add("undo", _undo, tables)
+    options.add_argument("start", type=datetime.fromisoformat, help="first load time to remove")
+    options.add_argument("end", type=datetime.fromisoformat, help="first load time to keep again")
+
     options = add("unused-folders", _unused_folders, tables)
     options.add_argument("--min-days", type=float, default=1, help="skip younger folders")
 
@@ -283,7 +326,8 @@ def build_parser() -> ArgumentParser:
     options.add_argument("name", choices=REPORTS)
     options.add_argument("--csv", metavar="FOLDER", help="new folder for the exported report")
 
-    add("dashboard", _dashboard, tables, filters)
+    options = add("dashboard", _dashboard, tables, database, filters)
+    options.add_argument("--csv", metavar="FOLDER", help="export the daily trend and top routes")
 
     options = add("query", _query)
     options.add_argument("name", nargs="?")
@@ -309,7 +353,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         for result in options.command(spark, options):
             if isinstance(result, DataFrame):
-                result.show(ROWS_SHOWN, truncate=60)
+                result.show(options.show_rows, truncate=options.show_width)
             else:
                 print(result)
     except RidemillError as error:

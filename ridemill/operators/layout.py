@@ -1,10 +1,13 @@
 """Arrange trips for storage by date, and read back only the dates that a job touches."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridemill.operators.lineage import checkpoint_and_measure, sized_for_join
 from ridemill.schemas import ROUTE
 
 
@@ -36,3 +39,34 @@ def on_days(days: Sequence[int]) -> Column:
         return F.lit(False)
     dates = ", ".join(f"date_from_unix_date({day:d})" for day in sorted(days))
     return F.expr(f"pickup_date IN ({dates})")
+
+
+def among_partitions(days: Sequence[int], partition_values: Iterable[str]) -> list[int]:
+    """Those of these `pickup_days` for which a table partitioned by date has a partition."""
+    stored = np.array(list(partition_values), "datetime64[D]").astype(int)
+    return np.intersect1d(stored, days).astype(int).tolist()
+
+
+def spread_over_files(trips: DataFrame, groups: DataFrame, file_bytes: int) -> DataFrame:
+    """Arrange trips so that a write by date gives each group the fewest files of its own.
+
+    `groups` has `pickup_date`, any further keys that the trips have, and each group's `bytes`.
+    A group is split only above `file_bytes`, and each file of a date comes from another task.
+    """
+    keys = groups.drop("bytes").columns
+    files = F.greatest(F.ceil(F.col("bytes") / file_bytes), F.lit(1))
+    same_date = Window.partitionBy("pickup_date").orderBy(*keys)
+    numbered = groups.withColumns({"files": files, "last_file": F.sum(files).over(same_date)})
+    numbered, (count, most_files, total) = checkpoint_and_measure(
+        numbered, F.count("*"), F.max("last_file"), F.sum("bytes")
+    )
+    cores = trips.sparkSession.sparkContext.defaultParallelism
+    tasks = max(most_files or 0, math.ceil((total or 0) / file_bytes), cores)
+    first_task = F.pmod(F.xxhash64("pickup_date"), F.lit(tasks))
+    file = F.col("last_file") - F.pmod(F.xxhash64("trip_key"), "files")
+    return (
+        trips.join(sized_for_join(numbered, count), keys)
+        .repartitionById(tasks, ((first_task + file) % tasks).cast("int"))
+        .select(*trips.columns)
+        .sortWithinPartitions("pickup_date", *ROUTE)
+    )

@@ -19,21 +19,42 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
     return trips.dropDuplicates(TRIP_IDENTITY)
 
 
-def unseen_trips(
-    trips: DataFrame, stored: DataFrame, row_count: int, days: Sequence[int]
+def stored_counterparts(
+    trips: DataFrame,
+    stored: DataFrame,
+    row_count: int,
+    days: Sequence[int],
+    license_bytes: int | None = None,
 ) -> DataFrame:
-    """One row for each cleaned trip that `stored` lacks, given the trips' count and pickup days.
+    """The identities in `stored` that cleaned trips may have, given the trips' count and days.
 
     A key that cleaning computed can only be stored under its own date, so no other date is read,
     however much history the table holds. A small batch goes further: its keys are broadcast, so a
-    few late trips do not make Spark shuffle the stored keys of all their dates.
+    few late trips do not make Spark shuffle the stored keys of all their dates. Trips that have
+    not met the storage constraints need their measured `license_bytes`.
     """
     known = stored.where(on_days(days)).select(*TRIP_IDENTITY)
-    if fits_broadcast(known, row_count, row_count * MAX_LICENSE_BYTES):
-        # A key is stored once, so the matches are no more numerous than the batch.
-        batch_keys = F.broadcast(trips.select("trip_key"))
-        known = F.broadcast(known.join(batch_keys, "trip_key", "left_semi"))
-    return distinct_trips(trips).join(known, TRIP_IDENTITY, "left_anti").select(*trips.columns)
+    if license_bytes is None:
+        license_bytes = row_count * MAX_LICENSE_BYTES
+    if not fits_broadcast(known, row_count, license_bytes):
+        return known
+    # A key is stored once, so the matches are no more numerous than the batch.
+    return F.broadcast(known.join(F.broadcast(trips.select("trip_key")), "trip_key", "left_semi"))
+
+
+def unseen_trips(trips: DataFrame, counterparts: DataFrame) -> DataFrame:
+    """Those of some distinct trips that are not among their `stored_counterparts`."""
+    return trips.join(counterparts, TRIP_IDENTITY, "left_anti").select(*trips.columns)
+
+
+def count_shared_keys(trips: DataFrame, counterparts: DataFrame | None = None) -> int:
+    """How many keys of `trips` belong to several trips, there or among their counterparts."""
+    identity = F.xxhash64(*TRIP_IDENTITY).alias("identity")
+    rows = trips.select("trip_key", identity, F.lit(True).alias("incoming"))
+    if counterparts is not None:
+        rows = rows.union(counterparts.select("trip_key", identity, F.lit(False)))
+    shared = F.max("incoming") & (F.min("identity") != F.max("identity"))
+    return rows.groupBy("trip_key").agg(shared.alias("shared")).where("shared").count()
 
 
 def known_keys(staged: DataFrame, fact: DataFrame) -> DataFrame:

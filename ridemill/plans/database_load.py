@@ -1,17 +1,28 @@
 """Load a delivery into the fact table of a relational database."""
 
 import logging
+from collections.abc import Callable
 from contextlib import suppress
+from dataclasses import dataclass, replace
 from datetime import datetime
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridemill.errors import DatabaseError, SettingsError
-from ridemill.operators.cleaning import to_stored_types, valid_trips
-from ridemill.plans.load import LoadReport, constraint_audit, enforce_constraints, new_batch_id
+from ridemill.operators.merging import count_shared_keys
+from ridemill.plans.load import LoadReport, draft_batch, new_batch_id
+from ridemill.plans.row_batches import ROWS_PER_BATCH
+from ridemill.schemas import STORED_TRIP_SCHEMA
 from ridemill.sources.database import Database, DatabaseSettings
-from ridemill.sources.scratch import runs_in_one_process, scratch_folder
+from ridemill.sources.deliveries import read_with_schema
+from ridemill.sources.files import OwnPath, absolute_path
+from ridemill.sources.scratch import (
+    runs_in_one_process,
+    scratch_folder,
+    scratch_name,
+    shared_folder,
+)
 
 log = logging.getLogger(__name__)
 
@@ -23,13 +34,15 @@ PASSWORD_SETTING = "spark.ridemill.database.password"
 def embedded_database(spark: SparkSession) -> DatabaseSettings:
     """A new database of the Derby engine that ships with Spark, for trials on one machine.
 
-    It runs inside this process and opens no port, so separate executors could not reach it.
+    It runs inside this process and opens no port, so separate executors could not reach it. Its
+    files go into the shared folder, which must therefore be one of this machine.
     """
-    if not runs_in_one_process(spark):
+    folder = urlparse(absolute_path(spark, scratch_folder(spark)))
+    if not runs_in_one_process(spark) or folder.scheme != "file":
         raise SettingsError(f"Set {URL_SETTING} to a database that all executors can reach")
     if spark._jvm.java.util.TimeZone.getDefault().useDaylightTime():
         log.warning("Derby shifts times that this JVM's time zone skips; use -Duser.timezone=UTC")
-    return DatabaseSettings(f"jdbc:derby:{urlparse(scratch_folder(spark)).path};create=true")
+    return DatabaseSettings(f"jdbc:derby:{folder.path};create=true")
 
 
 def configured_database(spark: SparkSession) -> DatabaseSettings | None:
@@ -40,30 +53,98 @@ def configured_database(spark: SparkSession) -> DatabaseSettings | None:
     return DatabaseSettings(url, user, password) if url else None
 
 
+def scratch_database(spark: SparkSession) -> Database:
+    """Empty tables in a new schema of the session's database, or of an embedded one."""
+    settings = configured_database(spark) or embedded_database(spark)
+    database = Database(spark, replace(settings, schema=scratch_name()))
+    database.create_tables()
+    return database
+
+
+@dataclass(frozen=True)
+class MergedBatch:
+    """One transaction of a database load: the `number`-th, from 1, of `count`."""
+
+    batch_id: str
+    number: int
+    count: int
+    rows_inserted: int
+
+
+Confirmation = Callable[[MergedBatch], None]
+
+
+def _write_working_copy(rows: DataFrame, rows_per_file: int = 0) -> OwnPath:
+    folder = OwnPath(rows.sparkSession, shared_folder(rows.sparkSession), "database-")
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
+    return folder
+
+
+def _commit_batch(
+    database: Database,
+    rows: DataFrame,
+    batch: MergedBatch,
+    load_time: datetime | None,
+    confirm: Confirmation,
+) -> int:
+    try:
+        database.stage(rows, batch.batch_id, load_time)
+        added = database.merge(batch.batch_id, lambda n: confirm(replace(batch, rows_inserted=n)))
+    except Exception:
+        with suppress(DatabaseError):
+            database.discard(batch.batch_id)
+        raise
+    log.info("Committed batch %d of %d: inserted %d", batch.number, batch.count, added)
+    return added
+
+
+def copy_into_database(
+    database: Database,
+    trips: DataFrame,
+    load_time: datetime | None = None,
+    rows_per_batch: int = ROWS_PER_BATCH,
+    confirm: Confirmation = lambda batch: None,
+) -> int:
+    """Insert the new keys among trips of the stored types, in batches; return how many they were.
+
+    The database is the bottleneck, so Spark first removes repeats, at full width, into small files
+    in key order. A batch is one such file per connection and commits by itself, so a failure costs
+    only that batch. `confirm` sees each batch before its commit and can refuse it with an error.
+    Without a `load_time`, the trips keep their own `ingested_at`.
+    """
+    if rows_per_batch < 1:
+        raise SettingsError("A batch needs at least one row")
+    width = min(database.settings.connections, rows_per_batch)
+    distinct = trips.dropDuplicates(["trip_key"]).sortWithinPartitions("trip_key")
+    with _write_working_copy(distinct, rows_per_batch // width) as folder:
+        files = [file.path for file in folder.entries() if file.name.endswith(".parquet")]
+        starts, inserted = range(0, len(files), width), 0
+        for number, start in enumerate(starts, 1):
+            rows = database.spark.read.schema(trips.schema).parquet(*files[start : start + width])
+            batch = MergedBatch(new_batch_id(), number, len(starts), 0)
+            inserted += _commit_batch(database, rows, batch, load_time, confirm)
+    return inserted
+
+
 def load_into_database(
-    database: Database, delivery: DataFrame, load_time: datetime | None = None
+    database: Database,
+    delivery: DataFrame,
+    load_time: datetime | None = None,
+    rows_per_batch: int = ROWS_PER_BATCH,
+    confirm: Confirmation = lambda batch: None,
 ) -> LoadReport:
-    """Load raw rows as one batch. Loading them again inserts nothing.
+    """Clean raw rows in one pass and `copy_into_database`. Loading them again inserts the rest.
 
-    The database is the bottleneck, so Spark does all it can first: a batch that breaks a
-    constraint never reaches it, repeats are removed, and rows arrive in key order.
+    No row of a delivery that breaks a constraint reaches the database. Its primary key allows one
+    row per key, so of trips whose keys collide only one is stored.
     """
     database.require_tables()
-    batch_id = new_batch_id()
-    trips = valid_trips(delivery)
-    audit = trips.agg(*constraint_audit()).first()
-    enforce_constraints(batch_id, **audit.asDict())
-
-    inserted = 0
-    if audit.rows_kept:
-        rows = to_stored_types(trips).dropDuplicates(["trip_key"]).sortWithinPartitions("trip_key")
-        try:
-            database.stage(rows, batch_id, load_time or datetime.now())
-            inserted = database.merge(batch_id)
-        except Exception:
-            with suppress(DatabaseError):
-                database.discard(batch_id)
-            raise
-    report = LoadReport(batch_id, delivery.count(), audit.rows_kept, inserted)
+    load, draft = draft_batch(delivery, new_batch_id(), _write_working_copy)
+    with draft:
+        trips = read_with_schema(database.spark, draft.path, STORED_TRIP_SCHEMA)
+        load_time = load_time or datetime.now()
+        inserted = copy_into_database(database, trips, load_time, rows_per_batch, confirm)
+        collisions = count_shared_keys(trips)
+    report = LoadReport(load.batch_id, load.rows_read, load.rows_kept, inserted, collisions)
     log.info("Loaded %s", report)
     return report

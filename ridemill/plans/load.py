@@ -4,7 +4,8 @@ A batch passes through three steps, each of which is safe to repeat after a fail
 
 1. *Stage.* One pass over the source cleans the rows, checks the constraints and writes a draft.
    Only a complete and sound draft becomes a batch of the staging table.
-2. *Insert.* Holding the fact table's lock, the trips that it lacks are appended.
+2. *Insert.* Repeats are removed. Then, holding the fact table's lock, the trips that it lacks are
+   appended.
 3. *Clear.* The batch is removed from staging.
 
 Any number of loads can stage at the same time; they take turns only to insert.
@@ -12,7 +13,7 @@ Any number of loads can stage at the same time; they take turns only to insert.
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -23,11 +24,18 @@ from pyspark.sql import functions as F
 from ridemill.errors import ConstraintError
 from ridemill.functions.rules import any_of, storage_constraints
 from ridemill.operators.cleaning import select_trip_columns, to_stored_types, valid_trips
-from ridemill.operators.layout import pickup_days
-from ridemill.operators.merging import unseen_trips
+from ridemill.operators.layout import among_partitions, pickup_days
+from ridemill.operators.merging import (
+    count_shared_keys,
+    distinct_trips,
+    stored_counterparts,
+    unseen_trips,
+)
+from ridemill.schemas import STORED_TRIP_SCHEMA
 from ridemill.session import run_together
-from ridemill.sources.deliveries import read_delivery
-from ridemill.sources.warehouse import Warehouse
+from ridemill.sources.deliveries import read_delivery, read_with_schema
+from ridemill.sources.files import OwnPath
+from ridemill.sources.warehouse import FactTable, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -46,17 +54,22 @@ class StagedBatch:
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What became of a batch: source rows, valid rows with repeats, and new trips."""
+    """What became of a batch: source rows, valid rows with repeats, and new trips.
+
+    `key_collisions` counts its keys that by chance belong to several trips of its dates.
+    """
 
     batch_id: str
     rows_read: int
     rows_kept: int
     rows_inserted: int
+    key_collisions: int = 0
 
     def __str__(self) -> str:
+        collisions = f", key collisions {self.key_collisions:,}" if self.key_collisions else ""
         return (
             f"batch {self.batch_id}: read {self.rows_read:,}, kept {self.rows_kept:,}, "
-            f"inserted {self.rows_inserted:,}"
+            f"inserted {self.rows_inserted:,}{collisions}"
         )
 
 
@@ -82,15 +95,15 @@ def enforce_constraints(batch_id: str, rows_kept: int, **violations: int) -> Non
         raise ConstraintError(batch_id, rows_kept, violations)
 
 
-def stage_batch(
-    warehouse: Warehouse, delivery: DataFrame, batch_id: str, load_time: datetime | None = None
-) -> StagedBatch:
-    """Clean raw rows and stage them as one batch, or raise `ConstraintError` and stage nothing."""
+def draft_batch(
+    delivery: DataFrame, batch_id: str, write: Callable[[DataFrame], OwnPath]
+) -> tuple[StagedBatch, OwnPath]:
+    """Clean, count and `write` raw rows in one pass, or raise `ConstraintError` and keep none."""
     source, kept = Observation(), Observation()
     rows = select_trip_columns(delivery).observe(source, F.count("*").alias("rows"))
     trips = valid_trips(rows).observe(kept, pickup_days().alias("days"), *constraint_audit())
     storable = to_stored_types(trips.where(~any_of(storage_constraints().values())))
-    draft = warehouse.staging.write_draft(storable, batch_id, load_time)
+    draft = write(storable)
 
     audit = dict(kept.get)
     batch = StagedBatch(batch_id, source.get["rows"], audit["rows_kept"], list(audit.pop("days")))
@@ -99,6 +112,15 @@ def stage_batch(
     except ConstraintError:
         draft.discard()
         raise
+    return batch, draft
+
+
+def stage_batch(
+    warehouse: Warehouse, delivery: DataFrame, batch_id: str, load_time: datetime | None = None
+) -> StagedBatch:
+    """Clean raw rows and stage them as one batch, or raise `ConstraintError` and stage nothing."""
+    write = partial(warehouse.staging.write_draft, batch_id=batch_id, load_time=load_time)
+    batch, draft = draft_batch(delivery, batch_id, write)
     if batch.rows_kept:
         warehouse.staging.accept(draft, batch_id)
     else:
@@ -106,20 +128,33 @@ def stage_batch(
     return batch
 
 
+def counterparts_in(
+    fact: FactTable, trips: DataFrame, row_count: int, days: list[int]
+) -> DataFrame:
+    """The `stored_counterparts` of trips, for the holder of the table's lock.
+
+    If the table has none of their dates, Spark sees that this is empty and plans no join with it.
+    """
+    held_days = among_partitions(days, fact.recover_partitions())
+    return stored_counterparts(trips, fact.read(), row_count, held_days)
+
+
 def merge_batch(
     warehouse: Warehouse, batch: StagedBatch, load_time: datetime | None = None
 ) -> LoadReport:
     """Insert the new trips of a batch that `stage_batch` staged, then clear it from staging."""
-    inserted = 0
+    fact, staging, inserted, collisions = warehouse.fact, warehouse.staging, 0, 0
     if batch.rows_kept:
-        with warehouse.fact.lock():
-            warehouse.fact.recover_partitions()
-            staged = warehouse.staging.read(batch.batch_id).drop("load_batch_id", "loaded_at")
-            stored = warehouse.fact.read()
-            new_trips = unseen_trips(staged, stored, batch.rows_kept, batch.pickup_days)
-            inserted = warehouse.fact.insert(new_trips, load_time)
-            warehouse.staging.remove([batch.batch_id])
-    report = LoadReport(batch.batch_id, batch.rows_read, batch.rows_kept, inserted)
+        staged = staging.read(batch.batch_id).select(*STORED_TRIP_SCHEMA.names)
+        with staging.table.write_draft(distinct_trips(staged)) as distinct:
+            trips = read_with_schema(warehouse.spark, distinct.path, STORED_TRIP_SCHEMA)
+            with fact.lock():
+                known = counterparts_in(fact, trips, batch.rows_kept, batch.pickup_days)
+                insert = partial(fact.insert, unseen_trips(trips, known), load_time)
+                count = partial(count_shared_keys, trips, known)
+                inserted, collisions = run_together(warehouse.spark, [insert, count])
+                staging.remove([batch.batch_id])
+    report = LoadReport(batch.batch_id, batch.rows_read, batch.rows_kept, inserted, collisions)
     log.info("Loaded %s", report)
     return report
 

@@ -4,17 +4,29 @@ Parquet has no indexes. Their job is done by the layout: a date range reads only
 partitions, and files sorted by route let a zone filter skip most pages.
 """
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridemill.errors import SettingsError
 from ridemill.functions.measures import figures_of_tallies, tallies
-from ridemill.operators.layout import on_days, pickup_days
-from ridemill.operators.lineage import checkpoint
+from ridemill.operators.grouping import tally
+from ridemill.operators.layout import on_days, pickup_days, spread_over_files
+from ridemill.operators.lineage import checkpoint, checkpoint_and_measure
 from ridemill.schemas import ROUTE
 from ridemill.sources.catalog import Namespace
 from ridemill.sources.warehouse import FactTable
 
+# A date is worth rewriting once it has more than this many files below this size.
+MAX_SMALL_FILES = 4
+SMALL_FILE_BYTES = 32 << 20
+
+FILE_BYTES = 128 << 20
+
+# What a fact row takes in a large Parquet file, for planning files that do not exist yet.
+BYTES_PER_ROW = 32
+
 
 def write_clustered(trips: DataFrame, namespace: Namespace, name: str) -> FactTable:
     """Write fact rows, unchanged, to a new table whose files each hold one date, sorted by route.
@@ -30,6 +42,77 @@ def write_clustered(trips: DataFrame, namespace: Namespace, name: str) -> FactTa
     return table
 
 
+def append_by_night(table: FactTable, trips: DataFrame) -> None:
+    """Add fact rows in one job, with the files that a load on each day of `ingested_at` makes."""
+    dated = trips.withColumn("night", F.col("ingested_at").cast("date"))
+    size = (F.count("*") * BYTES_PER_ROW).alias("bytes")
+    groups = dated.groupBy("pickup_date", "night").agg(size)
+    with table.lock():
+        table.append(spread_over_files(dated, groups, FILE_BYTES), as_arranged=True)
+
+
+def describe_files(stored: DataFrame, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+    """Per date of a stored table: its `files`, its `small_files` and their `bytes` in all."""
+    size = F.col("file_size")
+    files = stored.select("pickup_date", "_metadata.file_path", "_metadata.file_size").distinct()
+    return files.groupBy("pickup_date").agg(
+        F.count("*").alias("files"),
+        F.count_if(size < small_file_bytes).alias("small_files"),
+        F.sum(size).alias("bytes"),
+    )
+
+
+def _dates_where(chosen: Column) -> tuple[Column, Column]:
+    """Aggregates: the chosen rows' dates as `pickup_days` and as values of partitions."""
+    date = F.when(chosen, F.col("pickup_date"))
+    return F.collect_set(F.unix_date(date)), F.collect_set(date.cast("string"))
+
+
+def compact_dates(
+    table: FactTable,
+    max_small_files: int = MAX_SMALL_FILES,
+    small_file_bytes: int = SMALL_FILE_BYTES,
+    file_bytes: int = FILE_BYTES,
+) -> DataFrame:
+    """Rewrite the dates that late loads have left with many small files, and touch no other.
+
+    Returns each date with its `files_before` and whether it was `compacted`. A date gets one
+    file, or one per `file_bytes`, and switches in a single step, so a failure changes no row.
+    """
+    table.require()
+    with table.lock():
+        table.recover_partitions()
+        stored, compacted = table.read(), F.col("compacted")
+        dates = describe_files(stored, small_file_bytes)
+        dates = dates.withColumn("compacted", F.col("small_files") > max_small_files)
+        dates, (days, values) = checkpoint_and_measure(dates, *_dates_where(compacted))
+        if days:
+            sizes = dates.where(compacted).select("pickup_date", "bytes")
+            rows = spread_over_files(stored.where(on_days(days)), sizes, file_bytes)
+            table.rewrite_partitions(values, rows)
+    return dates.select("pickup_date", F.col("files").alias("files_before"), compacted)
+
+
+def undo_loads(table: FactTable, start: datetime, end: datetime) -> DataFrame:
+    """Remove the rows loaded from `start` up to but not including `end`, whatever their dates.
+
+    Loading again never replaces a row, so this is how a bad load is taken back. Only the dates
+    with such rows are rewritten, each in a single step; after a failure, run it again. Returns
+    those dates with the `trips` and `total_driver_pay` that they lost.
+    """
+    table.require()
+    first, after = (F.lit(time.isoformat()).cast("timestamp_ntz") for time in (start, end))
+    undone = (F.col("ingested_at") >= first) & (F.col("ingested_at") < after)
+    with table.lock():
+        table.recover_partitions()
+        stored = table.read()
+        lost = tally(stored.where(undone), ["pickup_date"], ["trips", "total_driver_pay"])
+        lost, (days, values) = checkpoint_and_measure(lost, *_dates_where(F.lit(True)))
+        if days:
+            table.rewrite_partitions(values, table.arrange(stored.where(on_days(days) & ~undone)))
+    return lost
+
+
 def _count_unordered_rows(rows: DataFrame) -> DataFrame:
     route = F.struct(*ROUTE)
     previous = F.lag(route).over(Window.partitionBy("file").orderBy("position"))

@@ -4,8 +4,10 @@ Each one works in a new namespace of the shared folder, so the folder's own tabl
 and returns what it stored or the counters of what it did.
 """
 
+import math
 from collections.abc import Mapping
-from dataclasses import asdict, replace
+from contextlib import suppress
+from dataclasses import asdict
 from datetime import datetime
 from functools import partial
 
@@ -14,8 +16,12 @@ from pyspark.sql import functions as F
 
 from ridemill import cli
 from ridemill.errors import ConstraintError
+from ridemill.functions.hundredths import TOTAL_TYPE
+from ridemill.functions.measures import tallies
 from ridemill.operators.cleaning import valid_trips
-from ridemill.plans import database_load, load, maintenance, quarantine, recovery
+from ridemill.operators.grouping import count_trips
+from ridemill.operators.lineage import checkpoint
+from ridemill.plans import database_load, load, maintenance, quarantine, recovery, row_batches
 from ridemill.plans.current_rides import CurrentRides, staged_versions
 from ridemill.plans.resumable import ResumableLoad
 from ridemill.quality.deliveries import reconcile
@@ -24,7 +30,6 @@ from ridemill.schemas import ROUTE
 from ridemill.session import run_together
 from ridemill.sources import dataset
 from ridemill.sources.catalog import Namespace
-from ridemill.sources.database import Database
 from ridemill.sources.dataset import (
     BARE_DELIVERY,
     FAULTY_DELIVERY,
@@ -32,6 +37,7 @@ from ridemill.sources.dataset import (
     SECOND_DELIVERY,
     TEXT_DELIVERY,
 )
+from ridemill.sources.deliveries import number_rows
 from ridemill.sources.exports import export_report_csv
 from ridemill.sources.literals import small_table
 from ridemill.sources.scratch import scratch_folder, scratch_name, scratch_namespace
@@ -40,6 +46,14 @@ from ridemill.sources.warehouse import Warehouse, scratch_warehouse
 FIRST_LOAD_TIME = datetime(2026, 2, 1, 6)
 SECOND_LOAD_TIME = datetime(2026, 2, 8, 6)
 LEFTOVER_MERGE_TIME = datetime(2026, 1, 10, 6)
+BAD_NIGHT = datetime(2025, 12, 13), datetime(2025, 12, 14)
+
+# A small delivery is still cut into this many batches.
+MIN_BATCHES = 4
+
+
+def _batch_size(row_count: int) -> int:
+    return min(row_batches.ROWS_PER_BATCH, math.ceil(row_count / MIN_BATCHES) or 1)
 
 
 def _loaded(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
@@ -162,13 +176,38 @@ def load_concurrent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a delivery into the session's database, or an embedded one, and total what it holds."""
-    settings = database_load.configured_database(spark) or database_load.embedded_database(spark)
-    database = Database(spark, replace(settings, schema=scratch_name()))
-    database.create_tables()
+    database = database_load.scratch_database(spark)
     database_load.load_into_database(database, dataset.delivery(spark, data_dir))
     return daily_totals(database.read_fact())
 
 
+def load_database_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fail the last merge of a database load in batches, load again, and total both states."""
+    database, delivery = database_load.scratch_database(spark), dataset.delivery(spark, data_dir)
+    size = _batch_size(delivery.count())
+    attempt = partial(database_load.load_into_database, database, delivery, rows_per_batch=size)
+
+    def refuse_the_last(batch: database_load.MergedBatch) -> None:
+        if batch.number == batch.count:
+            raise InterruptedError("The last merge is rolled back")
+
+    with suppress(InterruptedError):
+        attempt(confirm=refuse_the_last)
+    left_stored = count_trips(database.read_fact(), "pickup_date")
+    before = checkpoint(left_stored.withColumnRenamed("trips", "trips_before"))
+    attempt()
+    totals = daily_totals(database.read_fact())
+    both = totals.join(before, "pickup_date", "left").fillna({"trips_before": 0})
+    return both.select(*totals.columns[:2], "trips_before", *totals.columns[2:])
+
+
+def load_row_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a delivery in batches of a set number of rows and return each batch's counters."""
+    source = number_rows(dataset.delivery(spark, data_dir))
+    batches = row_batches.RowBatches(source, _batch_size(source.row_count))
+    return row_batches.load_row_batches(scratch_warehouse(spark), batches)
+
+
 def backfill_mixed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill one fact table from four deliveries of differing layouts; return their counters."""
     names = (FIRST_DELIVERY, SECOND_DELIVERY, TEXT_DELIVERY, BARE_DELIVERY)
@@ -236,11 +275,7 @@ def merge_staged_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_staged_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover all leftover batches in a copy of the tables; return what became of each."""
     warehouse = _working_copy(spark, data_dir)
-    outcomes = small_table(
-        spark,
-        map(asdict, recovery.recover_batches(warehouse)),
-        "load_batch_id string, status string, staged_rows long, rows_inserted long",
-    )
+    outcomes = recovery.recover_batches(warehouse).drop("key_collisions")
     left = warehouse.staging.read().groupBy("load_batch_id").agg(F.count("*").alias("rows_left"))
     return outcomes.join(left, "load_batch_id", "left").fillna({"rows_left": 0})
 
@@ -260,6 +295,38 @@ def cluster_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.describe_layout(table.read())
 
 
+def compact_fact_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the fact table as nightly loads leave it, compact it, and describe each date."""
+    table = scratch_warehouse(spark).fact
+    maintenance.append_by_night(table, dataset.fact(spark, data_dir))
+    outcome, stored = maintenance.compact_dates(table), table.read()
+    content = stored.groupBy("pickup_date").agg(
+        F.count_if(F.col("_metadata.row_index") == 0).alias("files_after"),
+        *tallies("trips"),
+        F.min("trip_key").alias("min_trip_key"),
+        F.max("trip_key").alias("max_trip_key"),
+        *tallies("total_driver_pay"),
+    )
+    files = "pickup_date", "files_before", "files_after", "compacted"
+    return outcome.join(content, "pickup_date").select(*files, *content.columns[2:])
+
+
+def undo_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take one night's load out of a copy of the fact table; return what each date lost and has."""
+    table = scratch_warehouse(spark).fact
+    table.append(dataset.fact(spark, data_dir))
+    removed = maintenance.undo_loads(table, *BAD_NIGHT).alias("removed")
+    latest = F.max("ingested_at").alias("latest_ingested_at")
+    left = table.read().groupBy("pickup_date").agg(*tallies("trips", "total_driver_pay"), latest)
+    sides, no_pay = ("removed", "left"), F.lit(0).cast(TOTAL_TYPE)
+    return removed.join(left.alias("left"), "pickup_date", "full").select(
+        "pickup_date",
+        *(F.coalesce(f"{s}.trips", F.lit(0)).alias(f"trips_{s}") for s in sides),
+        *(F.coalesce(f"{s}.total_driver_pay", no_pay).alias(f"driver_pay_{s}") for s in sides),
+        "latest_ingested_at",
+    )
+
+
 def upsert_corrected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of current rides, upsert the staged corrections and return the table."""
     fact = dataset.fact(spark, data_dir)

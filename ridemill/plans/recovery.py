@@ -2,11 +2,11 @@
 
 Nothing is assumed about such rows: they may lack required values, repeat keys with other values,
 or carry keys that this library did not compute. A batch is *sound* if none of its rows lacks a
-required value. The only lists that leave Spark have one entry per batch.
+required value. Rows are matched by key alone, so a trip whose key another trip has taken is not
+stored; such key collisions are counted. Only the ids of batches to clear ever leave Spark.
 """
 
 import logging
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,8 +14,15 @@ from pyspark.sql import functions as F
 
 from ridemill.errors import ConstraintError
 from ridemill.functions.rules import lacks_required_value
+from ridemill.operators.layout import size_and_days
 from ridemill.operators.lineage import checkpoint, lookup_table
-from ridemill.operators.merging import known_keys, rows_with_new_keys
+from ridemill.operators.merging import (
+    TRIP_IDENTITY,
+    known_keys,
+    rows_with_new_keys,
+    stored_counterparts,
+    unseen_trips,
+)
 from ridemill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,16 +30,6 @@ log = logging.getLogger(__name__)
 BATCH = "load_batch_id"
 
 
-@dataclass(frozen=True)
-class RecoveredBatch:
-    """What a recovery did with one batch; `status` is MERGED or REFUSED."""
-
-    load_batch_id: str
-    status: str
-    staged_rows: int
-    rows_inserted: int
-
-
 def describe_batches(staged: DataFrame) -> DataFrame:
     """Per batch: when it was staged, its rows, its invalid rows and whether it is sound."""
     return (
@@ -80,6 +77,12 @@ def oldest_sound_batch(staged: DataFrame) -> str | None:
     return oldest[BATCH] if oldest else None
 
 
+def _displaced_trips(merged: DataFrame, fact: DataFrame) -> DataFrame:
+    """The trips of merged batches that the table lacks, because another trip has their key."""
+    known = stored_counterparts(merged, fact, *merged.agg(*size_and_days()).first())
+    return unseen_trips(merged.select(BATCH, *TRIP_IDENTITY).distinct(), known)
+
+
 def merge_leftover_batch(
     warehouse: Warehouse, batch_id: str, load_time: datetime | None = None
 ) -> int:
@@ -97,18 +100,19 @@ def merge_leftover_batch(
         warehouse.fact.recover_partitions()
         new_rows = rows_with_new_keys(staged, warehouse.fact.read())
         inserted = warehouse.fact.insert(new_rows, load_time)
+        if displaced := _displaced_trips(staged, warehouse.fact.read()).count():
+            log.warning("Batch %s lost %d trips to key collisions", batch_id, displaced)
         warehouse.staging.remove([batch_id])
     log.info("Merged batch %s: inserted %d of %d rows", batch_id, inserted, batch.staged_rows)
     return inserted
 
 
-def recover_batches(
-    warehouse: Warehouse, load_time: datetime | None = None
-) -> list[RecoveredBatch]:
+def recover_batches(warehouse: Warehouse, load_time: datetime | None = None) -> DataFrame:
     """Merge every sound batch and hold back the others, whole.
 
     The outcome is that of merging them one by one, oldest first, but it takes one pass: each new
-    key goes to the oldest sound batch that has it.
+    key goes to the oldest sound batch that has it. Returns, oldest first, each batch's `status`,
+    MERGED or REFUSED, its `staged_rows`, `rows_inserted` and trips lost to `key_collisions`.
     """
     with warehouse.fact.lock():
         warehouse.fact.recover_partitions()
@@ -120,18 +124,19 @@ def recover_batches(
         new_rows = checkpoint(rows_with_new_keys(staged, warehouse.fact.read(), oldest_first))
         warehouse.fact.insert(new_rows, load_time)
 
-        inserted = dict(new_rows.groupBy(BATCH).count().collect())
-        outcomes = [
-            RecoveredBatch(
-                batch[BATCH],
-                "MERGED" if batch.mergeable else "REFUSED",
-                batch.staged_rows,
-                inserted.get(batch[BATCH], 0),
-            )
-            for batch in batches.orderBy(*oldest_first).drop("loaded_at").collect()
-        ]
-        warehouse.staging.remove(each.load_batch_id for each in outcomes if each.status == "MERGED")
-    return outcomes
+        def per_batch(rows: DataFrame, name: str) -> DataFrame:
+            return rows.groupBy(BATCH).agg(F.count("*").alias(name))
+
+        displaced = _displaced_trips(staged, warehouse.fact.read())
+        outcomes = checkpoint(
+            batches.join(per_batch(new_rows, "rows_inserted"), BATCH, "left")
+            .join(per_batch(displaced, "key_collisions"), BATCH, "left")
+            .fillna(0)
+        )
+        warehouse.staging.remove(row[BATCH] for row in sound.select(BATCH).toLocalIterator())
+    status = F.when(F.col("mergeable"), "MERGED").otherwise("REFUSED").alias("status")
+    counters = "staged_rows", "rows_inserted", "key_collisions"
+    return outcomes.orderBy(*oldest_first).select(BATCH, status, *counters)
 
 
 def purge_merged_batches(warehouse: Warehouse, fact: DataFrame | None = None) -> list[str]:

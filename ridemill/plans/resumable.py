@@ -3,24 +3,18 @@
 import math
 from collections.abc import Callable
 from dataclasses import asdict
-from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from ridemill.errors import SettingsError
 from ridemill.operators.layout import size_and_days
-from ridemill.plans.load import (
-    LoadReport,
-    StagedBatch,
-    merge_batch,
-    repeatable_batch_id,
-    stage_batch,
-)
+from ridemill.plans.load import LoadReport, StagedBatch, merge_batch, repeatable_batch_id
+from ridemill.plans.row_batches import RowBatches
 from ridemill.schemas import schema_of
 from ridemill.sources.catalog import AppendOnlyTable, plain_identifier
-from ridemill.sources.deliveries import in_files, read_delivery
+from ridemill.sources.deliveries import number_rows, read_delivery
 from ridemill.sources.literals import small_table
 from ridemill.sources.warehouse import Warehouse
 
@@ -36,19 +30,20 @@ PROGRESS_SCHEMA = schema_of(
 class ResumableLoad:
     """A named load of one delivery that keeps all its progress in tables.
 
-    Running a load of the same name, files and batch count again continues it: finished batches
-    are skipped, a batch found in staging is merged from there, and the others are loaded.
+    One pass over the delivery stages all its batches, which are then merged one by one. Running a
+    load of the same name, files and batch count again continues it: finished batches are skipped,
+    and those found in staging are merged from there, without reading the delivery's rows again.
     """
 
     def __init__(self, warehouse: Warehouse, path: str, name: str, batches: int):
         if batches < 1:
             raise SettingsError("A load needs at least one batch")
         self._warehouse = warehouse
-        self._delivery = read_delivery(warehouse.spark, path)
-        self._files = sorted(self._delivery.inputFiles())
         self._name = plain_identifier(name)
-        split_id = repeatable_batch_id(name, self._files, batches)
-        self._batch_ids = [repeatable_batch_id(split_id, index) for index in range(batches)]
+        source = number_rows(read_delivery(warehouse.spark, path))
+        self._batches = RowBatches(source, max(math.ceil(source.row_count / batches), 1))
+        # Short enough for the ids to stay plain ones.
+        self._id_prefix = repeatable_batch_id(name, source.digest, batches)[:24]
         self._progress = AppendOnlyTable(
             warehouse.namespace, f"{warehouse.fact.name}_loads", PROGRESS_SCHEMA, "load_name"
         )
@@ -63,12 +58,18 @@ class ResumableLoad:
         self._progress.create()
         finished = {row.batch_id for row in self.finished_batches().collect()}
         reports = []
-        for index, batch_id in enumerate(self._batch_ids):
-            if batch_id in finished:
-                continue
-            batch = self._find_or_stage(batch_id, self._rows_of(index))
-            if should_stop(index):
+        numbers = {f"{self._id_prefix}{number}": number for number in self._batches.numbers}
+        unfinished = [batch_id for batch_id in numbers if batch_id not in finished]
+        staging = self._warehouse.staging
+        first_faulty = self._stage({each: numbers[each] for each in staging.lacks(unfinished)})
+        for batch_id in unfinished:
+            number = numbers[batch_id]
+            if number == first_faulty:
+                self._batches.refuse(number)
+            if should_stop(number - 1):
                 break
+            size = staging.read(batch_id).agg(*size_and_days()).first()
+            batch = StagedBatch(batch_id, self._batches.rows_read(number), *size)
             reports.append(merge_batch(self._warehouse, batch))
             self._record(reports[-1])
         return reports
@@ -77,26 +78,19 @@ class ResumableLoad:
         """The stored counters of this load's merged batches, from all its runs."""
         return self._progress.read().where(F.col("load_name") == self._name)
 
-    def _rows_of(self, index: int) -> DataFrame:
-        """A run of whole files or, with fewer files than batches, a run of each file's rows."""
-        files, batches = self._files, len(self._batch_ids)
-        if len(files) >= batches:
-            share = files[len(files) * index // batches : len(files) * (index + 1) // batches]
-            return in_files(self._delivery, share[0], share[-1])
-        size = math.ceil(self._longest_file / batches)
-        position = F.col("_metadata.row_index")
-        return self._delivery.where(position.between(index * size, (index + 1) * size - 1))
-
-    @cached_property
-    def _longest_file(self) -> int:
-        return (self._delivery.agg(F.max("_metadata.row_index")).first()[0] or 0) + 1
-
-    def _find_or_stage(self, batch_id: str, rows: DataFrame) -> StagedBatch:
-        staging = self._warehouse.staging
-        if not staging.holds(batch_id):
-            return stage_batch(self._warehouse, rows, batch_id)
-        rows_kept, days = staging.read(batch_id).agg(*size_and_days()).first()
-        return StagedBatch(batch_id, rows.count(), rows_kept, days)
+    def _stage(self, numbers: dict[str, int]) -> int | None:
+        """Stage these batches up to the first that breaks a constraint, and return its number."""
+        if not numbers:
+            return None
+        audit, staging = Observation(), self._warehouse.staging
+        trips = self._batches.storable_trips(F.col("batch_no").isin(*numbers.values()), audit)
+        batch_id = F.concat(F.lit(self._id_prefix), "batch_no")
+        drafts = staging.write_drafts(trips.withColumn("batch", batch_id).drop("batch_no"), None)
+        first_faulty = audit.get["first_faulty"]
+        for refused in [each for each in drafts if numbers[each] >= first_faulty]:
+            drafts.pop(refused).discard()
+        staging.table.attach(drafts)
+        return first_faulty
 
     def _record(self, report: LoadReport) -> None:
         entry = {"load_name": self._name, **asdict(report)}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridemill.operators.filters import ALL_TRIPS, TripFilter
 from ridemill.operators.merging import rows_with_new_keys
+from ridemill.plans.database_load import copy_into_database, scratch_database
 from ridemill.plans.recovery import rows_of_sound_batches
 from ridemill.reports import metrics, monitor, rankings, selections, summaries
 from ridemill.reports.dashboard import Dashboard
@@ -20,10 +21,18 @@ NOVEMBER_DAYTIME = TripFilter(
     licenses=("RH0101", "RH0103"),
 )
 
+AUTUMN_WAKING_HOURS = TripFilter(
+    start_date=date(2025, 10, 15),
+    end_date=date(2025, 12, 15),
+    hours=(5, 22),
+    licenses=("RH0101", "RH0102", "RH'0107"),
+)
+
 
 def source_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, row groups, columns and the size check of every delivery."""
-    return monitor.source_health(dataset.deliveries(spark, data_dir, *dataset.DELIVERIES))
+    paths = {name: dataset.path(data_dir, name) for name in dataset.DELIVERIES}
+    return monitor.source_health(spark, paths)
 
 
 def raw_preview(
@@ -193,6 +202,17 @@ def dashboard_refresh(
     return dashboard.contents()
 
 
+def dashboard_from_database(
+    spark: SparkSession, data_dir: str, selection: TripFilter = AUTUMN_WAKING_HOURS
+) -> DataFrame:
+    """Copy the fact table into a database, run the whole dashboard on that and list its rows."""
+    database, dashboard = scratch_database(spark), Dashboard(scratch_namespace(spark))
+    copy_into_database(database, dataset.fact(spark, data_dir))
+    dashboard.refresh_from_database(database, selection)
+    dashboard.export_csv(scratch_folder(spark))
+    return dashboard.contents()
+
+
 def build_dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the additive summary by date, hour and licence."""
     fact = dataset.fact(spark, data_dir)

@@ -1,5 +1,7 @@
 """Stored summaries that spare reports a scan of the fact table."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -45,6 +47,9 @@ class DailySummary:
     Trips added since the last rebuild are listed once each in a ledger table. An update replaces
     the added part of each total by what the ledger then sums to. So applying trips twice changes
     nothing, and repeating an update that stopped halfway completes it.
+
+    Ledger entries carry the id of the rebuild that they follow, and so does the summary. Switching
+    to a new summary therefore retires the old entries in the same step, or not at all.
     """
 
     def __init__(self, namespace: Namespace, name: str = "daily_summary"):
@@ -59,23 +64,27 @@ class DailySummary:
     def rebuild(self, fact: DataFrame) -> None:
         """Summarise the whole fact table and start an empty ledger."""
         nothing_added = {part: self._typed(name, F.lit(0)) for name, part in ADDED_PARTS.items()}
+        rebuilt = self._totals(fact).withColumns(nothing_added)
         with self._table.lock():
             self._ledger.create()
+            self._table.publish(rebuilt.withColumn("rebuild_id", F.lit(uuid.uuid4().hex)))
             self._ledger.drop_partitions(self._ledger.partition_values())
-            self._table.publish(self._totals(fact).withColumns(nothing_added))
 
     def add(self, new_trips: DataFrame) -> None:
         """Count trips, one row per key, that the fact table lacked at the last rebuild."""
         with self._table.lock():
-            unlisted = new_trips.join(self._ledger.read(), "trip_key", "left_anti")
+            # A summary without rows has counted no entry, so any new id will do.
+            (rebuild_id,) = self._table.read().select("rebuild_id").first() or [uuid.uuid4().hex]
+            current = F.col("update_id").startswith(rebuild_id)
+            unlisted = new_trips.join(self._ledger.read().where(current), "trip_key", "left_anti")
             entries = self._ledger.write_draft(unlisted.select(*LEDGER_COLUMNS))
-            self._ledger.attach(entries.name, entries)
+            self._ledger.attach({f"{rebuild_id}-{entries.name}": entries})
 
             as_rebuilt = self._table.read().select(
                 *DAILY_KEYS,
                 *((F.col(name) - F.col(part)).alias(name) for name, part in ADDED_PARTS.items()),
             )
-            added = self._totals(self._ledger.read()).withColumns(
+            added = self._totals(self._ledger.read().where(current)).withColumns(
                 {part: F.col(name) for name, part in ADDED_PARTS.items()}
             )
             sums = [
@@ -83,7 +92,8 @@ class DailySummary:
                 for name in (*ADDED_PARTS, *ADDED_PARTS.values())
             ]
             both = as_rebuilt.unionByName(added, allowMissingColumns=True)
-            self._table.publish(both.groupBy(*DAILY_KEYS).agg(*sums))
+            updated = both.groupBy(*DAILY_KEYS).agg(*sums)
+            self._table.publish(updated.withColumn("rebuild_id", F.lit(rebuild_id)))
 
     @staticmethod
     def _totals(trips: DataFrame) -> DataFrame:

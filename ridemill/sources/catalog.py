@@ -10,9 +10,10 @@ import re
 import secrets
 import time
 from collections import deque
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import timedelta
 from functools import cached_property, partial
+from itertools import pairwise
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -106,18 +107,41 @@ class Table:
         """A context in which no other job that asks for the lock writes to this table."""
         return WriterLock(self.spark, join_path(self.namespace.location, "_locks", self.name))
 
+    def create_view(self, name: str, struct_column: str) -> None:
+        """Show the fields of one struct column, where it is not null, as a view of this name."""
+        column = plain_identifier(struct_column)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW `{self.namespace.name}`.`{plain_identifier(name)}` AS "
+            f"SELECT `{column}`.* FROM {self.full_name} WHERE `{column}` IS NOT NULL"
+        )
+
+    def folders_in_use(self) -> set[str]:
+        """The folders that directly hold the table's current files."""
+        return {unquote(file).rpartition("/")[0] for file in self.read().inputFiles()}
+
     def unused_folders(self, min_age: timedelta) -> list[str]:
-        """Superseded or abandoned versions. A younger one may belong to a job still at work."""
-        if not files.count_entries(self.spark, self.location, VERSION_PREFIX):
+        """Superseded or abandoned versions, and such partitions beside those still in use.
+
+        A younger folder may belong to a job still at work.
+        """
+        if not self._has_versions():
             return []
-        in_use = {name for file in self.read().inputFiles() for name in file.split("/")}
-        changed = files.modification_times(self.spark, self.location)
+        in_use = {pair for path in self.folders_in_use() for pair in pairwise(path.split("/"))}
         cutoff = time.time() - min_age.total_seconds()
-        return [
-            join_path(self.location, name)
-            for name in sorted(changed.keys() - in_use)
-            if name.startswith(VERSION_PREFIX) and changed[name] <= cutoff
-        ]
+
+        def unused_in(folder: str) -> Iterator[str]:
+            for name, changed in sorted(files.modification_times(self.spark, folder).items()):
+                is_version = name.startswith(VERSION_PREFIX)
+                if (folder.rpartition("/")[2], name) in in_use:
+                    if is_version:
+                        yield from unused_in(join_path(folder, name))
+                elif (is_version or "=" in name) and changed <= cutoff:
+                    yield join_path(folder, name)
+
+        return list(unused_in(self.location))
+
+    def _has_versions(self) -> bool:
+        return files.count_entries(self.spark, self.location, VERSION_PREFIX) > 0
 
     def _new_version(self) -> OwnPath:
         return OwnPath(self.spark, self.location, VERSION_PREFIX)
@@ -201,22 +225,50 @@ class PartitionedTable(Table):
         """Spread rows over the writing tasks so that files come out evenly sized."""
         return rows.hint("rebalance", self.partition_column)
 
+    def write_partitions(self, rows: DataFrame) -> dict[str, OwnPath]:
+        """Write rows, as they are arranged, into a draft per partition that no reader sees yet."""
+        entries = self._write_version(rows, self.partition_column).entries()
+        prefix = f"{self.partition_column}="
+        return {self._value_of(each.name): each for each in entries if each.name.startswith(prefix)}
+
+    def _point_at(self, drafts: Mapping[str, OwnPath]) -> None:
+        listed = self.partition_values()
+        changes, additions = [], []
+        for value, draft in drafts.items():
+            partition, location = self._partition(value), f"LOCATION {_literal(draft.path)}"
+            if value in listed:
+                changes.append(f"{partition} SET {location}")
+            else:
+                additions.append(f"{partition} {location}")
+        if additions:
+            changes.append(f"ADD {' '.join(additions)}")
+        statements = (f"ALTER TABLE {self.full_name} {change}" for change in changes)
+        run_together(self.spark, [partial(self.spark.sql, statement) for statement in statements])
+
+    def _partition(self, value: str) -> str:
+        return f"PARTITION ({self.partition_column} = {_literal(value)})"
+
     def _value_of(self, folder_name: str) -> str:
         return unquote(folder_name.removeprefix(f"{self.partition_column}="))
 
 
 class AppendOnlyTable(PartitionedTable):
-    """A partitioned table that only ever gains rows. It takes one writer at a time."""
+    """A partitioned table that grows by new files. It takes one writer at a time."""
 
     def create(self) -> None:
         """Create the table unless it exists, taking on the rows that its folder already holds."""
+        if self._has_versions() and not self.exists():
+            raise SettingsError(
+                f"{self.location} has rewritten partitions; only its own catalog knows which count"
+            )
         super().create()
         self.recover_partitions()
 
-    def append(self, rows: DataFrame) -> int:
+    def append(self, rows: DataFrame, as_arranged: bool = False) -> int:
         """Add rows and return how many were written."""
         data_columns = [name for name in self.schema.names if name != self.partition_column]
-        arranged = self.arrange(rows.select(*data_columns, self.partition_column))
+        rows = rows.select(*data_columns, self.partition_column)
+        arranged = rows if as_arranged else self.arrange(rows)
         # Counted in the writing stage, where Spark adds each task's count once despite retries.
         written = Observation()
         # Jobs share attempt number 0 by default, so one would also commit the finished tasks that
@@ -229,11 +281,28 @@ class AppendOnlyTable(PartitionedTable):
         )
         return written.get["rows"]
 
-    def recover_partitions(self) -> None:
-        """Tell the catalog of partitions that a crashed job wrote but did not get to register."""
-        folders = files.count_entries(self.spark, self.location, f"{self.partition_column}=")
-        if folders and folders != len(self.partition_values()):
+    def rewrite_partitions(self, values: Iterable[str], arranged: DataFrame) -> None:
+        """Give these existing partitions new content, which is empty where `arranged` has none.
+
+        Each one switches in a single step. Its former files stay, for readers at work.
+        """
+        drafts = self.write_partitions(arranged)
+        # Dropping an emptied partition would let `recover_partitions` bring its old files back.
+        for value in set(values) - drafts.keys():
+            empty = self._new_version()
+            files.make_folder(self.spark, join_path(empty.path, f"{self.partition_column}={value}"))
+            (drafts[value],) = empty.entries()
+        self._point_at(drafts)
+
+    def recover_partitions(self) -> set[str]:
+        """Tell the catalog of partitions that a crashed job did not get to register; return all."""
+        names = files.entry_names(self.spark, self.location)
+        prefix = f"{self.partition_column}="
+        written = {self._value_of(name) for name in names if name.startswith(prefix)}
+        listed = self.partition_values() if names else set()
+        if written - listed:
             self.spark.catalog.recoverPartitions(self.full_name)
+        return written | listed
 
 
 class ReplaceableTable(PartitionedTable):
@@ -247,49 +316,27 @@ class ReplaceableTable(PartitionedTable):
         """Write the files of one partition, which no reader sees until they are attached."""
         return self._write_version(rows)
 
-    def attach(self, value: str, draft: OwnPath) -> None:
-        """Make a finished draft the content of the partition with this value."""
-        self._point_at({value: draft.path})
-        self._own_drafts[value] = draft
+    def attach(self, drafts: Mapping[str, OwnPath]) -> None:
+        """Make finished drafts the content of these partitions, in place of earlier attempts."""
+        self._point_at(drafts)
+        self._discard_own_drafts(drafts)
+        self._own_drafts.update(drafts)
 
     def replace_partitions(self, rows: DataFrame) -> set[str]:
         """Replace each partition that occurs in `rows`, and no other; return their values."""
-        arranged = self.arrange(rows.to(self.schema))
-        version = self._write_version(arranged, self.partition_column)
-        folders = {
-            self._value_of(name): join_path(version.path, name)
-            for name in files.entry_names(self.spark, version.path)
-            if name.startswith(f"{self.partition_column}=")
-        }
-        self._point_at(folders)
-        return set(folders)
+        drafts = self.write_partitions(self.arrange(rows.to(self.schema)))
+        self._point_at(drafts)
+        self._own_drafts.update(drafts)
+        return set(drafts)
 
     def drop_partitions(self, values: Iterable[str]) -> None:
-        """Take these partitions out of the table without rewriting any other."""
+        """Take these partitions out of the table, and delete the files of those this run wrote."""
         if dropped := list(values):
             partitions = ", ".join(map(self._partition, dropped))
             self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS {partitions}")
             self._discard_own_drafts(dropped)
 
-    def _point_at(self, folders: Mapping[str, str]) -> None:
-        listed = self.partition_values()
-        changes, additions = [], []
-        for value, folder in folders.items():
-            partition, location = self._partition(value), f"LOCATION {_literal(folder)}"
-            if value in listed:
-                changes.append(f"{partition} SET {location}")
-            else:
-                additions.append(f"{partition} {location}")
-        if additions:
-            changes.append(f"ADD {' '.join(additions)}")
-        statements = (f"ALTER TABLE {self.full_name} {change}" for change in changes)
-        run_together(self.spark, [partial(self.spark.sql, statement) for statement in statements])
-        self._discard_own_drafts(folders)
-
     def _discard_own_drafts(self, values: Iterable[str]) -> None:
         for value in values:
             if draft := self._own_drafts.pop(value, None):
                 draft.discard()
-
-    def _partition(self, value: str) -> str:
-        return f"PARTITION ({self.partition_column} = {_literal(value)})"

@@ -1,15 +1,37 @@
 """Read and inspect raw deliveries: Parquet files, folders or glob patterns in any layout."""
 
+from collections import defaultdict
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import partial, reduce
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
+from pyarrow import parquet
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from ridemill.errors import SettingsError, SourceError
+from ridemill.functions.parsing import parse_measure, parse_time, parse_zone
+from ridemill.operators.lineage import checkpoint_and_measure, sized_for_join, variable_bytes
+from ridemill.schemas import AMOUNTS, TIMES, ZONE_RENAMES
+from ridemill.sources.files import literal_pattern
+from ridemill.sources.shipping import ship_package
+from ridemill.sources.stores import Stores
+
+PARSERS = {
+    **dict.fromkeys(TIMES, parse_time),
+    **dict.fromkeys(map(str.lower, ZONE_RENAMES), parse_zone),
+    **dict.fromkeys(("trip_miles", *AMOUNTS), parse_measure),
+}
+
+FOOTER_FIELDS = pa.struct(
+    {"row_groups": pa.int64(), "columns": pa.list_(pa.string()), "layout": pa.string()}
+)
 
 # Rows that a preview shows by default, at least and at most.
 PREVIEW_ROWS = 15
@@ -18,7 +40,8 @@ MAX_PREVIEW_ROWS = 50
 
 
 @contextmanager
-def _reading(path: str) -> Iterator[None]:
+def reading(path: str) -> Iterator[None]:
+    """A context that turns Spark's failures to find or read `path` into `SourceError`."""
     try:
         yield
     except (PySparkException, Py4JJavaError) as error:
@@ -29,18 +52,85 @@ def _reading(path: str) -> Iterator[None]:
         raise SourceError(f"Source {path} cannot be read as Parquet: {reason}") from error
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path` of each file, and the columns that its folders' names give. No file is opened."""
+    with reading(path):
+        files = spark.read.format("binaryFile").load(str(path))
+    return files.drop("content", "length", "modificationTime")
+
+
+def _describe_file(stores: Stores, path: str) -> dict | None:
+    system, inside = stores.locate(path)
+    try:
+        footer = parquet.read_metadata(inside, filesystem=system)
+    except pa.ArrowInvalid:
+        return None
+    schema = footer.schema.to_arrow_schema()
+    layout = ",".join(f"{field.name} {field.type}" for field in schema)
+    return {"row_groups": footer.num_row_groups, "columns": schema.names, "layout": layout}
+
+
+def read_footers(files: DataFrame) -> DataFrame:
+    """Add to `list_files` what Spark does not show: `row_groups`, `columns` and their `layout`.
+
+    Each task fetches the footers of its files side by side. All three are null for a file that
+    is not Parquet, which is left for Spark's own reader to report.
+    """
+    ship_package(files.sparkSession)
+    describe = partial(_describe_file, Stores.of(files.sparkSession))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with ThreadPoolExecutor() as pool:
+            for batch in batches:
+                footers = list(pool.map(describe, batch["path"].to_pylist()))
+                yield batch.append_column("footer", pa.array(footers, FOOTER_FIELDS))
+
+    footer = StructType.fromDDL("row_groups long, columns array<string>, layout string")
+    schema = StructType([*files.schema, StructField("footer", footer)])
+    return files.mapInArrow(read, schema).select(*files.columns, "footer.*")
+
+
+def _read_by_layout(spark: SparkSession, path: str) -> DataFrame:
+    footers = read_footers(list_files(spark, path).select("path"))
+    files = defaultdict(list)
+    for file, layout in footers.select("path", "layout").toLocalIterator():
+        files[layout].append(literal_pattern(file))
+    parts = [spark.read.parquet(*paths) for paths in sorted(files.values(), key=min)]
+    kinds = defaultdict(set)
+    for field in (field for part in parts for field in part.schema):
+        kinds[field.name.lower()].add(field.dataType)
+
+    def conformed(field: StructField) -> Column:
+        name, value = field.name.lower(), F.col(f"`{field.name}`")
+        if len(kinds[name]) == 1:
+            return value
+        parse = PARSERS.get(name)
+        return (parse(value, field.dataType) if parse else value.cast("string")).alias(field.name)
+
+    # A union hides the files' metadata column, so it is carried along as an ordinary one.
+    parts = [part.select(*map(conformed, part.schema), "_metadata") for part in parts]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     """A delivery with all the columns and types that its files declare.
 
-    All footers are consulted, or one older file without amounts could hide everyone's tips.
+    All footers are consulted, or one older file without amounts could hide everyone's tips. Where
+    files disagree on a type, each layout is read by itself and that column is parsed as a load
+    would parse it.
     """
-    with _reading(path):
-        return spark.read.option("mergeSchema", True).parquet(str(path))
+    with reading(path):
+        try:
+            return spark.read.option("mergeSchema", True).parquet(str(path))
+        except (PySparkException, Py4JJavaError) as error:
+            if "CANNOT_MERGE" not in str(error):
+                raise
+        return _read_by_layout(spark, path)
 
 
 def read_with_schema(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet table of known layout, which spares Spark a job to infer it."""
-    with _reading(path):
+    with reading(path):
         return spark.read.schema(schema).parquet(str(path)).select(*schema.names)
 
 
@@ -70,23 +160,35 @@ def preview(delivery: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
             break
         taken *= 8
     position = F.col("_metadata.row_index")
-    return leading.where(position < rows).orderBy("_metadata.file_path", position).limit(rows)
+    ordered = leading.where(position < rows).orderBy("_metadata.file_path", position)
+    return ordered.limit(rows).drop("_metadata")
 
 
-def read_footers(files: DataFrame) -> DataFrame:
-    """Add `row_count` and `row_groups` to rows whose `path` is the URI of a Parquet file.
+@dataclass(frozen=True)
+class NumberedRows:
+    """A delivery's `rows` with their `position` from 0, and a `digest` of its files and sizes."""
 
-    Executors read the footers and nothing else. A null path counts as an empty file.
-    """
+    rows: DataFrame
+    row_count: int
+    digest: int | None
 
-    @F.udf("row_count long, row_groups long", useArrow=False)
-    def footer(uri):
-        from pyarrow import fs, parquet
 
-        if uri is None:
-            return 0, 0
-        system, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        metadata = parquet.read_metadata(path, filesystem=system)
-        return metadata.num_rows, metadata.num_row_groups
+def number_rows(delivery: DataFrame) -> NumberedRows:
+    """Number the rows in stored order, taking files by ascending path.
 
-    return files.withColumn("footer", footer("path")).select(*files.columns, "footer.*")
+    Only the files' row counts are read for this, and only they are sorted, never the rows.
+    """
+    origin = {"file": F.col("_metadata.file_path"), "position": F.col("_metadata.row_index")}
+    rows = delivery.withColumns(origin)
+    before = F.sum("count").over(Window.orderBy("file")) - F.col("count")
+    files = rows.groupBy("file").count().withColumn("rows_before", before)
+    files, (total, digest, *size) = checkpoint_and_measure(
+        files,
+        F.sum("count"),
+        F.bit_xor(F.xxhash64("file", "count")),
+        F.count("*"),
+        variable_bytes(files),
+    )
+    placed = rows.drop("rows_before").join(sized_for_join(files.drop("count"), *size), "file")
+    numbered = placed.withColumn("position", F.col("position") + F.col("rows_before"))
+    return NumberedRows(numbered, total or 0, digest)

@@ -1,5 +1,6 @@
 """The few direct file operations that jobs need, on any file system that Spark can reach."""
 
+import copy
 import re
 import uuid
 from contextlib import closing
@@ -12,6 +13,11 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just `path`, whatever characters that has."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -44,8 +50,7 @@ def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
 
 def count_entries(spark: SparkSession, folder: str, prefix: str) -> int:
     """How many entries of a folder have a name that starts with `prefix`."""
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", join_path(folder, prefix))
-    system, pattern = _resolve(spark, f"{literal}*")
+    system, pattern = _resolve(spark, f"{literal_pattern(join_path(folder, prefix))}*")
     return len(system.globStatus(pattern) or ())
 
 
@@ -68,13 +73,28 @@ class OwnPath:
     """A path with a fresh random name inside `parent`.
 
     This is the only kind of path that the library deletes: whatever lies there was put there by
-    the run that holds this object.
+    the run that holds this object. As a context, it is discarded at the end.
     """
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
-        self.name = f"{prefix}{uuid.uuid4().hex}"
-        self.path = join_path(parent, self.name)
-        self._system, self._location = _resolve(spark, self.path)
+        self._spark = spark
+        self._point_at(parent, f"{prefix}{uuid.uuid4().hex}")
+
+    def __enter__(self) -> "OwnPath":
+        return self
+
+    def __exit__(self, error_type, error, traceback) -> None:
+        self.discard()
+
+    def _point_at(self, parent: str, name: str) -> "OwnPath":
+        self.name, self.path = name, join_path(parent, name)
+        self._system, self._location = _resolve(self._spark, self.path)
+        return self
+
+    def entries(self) -> list["OwnPath"]:
+        """What this run wrote directly inside the folder, so that it can be discarded in parts."""
+        names = sorted(entry_names(self._spark, self.path))
+        return [copy.copy(self)._point_at(self.path, name) for name in names]
 
     def touch(self) -> None:
         """Write an empty file, which also renews its modification time."""

@@ -2,8 +2,10 @@
 
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql.types import StringType
 from ridemill.operators.layout import cluster_by_date_and_route
 from ridemill.schemas import FACT_SCHEMA, STAGING_SCHEMA, schema_of
 from ridemill.sources.catalog import AppendOnlyTable, Namespace, ReplaceableTable
-from ridemill.sources.files import OwnPath
+from ridemill.sources.files import OwnPath, literal_pattern
 from ridemill.sources.scratch import scratch_namespace
 
 DEFAULT_NAMESPACE = "rides"
@@ -41,12 +43,21 @@ class FactTable(AppendOnlyTable):
     def snapshot(self) -> DataFrame:
         """The rows stored right now, unaffected by later loads however often they are read.
 
-        The files are listed once, between two loads. Loads only add files, so the list stays valid.
+        The files are listed once, between two loads. No job deletes them, so the list stays valid.
         """
         self.require()
         with self.lock():
-            files = self.spark.read.schema(FACT_SCHEMA).parquet(self.location)
-        return files.select(*FACT_SCHEMA.names)
+            folders = defaultdict(list)
+            if self._has_versions():
+                for folder in self.folders_in_use():
+                    folders[folder.rpartition("/")[0]].append(literal_pattern(folder))
+            else:
+                folders[self.location].append(self.location)
+            parts = [
+                self.spark.read.schema(FACT_SCHEMA).option("basePath", base).parquet(*paths)
+                for base, paths in folders.items()
+            ]
+        return reduce(DataFrame.union, parts or [self.read().limit(0)]).select(*FACT_SCHEMA.names)
 
 
 class StagingTable:
@@ -74,9 +85,10 @@ class StagingTable:
             rows = rows.where(F.col("batch") == self._partition_of(batch_id))
         return rows.withColumn("load_batch_id", F.coalesce("load_batch_id", "batch")).drop("batch")
 
-    def holds(self, batch_id: str) -> bool:
-        """Whether the batch is staged."""
-        return self._partition_of(batch_id) in self.table.partition_values()
+    def lacks(self, batch_ids: Iterable[str]) -> list[str]:
+        """Those of these batches that are not staged."""
+        staged = self.table.partition_values()
+        return [batch_id for batch_id in batch_ids if self._partition_of(batch_id) not in staged]
 
     def write_draft(self, trips: DataFrame, batch_id: str, load_time: datetime | None) -> OwnPath:
         """Write a batch's files, which no reader sees until they are passed to `accept`."""
@@ -85,9 +97,13 @@ class StagingTable:
             rows = rows.withColumn("load_batch_id", F.lit(batch_id))
         return self.table.write_draft(rows)
 
+    def write_drafts(self, trips: DataFrame, load_time: datetime | None) -> dict[str, OwnPath]:
+        """`write_draft` for many batches in one pass; the column `batch` has their plain ids."""
+        return self.table.write_partitions(trips.withColumn("loaded_at", _time_or_now(load_time)))
+
     def accept(self, draft: OwnPath, batch_id: str) -> None:
         """Stage a draft as a whole, in place of an earlier attempt at the same batch."""
-        self.table.attach(self._partition_of(batch_id), draft)
+        self.table.attach({self._partition_of(batch_id): draft})
 
     def import_batches(self, staged: DataFrame) -> None:
         """Take over rows that were staged elsewhere, with their own batch ids and times."""

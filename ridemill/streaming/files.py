@@ -3,15 +3,27 @@
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import TypeVar
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ridemill.errors import SourceError
 from ridemill.operators.cleaning import conform_delivery
-from ridemill.schemas import DELIVERY_SCHEMA
-from ridemill.sources.files import join_path, path_exists
+from ridemill.operators.lineage import checkpoint
+from ridemill.schemas import AMOUNTS, DELIVERY_SCHEMA
+from ridemill.session import run_together
+from ridemill.sources.deliveries import read_delivery
+from ridemill.sources.files import join_path, literal_pattern, path_exists
+
+Prepared = TypeVar("Prepared")
+
+# The columns that say where a row of a watched folder lies.
+FILE, POSITION = ORIGIN = ("origin_file", "origin_position")
 
 FILES_PER_BATCH = 10_000
 
@@ -28,8 +40,7 @@ def watch_folder(
 ) -> DataFrame:
     """A stream of the files that lie or arrive in `folder`, or `only` in these entries of it.
 
-    File names should be plain. If one contains a glob character such as `[`, Spark reads the other
-    files of its batch twice, which does not affect stored trips but inflates counts of rows.
+    Each row comes with its `ORIGIN`, by which `read_batch` checks the files.
     """
     if unusual := [name for name in only if not re.fullmatch(r"[\w .=-]+", name)]:
         raise SourceError(f"Cannot stream entries with special characters: {unusual}")
@@ -40,7 +51,40 @@ def watch_folder(
     reader = spark.readStream.schema(schema).options(
         maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
     )
-    return reader.parquet(pattern)
+    origin = {FILE: F.col("_metadata.file_path"), POSITION: F.col("_metadata.row_index")}
+    return reader.parquet(pattern).withColumns(origin)
+
+
+def _require_columns(spark: SparkSession, file: str, names: Sequence[str]) -> None:
+    path = unquote(file)
+    present = {name.lower() for name in read_delivery(spark, literal_pattern(path)).columns}
+    if absent := [name for name in names if name.lower() not in present]:
+        raise SourceError(f"{path} lacks required columns: {', '.join(absent)}")
+
+
+def read_batch(batch: DataFrame, prepare: Callable[[DataFrame], Prepared]) -> Prepared:
+    """Let `prepare` make one repeatable pass over a batch, and check its files on the way.
+
+    A stream reads a column that a file lacks as nulls, so a file whose first row has a null in a
+    required column gets its footer checked; `SourceError` stops the batch until it is replaced.
+    Spark reads files twice if a name in their batch has a glob character such as `[`. Then the
+    pass is repeated with each row once.
+    """
+    if FILE not in batch.columns:
+        return prepare(batch)
+    spark, seen = batch.sparkSession, Observation()
+    required = batch.drop(*AMOUNTS, *ORIGIN).columns
+    nulls = F.concat_ws(" ", FILE, *(F.when(F.isnull(name), name) for name in required))
+    first_rows = F.array_join(F.collect_list(F.when(F.col(POSITION) == 0, nulls)), "\n")
+    prepared = prepare(batch.observe(seen, first_rows.alias("first_rows")).drop(*ORIGIN))
+
+    reads = [line.split(" ") for line in seen.get["first_rows"].split("\n")]
+    suspects = {file: names for file, *names in reads}
+    checks = (partial(_require_columns, spark, *entry) for entry in suspects.items() if entry[1])
+    run_together(spark, checks)
+    if len(reads) > len(suspects):
+        return prepare(checkpoint(batch.dropDuplicates(list(ORIGIN)).drop(*ORIGIN)))
+    return prepared
 
 
 def land_delivery(delivery: DataFrame, folder: str) -> None:

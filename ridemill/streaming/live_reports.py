@@ -1,61 +1,103 @@
 """Stored reports that are brought up to date after each batch of arriving files.
 
-Reports that count rows keep their sums in Spark's state store, one entry per route or licence.
-Reports that count each *trip* once would need an entry for every trip ever seen. They keep those
-in a table partitioned by date instead, of which a batch reads only its own dates.
+A batch is read once, and only its own tallies are added to the report's running sums. Reports that
+count each *trip* once also keep every trip's identity, in a table partitioned by date, of which a
+batch compares only its own dates. A job that starts without its report in the catalog publishes
+it again from the sums.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType
 
 from ridemill.functions.clock import hour_number, hour_start
 from ridemill.functions.rules import is_tipped
 from ridemill.operators.cleaning import clean_trips, valid_trips
 from ridemill.operators.grouping import tally
-from ridemill.operators.layout import on_days, size_and_days
-from ridemill.operators.merging import TRIP_IDENTITY, unseen_trips
+from ridemill.operators.layout import among_partitions, on_days, size_and_days
+from ridemill.operators.lineage import checkpoint, checkpoint_and_measure, variable_bytes
+from ridemill.operators.merging import (
+    TRIP_IDENTITY,
+    distinct_trips,
+    stored_counterparts,
+    unseen_trips,
+)
 from ridemill.quality.deliveries import rejection_counts
 from ridemill.reports.rankings import ROUTE_TALLIES, top_routes
-from ridemill.schemas import ROUTE
+from ridemill.schemas import LICENSE, ROUTE, schema_of
 from ridemill.sources.catalog import AppendOnlyTable, PublishedTable
-from ridemill.streaming.files import Schedule
+from ridemill.sources.files import join_path
+from ridemill.streaming.files import Schedule, read_batch
+from ridemill.streaming.sums import RunningSums
 
-Report = Callable[[DataFrame], DataFrame]
+Step = Callable[[DataFrame], DataFrame]
 
 
-def _report_on_sums(
-    sums: DataFrame, report: Report, table: PublishedTable, schedule: Schedule
+@dataclass(frozen=True)
+class Report:
+    """How to `tally` rows into additive columns per `keys`, and to `finish` their sums."""
+
+    keys: Sequence[str]
+    tally: Step
+    finish: Step = lambda sums: sums
+
+    def resume(self, rows: DataFrame, folder: str, table: PublishedTable) -> RunningSums:
+        """The sums in `folder`, after making sure that the table exists and shows them."""
+        sums = RunningSums(folder, self.tally(rows), self.keys)
+        step, so_far = sums.latest()
+        if step >= 0 and not table.exists():
+            table.publish(self.finish(so_far))
+        table.create(self.finish(so_far).schema)
+        return sums
+
+
+def _report_on_rows(
+    rows: DataFrame, report: Report, table: PublishedTable, schedule: Schedule
 ) -> StreamingQuery:
-    table.create(report(sums).schema)
-    return schedule.start(sums, lambda so_far, _: table.publish(report(so_far)), "complete")
+    """Keep a report that counts every row. The steps of its sums are the stream's batches."""
+    sums = report.resume(rows, join_path(schedule.checkpoint, "sums"), table)
+
+    def revise(batch: DataFrame, number: int) -> None:
+        tallies = read_batch(batch, lambda rows: checkpoint(report.tally(rows)))
+        table.publish(report.finish(sums.add(number, tallies)))
+
+    return schedule.start(rows, revise)
 
 
 def _report_on_distinct_trips(
-    trips: DataFrame, report: Report, table: PublishedTable, schedule: Schedule
+    deliveries: DataFrame, clean: Step, report: Report, table: PublishedTable, schedule: Schedule
 ) -> StreamingQuery:
-    """Keep a report whose rows each belong to one `pickup_date`.
+    """Keep a report that counts every trip once.
 
-    A batch adds its unseen trips to the table of seen ones, and the report's rows for its dates
-    are computed again from there. Both steps give the same outcome when a batch is replayed.
+    Unseen trips are stored under the next step of the sums, and that step then adds whatever is
+    stored under it. A replay therefore completes an unfinished step, or finds nothing new.
     """
-    seen = AppendOnlyTable(table.namespace, f"{table.name}_seen", trips.schema, "pickup_date")
+    trips = clean(deliveries)
+    columns = schema_of(*trips.schema, step=LongType())
+    seen = AppendOnlyTable(table.namespace, f"{table.name}_seen", columns, "pickup_date")
     seen.create()
-    if seen.partition_values() and not table.exists():
-        # The files outlived the catalog, and no batch will come again for the dates they hold.
-        table.publish(report(seen.read()))
-    table.create(report(trips).schema)
+    sums = report.resume(trips, f"{table.location}_sums", table)
+
+    def cleaned(rows: DataFrame) -> tuple[DataFrame, list]:
+        return checkpoint_and_measure(clean(rows), *size_and_days(), variable_bytes(trips))
 
     def revise(batch: DataFrame, _: int) -> None:
-        row_count, days = batch.agg(*size_and_days()).first()
+        arrived, (row_count, days, license_bytes) = read_batch(batch, cleaned)
         if row_count:
-            seen.append(unseen_trips(batch, seen.read(), row_count, days))
-            revised = report(seen.read().where(on_days(days)))
-            table.publish(revised.unionByName(table.read().where(~on_days(days))))
+            step = sums.latest()[0] + 1
+            held_days = among_partitions(days, seen.recover_partitions())
+            known = stored_counterparts(arrived, seen.read(), row_count, held_days, license_bytes)
+            unseen = unseen_trips(distinct_trips(arrived), known)
+            seen.append(unseen.withColumn("step", F.lit(step)))
+            new_trips = seen.read().where(on_days(days) & (F.col("step") == step))
+            table.publish(report.finish(sums.add(step, report.tally(new_trips))))
 
-    return schedule.start(trips, revise)
+    return schedule.start(deliveries, revise)
 
 
 def stream_daily_metrics(
@@ -68,13 +110,21 @@ def stream_daily_metrics(
         "tips": "avg_tip",
     }
 
+    def clean(rows: DataFrame) -> DataFrame:
+        return clean_trips(rows).select(*TRIP_IDENTITY, *means)
+
     def by_date(trips: DataFrame) -> DataFrame:
         # No storage limit has been checked here, so amounts may be too large to count in cents.
-        averages = [F.avg(measure).alias(name) for measure, name in means.items()]
-        return trips.groupBy("pickup_date").agg(F.count("*").alias("trips"), *averages)
+        totals = (F.sum(name).alias(f"{name}_sum") for name in means)
+        counts = (F.count(name).alias(f"{name}_count") for name in means)
+        return trips.groupBy("pickup_date").agg(F.count("*").alias("trips"), *totals, *counts)
 
-    trips = clean_trips(deliveries).select(*TRIP_IDENTITY, *means)
-    return _report_on_distinct_trips(trips, by_date, table, schedule)
+    def averages(sums: DataFrame) -> DataFrame:
+        ratios = (F.try_divide(f"{m}_sum", f"{m}_count").alias(name) for m, name in means.items())
+        return sums.select("pickup_date", "trips", *ratios)
+
+    report = Report(["pickup_date"], by_date, averages)
+    return _report_on_distinct_trips(deliveries, clean, report, table, schedule)
 
 
 def stream_zone_demand(
@@ -82,6 +132,10 @@ def stream_zone_demand(
 ) -> StreamingQuery:
     """Keep the trips and tipped trips of a raw stream current per pickup zone and clock hour."""
 
+    def clean(rows: DataFrame) -> DataFrame:
+        tipped = is_tipped().alias("tipped")
+        return valid_trips(rows).select(*TRIP_IDENTITY, "pu_location_id", tipped)
+
     def by_zone_and_hour(trips: DataFrame) -> DataFrame:
         hour = hour_number(F.col("pickup_datetime")).alias("hour")
         counts = trips.groupBy("pickup_date", "pu_location_id", hour).agg(
@@ -90,18 +144,18 @@ def stream_zone_demand(
         started = counts.withColumn("hour", hour_start(F.col("hour")))
         return started.withColumnRenamed("hour", "hour_start")
 
-    tipped = is_tipped().alias("tipped")
-    trips = valid_trips(deliveries).select(*TRIP_IDENTITY, "pu_location_id", tipped)
-    return _report_on_distinct_trips(trips, by_zone_and_hour, table, schedule)
+    report = Report(["pickup_date", "pu_location_id", "hour_start"], by_zone_and_hour)
+    return _report_on_distinct_trips(deliveries, clean, report, table, schedule)
 
 
 def stream_top_routes(fact: DataFrame, table: PublishedTable, schedule: Schedule) -> StreamingQuery:
     """Keep the busiest routes of a stream of fact rows current. All routes are counted."""
-    return _report_on_sums(tally(fact, ROUTE, ROUTE_TALLIES), top_routes, table, schedule)
+    report = Report(ROUTE, partial(tally, keys=ROUTE, names=ROUTE_TALLIES), top_routes)
+    return _report_on_rows(fact, report, table, schedule)
 
 
 def stream_quality_monitor(
     deliveries: DataFrame, table: PublishedTable, schedule: Schedule
 ) -> StreamingQuery:
     """Keep count of each operator's raw rows by the cleaning rule that they break."""
-    return _report_on_sums(rejection_counts(deliveries), lambda counts: counts, table, schedule)
+    return _report_on_rows(deliveries, Report([LICENSE], rejection_counts), table, schedule)

@@ -1,13 +1,15 @@
 """Load trips continuously as raw files arrive."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ridemill.plans.load import LoadReport, load_batch, repeatable_batch_id
+from ridemill.errors import SourceError
+from ridemill.plans.load import LoadReport, merge_batch, repeatable_batch_id, stage_batch
 from ridemill.sources.warehouse import Warehouse
-from ridemill.streaming.files import Schedule
+from ridemill.streaming.files import Schedule, read_batch
 
 
 def stream_load(
@@ -20,12 +22,18 @@ def stream_load(
 
     Every batch is an ordinary load. The fact table itself is the memory of which trips were seen,
     so the stream keeps no state, a repeat is caught however late it comes, and a replayed batch
-    inserts nothing. A batch that breaks a constraint stops the stream before anything is stored.
+    inserts nothing. A batch that breaks a constraint, or has a file without a required column,
+    stops the stream before anything is stored.
     """
     warehouse.require_tables()
 
     def load(rows: DataFrame, batch_number: int) -> None:
         batch_id = repeatable_batch_id(str(schedule.checkpoint), batch_number)
-        on_batch(load_batch(warehouse, rows, batch_id))
+        try:
+            staged = read_batch(rows, partial(stage_batch, warehouse, batch_id=batch_id))
+        except SourceError:
+            warehouse.staging.remove([batch_id])
+            raise
+        on_batch(merge_batch(warehouse, staged))
 
     return schedule.start(deliveries, load)

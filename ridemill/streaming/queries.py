@@ -49,12 +49,13 @@ def stream_load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream two overlapping deliveries into one fact table and add up the batches' counters."""
-    deliveries, reports = _stream(spark, data_dir, FIRST_DELIVERY, SECOND_DELIVERY), []
-    schedule = Schedule(scratch_folder(spark))
-    stream_load(deliveries, scratch_warehouse(spark), schedule, reports.append).awaitTermination()
-    counters = small_table(spark, map(asdict, reports), COUNTER_COLUMNS)
-    return counters.agg(*(F.sum(name).alias(name) for name in counters.columns)).fillna(0)
+    """Stream two overlapping deliveries, one after the other, and return each batch's counters."""
+    warehouse, reports = scratch_warehouse(spark), []
+    for name in (FIRST_DELIVERY, SECOND_DELIVERY):
+        delivery, schedule = _stream(spark, data_dir, name), Schedule(scratch_folder(spark))
+        stream_load(delivery, warehouse, schedule, reports.append).awaitTermination()
+    rows = ({"batch_no": number, **asdict(report)} for number, report in enumerate(reports, 1))
+    return small_table(spark, rows, f"batch_no int, {COUNTER_COLUMNS}")
 
 
 def stream_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:

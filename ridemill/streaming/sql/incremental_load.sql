@@ -1,8 +1,9 @@
--- The summed counters of streaming two deliveries, however they are batched.
+-- The counters of two deliveries that arrive one after the other, each as one batch.
 WITH
 -- include: checked_deliveries
-, streamed AS (SELECT unnest(['raw_trips', 'raw_trips_resent']) AS source)
 SELECT
-    (SELECT count(*) FROM parsed JOIN streamed USING (source)) AS rows_read,
-    (SELECT count(*) FROM kept JOIN streamed USING (source)) AS rows_kept,
-    (SELECT count(*) FROM first_seen JOIN streamed USING (source)) AS rows_inserted
+    batch_no,
+    (SELECT count(*) FROM parsed WHERE source = delivery) AS rows_read,
+    (SELECT count(*) FROM kept WHERE source = delivery) AS rows_kept,
+    (SELECT count(*) FROM first_seen WHERE source = delivery) AS rows_inserted
+FROM (VALUES (1, 'raw_trips'), (2, 'raw_trips_resent')) AS batches (batch_no, delivery)

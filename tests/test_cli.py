@@ -43,20 +43,32 @@ def test_streamed_trips_can_be_reported_on(run, tmp_path):
     assert values(run("dashboard --hours 8 15 --license RH0101")[0], "trips") == [2]
     one_day = "--start-date 2026-01-06 --end-date 2026-01-06"
     assert values(run(f"report daily_metrics {one_day} --csv {tmp_path}/out")[0], "trips") == [1]
-    assert run("recover") == [] and run("recover --dry-run")[0].isEmpty()
+    assert run("recover")[0].isEmpty() and run("recover --dry-run")[0].isEmpty()
     assert sum(values(run("compact --into compacted")[0], "trips")) == 4
     run("dashboard")
-    assert len(run("unused-folders --min-days 0")) == 7
+    assert len(run("unused-folders --min-days 0")) == 1
 
 
-def test_a_delivery_can_be_inspected_and_loaded_into_a_database(spark, run):
+def test_a_load_in_row_batches_can_be_compacted_and_undone(run):
+    assert values(run("load-row-batches --create-tables --batch-rows 3")[0], "rows_kept") == [3, 1]
+    assert run("compact-dates --max-small-files 0")[0].count() == 2
+    assert values(run("undo 2000-01-01 3000-01-01")[0], "trips") == [3, 1]
+    assert values(run("dashboard")[0], "trips") == [0]
+
+
+def test_a_delivery_can_be_inspected_and_loaded_into_a_database(spark, run, tmp_path):
     assert [result.count() for result in run("inspect")] == [1, 5, 8]
     in_database = f"--url {embedded_database(spark).url}"
+    with pytest.raises(MissingTableError):
+        run(f"dashboard {in_database}")
     (report,) = run(f"load-database --create-tables {in_database}")
     assert report.rows_inserted == 4
     one_day = "--start-date 2026-01-05 --end-date 2026-01-05"
     assert values(run(f"report kpis {one_day} {in_database}")[0], "trips") == [3]
     assert [result.count() for result in run(f"status {in_database}")] == [1, 1, 4]
+    kpis, status, filters = run(f"dashboard {one_day} {in_database} --csv {tmp_path}/out")
+    assert (values(kpis, "trips"), values(status, "fact_rows"), filters.count()) == ([3], [4], 1)
+    assert len(list(tmp_path.glob("out/*/*.csv"))) == 2
 
 
 def test_named_queries_can_be_listed_and_exported(run, data_dir, tmp_path):

@@ -1,4 +1,5 @@
 import shutil
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -12,9 +13,22 @@ from ridemill.operators.cleaning import clean_trips
 from ridemill.plans.load import backfill, load_batch, load_delivery, merge_batch, stage_batch
 from ridemill.plans.quarantine import load_with_quarantine, quarantine_table
 from ridemill.plans.resumable import ResumableLoad
+from ridemill.plans.row_batches import RowBatches, load_row_batches
+from ridemill.schemas import DELIVERY_SCHEMA
 from ridemill.session import run_together
+from ridemill.sources.deliveries import number_rows, preview, read_delivery
 from ridemill.sources.warehouse import Warehouse, scratch_warehouse
-from tests.rows import RAW_SCHEMA, frame, raw_trip, raw_trips, values, write_file
+from tests.faults import counting_reads
+from tests.rows import (
+    RAW_SCHEMA,
+    TEXT_SCHEMA,
+    frame,
+    raw_trip,
+    raw_trips,
+    text_trip,
+    values,
+    write_file,
+)
 
 MONDAY, TUESDAY = datetime(2026, 2, 2, 6), datetime(2026, 2, 3, 6)
 
@@ -59,10 +73,25 @@ def test_the_first_write_wins(spark, warehouse):
 
 
 @pytest.mark.usefixtures("either_join")
-def test_trips_whose_keys_collide_are_all_stored(spark, warehouse, monkeypatch):
+def test_trips_whose_keys_collide_are_all_stored_and_reported(spark, warehouse, monkeypatch):
     monkeypatch.setattr("ridemill.operators.cleaning.trip_key", lambda: F.lit(7))
-    batches = [frame(spark, raw_trips(count)) for count in (2, 3)]
-    assert [load_batch(warehouse, batch).rows_inserted for batch in batches] == [2, 1]
+    batches = [raw_trips(1) * 2, raw_trips(1, first=1), raw_trips(3)]
+    reports = [load_batch(warehouse, frame(spark, batch)) for batch in batches]
+    assert [(r.rows_inserted, r.key_collisions) for r in reports] == [(1, 0), (1, 1), (1, 1)]
+    assert "key collisions 1" in str(reports[-1])
+
+
+def test_repeats_are_removed_before_the_lock_is_taken(spark, warehouse, monkeypatch):
+    batch, lock = stage_batch(warehouse, frame(spark, raw_trips(3) * 9), "b"), warehouse.fact.lock
+    waiting = []
+
+    def count_and_lock():
+        drafts = folder_of(warehouse.staging.table).iterdir()
+        waiting.extend(spark.read.parquet(str(draft)).count() for draft in drafts)
+        return lock()
+
+    monkeypatch.setattr(warehouse.fact, "lock", count_and_lock)
+    assert merge_batch(warehouse, batch).rows_inserted == 3 and sorted(waiting) == [3, 27]
 
 
 def test_a_batch_without_kept_rows_writes_nothing(spark, warehouse):
@@ -144,6 +173,17 @@ def test_a_folder_may_mix_files_with_and_without_amounts(warehouse, tmp_path):
     assert set(values(warehouse.fact.read(), "tips")) == {None, 2}
 
 
+def test_a_folder_may_mix_types(spark, warehouse, tmp_path):
+    write_file(tmp_path / "a [1].parquet", raw_trips(2))
+    write_file(tmp_path / "b%.parquet", raw_trips(3), DELIVERY_SCHEMA[::-1])
+    write_file(tmp_path / "c.parquet", [text_trip(), text_trip(tips="7")], TEXT_SCHEMA)
+    assert counters(load_delivery(warehouse, str(tmp_path))) == (7, 7, 4)
+    delivery = read_delivery(spark, str(tmp_path))
+    assert preview(delivery).columns == RAW_SCHEMA.names
+    assert values(preview(delivery), "tips") == [2] * 6 + [7]
+    assert values(number_rows(delivery).rows.where("tips = 7"), "position") == [6]
+
+
 def test_a_backfill_credits_the_first_source_and_can_be_repeated(warehouse, tmp_path):
     paths = {
         "zeta": write_file(tmp_path / "zeta.parquet", raw_trips(4)),
@@ -187,6 +227,44 @@ def test_a_stopped_load_resumes_from_what_is_stored(spark, warehouse, tmp_path,
     assert len(warehouse.staging.table.unused_folders(timedelta(0))) == 1
 
 
+def test_ten_batches_and_a_restart_cost_one_scan(warehouse, tmp_path, monkeypatch):
+    path = write_file(tmp_path / "a.parquet", raw_trips(20), row_group_size=2)
+    source = number_rows(read_delivery(warehouse.spark, path))
+    rows, read = counting_reads(source.rows)
+    counted = replace(source, rows=rows)
+    monkeypatch.setattr("ridemill.plans.resumable.number_rows", lambda delivery: counted)
+    ResumableLoad(warehouse, path, "january", 10).run(lambda index: index == 1)
+    resumed = ResumableLoad(warehouse, path, "january", 10).run(lambda index: index == 3)
+    assert list(map(counters, resumed)) == [(2, 2, 2)] * 2
+    assert (read.value, warehouse.staging.read().count()) == (20, 14)
+
+
+@pytest.mark.usefixtures("either_join")
+def test_row_batches_run_across_files_and_credit_the_first_that_has_a_trip(warehouse, tmp_path):
+    load_batch(warehouse, frame(warehouse.spark, raw_trips(1)))
+    write_file(tmp_path / "b.parquet", [*[raw_trip(minutes=0)] * 2, *raw_trips(4, first=1)])
+    write_file(tmp_path / "a.parquet", [*raw_trips(2), raw_trips(2)[1], raw_trip(minutes=0)])
+    source = number_rows(read_delivery(warehouse.spark, str(tmp_path)))
+    rows, read = counting_reads(source.rows)
+    report = load_row_batches(warehouse, RowBatches(replace(source, rows=rows), 3))
+    assert sorted(values(report)) == [(1, 3, 3, 1), (2, 3, 0, 0), (3, 3, 3, 2), (4, 1, 1, 1)]
+    assert read.value == 10 and stored_keys(warehouse) == keys_of(warehouse.spark, raw_trips(5))
+    assert_staging_is_empty(warehouse)
+
+
+@pytest.mark.parametrize("resumable", [False, True])
+def test_a_faulty_batch_leaves_only_the_earlier_ones_stored(spark, warehouse, tmp_path, resumable):
+    rows = [*raw_trips(3), raw_trip(PULocationID=40000), *raw_trips(2, first=3)]
+    path = write_file(tmp_path / "a.parquet", rows)
+    with pytest.raises(ConstraintError, match="Batch 2 .*zone_range"):
+        if resumable:
+            ResumableLoad(warehouse, path, "january", 3).run()
+        else:
+            load_row_batches(warehouse, RowBatches(number_rows(read_delivery(spark, path)), 2))
+    assert stored_keys(warehouse) == keys_of(spark, raw_trips(2))
+    assert_staging_is_empty(warehouse)
+
+
 def test_quarantine_accounts_for_every_row_and_can_be_repeated(spark, warehouse):
     wide_zone = frame(spark, [raw_trip()]).withColumn("DOLocationID", F.lit(2**40))
     deliveries = {"a": frame(spark, [*raw_trips(3), *[raw_trip(minutes=0)] * 2]), "b": wide_zone}

@@ -1,12 +1,17 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from ridemill.errors import SettingsError
+from ridemill.plans import maintenance
 from ridemill.plans.current_rides import CurrentRides, staged_versions
 from ridemill.plans.maintenance import describe_layout, write_clustered
 from ridemill.reports.summaries import DailySummary, build_dashboard_summary
 from ridemill.schemas import FACT_SCHEMA
+from ridemill.sources.catalog import Namespace, PublishedTable, ReplaceableTable
+from ridemill.sources.scratch import scratch_name
+from ridemill.sources.warehouse import Warehouse
+from tests.faults import fail
 from tests.rows import fact_frame, fact_trip, staged_frame, staged_trip, values, write_file
 
 OTHER_DAY = datetime(2026, 1, 1, 9)
@@ -72,3 +77,67 @@ def test_a_rebuild_replaces_the_dashboard_summary(spark, namespace):
     build_dashboard_summary(fact_frame(spark, [fact_trip(OTHER_DAY)]), namespace)
     summary = build_dashboard_summary(fact_frame(spark, [fact_trip(), fact_trip()]), namespace)
     assert values(summary, "pickup_date", "trips") == [(date(2026, 1, 5), 2)]
+
+
+@pytest.mark.parametrize(
+    "owner, step",
+    [
+        (PublishedTable, "write_draft"),
+        (PublishedTable, "switch_to"),
+        (ReplaceableTable, "drop_partitions"),
+    ],
+)
+def test_a_failed_rebuild_neither_loses_nor_doubles_trips(spark, namespace, owner, step):
+    trips, summary = [fact_trip() for _ in range(4)], DailySummary(namespace)
+    summary.rebuild(fact_frame(spark, trips[:1]))
+    summary.add(fact_frame(spark, trips[1:3]))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="made to fail"):
+        patch.setattr(owner, step, fail)
+        summary.rebuild(fact_frame(spark, trips[:3]))
+    summary.add(fact_frame(spark, trips[3:]))
+    assert values(summary.read(), "trips") == [4]
+
+
+def night(day: int) -> datetime:
+    return datetime(2026, 2, day)
+
+
+@pytest.fixture
+def scattered(spark, warehouse):
+    """One date that five nights' loads added to, and one that only the second night brought."""
+    trips = [fact_trip(ingested_at=night(day), tips=None) for day in range(1, 6) for _ in range(40)]
+    trips.append(fact_trip(OTHER_DAY, ingested_at=night(2)))
+    maintenance.append_by_night(warehouse.fact, fact_frame(spark, trips))
+    return warehouse.fact
+
+
+def test_compaction_rewrites_only_crowded_dates_and_changes_no_row(scattered):
+    before, files_before = scattered.snapshot(), set(scattered.read().inputFiles())
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="made to fail"):
+        patch.setattr(scattered, "_point_at", fail)
+        maintenance.compact_dates(scattered)
+    assert set(scattered.read().inputFiles()) == files_before
+
+    runs = [maintenance.compact_dates(scattered) for _ in range(2)]
+    outcomes = [sorted(values(run, "files_before", "compacted")) for run in runs]
+    assert outcomes == [[(1, False), (5, True)], [(1, False), (1, False)]]
+    assert len(files_before & set(scattered.read().inputFiles())) == 1
+    assert sorted(values(scattered.snapshot())) == sorted(values(before))
+    assert len(scattered.unused_folders(timedelta(0))) == 2
+
+
+def test_a_large_date_is_compacted_into_several_files(scattered):
+    size = max(values(maintenance.describe_files(scattered.read()), "bytes"))
+    maintenance.compact_dates(scattered, file_bytes=size // 3 + 1)
+    assert sorted(values(maintenance.describe_files(scattered.read()), "files")) == [1, 3]
+
+
+def test_undone_rows_stay_away_and_their_dates_take_new_ones(spark, scattered):
+    runs = [maintenance.undo_loads(scattered, night(2), night(3)) for _ in range(2)]
+    assert [sorted(values(run, "trips")) for run in runs] == [[1, 40], []]
+    scattered.create()
+    scattered.append(fact_frame(spark, [fact_trip(), fact_trip(OTHER_DAY)]))
+    for rows in (scattered.read(), scattered.snapshot()):
+        assert sorted(values(rows.groupBy("pickup_date").count(), "count")) == [1, 161]
+    with pytest.raises(SettingsError, match="rewritten partitions"):
+        Warehouse(Namespace(spark, scratch_name(), scattered.namespace.location)).create_tables()

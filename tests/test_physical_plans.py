@@ -4,15 +4,23 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from ridemill.analytics.estimates import sample_per_license
+from ridemill.graph.travel_times import PAIR, extend_improved_chains
 from ridemill.named_queries import all_queries
 from ridemill.operators import lineage
 from ridemill.operators.cleaning import to_stored_types, valid_trips
 from ridemill.operators.filters import TripFilter
 from ridemill.operators.layout import size_and_days
-from ridemill.operators.merging import unseen_trips
+from ridemill.operators.merging import stored_counterparts, unseen_trips
+from ridemill.plans.current_rides import staged_versions
+from ridemill.plans.load import counterparts_in
+from ridemill.quality.deliveries import trips_of_both
 from ridemill.reports.metrics import avg_tips_by_hour
-from tests.rows import fact_frame, fact_trip, frame, raw_trips
+from ridemill.sources import dataset
+from tests.faults import counting_reads
+from tests.rows import fact_frame, fact_trip, frame, raw_trips, staged_frame, staged_trip
 
 QUERIES = all_queries()
 
@@ -72,7 +80,8 @@ def test_a_merge_reads_only_its_dates_and_broadcasts_only_small_batches(
     monkeypatch.setattr(lineage, "MAX_BROADCAST_BYTES", limit)
     trips = to_stored_types(valid_trips(frame(spark, raw_trips(3))))
     size, days = trips.agg(*size_and_days()).first()
-    plan = plan_of(unseen_trips(trips, warehouse.fact.read(), size, days))
+    known = stored_counterparts(trips, warehouse.fact.read(), size, days)
+    plan = plan_of(unseen_trips(trips, known))
     assert re.search(r"PartitionFilters: \[[^\]]*= 2026-01-05", plan)
     assert columns_read(plan) == {"trip_key", "pickup_datetime", "hvfhs_license_num"}
     assert plan.count("BroadcastExchange") == broadcasts
@@ -82,3 +91,70 @@ def test_a_dominant_date_is_written_by_several_tasks(spark, warehouse, set_conf)
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     warehouse.fact.append(fact_frame(spark, [fact_trip() for _ in range(10_000)]))
     assert len(warehouse.fact.read().inputFiles()) > 2
+
+
+def test_a_merge_into_new_dates_has_no_join(spark, warehouse, plan_of):
+    warehouse.fact.append(fact_frame(spark, [fact_trip(pickup_date=date(2020, 1, 1))]))
+    trips = to_stored_types(valid_trips(frame(spark, raw_trips(3))))
+    known = counterparts_in(warehouse.fact, trips, *trips.agg(*size_and_days()).first())
+    assert "Join" not in plan_of(unseen_trips(trips, known))
+
+
+@pytest.mark.parametrize("width, broadcasts", [(10, 1), (1000, 0)])
+def test_wide_values_count_against_a_broadcast(spark, plan_of, monkeypatch, width, broadcasts):
+    monkeypatch.setattr(lineage, "MAX_BROADCAST_BYTES", 1000)
+    wide = spark.range(2).withColumn("names", F.array(F.struct(F.lit("x" * width))))
+    plan = plan_of(spark.range(9).join(lineage.lookup_table(wide), "id"))
+    assert plan.count("BroadcastExchange") == broadcasts
+
+
+def test_copies_of_a_dominant_row_collapse_below_the_first_exchange(
+    spark, plan_of, set_conf, monkeypatch
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(lineage, "MAX_BROADCAST_BYTES", -1)
+
+    def copied(rows):
+        return rows.withColumn("copy", F.explode(F.array_repeat(F.lit(0), 50_000))).drop("copy")
+
+    staged = copied(staged_frame(spark, [staged_trip("a")]))
+    raw = copied(frame(spark, raw_trips(1)))
+    for rows in staged_versions(staged, fact_frame(spark, [fact_trip()])), trips_of_both(raw, raw):
+        above_copies, *between_copies, _ = plan_of(rows).split("Generate")
+        assert "partial_" in above_copies.rpartition("Exchange")[2]
+        assert not any("Exchange" in part for part in between_copies)
+        assert rows.count() == 1
+
+
+@pytest.mark.parametrize(
+    "name, pushed",
+    [
+        ("flagged_trips", "Or(Or(GreaterThan(trip_duration_minutes,90"),
+        ("filter_trip_ranges", "LessThanOrEqual(trip_miles,200"),
+        ("clean_trips", "GreaterThan(trip_miles,0"),
+    ],
+)
+def test_limits_are_pushed_into_the_scan(spark, data_dir, plan_of, name, pushed):
+    assert pushed in plan_of(QUERIES[name](spark, data_dir))
+
+
+def test_only_minutes_that_can_hold_a_peak_are_shuffled_by_instant(spark, data_dir, plan_of):
+    plan = plan_of(QUERIES["peak_concurrent_trips"](spark, data_dir))
+    assert plan.count("FileScan") == 1
+    assert "LeftSemi" in plan.partition("FileScan")[0].rpartition("Exchange hash")[2]
+
+
+def test_chains_fan_out_over_many_tasks(spark, plan_of):
+    chains = spark.range(9).select("id", "id", "id", F.lit(True)).toDF(*PAIR, "cost", "improved")
+    plan = plan_of(extend_improved_chains(chains, 60_000, chains, 10_000))
+    assert re.search(r"hashpartitioning\(from_location_id#\w+, 12\), REPARTITION_BY_NUM", plan)
+
+
+def test_a_sample_takes_two_narrow_passes_and_one_filter(spark, data_dir, plan_of):
+    fact = dataset.fact(spark, data_dir)
+    counted, read = counting_reads(fact)
+    sample = sample_per_license(counted)
+    assert read.value == 2 * fact.count()
+    plan = plan_of(sample.rows)
+    assert plan.count("FileScan") == 1 and "Exchange hash" not in plan
+    assert "FileScan" not in plan_of(sample.strata)

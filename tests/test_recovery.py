@@ -1,10 +1,13 @@
-from datetime import datetime
+from datetime import datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from ridemill.errors import ConstraintError
 from ridemill.plans import recovery
 from ridemill.plans.load import stage_batch
+from ridemill.sources.warehouse import Warehouse
 from tests.rows import fact_frame, fact_trip, frame, raw_trips, staged_frame, staged_trip, values
 
 OLD, NEW, MERGED_AT = datetime(2026, 1, 2), datetime(2026, 1, 3), datetime(2026, 1, 10, 6)
@@ -36,12 +39,13 @@ def staged_batches(warehouse) -> set[str]:
     return set(values(warehouse.staging.read(), "load_batch_id"))
 
 
-def test_merging_one_batch_touches_nothing_else(stopped):
+def test_merging_one_batch_touches_nothing_else(stopped, caplog):
     assert recovery.oldest_sound_batch(stopped.staging.read()) == "old"
     assert recovery.merge_leftover_batch(stopped, "old", MERGED_AT) == 1
     assert recovery.merge_leftover_batch(stopped, "old", MERGED_AT) == 0
     assert tips_by_key(stopped) == [(1, 1), (2, 4)]
     assert staged_batches(stopped) == {"new", "done", "broken"}
+    assert "lost 1 trips to key collisions" in caplog.text
 
 
 def test_an_unsound_batch_is_refused_and_kept(stopped):
@@ -53,21 +57,20 @@ def test_an_unsound_batch_is_refused_and_kept(stopped):
 
 @pytest.mark.usefixtures("either_join")
 def test_recovery_equals_merging_oldest_first_and_can_be_repeated(stopped):
-    refused = recovery.RecoveredBatch("broken", "REFUSED", 2, 0)
-    assert recovery.recover_batches(stopped) == [
+    refused = ("broken", "REFUSED", 2, 0, 0)
+    assert values(recovery.recover_batches(stopped)) == [
         refused,
-        recovery.RecoveredBatch("old", "MERGED", 3, 1),
-        recovery.RecoveredBatch("done", "MERGED", 1, 0),
-        recovery.RecoveredBatch("new", "MERGED", 2, 1),
+        ("old", "MERGED", 3, 1, 1),
+        ("done", "MERGED", 1, 0, 0),
+        ("new", "MERGED", 2, 1, 0),
     ]
-    assert recovery.recover_batches(stopped) == [refused]
+    assert values(recovery.recover_batches(stopped)) == [refused]
     assert tips_by_key(stopped) == [(1, 1), (2, 4), (3, None)]
 
 
 def test_recovery_finishes_a_load_that_stopped_after_staging(spark, warehouse):
     stage_batch(warehouse, frame(spark, raw_trips(3) * 2), "stopped")
-    merged = recovery.RecoveredBatch("stopped", "MERGED", 6, 3)
-    assert recovery.recover_batches(warehouse) == [merged]
+    assert values(recovery.recover_batches(warehouse)) == [("stopped", "MERGED", 6, 3, 0)]
     assert warehouse.fact.read().count() == 3 and staged_batches(warehouse) == set()
 
 
@@ -75,3 +78,12 @@ def test_purging_removes_only_batches_that_are_stored_whole(stopped):
     assert [recovery.purge_merged_batches(stopped) for _ in range(2)] == [["done"], []]
     assert staged_batches(stopped) == {"old", "new", "broken"}
     assert tips_by_key(stopped) == [(1, 1)]
+
+
+@pytest.mark.parametrize("by_a_later_run", [False, True])
+def test_a_purged_batch_is_deleted_by_the_run_that_wrote_it_or_else_listed(stopped, by_a_later_run):
+    recovery.purge_merged_batches(Warehouse(stopped.namespace) if by_a_later_run else stopped)
+    table = stopped.staging.table
+    left_on_disk = list(Path(urlparse(table.location).path).glob("*/batch=done"))
+    assert len(left_on_disk) == by_a_later_run
+    assert [Path(urlparse(f).path) for f in table.unused_folders(timedelta(0))] == left_on_disk

@@ -7,9 +7,12 @@ from ridemill.operators.filters import TripFilter
 from ridemill.reports import metrics, monitor, queries, rankings
 from ridemill.reports.dashboard import REPORT_KEYS, Dashboard
 from ridemill.reports.summaries import dashboard_summary
+from ridemill.schemas import DELIVERY_SCHEMA
 from ridemill.sources import dataset, exports
+from ridemill.sources.catalog import PublishedTable
 from ridemill.sources.deliveries import preview, read_delivery
 from tests.compare import assert_same_table
+from tests.faults import fail
 from tests.rows import fact_frame, fact_trip, raw_trip, raw_trips, values, write_file
 
 NOTHING = TripFilter(hours=(22, 3))
@@ -78,6 +81,17 @@ def test_a_refresh_replaces_every_report_with_its_full_version(spark, data_dir,
         assert_same_table(dashboard.read(name).toArrow(), expected.toArrow())
 
 
+@pytest.mark.parametrize("step, trips", [("write_draft", 1), ("switch_to", 1), ("create_view", 2)])
+def test_a_failed_refresh_shows_all_old_or_all_new(spark, namespace, monkeypatch, step, trips):
+    Dashboard(namespace).refresh(fact_frame(spark, [fact_trip()]))
+    monkeypatch.setattr(PublishedTable, step, fail)
+    with pytest.raises(RuntimeError, match="made to fail"):
+        Dashboard(namespace).refresh(fact_frame(spark, [fact_trip(), fact_trip()]))
+    *figures, latest = (spark.table(f"{namespace.name}.dashboard_{name}") for name in REPORT_KEYS)
+    assert [values(view, "trips") for view in figures] == [[trips]] * 6
+    assert latest.count() == trips
+
+
 def test_a_csv_export_is_one_sorted_file_with_one_header(spark, tmp_path):
     trips = [fact_trip(datetime(2026, 1, day), tips=None) for day in range(28, 0, -1)]
     report = metrics.daily_metrics(fact_frame(spark, trips))
@@ -147,11 +161,14 @@ def test_a_preview_opens_only_the_files_it_needs(spark, tmp_path):
     assert len(values(preview(delivery))) == 15
 
 
-def test_source_health_adds_up_the_footers_of_a_folder(spark, tmp_path):
+def test_source_health_adds_up_the_footers_of_a_folder_of_mixed_layouts(spark, tmp_path):
     write_file(tmp_path / "a b%" / "1.parquet", raw_trips(5), row_group_size=2)
-    single = write_file(tmp_path / "a b%" / "2.parquet", raw_trips(1))
-    sources = {"folder": tmp_path / "a b%", "file": single}
-    health = monitor.source_health({n: read_delivery(spark, p) for n, p in sources.items()}, 6)
+    single = write_file(tmp_path / "a b%" / "2.parquet", raw_trips(1), DELIVERY_SCHEMA[5::-1])
+    health = monitor.source_health(spark, {"folder": tmp_path / "a b%", "file": single}, 6)
+    assert dict(values(health, "source", "column_names")) == {
+        "file": ",".join(DELIVERY_SCHEMA.names[5::-1]),
+        "folder": ",".join(DELIVERY_SCHEMA.names),
+    }
     assert sorted(values(health, "source", "row_count", "row_groups", "scale_status")) == [
         ("file", 1, 1, "CHECK"),
         ("folder", 6, 4, "PASS"),
@@ -163,3 +180,5 @@ def test_an_unreadable_source_fails_clearly(spark, tmp_path):
     (tmp_path / "broken.parquet").write_text("no trips here")
     with pytest.raises(SourceError, match="cannot be read"):
         read_delivery(spark, tmp_path / "broken.parquet")
+    with pytest.raises(SourceError, match="cannot be read"):
+        monitor.source_health(spark, {"broken": tmp_path})

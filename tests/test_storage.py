@@ -14,6 +14,7 @@ from ridemill.session import run_together
 from ridemill.sources import scratch
 from ridemill.sources.catalog import Namespace, PublishedTable, ReplaceableTable
 from ridemill.sources.locks import WriterLock
+from ridemill.sources.stores import Stores
 from ridemill.sources.warehouse import Warehouse
 from tests.rows import fact_frame, fact_trip, frame, raw_trips, values
 
@@ -90,7 +91,8 @@ def test_replacing_and_dropping_partitions_spares_the_files_of_earlier_runs(spar
     assert table.replace_partitions(numbered(11, 14)) == {"part 1:", "part 4:"}
     table.drop_partitions(["part 2:"])
     assert sorted(values(table.read(), "id")) == [3, 11, 14]
-    assert table.unused_folders(timedelta(0)) == []
+    unused = [Path(folder).name for folder in table.unused_folders(timedelta(0))]
+    assert unused == ["part=part 1%3A", "part=part 2%3A"]
 
     table.drop_partitions(["part 3:"])
     assert [len(table.unused_folders(timedelta(days))) for days in (0, 1)] == [1, 0]
@@ -144,3 +146,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder(spark, set_conf, monkeypat
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(SettingsError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.shared_folder(spark)
+
+
+def test_tasks_reach_s3_with_the_sessions_endpoint_and_keys(spark, set_conf, monkeypatch):
+    # The endpoint and the key are made up for the test.
+    set_conf("fs.s3a.endpoint", "store.invalid")
+    set_conf("fs.s3a.secret.key", "made-up")
+    monkeypatch.setattr("pyarrow.fs.S3FileSystem", dict, raising=False)
+    options, path = Stores.of(spark).locate("s3a://bucket/a b")
+    assert options == {"endpoint_override": "store.invalid", "secret_key": "made-up"}
+    assert path == "bucket/a b" and "made-up" not in repr(Stores.of(spark))

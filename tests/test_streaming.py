@@ -5,14 +5,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ridemill.errors import SourceError
-from ridemill.schemas import FACT_SCHEMA
+from ridemill.schemas import DELIVERY_SCHEMA, FACT_SCHEMA
 from ridemill.sources.catalog import Namespace, PublishedTable
 from ridemill.sources.scratch import scratch_name
 from ridemill.streaming import live_reports
 from ridemill.streaming.files import Schedule, land_delivery, watch_folder
 from ridemill.streaming.load import stream_load
+from ridemill.streaming.sums import RunningSums
+from tests.faults import counting_reads, fail
 from tests.rows import (
     PICKUP,
+    RAW_SCHEMA,
     TEXT_SCHEMA,
     fact_frame,
     fact_trip,
@@ -43,10 +46,6 @@ def catch_up(spark, inbox, warehouse, schedule) -> list[tuple]:
     return [(report.rows_read, report.rows_kept, report.rows_inserted) for report in reports]
 
 
-def fail(*arguments):
-    raise RuntimeError("made to fail")
-
-
 def test_a_restart_reads_only_new_files_however_old_they_are(spark, inbox, warehouse, schedule):
     write_file(inbox / "a.parquet", [*raw_trips(3), raw_trip(minutes=0)])
     assert catch_up(spark, inbox, warehouse, schedule) == [(4, 3, 3)]
@@ -145,3 +144,69 @@ def test_routes_outside_the_top_keep_their_counts(spark, warehouse, schedule):
 
     assert add_and_rank([(zone, 1) for zone in range(21)]) == [(zone, 1) for zone in range(20)]
     assert add_and_rank([(20, 1)]) == [(20, 2), *((zone, 1) for zone in range(19))]
+
+
+COUNTING_REPORTS = [
+    (live_reports.stream_quality_monitor, raw_trip, DELIVERY_SCHEMA, "rows_read"),
+    (live_reports.stream_top_routes, fact_trip, FACT_SCHEMA, "trips"),
+]
+
+
+@pytest.mark.parametrize("job, make_row, schema, counter", COUNTING_REPORTS)
+def test_rows_count_once_despite_odd_names_a_replay_and_a_new_catalog(
+    spark, inbox, namespace, schedule, job, make_row, schema, counter
+):
+    def run(table):
+        job(watch_folder(spark, str(inbox), schema), table, schedule).awaitTermination()
+        return values(table.read(), counter)
+
+    write_file(inbox / "a.parquet", [make_row()] * 5, schema)
+    write_file(inbox / "b[1].parquet", [make_row()] * 3, schema)
+    failing = PublishedTable(namespace, "live")
+    failing.publish = fail
+    with pytest.raises(StreamingQueryException):
+        run(failing)
+    assert run(PublishedTable(namespace, "live")) == [8]
+
+    same_files = Namespace(spark, scratch_name(), namespace.location)
+    same_files.create()
+    assert run(PublishedTable(same_files, "live")) == [8]
+
+
+def test_a_file_without_a_required_column_stops_the_load_until_it_is_replaced(
+    spark, inbox, warehouse, schedule
+):
+    def run() -> list[tuple]:
+        reports, stream = [], watch_folder(spark, str(inbox))
+        stream_load(stream, warehouse, schedule, reports.append).awaitTermination()
+        return [(report.rows_read, report.rows_kept) for report in reports]
+
+    write_file(inbox / "a.parquet", [raw_trip(trip_miles=None), raw_trip()])
+    write_file(inbox / "b [1]%.parquet", raw_trips(5), RAW_SCHEMA[:5])
+    with pytest.raises(StreamingQueryException, match="lacks required columns: trip_miles"):
+        run()
+    assert warehouse.fact.read().isEmpty() and warehouse.staging.read().isEmpty()
+    write_file(inbox / "b [1]%.parquet", raw_trips(5))
+    assert run() == [(7, 6)]
+
+
+def test_a_batch_is_read_once_and_only_its_new_trips_are_added(
+    spark, inbox, namespace, schedule, monkeypatch
+):
+    table, add, added = PublishedTable(namespace, "daily"), RunningSums.add, []
+    stream, read = counting_reads(watch_folder(spark, str(inbox)))
+
+    def note_and_add(sums, step, tallies):
+        added.append(values(tallies, "trips"))
+        return fail() if len(added) == 2 else add(sums, step, tallies)
+
+    monkeypatch.setattr(RunningSums, "add", note_and_add)
+    write_file(inbox / "a.parquet", [raw_trip(tips=float(tips)) for tips in range(9)])
+    live_reports.stream_daily_metrics(stream, table, schedule).awaitTermination()
+    assert read.value == 9
+
+    write_file(inbox / "b.parquet", [raw_trip(tips=1.0), raw_trip(tips=14.0)])
+    with pytest.raises(StreamingQueryException):
+        live_reports.stream_daily_metrics(stream, table, schedule).awaitTermination()
+    live_reports.stream_daily_metrics(stream, table, schedule).awaitTermination()
+    assert added == [[9], [1], [1]] and values(table.read(), "trips", "avg_tip") == [(10, 5.0)]
