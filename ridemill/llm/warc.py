@@ -7,13 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemill.llm.blocks import whole_text
-from ridemill.llm.warc_members import (
-    Locator,
-    locate_by_scheme,
-    normalise_archives,
-    read_index,
-    read_records,
-)
+from ridemill.llm.warc_members import normalise_archives, read_index, read_records
 from ridemill.operators.lineage import lookup_table
 from ridemill.sources.files import OwnPath
 from ridemill.sources.scratch import shared_folder
@@ -94,11 +88,7 @@ def write_monolithic(
 
 
 def archive_pages(
-    pages: DataFrame,
-    folder: str,
-    captured_at: datetime | None = None,
-    min_revisit_bytes: int = 0,
-    locate: Locator = locate_by_scheme,
+    pages: DataFrame, folder: str, captured_at: datetime | None = None, min_revisit_bytes: int = 0
 ) -> DataFrame:
     """Write a record per row (page_id, url, html) into a new folder of indexed archives.
 
@@ -108,18 +98,16 @@ def archive_pages(
 
     Null HTML is an empty payload, and a null URL is `about:blank`. White space in a URL is
     percent-encoded. Each repeated row gets an equal record. A null id is never referred to, so
-    equal payloads that all lack an id are all responses.
+    equal payloads that all lack an id are all responses. Payloads of any length are stored whole,
+    other columns are ignored, and an empty table gives a folder without records.
     """
     spark = pages.sparkSession
-    streams = OwnPath(spark, shared_folder(spark), "warc-")
-    try:
+    with OwnPath(spark, shared_folder(spark), "warc-") as streams:
         write_monolithic(pages, streams.path, captured_at or datetime.now(UTC), min_revisit_bytes)
-        return normalise_archives(spark, streams.path, folder, locate)
-    finally:
-        streams.discard()
+        return normalise_archives(spark, streams.path, folder)
 
 
-def read_pages(spark: SparkSession, folder: str, locate: Locator = locate_by_scheme) -> DataFrame:
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The responses and revisits of a normalised folder.
 
     The columns are `page_id`, `url`, `record_type`, `refers_to`, `payload`, `payload_bytes` and
@@ -134,7 +122,7 @@ def read_pages(spark: SparkSession, folder: str, locate: Locator = locate_by_sch
     stated_bytes = F.regexp_extract("http", r"(?im)^Content-Length: *(\d+)", 1).try_cast("long")
     stated_digest = F.substring_index(header["warc-payload-digest"], ":", -1)
     return (
-        read_records(index, locate)
+        read_records(index)
         .withColumn("http", http)
         .withColumn("payload", F.when(header["warc-type"] == "response", after_http))
         .withColumn("sha1", F.sha1("payload"))

@@ -2,7 +2,8 @@
 
 A whole-file stream can only be read from its start, by one task. The normaliser inflates it once,
 writes every record as a gzip member of its own, and lists the members' offsets in a sidecar of
-JSON lines. Any number of tasks can then fetch just the records they want.
+JSON lines. Any number of tasks can then fetch just the records they want. Spark has no writer for
+raw bytes, so tasks open these files themselves, with the session's storage settings.
 """
 
 import gzip
@@ -11,15 +12,13 @@ import json
 import re
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ from ridemill.errors import SettingsError, SourceError
 from ridemill.llm import blocks
 from ridemill.operators.lineage import checkpoint
 from ridemill.sources.files import absolute_path, join_path, make_folder, path_exists
+from ridemill.sources.stores import Stores
 
 BLANK_LINE = b"\r\n\r\n"
 INDEX_SUFFIX = ".idx"
@@ -38,18 +38,6 @@ CHUNK_BYTES = 1 << 20
 
 RECORD_SCHEMA = pa.schema({"headers": pa.map_(pa.string(), pa.string()), "block": pa.binary()})
 
-Locator = Callable[[str], tuple[FileSystem, str]]
-
-
-def locate_by_scheme(path: str) -> tuple[FileSystem, str]:
-    """The Arrow file system of a path as Spark spells it, and the path within that system.
-
-    Spark has no writer for raw bytes, so tasks open these files themselves. For a store that needs
-    an endpoint or credentials, give the functions here a locator of your own.
-    """
-    scheme, authority, rest = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(.*)", path).groups("")
-    return FileSystem.from_uri(f"{scheme}://{authority}{quote(rest)}")
-
 
 def header_fields(header: bytes) -> dict[str, str]:
     """The fields after a record's version line, by lower-case name."""
@@ -96,9 +84,9 @@ def copy_as_members(source: BinaryIO, target: BinaryIO) -> Iterator[dict]:
 
 
 @contextmanager
-def _written_whole(locate: Locator, folder: str, name: str) -> Iterator[BinaryIO]:
+def _written_whole(stores: Stores, folder: str, name: str) -> Iterator[BinaryIO]:
     """A stream to a hidden draft, which gets its name only once it is complete."""
-    system, inside = locate(folder)
+    system, inside = stores.locate(folder)
     draft = join_path(inside, f".{uuid.uuid4().hex}")
     stream = system.open_output_stream(draft, compression=None, buffer_size=CHUNK_BYTES)
     try:
@@ -110,15 +98,15 @@ def _written_whole(locate: Locator, folder: str, name: str) -> Iterator[BinaryIO
     system.move(draft, join_path(inside, name))
 
 
-def _normalise_file(locate: Locator, source: str, folder: str) -> dict:
+def _normalise_file(stores: Stores, source: str, folder: str) -> dict:
     stem = source.rpartition("/")[2].partition(".")[0]
     name = f"{stem}-{hashlib.sha256(source.encode()).hexdigest()[:16]}.warc.gz"
-    system, inside = locate(source)
+    system, inside = stores.locate(source)
     records = 0
     with (
         system.open_input_stream(inside, compression=None) as packed,
-        _written_whole(locate, folder, name + INDEX_SUFFIX) as index,
-        _written_whole(locate, folder, name) as archive,
+        _written_whole(stores, folder, name + INDEX_SUFFIX) as index,
+        _written_whole(stores, folder, name) as archive,
     ):
         try:
             for entry in copy_as_members(gzip.GzipFile(fileobj=packed, mode="rb"), archive):
@@ -129,9 +117,7 @@ def _normalise_file(locate: Locator, source: str, folder: str) -> dict:
     return {"source": source, "archive": join_path(folder, name), "records": records}
 
 
-def normalise_archives(
-    spark: SparkSession, sources: str, folder: str, locate: Locator = locate_by_scheme
-) -> DataFrame:
+def normalise_archives(spark: SparkSession, sources: str, folder: str) -> DataFrame:
     """Rewrite the gzipped WARC files at `sources` into a new `folder`, each with its sidecar.
 
     Returns the `source`, `archive` and number of `records` of each file. Records keep their bytes
@@ -143,12 +129,12 @@ def normalise_archives(
         raise SettingsError(f"{folder} already exists; archives go into a new folder")
     files = spark.read.format("binaryFile").load(sources).select("path")
     make_folder(spark, folder)
-    folder = absolute_path(spark, folder)
+    folder, stores = absolute_path(spark, folder), Stores.of(spark)
 
     def normalise(batches: blocks.Batches) -> blocks.Batches:
         for batch in batches:
             for source in batch["path"].to_pylist():
-                yield pa.RecordBatch.from_pylist([_normalise_file(locate, source, folder)])
+                yield pa.RecordBatch.from_pylist([_normalise_file(stores, source, folder)])
 
     summary = "source string, archive string, records long"
     return checkpoint(blocks.map_batches(files, normalise, summary))
@@ -161,9 +147,9 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
     return sidecars.json(folder, mode="FAILFAST").withColumn("archive", archive)
 
 
-def _fetch(locate: Locator, entries: list[dict]) -> Iterator[dict]:
+def _fetch(stores: Stores, entries: list[dict]) -> Iterator[dict]:
     for archive, members in groupby(entries, itemgetter("archive")):
-        system, inside = locate(archive)
+        system, inside = stores.locate(archive)
         with system.open_input_file(inside) as file:
             start, chunk = 0, b""
             for offset, length in map(itemgetter("offset", "length"), members):
@@ -175,13 +161,14 @@ def _fetch(locate: Locator, entries: list[dict]) -> Iterator[dict]:
                 yield {"headers": header_fields(header), "block": rest[: -len(BLANK_LINE)]}
 
 
-def read_records(index: DataFrame, locate: Locator = locate_by_scheme) -> DataFrame:
+def read_records(index: DataFrame) -> DataFrame:
     """The `headers`, by lower-case name, and the `block` of the records in any part of an index."""
+    stores = Stores.of(index.sparkSession)
 
     def read(batches: blocks.Batches) -> blocks.Batches:
         records, size = [], 0
         for batch in batches:
-            for record in _fetch(locate, batch.to_pylist()):
+            for record in _fetch(stores, batch.to_pylist()):
                 records.append(record)
                 size += len(record["block"])
                 if size >= blocks.BLOCK_BYTES or len(records) >= len(batch):

@@ -62,11 +62,13 @@ def test_odd_pages_come_back(spark, tmp_path, min_bytes, either_join):
         (*summary, (html or "").encode() if summary[3] == "response" else None)
         for summary, (_, _, html) in zip(expected, rows)
     )
-    headers = [warc_members.header_fields(m.split(b"\r\n\r\n")[0]) for m in members_by_index(folder)]
+    members = members_by_index(folder)
+    headers = [warc_members.header_fields(member.split(b"\r\n\r\n")[0]) for member in members]
     responses = {h["warc-record-id"] for h in headers if h["warc-type"] == "response"}
     assert {h["warc-refers-to"] for h in headers if h["warc-type"] == "revisit"} <= responses
     assert {h["warc-date"] for h in headers} == {"2026-01-02T00:00:00Z"}
-    assert {"about:blank", "a%20b%0D%0A%0D%0APage-ID:%207"} < {h["warc-target-uri"] for h in headers}
+    uris = {h["warc-target-uri"] for h in headers}
+    assert {"about:blank", "a%20b%0D%0A%0D%0APage-ID:%207"} < uris
 
 
 def test_the_normaliser_keeps_every_byte_of_foreign_archives(spark, tmp_path):
