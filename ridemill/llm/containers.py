@@ -13,13 +13,14 @@ from typing import NamedTuple
 
 MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:-->|\Z))
-           | (script|style|title|textarea|noscript|iframe)(?=[\s/>]) .*? (?:</\1[^>]*+>?|\Z)
+           | (script|style|title|textarea|noscript|iframe)(?=[\s/>]) (.*?) (?:</\1[^>]*+>?|\Z)
            | (/?)([a-z][^\s/>]*+) ((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+) >?
            | [!?/][^>]*+>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+CAMEL_CASE = re.compile(r"(?<=[a-z])(?=[A-Z])")
 LONG_NUMBER = re.compile(r"(?<=&#)0*(\d{1,8})\d*")
 
 # Class names such as `has-sidebar` or `tag-cookies` describe a page rather than name a part of it.
@@ -41,18 +42,22 @@ NEVER_CONTENT = frozenset("aside button dialog footer menu nav select svg templa
 BOILERPLATE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
-COMMENT_WORDS = frozenset("comment commentlist comments discussion replies reply respond".split())
-BOILERPLATE_WORDS = COMMENT_WORDS.union(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs consent cookie
-    cookies copyright foot footer gdpr login masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related share sharing side sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+COMMENT_WORD = re.compile(r"comment(?!ary)|\b(?:cmts?|discussion|disqus|replies|reply|respond)\b")
+BOILERPLATE_WORD = re.compile(
+    r"advert|breadcrumb|cookie|footer|newsletter|sidebar|sponsor|subscri|(?:menu|nav)\b|\b(?:"
+    r"ads?(?:box|sense|slot|unit)?|aside|banner|consent|copyright|foot|gdpr|login|masthead|modal|"
+    r"navbar|navigation|notices?|pager|pagination|popup|promo|recommended|related|share|sharing|"
+    r"side|signup|social|toolbar|topbar|widget)\b"
 )
 ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
 
 # A container counts the text of one inside it at this rate, so a bare wrapper never beats it.
-NESTING_DISCOUNT = 0.7
-ARTICLE_TAG_BONUS, ARTICLE_NAME_BONUS, HEADLINE_BONUS = 3.0, 1.3, 2.0
+NESTING_DISCOUNT = 0.6
+ARTICLE_TAG_BONUS, ARTICLE_NAME_BONUS, HEADLINE_BONUS = 3.0, 1.3, 2.5
+
+# A container with no more text than this beside the headline is only the article's head.
+MAX_BYLINE_CHARS = 150
+
 MIN_MENU_LINKS, MIN_MENU_LINK_SHARE = 3, 0.7
 
 
@@ -69,20 +74,21 @@ class Kind(NamedTuple):
 @lru_cache(maxsize=4096)
 def kind_of(tag: str, attributes: str) -> Kind:
     """Read a start tag. Its step in a path is the tag and its sorted names, without digits."""
-    values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}
+    found = ATTRIBUTE.findall(CAMEL_CASE.sub("-", attributes).lower())
+    values = {name: value.strip("\"'") for name, value in found}
     names = " ".join(values.get(key, "") for key in ("class", "id", "itemprop")).split()
     names = {re.sub(r"[-_]?\d+", "", n) for n in names if not DESCRIPTIVE_NAME.search(n)} - {""}
     named_freely = tag in HEADINGS or tag in ("body", "main")
-    words = set() if named_freely else set(re.findall("[a-z]+", " ".join(names)))
+    words = "" if named_freely else re.sub("[^a-z]+", " ", " ".join(names))
 
     hidden = "hidden" in values or INVISIBLE_STYLE.search(values.get("style", ""))
     excluded = tag in NEVER_CONTENT or values.get("role") in BOILERPLATE_ROLES or hidden
-    like_article = "main" in (tag, values.get("role")) or words & ARTICLE_WORDS
+    like_article = "main" in (tag, values.get("role")) or ARTICLE_WORDS.intersection(words.split())
     return Kind(
         step=".".join([tag, *sorted(names)]),
         bonus=ARTICLE_TAG_BONUS if tag == "article" else ARTICLE_NAME_BONUS if like_article else 1,
-        excluded=bool(excluded or words & COMMENT_WORDS),
-        suspect=tag == "form" or bool(words & BOILERPLATE_WORDS),
+        excluded=bool(excluded or COMMENT_WORD.search(words)),
+        suspect=tag == "form" or bool(BOILERPLATE_WORD.search(words)),
         is_header=tag == "header" or "header" in words,
     )
 
@@ -121,6 +127,11 @@ class Element:
         return ">".join(reversed(way))
 
 
+def _decoded(text: str) -> str:
+    """`text` without entities. Python refuses numbers of thousands of digits, so those are cut."""
+    return html.unescape(LONG_NUMBER.sub(r"\1", text) if "&#" in text else text)
+
+
 class Page:
     """A page as text fragments and elements. A line feed is the fragment between two blocks."""
 
@@ -130,30 +141,32 @@ class Page:
         self.fragments: list[str] = []
         self._current = root = Element("body", kind_of("body", ""), None, 0)
         self.elements = [root]
-        self._open = Counter()
+        self._open, self._title = Counter(), ""
 
         position = 0
         for markup in MARKUP.finditer(source):
             if markup.start() > position:
                 self._add_text(source[position : markup.start()])
             position = markup.end()
-            _, closing, tag, attributes = markup.groups()
+            raw_tag, raw_text, closing, tag, attributes = markup.groups()
             if tag and closing:
                 self._end(tag.lower())
             elif tag:
                 self._start(tag.lower(), attributes)
+            elif raw_tag and raw_tag.lower() == "title" and not self._title:
+                self._title = " ".join(_decoded(raw_text).split())
         self._add_text(source[position:])
         while self._current is not root:
             self._end(self._current.tag)
         root.end = len(self.fragments)
 
         self._drop_boilerplate()
+        self._mark_headline()
         holding = (e for e in self.elements if e.tag in CONTAINERS and e.prose and not e.dropped)
         self.containers = [(element.path(self.PATH_STEPS), element) for element in holding]
 
     def _add_text(self, text: str) -> None:
-        if "&" in text:
-            text = html.unescape(LONG_NUMBER.sub(r"\1", text) if "&#" in text else text)
+        text = _decoded(text)
         self.fragments.append(text.replace("\n", " "))
         chars = len(text.strip())
         self._current.chars += chars
@@ -165,6 +178,8 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
             self._end("p")
+            if tag in HEADINGS and self._current.tag in HEADINGS:
+                self._end(self._current.tag)
             # An item ends the open one before it, but only a row ends a row.
             while tag in ITEMS and (item := self._current.in_item):
                 if item == "tr" != tag:
@@ -220,9 +235,27 @@ class Page:
             element.dropped = element.parent.dropped or self._is_boilerplate(element)
         for element in reversed(inner):
             if not element.dropped:
-                nests = element.tag in CONTAINERS and element.tag != "section"
+                nests = element.tag in CONTAINERS and element.kind.step != "section"
                 element.parent.prose += element.prose * (NESTING_DISCOUNT if nests else 1)
-                element.parent.has_headline |= element.has_headline or element.tag == "h1"
+
+    def _mark_headline(self) -> None:
+        """Mark the elements around the headline, out to the first that has an article's text too.
+
+        The headline is the longest heading that the title repeats, or else the longest `h1`.
+        """
+
+        def claim(heading: Element) -> tuple[bool, float]:
+            may_fit = heading.chars <= len(self._title)
+            words = "".join(self.fragments[heading.start : heading.end]).split() if may_fit else ()
+            return bool(words) and " ".join(words) in self._title, heading.prose
+
+        headings = (e for e in self.elements if e.tag in HEADINGS and e.prose and not e.dropped)
+        eligible = (heading for heading in headings if heading.tag == "h1" or claim(heading)[0])
+        element = headline = max(eligible, key=claim, default=None)
+        while element:
+            element.has_headline = True
+            is_article = element.prose > headline.prose + MAX_BYLINE_CHARS
+            element = None if is_article and element.tag in CONTAINERS else element.parent
 
     def best_path(self) -> str | None:
         """The path of the container with the highest score, the first among equals."""

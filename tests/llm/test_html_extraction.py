@@ -20,13 +20,16 @@ LAYOUTS = [
     f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{ARTICLE}</article><footer>{FILLER}",
     f"<main><article>{ARTICLE}</article><aside>{FILLER}</aside><p>More soon</p></main>",
     f'<div class="post">{ARTICLE}<div id="comments"><article>{FILLER}</article></div></div>',
-    f'<article>{ARTICLE}<div class="ad-slot-3">Buy</div><ul>{LINKS}</ul><form>Name</form></article>',
+    f'<article>{ARTICLE}<div class="ad-slot-3">Buy</div><ul>{LINKS}</ul><form>Hi</form></article>',
     f'<div class="cookie-notice">{FILLER}</div><div class="x1">{ARTICLE}</div><div>Bye</div>',
-    f'<form id="page"><div class="sidebar-layout"><div class="has-ads">{ARTICLE}</div></div></form>',
-    f'<article><header><h1>Title</h1></header><div class="entry-content"><p>{STORY}</div></article>',
+    f'<form id="all"><div class="sidebar-layout"><div class="has-ads">{ARTICLE}</div></div></form>',
+    f'<article><header><h1>Title</h1></header><div class="post-content"><p>{STORY}</div></article>',
     f'<table><tr><td class="menu">Home<td>{ARTICLE}<tr><td>Small print</table>',
     f'<head><title>T</title><script>"</p><p>"</script><style>p{{}}</style><body>{ARTICLE}<!-- x',
     f'<div role="dialog">Hi</div><p hidden>x<p style="display: none">y<p class=notice>z{ARTICLE}',
+    f'<div><div class="q">{ARTICLE}<p class="topAd">Buy</div><div class="r">{FILLER}</div></div>',
+    f"<title>Title | Zed</title><div><h1>Zed</h1></div><td><h2>Title</h2>{STORY}<td>{FILLER}",
+    f'<div class="commentary">{ARTICLE}<ol class="usercommentlist"><li>{FILLER}</ol></div>',
 ]
 
 
