@@ -9,7 +9,7 @@ the same way on its remaining bits. Tasks emit one link per fingerprint and trie
 
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from ridemill.llm.trie_join import linked_groups
 from ridemill.operators.lineage import checkpoint, counted_lookup_table, lookup_table
 
 HASH_SEED = 42
+HASHES_AT_ONCE = 1 << 14
 
 # A trie holds the fingerprints whose bits under `mask` equal `prefix`.
 TRIE = ["mask", "prefix"]
@@ -47,10 +48,14 @@ class SimHash:
         takes are one shingle, and no words give 0.
         """
         words = text.lower().split()
-        windows = zip(*(words[start:] for start in range(min(self.shingle_words, len(words)))))
-        hashes = map(xxhash.xxh64_intdigest, map(b" ".join, windows), repeat(HASH_SEED))
-        bits = np.unpackbits(np.fromiter(hashes, np.uint64).view(np.uint8)).reshape(-1, 64)
-        majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
+        offsets = range(min(self.shingle_words, len(words)))
+        shingles = map(b" ".join, zip(*(islice(words, offset, None) for offset in offsets)))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+        ones = np.zeros(64, np.uint32)
+        for start in range(0, len(hashes), HASHES_AT_ONCE):
+            bits = np.unpackbits(hashes[start : start + HASHES_AT_ONCE].view(np.uint8))
+            ones += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        majority = ones > len(hashes) // 2
         return int(np.packbits(majority).view(np.int64)[0])
 
 
@@ -133,7 +138,8 @@ def near_duplicate_groups(
     Rows are linked if their fingerprints differ in at most `max_distance` bits. Null, empty and
     blank texts have fingerprint 0 and link like any other, and a bit that half of the shingles
     have is 0. Repeated rows each keep their row. A null id never names a component, so one made
-    of such rows alone has a null `component_id`.
+    of such rows alone has a null `component_id`. Texts of any length are read whole, other columns
+    are ignored, and an empty table gives no rows.
     """
     fingerprint = _fingerprints(docs, settings, text_col)
     rows = _with_roots(checkpoint(docs.select(F.col(id_col).alias("id"), fingerprint)), settings)
@@ -150,7 +156,7 @@ def drop_near_duplicates(
     """Exactly one row of each of the `near_duplicate_groups`: that with the lowest id.
 
     Null ids come last. Among equal ids the hash of the text decides, and of rows that agree in
-    both, any one stays.
+    both, any one stays. All its columns are returned unchanged, whatever their names.
     """
     identity = F.struct(
         F.isnull(id_col).alias("no_id"),
