@@ -7,7 +7,7 @@ shuffled, and only the vocabulary is broadcast.
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from pathlib import Path
 
 import numpy as np
@@ -151,6 +151,8 @@ def encode_texts(
 
     `with_decoded` adds `decoded`, the bytes that the ids decode to, so that a job can prove the
     encoding lossless in the same pass. Null ids and repeated rows are encoded like any others.
+    Texts and words of any length are encoded whole, and of equal ranks the leftmost merges first.
+    Other columns are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

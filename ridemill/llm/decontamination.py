@@ -165,6 +165,8 @@ def find_contamination(
     `item_ids` are the items with such a window, as sorted strings, each once; a window that items
     share names them all. An item with a null id still hits, but is not listed. Texts and items
     without words, null ones included, never hit. Null ids and repeated documents keep their rows.
+    Texts of any length are read whole, other columns are ignored, an empty benchmark hits nothing,
+    and an empty table gives no rows.
     """
     scanned = _scan(docs.select(id_col, text_col), benchmark, window, max_shard_bytes, text_col)
     return scanned.select(
@@ -182,7 +184,7 @@ def drop_contaminated(
     max_shard_bytes: int = MAX_SHARD_BYTES,
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows in which `find_contamination` hits no word."""
+    """The rows in which `find_contamination` hits no word, with all their columns unchanged."""
     scanned = _scan(docs, benchmark, window, max_shard_bytes, text_col)
     return scanned.where(F.size("hit_words") == 0).select("row.*")
 

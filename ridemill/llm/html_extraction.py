@@ -79,7 +79,9 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     decoded, each block is one line, and white space in it becomes one space; `<br>` ends a line.
 
     Null or empty HTML, or a page with nothing but boilerplate, gives an empty text and a null
-    path. Null ids and repeated rows keep their rows, and each repeat votes.
+    path. Null ids and repeated rows keep their rows, and each repeat votes. Paths with equal votes
+    go in alphabetical order. Pages of any length are read whole, other columns are ignored, and
+    an empty table gives no rows.
     """
     winners = winning_paths(pages) if winners is None else winners
     source = blocks.whole_text("html").alias("html")

@@ -91,6 +91,11 @@ def require_supported(schema: Schema) -> None:
         require_supported(part)
 
 
+def _is_among(value: object, choices: list) -> bool:
+    """Equality as in JSON, where `1.0` is `1` but `true` is not."""
+    return canonical(value) in map(canonical, parse(canonical(choices)))
+
+
 def violations(value: object, schema: Schema, where: str = "$") -> Iterator[str]:
     """Each place where `value` breaks `schema`, with the keyword. A call's result fits any type."""
     if schema is False:
@@ -101,7 +106,7 @@ def violations(value: object, schema: Schema, where: str = "$") -> Iterator[str]
     allowed = schema.get("type", TYPES)
     if own_types.isdisjoint([allowed] if isinstance(allowed, str) else allowed):
         yield f"{where} type"
-    if "enum" in schema and canonical(value) not in map(canonical, parse(canonical(schema["enum"]))):
+    if "enum" in schema and not _is_among(value, schema["enum"]):
         yield f"{where} enum"
     if all(any(violations(value, choice)) for choice in schema.get("anyOf", [True])):
         yield f"{where} anyOf"

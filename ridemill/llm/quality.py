@@ -171,7 +171,8 @@ def judge_quality(
     - `base_failed`: under 20 words, or over 30% repeated ones; true for null and empty texts
     - `kept`: not `base_failed`, and the model's `score` is at least `min_score`
 
-    Null ids and repeated rows are judged like any others.
+    Null ids and repeated rows are judged like any others. Texts of any length are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     return blocks.findings(docs, id_col, _verdicts(docs, model, min_score, text_col))
 
@@ -179,5 +180,5 @@ def judge_quality(
 def drop_low_quality(
     docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE, text_col: str = "text"
 ) -> DataFrame:
-    """The rows that `judge_quality` keeps."""
+    """The rows that `judge_quality` keeps, with all their columns, whatever their names."""
     return docs.where(_verdicts(docs, model, min_score, text_col)["kept"])

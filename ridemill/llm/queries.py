@@ -6,6 +6,7 @@ that the environment variable `TOKENIZER_DIR` names.
 """
 
 import os
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def plain_sql(name: str) -> str:
+    """The SQL, in DuckDB's dialect, that states what the query of this name returns."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text("utf-8")
+
+
 def held_out() -> Column:
     """Whether a `doc_id` is in the fifth whose toxicity labels are kept for evaluation."""
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)

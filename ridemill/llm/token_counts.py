@@ -137,7 +137,8 @@ def count_tokens(
     """Each row's id, `n_bytes` of UTF-8, `n_tokens`, and `over_limit` if those exceed `limit`.
 
     No begin or end token is added and no text is cut. A null or empty text counts 0 and 0. Null
-    ids and repeated rows are counted like any others.
+    ids and repeated rows are counted like any others, and exactly `limit` tokens are not over it.
+    Other columns are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(counter)
 

@@ -166,6 +166,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
 
     Null text is empty content, and rows with a null `conv_id` form one conversation. Repeated rows
     and rows that share a turn all stay; they count as duplicates where they carry an identifier.
+    Texts of any length stay whole, other columns are ignored, and an empty table gives no rows.
     """
     for schema in tools.values():
         json_values.require_supported(schema)

@@ -247,7 +247,8 @@ def score_toxicity(
     """Each row's id and its `score` from 0 to 1, without a shuffle.
 
     A null or empty text scores as one without any term. Null ids and repeated rows are scored
-    like any others, and equal texts score equally.
+    like any others, and equal texts score equally. Texts of any length are read whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     return docs.select(id_col, _scores(docs, model, text_col).alias("score"))
 
@@ -255,5 +256,5 @@ def score_toxicity(
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_col: str = "text"
 ) -> DataFrame:
-    """The rows that score below `threshold`."""
+    """The rows that score below `threshold`, with all their columns, whatever their names."""
     return docs.where(_scores(docs, model, text_col) < threshold)

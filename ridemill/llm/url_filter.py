@@ -166,7 +166,8 @@ def judge_urls(
     The verdict, allow or block, is the `winning_rule`'s or else follows `host_reputation`, by
     default from `seeds_from_rules`. A host that no seed reaches is allowed. A null URL, or one
     without `://`, has an empty host and path; null HTML has no links. Null ids and repeated rows
-    are judged like any others.
+    are judged like any others. URLs and HTML of any length are read whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     seeds = seeds_from_rules(pages, rules) if seeds is None else seeds
     hosts = lookup_table(host_reputation(host_links(pages), seeds, settings))

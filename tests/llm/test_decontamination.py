@@ -1,7 +1,6 @@
 """Benchmark overlap against brute force and plain SQL."""
 
 import re
-from importlib import resources
 
 import duckdb
 import numpy as np
@@ -106,7 +105,7 @@ def test_empty_tables(spark, items):
 
 
 def test_the_query_matches_its_sql(spark, data_dir):
-    sql = (resources.files("ridemill.llm") / "sql" / "benchmark_overlap.sql").read_text()
+    sql = queries.plain_sql("benchmark_overlap")
     with duckdb.connect() as connection:
         for name in ("documents", "benchmark"):
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)

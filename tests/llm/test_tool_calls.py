@@ -79,7 +79,8 @@ def test_the_order_always_takes_the_first_call_that_is_ready(needs):
     ids, expected = list("abcdef"[: len(needs)]), []
     for _ in ids:
         waiting = {ids[p] for p in range(len(ids)) if p not in expected}
-        expected += [p for p, id_ in enumerate(ids) if id_ in waiting and not needs[p] & waiting][:1]
+        ready = [p for p, id_ in enumerate(ids) if id_ in waiting and not needs[p] & waiting]
+        expected += ready[:1]
     assert topological_order(ids, needs) == expected
 
 

@@ -1,6 +1,7 @@
 """Rules by example, and propagation against a direct solution. All sites are made up."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -103,5 +104,6 @@ def test_no_pages_and_no_rules(spark):
 def test_the_query_judges_every_page_without_python(spark, data_dir, capsys):
     judged = queries.url_verdicts(spark, data_dir)
     judged.explain()
-    assert not {"Python", "Arrow"} & set(capsys.readouterr().out.replace("Eval", " ").split())
-    assert bag(judged.select("page_id")) == bag(queries.table(spark, data_dir, "pages")[["page_id"]])
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+    supplied = queries.table(spark, data_dir, "pages")
+    assert bag(judged.select("page_id")) == bag(supplied.select("page_id"))
