@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from ridemill.sources.scratch import shared_folder
+from ridemill.sources.scratch import scratch_folder, shared_folder
 
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -21,6 +21,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def working_table(rows: DataFrame) -> DataFrame:
+    """A `checkpoint` as Parquet, for wide rows of which later steps read only some columns."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
     """Checkpoint `rows` and compute aggregates of them in the same pass."""
     seen = Observation()
