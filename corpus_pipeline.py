@@ -7,30 +7,33 @@ and empty tables get the results that the operators state; a null or empty text
 quality stage at the latest.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridemill.llm import decontamination, quality, queries, simhash, toxicity
+from ridemill.session import build_session
 from ridemill.sources.files import join_path
 from ridemill.sources.scratch import scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that weak supervision does not find toxic."""
+    """The documents that weak supervision does not find toxic; empty and null texts are not."""
     return toxicity.drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the base rules and read like trusted text."""
+    """The documents that pass the base rules and read like trusted text; empty ones fail."""
     return quality.drop_low_quality(docs, queries.quality_model(docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the lowest id of each group of near duplicates."""
+    """The document with the lowest id of each group of near duplicates, once; null ids last."""
     return simhash.drop_near_duplicates(docs, simhash.SimHash(shingle_words=3, max_distance=3))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that quote no benchmark item."""
+    """The documents that quote no benchmark item; all of them if the benchmark is empty."""
     return decontamination.drop_contaminated(docs, queries.table(spark, sf_dir, "benchmark"))
 
 
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(join_path(output_dir, name))
         docs = spark.read.parquet(join_path(output_dir, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark")
+    parser.add_argument("output_dir", help="new folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.output_dir)
