@@ -1,6 +1,7 @@
 """Compare Spark's results with DuckDB's."""
 
 import math
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
@@ -9,10 +10,10 @@ import pyarrow
 from ridemill.sources import dataset
 
 
-def run_sql(sql: str, data_dir: str) -> pyarrow.Table:
+def run_sql(sql: str, data_dir: str, tables: Sequence[str] = dataset.TABLES) -> pyarrow.Table:
     """Run SQL in DuckDB with the tables of a data folder as views."""
     with duckdb.connect() as connection:
-        for name in dataset.TABLES:
+        for name in tables:
             path = Path(dataset.path(data_dir, name))
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
