@@ -2,7 +2,6 @@
 
 import re
 
-import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ridemill.llm import decontamination, queries
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, run_sql
 from tests.llm.texts import bag, documents, odd_documents, prose, table
 
 QUESTION = "Which of the 12 rivers runs north through the old salt marsh in spring?"
@@ -105,10 +104,6 @@ def test_empty_tables(spark, items):
 
 
 def test_the_query_matches_its_sql(spark, data_dir):
-    sql = queries.plain_sql("benchmark_overlap")
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        expected = pa.table(connection.sql(sql))
+    expected = run_sql(queries.plain_sql("benchmark_overlap"), data_dir, ["documents", "benchmark"])
     assert any(expected["contaminated"].to_pylist())
     assert_same_table(queries.benchmark_overlap(spark, data_dir).toArrow(), expected)
