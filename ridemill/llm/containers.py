@@ -24,7 +24,9 @@ CAMEL_CASE = re.compile(r"(?<=[a-z])(?=[A-Z])")
 LONG_NUMBER = re.compile(r"(?<=&#)0*(\d{1,8})\d*")
 
 # Class names such as `has-sidebar` or `tag-cookies` describe a page rather than name a part of it.
-DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|with|no)[-_]|^(?:category|tag)[-_]")
+DESCRIPTIVE_NAME = re.compile(
+    r"(?:^|[-_])(?:has|with|no)[-_]|^(?:category|tag)[-_]|[-_](?:open|closed|enabled|disabled)$"
+)
 
 # HTML elements, by the part they play here.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -65,13 +67,13 @@ class Kind(NamedTuple):
     """What a start tag says about its element."""
 
     step: str
+    exact_name: str
     bonus: float
     excluded: bool
     suspect: bool
     is_header: bool
 
 
-@lru_cache(maxsize=4096)
 def kind_of(tag: str, attributes: str) -> Kind:
     """Read a start tag. Its step in a path is the tag and its sorted names, without digits."""
     found = ATTRIBUTE.findall(CAMEL_CASE.sub("-", attributes).lower())
@@ -86,6 +88,7 @@ def kind_of(tag: str, attributes: str) -> Kind:
     like_article = "main" in (tag, values.get("role")) or ARTICLE_WORDS.intersection(words.split())
     return Kind(
         step=".".join([tag, *sorted(names)]),
+        exact_name=".".join(sorted(values.get("class", "").split())) or values.get("id", ""),
         bonus=ARTICLE_TAG_BONUS if tag == "article" else ARTICLE_NAME_BONUS if like_article else 1,
         excluded=bool(excluded or COMMENT_WORD.search(words)),
         suspect=tag == "form" or bool(BOILERPLATE_WORD.search(words)),
@@ -93,6 +96,11 @@ def kind_of(tag: str, attributes: str) -> Kind:
     )
 
 
+# Templates repeat their start tags. Long ones, which may hold whole images, are not remembered.
+MAX_REMEMBERED_CHARS = 512
+_remembered_kind = lru_cache(maxsize=4096)(kind_of)
+
+
 @dataclass(slots=True)
 class Element:
     """An element, the range of text fragments inside it, and totals over its descendants."""
@@ -162,8 +170,7 @@ class Page:
 
         self._drop_boilerplate()
         self._mark_headline()
-        holding = (e for e in self.elements if e.tag in CONTAINERS and e.prose and not e.dropped)
-        self.containers = [(element.path(self.PATH_STEPS), element) for element in holding]
+        self.containers = self._containers_by_path()
 
     def _add_text(self, text: str) -> None:
         text = _decoded(text)
@@ -192,7 +199,8 @@ class Page:
             return
         # Highlighted source code uses class names such as `comment` for its own ends.
         in_code = self._open["pre"] or self._open["code"]
-        parent, kind = self._current, kind_of(tag, "" if in_code else attributes)
+        read = _remembered_kind if len(attributes) <= MAX_REMEMBERED_CHARS else kind_of
+        parent, kind = self._current, read(tag, "" if in_code else attributes)
         self._current = element = Element(tag, kind, parent, len(self.fragments))
         element.in_article = parent.in_article or kind.bonus > 1
         element.in_item = tag if tag in ITEMS else "" if tag in BLOCKS else parent.in_item
@@ -207,8 +215,11 @@ class Page:
             parent.chars += element.chars
             parent.link_chars += element.link_chars
             parent.links += element.links + (element.tag == "a")
-            parent.has_heading |= element.has_heading or element.tag in HEADINGS
-            parent.has_landmark |= element.has_landmark or element.tag in ("h1", "main")
+            if element.tag in HEADINGS:
+                element.has_heading = True
+                element.has_landmark = element.tag == "h1" or self._is_in_title(element)
+            parent.has_heading |= element.has_heading
+            parent.has_landmark |= element.has_landmark or element.tag == "main"
             self._open[element.tag] -= 1
             self._current = parent
             if element.tag == tag:
@@ -218,6 +229,11 @@ class Page:
         if tag in BLOCKS or tag == "br":
             self.fragments.append("\n")
 
+    def _is_in_title(self, heading: Element) -> bool:
+        if not 0 < heading.chars <= len(self._title):
+            return False
+        return " ".join("".join(self.fragments[heading.start : heading.end]).split()) in self._title
+
     def _is_boilerplate(self, element: Element) -> bool:
         kind = element.kind
         if kind.excluded:
@@ -243,20 +259,24 @@ class Page:
 
         The headline is the longest heading that the title repeats, or else the longest `h1`.
         """
-
-        def claim(heading: Element) -> tuple[bool, float]:
-            may_fit = heading.chars <= len(self._title)
-            words = "".join(self.fragments[heading.start : heading.end]).split() if may_fit else ()
-            return bool(words) and " ".join(words) in self._title, heading.prose
-
         headings = (e for e in self.elements if e.tag in HEADINGS and e.prose and not e.dropped)
-        eligible = (heading for heading in headings if heading.tag == "h1" or claim(heading)[0])
-        element = headline = max(eligible, key=claim, default=None)
+        element = headline = max(
+            (heading for heading in headings if heading.has_landmark),
+            key=lambda heading: (self._is_in_title(heading), heading.prose),
+            default=None,
+        )
         while element:
             element.has_headline = True
             is_article = element.prose > headline.prose + MAX_BYLINE_CHARS
             element = None if is_article and element.tag in CONTAINERS else element.parent
 
+    def _containers_by_path(self) -> list[tuple[str, Element]]:
+        """The containers with text. A path keeps its digits only where they tell two apart."""
+        holding = (e for e in self.elements if e.tag in CONTAINERS and e.prose and not e.dropped)
+        found = [(element.path(self.PATH_STEPS), element) for element in holding]
+        names = Counter(path for path, _ in {(path, e.kind.exact_name) for path, e in found})
+        return [(p if names[p] == 1 else f"{p}[{e.kind.exact_name}]", e) for p, e in found]
+
     def best_path(self) -> str | None:
         """The path of the container with the highest score, the first among equals."""
         return max(self.containers, key=lambda entry: entry[1].score(), default=[None])[0]
@@ -274,7 +294,7 @@ class Page:
         """
         wanted = bytearray(len(self.fragments))
         chosen = [element for own, element in self.containers if own == path]
-        if chosen and chosen[0].kind.step == chosen[0].tag:
+        if chosen and not chosen[0].kind.exact_name:
             chosen = [max(chosen, key=Element.score)]
         for flag, elements in (b"\1", chosen), (b"\0", (e for e in self.elements if e.dropped)):
             done = 0

@@ -29,6 +29,8 @@ LAYOUTS = [
     f'<div role="dialog">Hi</div><p hidden>x<p style="display: none">y<p class=notice>z{ARTICLE}',
     f'<div><div class="q">{ARTICLE}<p class="topAd">Buy</div><div class="r">{FILLER}</div></div>',
     f"<title>Title | Zed</title><div><h1>Zed</h1></div><td><h2>Title</h2>{STORY}<td>{FILLER}",
+    f'<div class="col-8 comments-open">{ARTICLE}</div><div class="col-4">{FILLER}</div>',
+    f'<title>Title</title><div class="sidebar-layout"><h2>Title</h2>{STORY}</div>',
     f'<div class="commentary">{ARTICLE}<ol class="usercommentlist"><li>{FILLER}</ol></div>',
 ]
 
