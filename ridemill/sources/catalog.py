@@ -111,7 +111,7 @@ class Table:
         """Show the fields of one struct column, where it is not null, as a view of this name."""
         column = plain_identifier(struct_column)
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW `{self.namespace.name}`.`{plain_identifier(name)}` AS "
+            f"CREATE VIEW IF NOT EXISTS `{self.namespace.name}`.`{plain_identifier(name)}` AS "
             f"SELECT `{column}`.* FROM {self.full_name} WHERE `{column}` IS NOT NULL"
         )
 

@@ -4,6 +4,7 @@ import io
 import threading
 import zipfile
 from pathlib import Path
+from urllib.parse import quote
 from weakref import WeakSet
 
 from pyspark import SparkContext
@@ -32,5 +33,5 @@ def ship_package(spark: SparkSession) -> None:
                 archive.write(module, module.relative_to(PACKAGE.parent))
         path = absolute_path(spark, f"{scratch_folder(spark)}.zip")
         write_small_file(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
+        spark.sparkContext.addPyFile(quote(path, safe="/:@"))
         _supplied.add(spark.sparkContext)

@@ -32,7 +32,7 @@ from ridemill.reports.rankings import ROUTE_TALLIES, top_routes
 from ridemill.schemas import LICENSE, ROUTE, schema_of
 from ridemill.sources.catalog import AppendOnlyTable, PublishedTable
 from ridemill.sources.files import join_path
-from ridemill.streaming.files import Schedule, read_batch
+from ridemill.streaming.files import ORIGIN, Schedule, read_batch
 from ridemill.streaming.sums import RunningSums
 
 Step = Callable[[DataFrame], DataFrame]
@@ -151,7 +151,8 @@ def stream_zone_demand(
 def stream_top_routes(fact: DataFrame, table: PublishedTable, schedule: Schedule) -> StreamingQuery:
     """Keep the busiest routes of a stream of fact rows current. All routes are counted."""
     report = Report(ROUTE, partial(tally, keys=ROUTE, names=ROUTE_TALLIES), top_routes)
-    return _report_on_rows(fact, report, table, schedule)
+    needed = {*ROUTE, "trip_miles", "trip_duration_minutes", "driver_pay", *ORIGIN}
+    return _report_on_rows(fact.drop(*set(fact.columns) - needed), report, table, schedule)
 
 
 def stream_quality_monitor(
