@@ -63,8 +63,9 @@ def _report_on_rows(
     sums = report.resume(rows, join_path(schedule.checkpoint, "sums"), table)
 
     def revise(batch: DataFrame, number: int) -> None:
-        tallies = read_batch(batch, lambda rows: checkpoint(report.tally(rows)))
-        table.publish(report.finish(sums.add(number, tallies)))
+        if not batch.isEmpty():
+            tallies = read_batch(batch, lambda rows: checkpoint(report.tally(rows)))
+            table.publish(report.finish(sums.add(number, tallies)))
 
     return schedule.start(rows, revise)
 

@@ -88,7 +88,7 @@ def test_fastest_times_follow_long_chains_and_prefer_fewer_legs(spark):
 
 def test_a_network_that_is_one_long_line_takes_few_passes(spark):
     line = [fact_trip(route=(zone, zone + 1)) for zone in range(200)] * 3
-    one_pass = travel_times._extend_improved_chains
+    one_pass = travel_times.extend_improved_chains
     with mock.patch.object(travel_times, one_pass.__name__, wraps=one_pass) as passes:
         assert_exact_chains(fact_frame(spark, line))
     assert passes.call_count <= 20
