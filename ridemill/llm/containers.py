@@ -189,7 +189,7 @@ class Page:
                 self._end(self._current.tag)
             # An item ends the open one before it, but only a row ends a row.
             while tag in ITEMS and (item := self._current.in_item):
-                if item == "tr" != tag:
+                if item == "tr" and tag != "tr":
                     break
                 self._end(item)
         elif tag in ("a", "br"):

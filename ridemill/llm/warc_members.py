@@ -98,7 +98,8 @@ def _written_whole(stores: Stores, folder: str, name: str) -> Iterator[BinaryIO]
     system.move(draft, join_path(inside, name))
 
 
-def _normalise_file(stores: Stores, source: str, folder: str) -> dict:
+def normalise_file(stores: Stores, source: str, folder: str) -> dict:
+    """One task's work: write the archive and the sidecar of one source, and describe them."""
     stem = source.rpartition("/")[2].partition(".")[0]
     name = f"{stem}-{hashlib.sha256(source.encode()).hexdigest()[:16]}.warc.gz"
     system, inside = stores.locate(source)
@@ -134,7 +135,7 @@ def normalise_archives(spark: SparkSession, sources: str, folder: str) -> DataFr
     def normalise(batches: blocks.Batches) -> blocks.Batches:
         for batch in batches:
             for source in batch["path"].to_pylist():
-                yield pa.RecordBatch.from_pylist([_normalise_file(stores, source, folder)])
+                yield pa.RecordBatch.from_pylist([normalise_file(stores, source, folder)])
 
     summary = "source string, archive string, records long"
     return checkpoint(blocks.map_batches(files, normalise, summary))

@@ -12,6 +12,7 @@ from pyspark.errors import PythonException
 
 from ridemill.errors import SettingsError
 from ridemill.llm import queries, warc, warc_members
+from ridemill.sources.stores import Stores
 from tests.llm.texts import ODD_TEXTS, bag, pages
 
 # Made up for the test: a page that looks like the end of a record and the start of another.
@@ -98,6 +99,19 @@ def test_a_damaged_source_is_named_and_leaves_no_archive(spark, tmp_path):
     assert not list((tmp_path / "out").iterdir())
 
 
+def test_a_repeated_task_leaves_the_same_files_and_a_lost_one_nothing_to_read(spark, tmp_path):
+    source, folder = tmp_path / "a.warc.gz", tmp_path / "out"
+    source.write_bytes(gzip.compress(record("resource", b"x") * 3))
+    folder.mkdir()
+    (folder / ".draft-of-a-lost-task").write_bytes(b"half a record")
+    attempts = []
+    for _ in range(2):
+        warc_members.normalise_file(Stores.of(spark), f"file:{source}", f"file:{folder}")
+        attempts.append({file.name: file.read_bytes() for file in folder.iterdir()})
+    assert attempts[0] == attempts[1] and len(attempts[0]) == 3
+    assert warc_members.read_index(spark, str(folder)).count() == 3
+
+
 def test_no_pages(spark, tmp_path):
     warc.archive_pages(pages(spark, []), str(tmp_path / "out"))
     assert warc.read_pages(spark, str(tmp_path / "out")).collect() == []
