@@ -7,9 +7,10 @@ form a trie that one task joins to itself, and no link is lost. A trie that is t
 the same way on its remaining bits. Tasks emit one link per fingerprint and trie, never all pairs.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import islice, repeat
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +84,9 @@ def bounded_tries(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
         longer = {mask: _longer_masks(mask, settings.max_distance) for mask in masks}
         choices = F.map_from_arrays(F.lit(list(longer)), F.lit(list(longer.values())))
         dealt = pending.withColumn("mask", F.explode(choices[F.col("mask")].cast("array<long>")))
+        if max(Counter(chain(*longer.values())).values()) > 1:
+            # Two splits have arrived at the same bits, and a trie holds a fingerprint only once.
+            dealt = checkpoint(dealt.distinct())
         dealt = dealt.withColumn("prefix", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = dealt.groupBy(*TRIE).count()
         too_large = sizes.where(F.col("count") > settings.max_trie_size).select(*TRIE)
@@ -90,7 +94,7 @@ def bounded_tries(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
         if not crowded_count:
             return reduce(DataFrame.unionByName, fitting, dealt)
         fitting.append(dealt.join(crowded, TRIE, "left_anti"))
-        pending = checkpoint(dealt.join(crowded, TRIE, "left_semi"))
+        pending = checkpoint(dealt.join(crowded, TRIE, "left_semi").drop("prefix"))
         masks = {row.mask for row in crowded.select("mask").distinct().collect()}
 
 
@@ -102,6 +106,8 @@ def _join_tries(max_distance: int, batches: blocks.Batches) -> blocks.Batches:
         return np.concatenate([[0], changes, [rows.shape[1]]])
 
     def links(rows: np.ndarray) -> pa.RecordBatch:
+        # Splits of different depths can end in the same trie, which then has entries twice.
+        rows = np.hstack([rows[:, :1], rows[:, 1:][:, (rows[:, 1:] != rows[:, :-1]).any(axis=0)]])
         values = np.ascontiguousarray(rows[2])
         leaders = values[linked_groups(values.view(np.uint64), trie_bounds(rows), max_distance)]
         follows = leaders != values
@@ -115,7 +121,7 @@ def _join_tries(max_distance: int, batches: blocks.Batches) -> blocks.Batches:
     yield links(unfinished)
 
 
-def _with_roots(rows: DataFrame, settings: SimHash) -> DataFrame:
+def with_roots(rows: DataFrame, settings: SimHash) -> DataFrame:
     """Add `root`, which is equal for rows whose fingerprints a chain of links connects."""
     tries = bounded_tries(checkpoint(rows.select("fingerprint").distinct()), settings)
     unsigned_order = F.col("fingerprint") < 0, F.col("fingerprint")
@@ -142,7 +148,7 @@ def near_duplicate_groups(
     are ignored, and an empty table gives no rows.
     """
     fingerprint = _fingerprints(docs, settings, text_col)
-    rows = _with_roots(checkpoint(docs.select(F.col(id_col).alias("id"), fingerprint)), settings)
+    rows = with_roots(checkpoint(docs.select(F.col(id_col).alias("id"), fingerprint)), settings)
     groups = rows.groupBy("root").agg(F.min("id").alias("lowest"), F.count("*").alias("size"))
     shared = lookup_table(groups.where("size > 1").drop("size"))
     return rows.join(shared, "root", "left").select(
@@ -164,7 +170,7 @@ def drop_near_duplicates(
         F.xxhash64(F.col(text_col).cast("string")).alias("text_hash"),
     )
     named = docs.select(identity.alias("identity"), _fingerprints(docs, settings, text_col))
-    rows = _with_roots(checkpoint(named.groupBy(*named.columns).count()), settings)
+    rows = with_roots(checkpoint(named.groupBy(*named.columns).count()), settings)
     lowest = F.min(F.struct("identity", "count")).alias("lowest")
     chosen = checkpoint(rows.groupBy("root").agg(lowest).select("lowest.*"))
     single = lookup_table(chosen.where("count = 1").select("identity"))

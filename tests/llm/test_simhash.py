@@ -68,6 +68,15 @@ def test_crowded_tries_are_split_without_parting_a_close_pair(spark, either_join
     assert len({row.mask for row in grouped}) > 4 and together[close(values)].all()
 
 
+def test_splits_that_arrive_at_the_same_bits_lose_no_link(spark):
+    values = np.unique(clustered_fingerprints(120, 3) >> 40 << 40)
+    rows = table(spark, [(value,) for value in values.view(np.int64).tolist()], "fingerprint long")
+    found = simhash.with_roots(rows.select("fingerprint"), simhash.SimHash(max_trie_size=30))
+    roots = np.array([root for _, root in sorted(found.collect(), key=lambda r: r[0] % 2**64)])
+    reachable = np.linalg.matrix_power(close(values), len(values))
+    assert np.array_equal(roots[:, None] == roots, reachable)
+
+
 def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = random.Random(1).sample(range(-60, 60), 120)
     links = [*zip(chain, chain[1:]), *((5000, n) for n in range(1000, 3000)), (70, 70), (80, None)]
