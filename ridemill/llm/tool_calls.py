@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from ridemill.llm import blocks, json_values
 from ridemill.llm.json_values import Schema
-from ridemill.operators.lineage import checkpoint
+from ridemill.operators.lineage import checkpoint, lookup_table, working_table
 
 CALLS = "array<struct<id string, name string, arguments string>>"
 FORMATTED = (
@@ -95,6 +95,8 @@ def _format_batches(
 
 
 def _formatted(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
+    """Every message as `format_message` gives it. Only equal messages share a `source`."""
+
     def optional(name: str, kind: str) -> Column:
         return (F.col(name) if name in messages.columns else F.lit(None)).cast(kind)
 
@@ -110,7 +112,9 @@ def _formatted(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     schema = rows.drop("text", "tool_calls").schema.add("formatted", result_type).toNullable()
     compute = partial(_format_batches, dict(tools), to_arrow_type(result_type))
     formatted = blocks.map_batches(rows, compute, schema)
-    return checkpoint(formatted.select("conv_id", "turn", "role", "call_id", "formatted.*"))
+    source = F.struct("conv_id", "turn", F.xxhash64("formatted.message").alias("digest"))
+    columns = "conv_id", "turn", "role", "call_id", "formatted.*", source.alias("source")
+    return working_table(formatted.select(*columns))
 
 
 def _link(call_id: str) -> Column:
@@ -143,7 +147,7 @@ def _call_problems(calls: DataFrame, ledger: DataFrame) -> DataFrame:
         .select("source", F.lit("unresolved_dependency"))
     )
     problems = of_calls.union(unresolved).groupBy("source")
-    return checkpoint(problems.agg(F.collect_set("problem").alias("link_problems")))
+    return lookup_table(problems.agg(F.collect_set("problem").alias("link_problems")))
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
@@ -170,9 +174,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     """
     for schema in tools.values():
         json_values.require_supported(schema)
-    source = F.struct("conv_id", "turn", F.xxhash64("message").alias("digest"))
-    rows = _formatted(messages, tools).withColumn("source", source)
-    is_result = F.col("role").eqNullSafe("tool")
+    rows, is_result = _formatted(messages, tools), F.col("role").eqNullSafe("tool")
 
     calls = rows.select("source", "conv_id", "turn", F.posexplode("calls").alias("place", "call"))
     step = (F.col("place") + 1).alias("step")
@@ -186,7 +188,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
         duplicate_result=F.col("n_results") > 1,
     )
     has_calls = F.size("calls") > 0
-    call_problems = _call_problems(calls, ledger).hint("shuffle_hash")
+    call_problems = _call_problems(calls, ledger)
     linked = (
         results.join(ledger, "link", "left")
         .withColumn("link_problems", result_problems)
