@@ -172,12 +172,15 @@ def drop_near_duplicates(
     named = docs.select(identity.alias("identity"), _fingerprints(docs, settings, text_col))
     rows = with_roots(checkpoint(named.groupBy(*named.columns).count()), settings)
     lowest = F.min(F.struct("identity", "count")).alias("lowest")
-    chosen = checkpoint(rows.groupBy("root").agg(lowest).select("lowest.*"))
-    single = lookup_table(chosen.where("count = 1").select("identity"))
-    repeated, repeated_count = counted_lookup_table(chosen.where("count > 1").select("identity"))
+    groups = rows.groupBy("root").agg(lowest, F.sum("count").alias("size"))
+    chosen = lookup_table(groups.where("size > 1").drop("size"))
+    # A chosen row with exact repeats leaves with them at first, and one of them is added again.
+    leaving = rows.join(chosen, "root").where("identity != lowest.identity OR count > 1")
+    with_repeats = chosen.where("lowest.count > 1").select("lowest.identity")
+    repeated, repeated_count = counted_lookup_table(with_repeats)
 
     packed = docs.select(identity.alias("identity"), F.struct("*").alias("row"))
-    kept = packed.join(single, "identity", "left_semi")
+    kept = packed.join(lookup_table(leaving.select("identity")), "identity", "left_anti")
     if repeated_count:
         copies = packed.join(repeated, "identity", "left_semi")
         kept = kept.union(copies.dropDuplicates(["identity"]))
