@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ridemill.errors import SourceError
 from ridemill.llm import blocks, ragged
-from ridemill.llm.pretokens import FILLER, NO_MERGE, SPLIT_PATTERN, PairRanks, Pieces
+from ridemill.llm.pretokens import FILLER, NO_MERGE, SPLIT_PATTERN, PairRanks, Pieces, splitter_for
 from ridemill.sources.shipping import ship_package
 
 # The longest piece, in bytes, of each matrix. A row costs the square of its length, so the rare
@@ -127,7 +127,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. A piece that is itself a token is never merged."""
-        pieces = Pieces.of(map(self.pattern.findall, texts.to_pylist()))
+        pieces = Pieces.of(map(splitter_for(texts, self.pattern), texts.to_pylist()))
         ids = self._encode_pieces(pieces.distinct).take(pieces.sequence)
         return pa.ListArray.from_arrays(ids.offsets.take(pieces.bounds), ids.values)
 

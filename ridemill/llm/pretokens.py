@@ -1,20 +1,49 @@
 """What byte-level BPE tokenizers share: cutting texts into pieces, and looking up symbol pairs."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 
 from ridemill.llm.ragged import SPREAD
 
 # The split pattern of GPT-2-style vocabularies. No token reaches across two of its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points that became letters or digits after Unicode 16.0. The `regex` module knows them,
+# but tiktoken and tokenizers, which define the vocabularies, still take them as unassigned.
+RECENT_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+RECENT_CHARACTER = regex.compile(
+    "[" + regex.sub(r"\s*(\w+)", lambda code: chr(int(code[1], 16)), RECENT_CODE_POINTS) + "]"
+)
+NEVER_ASSIGNED = "\uffff"
+
 # A symbol that is part of no pair, and the rank of a pair that does not merge.
 FILLER = NO_MERGE = np.iinfo(np.int32).max
 
 
+def _split_as_unassigned(pattern: regex.Pattern, text: str) -> list[str]:
+    masked = RECENT_CHARACTER.sub(NEVER_ASSIGNED, text)
+    return [text[piece.start() : piece.end()] for piece in pattern.finditer(masked)]
+
+
+def splitter_for(texts: pa.Array, pattern: regex.Pattern) -> Callable[[str], list[str]]:
+    """A function that cuts these texts, or parts of them, as `pattern` does under Unicode 16.0."""
+    if pc.any(pc.match_substring_regex(texts, RECENT_CHARACTER.pattern)).as_py():
+        return partial(_split_as_unassigned, pattern)
+    return pattern.findall
+
+
 @dataclass(frozen=True)
 class Pieces:
     """The pre-tokens of some texts. Text `i` is `distinct[sequence[bounds[i]:bounds[i + 1]]]`.

@@ -6,7 +6,7 @@ many symbols survive. No token ids are ever assembled per text, and nothing is s
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ridemill.errors import SourceError
 from ridemill.llm import blocks, ragged
-from ridemill.llm.pretokens import FILLER, NO_MERGE, SPLIT_PATTERN, PairRanks, Pieces
+from ridemill.llm.pretokens import FILLER, NO_MERGE, SPLIT_PATTERN, PairRanks, Pieces, splitter_for
 
 CONTEXT_LENGTH = 1024
 
@@ -85,12 +85,14 @@ class TokenCounter:
         merges = [m.split(" ") if isinstance(m, str) else m for m in file["model"]["merges"]]
         return cls(merges, [token["content"] for token in file["added_tokens"]])
 
-    def _split(self, text: str) -> list[str]:
-        parts = self.added_pattern.split(text) if self.added_pattern else [text]
-        pieces = parts[1::2]
-        for ordinary in parts[::2]:
-            pieces += self.pattern.findall(ordinary)
-        return pieces
+    def _split(self, texts: pa.Array) -> Iterator[list[str]]:
+        split = splitter_for(texts, self.pattern)
+        for text in texts.to_pylist():
+            parts = self.added_pattern.split(text) if self.added_pattern else [text]
+            pieces = parts[1::2]
+            for ordinary in parts[::2]:
+                pieces += split(ordinary)
+            yield pieces
 
     def surviving_symbols(self, pieces: pa.Array) -> np.ndarray:
         """How many symbols each piece has once nothing in it merges any more."""
@@ -121,7 +123,7 @@ class TokenCounter:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
-        pieces = Pieces.of(map(self._split, texts.to_pylist()))
+        pieces = Pieces.of(self._split(texts))
         is_added = pc.is_in(pieces.distinct, self.added_tokens).to_numpy(zero_copy_only=False)
         tokens = np.where(is_added, 1, self.surviving_symbols(pieces.distinct))
         return ragged.sums(tokens[pieces.sequence], pieces.bounds)

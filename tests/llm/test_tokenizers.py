@@ -2,10 +2,12 @@
 
 import hashlib
 import json
+import sys
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,8 +19,7 @@ from ridemill.llm.pretokens import NO_MERGE, SPLIT_PATTERN, PairRanks
 from ridemill.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.texts import bag, documents, odd_documents, table
 
-ASSIGNED = st.characters(exclude_categories=["Cs", "Cn"])
-TEXTS = st.lists(st.text(ASSIGNED) | st.text("ab 's\n.0é", max_size=200), max_size=5)
+TEXTS = st.lists(st.text() | st.text("ab 's\n.0é", max_size=200), max_size=5)
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +62,16 @@ def test_any_text_gets_the_libraries_tokens(vocabulary, counter, library_ids, li
     assert counter.count(block).tolist() == list(map(library_count, texts))
 
 
+def test_every_letter_and_digit_splits_as_in_the_libraries(
+    vocabulary, counter, library_ids, library_count
+):
+    # A contraction is a piece of its own after a letter or digit, but not after anything else.
+    every = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = ["'s ".join(every[start : start + 500]) + "'s" for start in range(0, len(every), 500)]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
+    assert counter.count(pa.array(texts)).tolist() == list(map(library_count, texts))
+
+
 @settings(deadline=None, database=None, max_examples=40)
 @given(
     st.lists(st.text("ab", min_size=2, max_size=5), unique=True),
