@@ -2,23 +2,25 @@
 
 Alone, a short article loses to a long advert beside it. But a host's pages share templates. So
 every page votes for the path of its best container, Spark counts the votes per host, and a second
-pass extracts each page at its host's winning paths. The HTML is shuffled only if the winners of
-all hosts are too many to broadcast.
+pass extracts each page at its host's winning paths. The HTML is shuffled only if the paths that
+it has to meet are too many to broadcast.
 """
 
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridemill.llm import blocks
 from ridemill.llm.containers import Page
 from ridemill.llm.urls import host_of
-from ridemill.operators.lineage import lookup_table
+from ridemill.operators.lineage import checkpoint, counted_lookup_table, lookup_table
 
 MIN_VOTES = 2
-PATHS_PER_HOST = 8
+
+# Bounds the list that travels with each page, and never changes a result.
+MAX_CARRIED_PATHS = 32
 
 
 def _cast_votes(batches: blocks.Batches) -> blocks.Batches:
@@ -33,27 +35,59 @@ def _cast_votes(batches: blocks.Batches) -> blocks.Batches:
             yield pa.record_batch(list(columns), ["host", "path", "pages", "votes"])
 
 
-def winning_paths(
-    pages: DataFrame, min_votes: int = MIN_VOTES, paths_per_host: int = PATHS_PER_HOST
-) -> DataFrame:
-    """For each `host`, the `paths` that are best on most of the pages that have them, surest first.
+def winning_paths(pages: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
+    """Each `host` and `path` that is best on most pages that have it, with its `share` of them.
 
     A host has one such path per template. Votes are summed in each task before the shuffle, so a
     host with a third of all pages costs no more than another. Pages without a host do not vote.
+    The share counts one imaginary page against the path, so that more votes make it surer.
     """
     voters = pages.select(host_of(), blocks.whole_text("html").alias("html")).where("host != ''")
     ballots = "host string, path string, pages long, votes long"
-    surest_first = F.desc(F.col("votes") / (F.col("pages") + 1)), "path"
     return (
         blocks.map_batches(voters, _cast_votes, ballots)
         .groupBy("host", "path")
         .agg(F.sum("pages").alias("pages"), F.sum("votes").alias("votes"))
         .where((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("pages")))
-        .withColumn("place", F.row_number().over(Window.partitionBy("host").orderBy(*surest_first)))
-        .where(F.col("place") <= paths_per_host)
-        .groupBy("host")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "path")))["path"].alias("paths"))
+        .select("host", "path", (F.col("votes") / (F.col("pages") + 1)).alias("share"))
+    )
+
+
+def _own_paths(batches: blocks.Batches) -> blocks.Batches:
+    for block in blocks.in_blocks(batches, "html"):
+        paths = [list(dict(Page(source).containers)) for source in block["html"].to_pylist()]
+        listed = pa.array(paths, pa.list_(pa.string()))
+        yield block.select(["host", "digest"]).append_column("paths", listed)
+
+
+def _with_winners(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    """Add to rows of `host` and `html` the winning `paths` to look for, surest first.
+
+    Most hosts have few, which all their pages carry. The pages of a host with more than
+    `MAX_CARRIED_PATHS` instead join their own paths with the winners and carry the surest match.
+    """
+    ranked = F.struct((-F.col("share")).alias("place"), "path").alias("ranked")
+    winners = checkpoint(winners.select("host", "path", ranked))
+    sizes = winners.groupBy("host").count()
+    too_many = sizes.where(F.col("count") > MAX_CARRIED_PATHS).select("host")
+    varied, varied_count = counted_lookup_table(too_many)
+
+    few = winners.join(varied, "host", "left_anti").groupBy("host")
+    lists = lookup_table(few.agg(F.sort_array(F.collect_list("ranked"))["path"].alias("paths")))
+    if not varied_count:
+        return rows.join(lists, "host", "left")
+
+    others = rows.join(varied, "host", "left_semi").withColumn("digest", F.sha2("html", 256))
+    columns = "host string, digest string, paths array<string>"
+    surest = (
+        blocks.map_batches(others.select("host", "digest", "html"), _own_paths, columns)
+        .select("host", "digest", F.explode("paths").alias("path"))
+        .join(lookup_table(winners.join(varied, "host", "left_semi")), ["host", "path"])
+        .groupBy("host", "digest")
+        .agg(F.array(F.min("ranked")["path"]).alias("paths"))
     )
+    matched = others.join(lookup_table(surest), ["host", "digest"], "left").drop("digest")
+    return rows.join(varied, "host", "left_anti").join(lists, "host", "left").unionByName(matched)
 
 
 def _extract(batches: blocks.Batches) -> blocks.Batches:
@@ -86,7 +120,7 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     winners = winning_paths(pages) if winners is None else winners
     source = blocks.whole_text("html").alias("html")
     rows = pages.select("page_id", F.col("url").cast("string"), host_of(), source)
-    rows = rows.join(lookup_table(winners.select("host", "paths")), "host", "left").drop("host")
+    rows = _with_winners(rows, winners).drop("host")
     id_type = rows.schema["page_id"].dataType.simpleString()
     columns = f"page_id {id_type}, url string, text string, path string, by_consensus boolean"
     return blocks.map_batches(rows, _extract, columns)

@@ -93,6 +93,25 @@ def test_the_host_outvotes_a_short_article_and_odd_rows_stay(spark, either_join)
     assert bag(found.select("page_id", "url", "text")) == bag((*r[:2], text) for r, text in cases)
 
 
+def test_a_host_keeps_its_consensus_for_any_number_of_templates(spark, either_join):
+    def page(template: str, story: str) -> str:
+        return f'<div class="{template}"><p>{story}</div><div class="z"><p>{prose(0, 30)}</div>'
+
+    stories = [prose(1, 200), prose(2, 200), "Short."]
+    cases = [
+        (f"http://{host}/", page("k" * length, story), story)
+        for host, templates in (("many.org", 50), ("few.org", 2))
+        for length in range(1, templates + 1)
+        for story in stories
+    ]
+    # A page with two winning paths takes the surer one, and a page with none its own best.
+    cases += [("http://many.org/", page(name, FILLER), FILLER) for name in ["k"] * 5 + ["kk"]]
+    cases += [("http://many.org/", page("k", "Sure.") + page("kk", "Less so."), "Sure.")]
+    cases += [("http://many.org/", LAYOUTS[0], TEXT), ("http://many.org/", None, "")]
+    found = extract_main_text(pages(spark, [(None, url, source) for url, source, _ in cases]))
+    assert bag(found.select("url", "text")) == bag((url, text) for url, _, text in cases)
+
+
 def test_no_pages(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
 
