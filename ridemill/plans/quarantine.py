@@ -6,10 +6,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import MapType, StringType, StructField
 
 from ridemill.functions.rules import cleaning_rules, first_broken, storage_constraints
-from ridemill.operators.cleaning import as_delivery, parse_delivery
+from ridemill.operators.cleaning import as_delivery, parse_delivery, select_trip_columns
 from ridemill.plans.load import LoadReport, load_batch
 from ridemill.schemas import DELIVERY_SCHEMA, ZONE_RENAMES, schema_of
 from ridemill.session import run_together
@@ -23,11 +23,16 @@ QUARANTINE_SCHEMA = schema_of(
         StructField(ZONE_RENAMES.get(field.name, field.name), field.dataType)
         for field in DELIVERY_SCHEMA
     ),
+    delivered=MapType(StringType(), StringType()),
 )
 
 
 def quarantine_table(warehouse: Warehouse) -> ReplaceableTable:
-    """The rejected rows of a fact table's deliveries, with their values as delivered."""
+    """The rejected rows of a fact table's deliveries, with their parsed, unrounded values.
+
+    `delivered` maps each trip column to its text before parsing, which makes null of a value such
+    as `3,75` and cannot hold a zone beyond 64 bits.
+    """
     name = f"{warehouse.fact.name}_quarantine"
     return ReplaceableTable(warehouse.namespace, name, QUARANTINE_SCHEMA, "source")
 
@@ -37,6 +42,13 @@ def rejection_reason() -> Column:
     return first_broken(cleaning_rules() | storage_constraints())
 
 
+def _parsed_beside_text(delivery: DataFrame) -> DataFrame:
+    texts = F.array(*(F.col(name).cast("string") for name in DELIVERY_SCHEMA.names))
+    delivered = F.map_from_arrays(F.lit(DELIVERY_SCHEMA.names), texts)
+    rows = select_trip_columns(delivery).withColumn("delivered", delivered)
+    return parse_delivery(rows, "delivered")
+
+
 def load_with_quarantine(warehouse: Warehouse, deliveries: Mapping[str, DataFrame]) -> LoadReport:
     """Quarantine the rejected rows of named deliveries and load all others as one batch.
 
@@ -45,7 +57,7 @@ def load_with_quarantine(warehouse: Warehouse, deliveries: Mapping[str, DataFram
     """
     warehouse.require_tables()
     parsed = (
-        parse_delivery(rows).withColumn("source", F.lit(plain_identifier(name)))
+        _parsed_beside_text(rows).withColumn("source", F.lit(plain_identifier(name)))
         for name, rows in deliveries.items()
     )
     checked = reduce(DataFrame.unionByName, parsed).withColumn("reason", rejection_reason())

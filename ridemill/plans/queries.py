@@ -234,7 +234,8 @@ def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = dataset.deliveries(spark, data_dir, FIRST_DELIVERY, FAULTY_DELIVERY)
     quarantine.load_with_quarantine(warehouse, deliveries)
     zones_as_delivered = {name: F.col(name).cast("int") for name in ROUTE}
-    return quarantine.quarantine_table(warehouse).read().withColumns(zones_as_delivered)
+    rejected = quarantine.quarantine_table(warehouse).read().drop("delivered")
+    return rejected.withColumns(zones_as_delivered)
 
 
 def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:

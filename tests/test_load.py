@@ -265,6 +265,17 @@ def test_a_faulty_batch_leaves_only_the_earlier_ones_stored(spark, warehouse, tm
     assert_staging_is_empty(warehouse)
 
 
+def test_quarantine_keeps_the_text_of_values_that_parsing_loses(spark, warehouse):
+    # Deliberately corrupted values, made up for the test.
+    rows = [text_trip(), text_trip(PULocationID="9" * 30), text_trip(trip_miles="3,75")]
+    load_with_quarantine(warehouse, {"a": frame(spark, rows, TEXT_SCHEMA)})
+    columns = "reason", "delivered.PULocationID", "delivered.trip_miles"
+    assert sorted(values(quarantine_table(warehouse).read(), *columns)) == [
+        ("missing_field", "10", "3,75"),
+        ("zone_range", "9" * 30, "5.0"),
+    ]
+
+
 def test_quarantine_accounts_for_every_row_and_can_be_repeated(spark, warehouse):
     wide_zone = frame(spark, [raw_trip()]).withColumn("DOLocationID", F.lit(2**40))
     deliveries = {"a": frame(spark, [*raw_trips(3), *[raw_trip(minutes=0)] * 2]), "b": wide_zone}
