@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridemill.operators.lineage import checkpoint, lookup_table
+
 Order = Sequence[Column | str]
 
+MAX_ROWS_IN_ONE_TASK = 1_000_000
+
 
 def busiest_first(*ties: str) -> Order:
     """Most `trips` first, with ties going to the lower value of the given columns."""
@@ -27,6 +31,28 @@ def ranked(rows: DataFrame, order: Order) -> DataFrame:
     return rows.select(rank.alias("rank"), "*").orderBy(*order)
 
 
+def with_sum_before(
+    rows: DataFrame, row_count: int, key: str, amount: Column, name: str
+) -> DataFrame:
+    """Add as `name` the sum of `amount` over all rows with a lower `key`, which must be unique.
+
+    More than `MAX_ROWS_IN_ONE_TASK` rows are sorted into ranges. Each range is summed by itself
+    and starts from the total of those before it, so one task sees only a row per range.
+    """
+
+    def before(value: Column, order: str, *groups: str) -> Column:
+        return F.sum(value).over(Window.partitionBy(*groups).orderBy(order)) - value
+
+    if row_count <= MAX_ROWS_IN_ONE_TASK:
+        return rows.withColumn(name, before(amount, key))
+    # Stored, because a sort samples its bounds and would choose others the next time.
+    ranges = checkpoint(rows.orderBy(key).withColumn("range", F.spark_partition_id()))
+    totals = ranges.groupBy("range").agg(F.sum(amount).alias("total"))
+    starts = lookup_table(totals.select("range", before(F.col("total"), "range").alias(name)))
+    summed = F.col(name) + before(amount, key, "range")
+    return ranges.join(starts, "range").select(*rows.columns, summed.alias(name))
+
+
 def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
     """The first `count` rows, ranked. Each partition passes on only its own first `count`."""
     return ranked(rows.orderBy(*order).limit(count), order)

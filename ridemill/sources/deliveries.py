@@ -11,13 +11,14 @@ import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyarrow import parquet
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from ridemill.errors import SettingsError, SourceError
 from ridemill.functions.parsing import parse_measure, parse_time, parse_zone
 from ridemill.operators.lineage import checkpoint_and_measure, sized_for_join, variable_bytes
+from ridemill.operators.ranking import with_sum_before
 from ridemill.schemas import AMOUNTS, TIMES, ZONE_RENAMES
 from ridemill.sources.files import literal_pattern
 from ridemill.sources.shipping import ship_package
@@ -180,8 +181,7 @@ def number_rows(delivery: DataFrame) -> NumberedRows:
     """
     origin = {"file": F.col("_metadata.file_path"), "position": F.col("_metadata.row_index")}
     rows = delivery.withColumns(origin)
-    before = F.sum("count").over(Window.orderBy("file")) - F.col("count")
-    files = rows.groupBy("file").count().withColumn("rows_before", before)
+    files = rows.groupBy("file").count()
     files, (total, digest, *size) = checkpoint_and_measure(
         files,
         F.sum("count"),
@@ -189,6 +189,7 @@ def number_rows(delivery: DataFrame) -> NumberedRows:
         F.count("*"),
         variable_bytes(files),
     )
+    files = with_sum_before(files, size[0], "file", F.col("count"), "rows_before")
     placed = rows.drop("rows_before").join(sized_for_join(files.drop("count"), *size), "file")
     numbered = placed.withColumn("position", F.col("position") + F.col("rows_before"))
     return NumberedRows(numbered, total or 0, digest)

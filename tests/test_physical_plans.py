@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from ridemill.analytics.estimates import sample_per_license
 from ridemill.graph.travel_times import PAIR, extend_improved_chains
 from ridemill.named_queries import all_queries
-from ridemill.operators import lineage
+from ridemill.operators import lineage, ranking
 from ridemill.operators.cleaning import to_stored_types, valid_trips
 from ridemill.operators.filters import TripFilter
 from ridemill.operators.layout import size_and_days
@@ -18,6 +19,7 @@ from ridemill.plans.current_rides import staged_versions
 from ridemill.plans.load import counterparts_in
 from ridemill.quality.deliveries import trips_of_both
 from ridemill.reports.metrics import avg_tips_by_hour
+from ridemill.reports.monitor import filter_options
 from ridemill.sources import dataset
 from tests.faults import counting_reads
 from tests.rows import fact_frame, fact_trip, frame, raw_trips, staged_frame, staged_trip
@@ -144,6 +146,27 @@ def test_only_minutes_that_can_hold_a_peak_are_shuffled_by_instant(spark, data_d
     assert "LeftSemi" in plan.partition("FileScan")[0].rpartition("Exchange hash")[2]
 
 
+def test_many_licences_are_numbered_by_many_tasks(spark, plan_of, set_conf, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_ROWS_IN_ONE_TASK", 10)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    names = sorted(["", "é", "Z", " a", *map(str, range(200))])
+    first, last = date(2025, 1, 1), date(2026, 1, 5)
+    trips = [fact_trip(hvfhs_license_num=name) for name in reversed(names)]
+    trips.append(fact_trip(hvfhs_license_num="Z", pickup_date=first))
+    options = filter_options(fact_frame(spark, trips))
+    assert "SinglePartition" not in plan_of(options)
+    assert options.collect() == [(name, n, first, last) for n, name in enumerate(names, 1)]
+
+
+@pytest.mark.parametrize("limit", [10, 1000])
+def test_sums_of_earlier_rows_are_the_same_over_ranges(spark, set_conf, monkeypatch, limit):
+    monkeypatch.setattr(ranking, "MAX_ROWS_IN_ONE_TASK", limit)
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    summed = ranking.with_sum_before(spark.range(499, -1, -1), 500, "id", F.col("id") % 7, "sum")
+    expected = accumulate((n % 7 for n in range(499)), initial=0)
+    assert sorted(summed.collect()) == list(enumerate(expected))
+
+
 def test_chains_fan_out_over_many_tasks(spark, plan_of):
     chains = spark.range(9).select("id", "id", "id", F.lit(True)).toDF(*PAIR, "cost", "improved")
     plan = plan_of(extend_improved_chains(chains, 60_000, chains, 10_000))
