@@ -9,7 +9,7 @@ stored; such key collisions are counted. Only the ids of batches to clear ever l
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemill.errors import ConstraintError
@@ -30,6 +30,10 @@ log = logging.getLogger(__name__)
 BATCH = "load_batch_id"
 
 
+def _invalid_rows() -> Column:
+    return F.count_if(lacks_required_value()).alias("invalid_rows")
+
+
 def describe_batches(staged: DataFrame) -> DataFrame:
     """Per batch: when it was staged, its rows, its invalid rows and whether it is sound."""
     return (
@@ -37,7 +41,7 @@ def describe_batches(staged: DataFrame) -> DataFrame:
         .agg(
             F.min("loaded_at").alias("loaded_at"),
             F.count("*").alias("staged_rows"),
-            F.count_if(lacks_required_value()).alias("invalid_rows"),
+            _invalid_rows(),
         )
         .withColumn("mergeable", F.col("invalid_rows") == 0)
     )
@@ -77,9 +81,11 @@ def oldest_sound_batch(staged: DataFrame) -> str | None:
     return oldest[BATCH] if oldest else None
 
 
-def _displaced_trips(merged: DataFrame, fact: DataFrame) -> DataFrame:
+def _displaced_trips(
+    merged: DataFrame, fact: DataFrame, row_count: int, days: list[int]
+) -> DataFrame:
     """The trips of merged batches that the table lacks, because another trip has their key."""
-    known = stored_counterparts(merged, fact, *merged.agg(*size_and_days()).first())
+    known = stored_counterparts(merged, fact, row_count, days)
     return unseen_trips(merged.select(BATCH, *TRIP_IDENTITY).distinct(), known)
 
 
@@ -92,18 +98,18 @@ def merge_leftover_batch(
     """
     with warehouse.fact.lock():
         staged = warehouse.staging.read(batch_id)
-        batch = describe_batches(staged).first()
-        if batch is None:
+        size, days, invalid = staged.agg(*size_and_days(), _invalid_rows()).first()
+        if not size:
             return 0
-        if not batch.mergeable:
-            raise ConstraintError(batch_id, batch.staged_rows, {"not_null": batch.invalid_rows})
+        if invalid:
+            raise ConstraintError(batch_id, size, {"not_null": invalid})
         warehouse.fact.recover_partitions()
         new_rows = rows_with_new_keys(staged, warehouse.fact.read())
         inserted = warehouse.fact.insert(new_rows, load_time)
-        if displaced := _displaced_trips(staged, warehouse.fact.read()).count():
+        if displaced := _displaced_trips(staged, warehouse.fact.read(), size, days).count():
             log.warning("Batch %s lost %d trips to key collisions", batch_id, displaced)
         warehouse.staging.remove([batch_id])
-    log.info("Merged batch %s: inserted %d of %d rows", batch_id, inserted, batch.staged_rows)
+    log.info("Merged batch %s: inserted %d of %d rows", batch_id, inserted, size)
     return inserted
 
 
@@ -127,7 +133,8 @@ def recover_batches(warehouse: Warehouse, load_time: datetime | None = None) ->
         def per_batch(rows: DataFrame, name: str) -> DataFrame:
             return rows.groupBy(BATCH).agg(F.count("*").alias(name))
 
-        displaced = _displaced_trips(staged, warehouse.fact.read())
+        size, days = staged.agg(*size_and_days()).first()
+        displaced = _displaced_trips(staged, warehouse.fact.read(), size, days)
         outcomes = checkpoint(
             batches.join(per_batch(new_rows, "rows_inserted"), BATCH, "left")
             .join(per_batch(displaced, "key_collisions"), BATCH, "left")
