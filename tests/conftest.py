@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from ridemill.operators import lineage
+from ridemill.operators import joins, lineage
 from ridemill.session import local_session
 from ridemill.sources.scratch import scratch_namespace
 from ridemill.sources.warehouse import scratch_warehouse
@@ -78,7 +78,8 @@ def set_conf(spark):
 
 @pytest.fixture(params=["broadcast", "shuffle"])
 def either_join(request, monkeypatch, set_conf):
-    """Run a test twice: as usual, and as if nothing were small enough to broadcast."""
+    """Run a test twice: as usual, and as if nothing fitted a broadcast and few rows a task."""
     if request.param == "shuffle":
         monkeypatch.setattr(lineage, "MAX_BROADCAST_BYTES", -1)
+        monkeypatch.setattr(joins, "ROWS_PER_SLICE", 2)
         set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
