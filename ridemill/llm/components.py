@@ -8,7 +8,8 @@ number, and even a long chain takes only logarithmically many passes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridemill.operators.lineage import checkpoint_and_count, checkpoint_and_measure, lookup_table
+from ridemill.operators.joins import join_lookup
+from ridemill.operators.lineage import checkpoint_and_count, checkpoint_and_measure
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -17,9 +18,8 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's higher neighbours to its lowest one."""
-    # Stored first, so that adaptive execution can split the join on a star's centre.
-    onward = lookup_table(_lowest_neighbours(edges).toDF("low", "lowest"))
-    return edges.join(onward, "low", "left").select(
+    onward = _lowest_neighbours(edges).toDF("low", "lowest")
+    return join_lookup(edges, onward, ["low"], "left").select(
         "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")
     )
 
@@ -27,7 +27,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node's lower neighbours to the lowest of them."""
     moved = F.col("low") != F.col("lowest")
-    return edges.join(lookup_table(_lowest_neighbours(edges)), "high").select(
+    return join_lookup(edges, _lowest_neighbours(edges), ["high"]).select(
         F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
         F.col("lowest").alias("low"),
         moved.alias("moved"),

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ridemill.llm import blocks
 from ridemill.llm.containers import Page
 from ridemill.llm.urls import host_of
-from ridemill.operators.lineage import checkpoint, counted_lookup_table, lookup_table
+from ridemill.operators.joins import join_lookup
+from ridemill.operators.lineage import checkpoint, counted_lookup_table
 
 MIN_VOTES = 2
 
@@ -73,21 +74,22 @@ def _with_winners(rows: DataFrame, winners: DataFrame) -> DataFrame:
     varied, varied_count = counted_lookup_table(too_many)
 
     few = winners.join(varied, "host", "left_anti").groupBy("host")
-    lists = lookup_table(few.agg(F.sort_array(F.collect_list("ranked"))["path"].alias("paths")))
+    lists = few.agg(F.sort_array(F.collect_list("ranked"))["path"].alias("paths"))
     if not varied_count:
-        return rows.join(lists, "host", "left")
+        return join_lookup(rows, lists, ["host"], "left")
 
     others = rows.join(varied, "host", "left_semi").withColumn("digest", F.sha2("html", 256))
     columns = "host string, digest string, paths array<string>"
+    parsed = blocks.map_batches(others.select("host", "digest", "html"), _own_paths, columns)
+    own = checkpoint(parsed.distinct()).select("host", "digest", F.explode("paths").alias("path"))
     surest = (
-        blocks.map_batches(others.select("host", "digest", "html"), _own_paths, columns)
-        .select("host", "digest", F.explode("paths").alias("path"))
-        .join(lookup_table(winners.join(varied, "host", "left_semi")), ["host", "path"])
+        join_lookup(own, winners.join(varied, "host", "left_semi"), ["host", "path"])
         .groupBy("host", "digest")
         .agg(F.array(F.min("ranked")["path"]).alias("paths"))
     )
-    matched = others.join(lookup_table(surest), ["host", "digest"], "left").drop("digest")
-    return rows.join(varied, "host", "left_anti").join(lists, "host", "left").unionByName(matched)
+    matched = join_lookup(others, surest, ["host", "digest"], "left").drop("digest")
+    carrying = join_lookup(rows.join(varied, "host", "left_anti"), lists, ["host"], "left")
+    return carrying.unionByName(matched)
 
 
 def _extract(batches: blocks.Batches) -> blocks.Batches:

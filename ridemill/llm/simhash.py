@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ridemill.llm import blocks
 from ridemill.llm.components import connected_components
 from ridemill.llm.trie_join import linked_groups
+from ridemill.operators.joins import join_lookup
 from ridemill.operators.lineage import checkpoint, counted_lookup_table, lookup_table
 
 HASH_SEED = 42
@@ -131,8 +132,8 @@ def with_roots(rows: DataFrame, settings: SimHash) -> DataFrame:
         partial(_join_tries, settings.max_distance),
         "member long, leader long",
     )
-    roots = lookup_table(connected_components(links).toDF("fingerprint", "root"))
-    rooted = rows.join(roots, "fingerprint", "left")
+    roots = connected_components(links).toDF("fingerprint", "root")
+    rooted = join_lookup(rows, roots, ["fingerprint"], "left")
     return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
@@ -150,8 +151,7 @@ def near_duplicate_groups(
     fingerprint = _fingerprints(docs, settings, text_col)
     rows = with_roots(checkpoint(docs.select(F.col(id_col).alias("id"), fingerprint)), settings)
     groups = rows.groupBy("root").agg(F.min("id").alias("lowest"), F.count("*").alias("size"))
-    shared = lookup_table(groups.where("size > 1").drop("size"))
-    return rows.join(shared, "root", "left").select(
+    return join_lookup(rows, groups.where("size > 1").drop("size"), ["root"], "left").select(
         F.col("id").alias(id_col), "fingerprint", F.coalesce("lowest", "id").alias("component_id")
     )
 
@@ -173,9 +173,9 @@ def drop_near_duplicates(
     rows = with_roots(checkpoint(named.groupBy(*named.columns).count()), settings)
     lowest = F.min(F.struct("identity", "count")).alias("lowest")
     groups = rows.groupBy("root").agg(lowest, F.sum("count").alias("size"))
-    chosen = lookup_table(groups.where("size > 1").drop("size"))
+    chosen = checkpoint(groups.where("size > 1").drop("size"))
     # A chosen row with exact repeats leaves with them at first, and one of them is added again.
-    leaving = rows.join(chosen, "root").where("identity != lowest.identity OR count > 1")
+    leaving = join_lookup(rows, chosen, ["root"]).where("identity != lowest.identity OR count > 1")
     with_repeats = chosen.where("lowest.count > 1").select("lowest.identity")
     repeated, repeated_count = counted_lookup_table(with_repeats)
 

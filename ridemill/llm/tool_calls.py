@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from ridemill.llm import blocks, json_values
 from ridemill.llm.json_values import Schema
+from ridemill.operators.joins import salted_join
 from ridemill.operators.lineage import checkpoint, lookup_table, working_table
 
 CALLS = "array<struct<id string, name string, arguments string>>"
@@ -132,22 +133,27 @@ def _ledger(calls: DataFrame, results: DataFrame) -> DataFrame:
     called = calls.groupBy("link").agg(first_call, F.count("*").alias("n_calls"))
     answered = results.groupBy("link").agg(F.count("*").alias("n_results"))
     ledger = called.join(answered.hint("shuffle_hash"), "link", "left")
-    return checkpoint(ledger.where("link.id IS NOT NULL")).hint("shuffle_hash")
+    return checkpoint(ledger.where("link.id IS NOT NULL"))
+
+
+def _with_ledger(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    """A hash join that several tasks share where a log reuses one identifier, or omits it."""
+    return salted_join(rows, ledger, ["link"], "left", "shuffle_hash")
 
 
 def _call_problems(calls: DataFrame, ledger: DataFrame) -> DataFrame:
     """For each `source` message whose calls do not link up, the kinds of `link_problems`."""
     own = _flags(missing_result=F.isnull("n_results"), duplicate_call_id=F.col("n_calls") > 1)
-    of_calls = calls.join(ledger, "link", "left").select("source", F.explode(own).alias("problem"))
+    of_calls = _with_ledger(calls.select("source", "link"), ledger)
     needs = calls.select("source", "conv_id", "turn", F.explode("needs").alias("needed"))
     unresolved = (
-        needs.select("source", "turn", _link("needed"))
-        .join(ledger, "link", "left")
+        _with_ledger(needs.select("source", "turn", _link("needed")), ledger)
         .where(F.isnull("first_call") | (F.col("first_call.turn") > F.col("turn")))
         .select("source", F.lit("unresolved_dependency"))
     )
-    problems = of_calls.union(unresolved).groupBy("source")
-    return lookup_table(problems.agg(F.collect_set("problem").alias("link_problems")))
+    problems = of_calls.select("source", F.explode(own).alias("problem")).union(unresolved)
+    kinds = F.collect_set("problem").alias("link_problems")
+    return lookup_table(problems.groupBy("source").agg(kinds))
 
 
 def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
@@ -190,7 +196,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFra
     has_calls = F.size("calls") > 0
     call_problems = _call_problems(calls, ledger)
     linked = (
-        results.join(ledger, "link", "left")
+        _with_ledger(results, ledger)
         .withColumn("link_problems", result_problems)
         .unionByName(rows.where(~is_result & has_calls).join(call_problems, "source", "left"), True)
         .unionByName(rows.where(~is_result & ~has_calls), True)

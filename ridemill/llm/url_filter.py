@@ -14,13 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridemill.llm.urls import host_of, lower_ascii, path_of
-from ridemill.operators.lineage import (
-    checkpoint,
-    checkpoint_and_measure,
-    lookup_table,
-    sized_for_join,
-    variable_bytes,
-)
+from ridemill.operators.joins import join_lookup, join_measured
+from ridemill.operators.lineage import checkpoint, checkpoint_and_measure, variable_bytes
 
 # The host of an absolute link. Comments and scripts match too, with no host, and so are skipped.
 LINKED_HOST = (
@@ -115,7 +110,7 @@ def _steps(links: DataFrame) -> DataFrame:
     both = F.array(direction(True, "source", "target"), direction(False, "target", "source"))
     steps = checkpoint(links.select("source", "target").dropna().distinct()).select(F.inline(both))
     shares = steps.groupBy("trusted", "host").agg((1 / F.count("*")).alias("share"))
-    return checkpoint(steps.join(lookup_table(shares), ["trusted", "host"]))
+    return checkpoint(join_lookup(steps, shares, ["trusted", "host"]))
 
 
 def host_reputation(
@@ -140,7 +135,7 @@ def host_reputation(
         if not total or total < settings.tolerance * seed_count:
             break
         arriving = (
-            steps.join(sized_for_join(arrived, *size), ["trusted", "host"])
+            join_measured(steps, arrived, size, ["trusted", "host"])
             .groupBy(F.col("next").alias("host"), "trusted")
             .agg((settings.damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
         )
@@ -170,10 +165,10 @@ def judge_urls(
     ignored, and an empty table gives no rows.
     """
     seeds = seeds_from_rules(pages, rules) if seeds is None else seeds
-    hosts = lookup_table(host_reputation(host_links(pages), seeds, settings))
+    hosts = host_reputation(host_links(pages), seeds, settings)
     urls = pages.select("page_id", host_of(), path_of()).withColumn("winner", winning_rule(rules))
     by_reputation = F.when(F.col("blocked"), "block").otherwise("allow")
-    return urls.join(hosts, "host", "left").select(
+    return join_lookup(urls, hosts, ["host"], "left").select(
         "page_id",
         "host",
         "path",

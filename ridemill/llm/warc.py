@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridemill.llm.blocks import whole_text
 from ridemill.llm.warc_members import normalise_archives, read_index, read_records
-from ridemill.operators.lineage import lookup_table
+from ridemill.operators.joins import join_lookup
 from ridemill.sources.files import OwnPath
 from ridemill.sources.scratch import shared_folder
 
@@ -51,7 +51,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .where((F.col("n") > 1) & (F.col("b") >= min_revisit_bytes))
         .select("sha1", "original")
     )
-    matched = payloads.join(lookup_table(repeated), "sha1", "left")
+    matched = join_lookup(payloads, repeated, ["sha1"], "left")
     return matched.withColumn("original", F.nullif("original", "page_id"))
 
 

@@ -99,7 +99,7 @@ def test_groups_match_brute_force_across_batches(spark, rows_with_copies, set_co
     assert bag(unsigned) == bag(brute_groups(rows_with_copies))
 
 
-def test_exactly_one_row_of_each_group_stays(spark, rows_with_copies):
+def test_exactly_one_row_of_each_group_stays(spark, rows_with_copies, either_join):
     docs = documents(spark, rows_with_copies)
     groups = brute_groups(rows_with_copies)
     expected = {row for row, (id_, _, group) in zip(rows_with_copies, groups) if id_ == group}

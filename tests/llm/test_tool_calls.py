@@ -104,7 +104,7 @@ def test_results_follow_their_calls_in_dependency_order(spark):
     ]
 
 
-def test_every_odd_row_stays_with_its_problems(spark):
+def test_every_odd_row_stays_with_its_problems(spark, either_join):
     cases = [
         (asks(1, 1, call("a")), ["missing_result"]),
         (asks(1, 1, call("b"), None), []),
@@ -126,6 +126,14 @@ def test_every_odd_row_stays_with_its_problems(spark):
     assert bag(linked.select("conv_id", "logged_turn", "role", "problems")) == bag(expected)
 
 
+def test_one_identifier_reused_by_many_turns(spark, either_join):
+    log = [row for n in range(0, 600, 2) for row in (asks(1, n, call("a")), answer(1, n + 1, "a"))]
+    linked = link_tool_calls(table(spark, log, LOG), TOOLS)
+    calls = [(n, 0, n, ["duplicate_call_id"]) for n in range(0, 600, 2)]
+    results = [(0, 1, n, ["duplicate_result"]) for n in range(1, 600, 2)]
+    assert bag(linked.select("turn", "step", "logged_turn", "problems")) == bag(calls + results)
+
+
 def test_no_messages(spark):
     assert link_tool_calls(table(spark, [], LOG), TOOLS).collect() == []
 
