@@ -152,12 +152,13 @@ def clean_trips(delivery: DataFrame) -> DataFrame:
     return round_measures(valid_trips(delivery)).select(*STORED_TRIP_SCHEMA.names)
 
 
-def to_stored_types(trips: DataFrame, *also: str) -> DataFrame:
-    """Narrow clean trips that meet the storage constraints to the fact table's types."""
+def stored_value(field: StructField) -> Column:
+    """One column of a clean trip that meets the storage constraints, in the fact table's type."""
+    if isinstance(field.dataType, DecimalType):
+        return from_hundredths(to_hundredths(field.name), field.dataType)
+    return F.col(field.name).cast(field.dataType.simpleString())
 
-    def stored(field: StructField) -> Column:
-        if isinstance(field.dataType, DecimalType):
-            return from_hundredths(to_hundredths(field.name), field.dataType)
-        return F.col(field.name).cast(field.dataType.simpleString())
 
-    return trips.select(*(stored(field).alias(field.name) for field in STORED_TRIP_SCHEMA), *also)
+def to_stored_types(trips: DataFrame, *also: str) -> DataFrame:
+    """Narrow clean trips that meet the storage constraints to the fact table's types."""
+    return trips.select(*(stored_value(f).alias(f.name) for f in STORED_TRIP_SCHEMA), *also)

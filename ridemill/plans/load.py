@@ -2,10 +2,9 @@
 
 A batch passes through three steps, each of which is safe to repeat after a failure:
 
-1. *Stage.* One pass over the source cleans the rows, checks the constraints and writes a draft.
-   Only a complete and sound draft becomes a batch of the staging table.
-2. *Insert.* Repeats are removed. Then, holding the fact table's lock, the trips that it lacks are
-   appended.
+1. *Stage.* One pass over the source cleans the rows, checks the constraints, removes repeats and
+   writes a draft. Only a complete and sound draft becomes a batch of the staging table.
+2. *Insert.* Holding the fact table's lock, the trips that it lacks are appended.
 3. *Clear.* The batch is removed from staging.
 
 Any number of loads can stage at the same time; they take turns only to insert.
@@ -13,7 +12,8 @@ Any number of loads can stage at the same time; they take turns only to insert.
 
 import logging
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -22,10 +22,18 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ridemill.errors import ConstraintError
-from ridemill.functions.rules import any_of, storage_constraints
-from ridemill.operators.cleaning import select_trip_columns, to_stored_types, valid_trips
+from ridemill.functions.rules import any_of, cleaning_rules, storage_constraints
+from ridemill.operators.cleaning import (
+    add_trip_key,
+    parse_delivery,
+    select_trip_columns,
+    stored_value,
+    to_stored_types,
+    valid_trips,
+)
 from ridemill.operators.layout import among_partitions, pickup_days
 from ridemill.operators.merging import (
+    TRIP_IDENTITY,
     count_shared_keys,
     distinct_trips,
     stored_counterparts,
@@ -50,6 +58,7 @@ class StagedBatch:
     rows_read: int
     rows_kept: int
     pickup_days: list[int]
+    may_repeat: bool = True
 
 
 @dataclass(frozen=True)
@@ -95,6 +104,18 @@ def enforce_constraints(batch_id: str, rows_kept: int, **violations: int) -> Non
         raise ConstraintError(batch_id, rows_kept, violations)
 
 
+def _sound_batch(
+    batch_id: str, draft: OwnPath, rows_read: int, days: list[int], may_repeat: bool, **audit: int
+) -> StagedBatch:
+    """The batch that a draft holds. One that fails its `constraint_audit` is discarded."""
+    try:
+        enforce_constraints(batch_id, **audit)
+    except ConstraintError:
+        draft.discard()
+        raise
+    return StagedBatch(batch_id, rows_read, audit["rows_kept"], list(days), may_repeat)
+
+
 def draft_batch(
     delivery: DataFrame, batch_id: str, write: Callable[[DataFrame], OwnPath]
 ) -> tuple[StagedBatch, OwnPath]:
@@ -104,23 +125,65 @@ def draft_batch(
     trips = valid_trips(rows).observe(kept, pickup_days().alias("days"), *constraint_audit())
     storable = to_stored_types(trips.where(~any_of(storage_constraints().values())))
     draft = write(storable)
+    return _sound_batch(batch_id, draft, source.get["rows"], may_repeat=True, **kept.get), draft
 
-    audit = dict(kept.get)
-    batch = StagedBatch(batch_id, source.get["rows"], audit["rows_kept"], list(audit.pop("days")))
-    try:
-        enforce_constraints(batch_id, **audit)
-    except ConstraintError:
-        draft.discard()
-        raise
-    return batch, draft
+
+def count_copies(delivery: DataFrame) -> DataFrame:
+    """Each storable trip once with its number of `copies`, and a few rows that count all others.
+
+    Those rows have null for every trip column. `is_valid` and a column per storage constraint say
+    what they count.
+    """
+    is_valid = ~any_of(cleaning_rules().values())
+    broken = {name: F.col("is_valid") & rule for name, rule in storage_constraints().items()}
+    rows = add_trip_key(parse_delivery(delivery)).withColumn("is_valid", is_valid)
+    rows = rows.withColumns(broken)
+    rows = rows.withColumn("fits", F.col("is_valid") & ~any_of(map(F.col, broken)))
+    stored = (F.when(F.col("fits"), stored_value(f)).alias(f.name) for f in STORED_TRIP_SCHEMA)
+    others = (F.first(n).alias(n) for n in STORED_TRIP_SCHEMA.names if n not in TRIP_IDENTITY)
+    groups = rows.select(*stored, "is_valid", *broken).groupBy(*TRIP_IDENTITY, "is_valid", *broken)
+    return groups.agg(*others, F.count("*").alias("copies"))
+
+
+def draft_distinct_trips(
+    delivery: DataFrame, batch_id: str, write: Callable[[DataFrame], OwnPath]
+) -> tuple[StagedBatch, OwnPath]:
+    """Like `draft_batch`, but each trip is written once.
+
+    The counts travel through the shuffle and are added up in the writing stage. Before it, the
+    tasks that are repeated for a lost executor would count their rows twice.
+    """
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0))
+
+    seen = Observation()
+    counted = count_copies(delivery).observe(
+        seen,
+        pickup_days().alias("days"),
+        rows_where(F.lit(True)).alias("rows_read"),
+        rows_where(F.col("is_valid")).alias("rows_kept"),
+        *(rows_where(F.col(name)).alias(name) for name in storage_constraints()),
+    )
+    draft = write(counted.where(F.isnotnull("trip_key")).select(*STORED_TRIP_SCHEMA.names))
+    return _sound_batch(batch_id, draft, may_repeat=False, **seen.get), draft
 
 
 def stage_batch(
-    warehouse: Warehouse, delivery: DataFrame, batch_id: str, load_time: datetime | None = None
+    warehouse: Warehouse,
+    delivery: DataFrame,
+    batch_id: str,
+    load_time: datetime | None = None,
+    distinct: bool = False,
 ) -> StagedBatch:
-    """Clean raw rows and stage them as one batch, or raise `ConstraintError` and stage nothing."""
+    """Clean raw rows and stage them as one batch, or raise `ConstraintError` and stage nothing.
+
+    Staging only `distinct` trips spares `merge_batch` from writing the whole batch once more. It
+    takes a shuffle, so it does not suit a caller that observes `delivery` itself: such metrics
+    are repeated with a task, and lost if the delivery is empty.
+    """
     write = partial(warehouse.staging.write_draft, batch_id=batch_id, load_time=load_time)
-    batch, draft = draft_batch(delivery, batch_id, write)
+    batch, draft = (draft_distinct_trips if distinct else draft_batch)(delivery, batch_id, write)
     if batch.rows_kept:
         warehouse.staging.accept(draft, batch_id)
     else:
@@ -139,21 +202,29 @@ def counterparts_in(
     return stored_counterparts(trips, fact.read(), row_count, held_days)
 
 
+@contextmanager
+def _staged_once(warehouse: Warehouse, batch: StagedBatch) -> Iterator[DataFrame]:
+    """A context with the batch's distinct trips, in files that can be read several times."""
+    staged = warehouse.staging.read(batch.batch_id).select(*STORED_TRIP_SCHEMA.names)
+    if not batch.may_repeat:
+        yield staged
+        return
+    with warehouse.staging.table.write_draft(distinct_trips(staged)) as distinct:
+        yield read_with_schema(warehouse.spark, distinct.path, STORED_TRIP_SCHEMA)
+
+
 def merge_batch(
     warehouse: Warehouse, batch: StagedBatch, load_time: datetime | None = None
 ) -> LoadReport:
     """Insert the new trips of a batch that `stage_batch` staged, then clear it from staging."""
     fact, staging, inserted, collisions = warehouse.fact, warehouse.staging, 0, 0
     if batch.rows_kept:
-        staged = staging.read(batch.batch_id).select(*STORED_TRIP_SCHEMA.names)
-        with staging.table.write_draft(distinct_trips(staged)) as distinct:
-            trips = read_with_schema(warehouse.spark, distinct.path, STORED_TRIP_SCHEMA)
-            with fact.lock():
-                known = counterparts_in(fact, trips, batch.rows_kept, batch.pickup_days)
-                insert = partial(fact.insert, unseen_trips(trips, known), load_time)
-                count = partial(count_shared_keys, trips, known)
-                inserted, collisions = run_together(warehouse.spark, [insert, count])
-                staging.remove([batch.batch_id])
+        with _staged_once(warehouse, batch) as trips, fact.lock():
+            known = counterparts_in(fact, trips, batch.rows_kept, batch.pickup_days)
+            insert = partial(fact.insert, unseen_trips(trips, known), load_time)
+            count = partial(count_shared_keys, trips, known)
+            inserted, collisions = run_together(warehouse.spark, [insert, count])
+            staging.remove([batch.batch_id])
     report = LoadReport(batch.batch_id, batch.rows_read, batch.rows_kept, inserted, collisions)
     log.info("Loaded %s", report)
     return report
@@ -166,7 +237,7 @@ def load_batch(
     load_time: datetime | None = None,
 ) -> LoadReport:
     """Stage and merge raw rows as one batch. `load_time` defaults to now."""
-    batch = stage_batch(warehouse, delivery, batch_id or new_batch_id(), load_time)
+    batch = stage_batch(warehouse, delivery, batch_id or new_batch_id(), load_time, distinct=True)
     return merge_batch(warehouse, batch, load_time)
 
 
@@ -186,7 +257,8 @@ def backfill(warehouse: Warehouse, paths: Mapping[str, str]) -> dict[str, LoadRe
     batch_ids = {name: new_batch_id() for name in paths}
 
     def stage(name: str) -> StagedBatch:
-        return stage_batch(warehouse, read_delivery(warehouse.spark, paths[name]), batch_ids[name])
+        delivery = read_delivery(warehouse.spark, paths[name])
+        return stage_batch(warehouse, delivery, batch_ids[name], distinct=True)
 
     try:
         batches = run_together(warehouse.spark, [partial(stage, name) for name in paths])

@@ -10,7 +10,7 @@ from pyspark.sql.types import MapType, StringType, StructField
 
 from ridemill.functions.rules import cleaning_rules, first_broken, storage_constraints
 from ridemill.operators.cleaning import as_delivery, parse_delivery, select_trip_columns
-from ridemill.plans.load import LoadReport, load_batch
+from ridemill.plans.load import LoadReport, merge_batch, new_batch_id, stage_batch
 from ridemill.schemas import DELIVERY_SCHEMA, ZONE_RENAMES, schema_of
 from ridemill.session import run_together
 from ridemill.sources.catalog import ReplaceableTable, plain_identifier
@@ -72,6 +72,8 @@ def load_with_quarantine(warehouse: Warehouse, deliveries: Mapping[str, DataFram
     def load_the_rest() -> LoadReport:
         read = Observation()
         accepted = checked.observe(read, F.count("*").alias("rows")).where(F.isnull("reason"))
-        return replace(load_batch(warehouse, as_delivery(accepted)), rows_read=read.get["rows"])
+        # Staged without a shuffle, so that the count stays exact when tasks are run again.
+        batch = stage_batch(warehouse, as_delivery(accepted), new_batch_id())
+        return merge_batch(warehouse, replace(batch, rows_read=read.get["rows"]))
 
     return run_together(warehouse.spark, [load_the_rest, set_aside])[0]

@@ -94,6 +94,20 @@ def test_repeats_are_removed_before_the_lock_is_taken(spark, warehouse, monkeypa
     assert merge_batch(warehouse, batch).rows_inserted == 3 and sorted(waiting) == [3, 27]
 
 
+def test_a_load_writes_its_trips_once_before_they_are_stored(spark, warehouse, monkeypatch):
+    rows, read = counting_reads(frame(spark, [*raw_trips(3) * 9, *[raw_trip(minutes=0)] * 4]))
+    lock, waiting = warehouse.fact.lock, []
+
+    def count_and_lock():
+        drafts = folder_of(warehouse.staging.table).glob("version-*")
+        waiting.extend(spark.read.parquet(str(draft)).count() for draft in drafts)
+        return lock()
+
+    monkeypatch.setattr(warehouse.fact, "lock", count_and_lock)
+    assert counters(load_batch(warehouse, rows)) == (31, 27, 3)
+    assert waiting == [3] and read.value == 31
+
+
 def test_a_batch_without_kept_rows_writes_nothing(spark, warehouse):
     no_distance = frame(spark, raw_trips(2)).withColumn("trip_miles", F.lit(None))
     assert counters(load_batch(warehouse, no_distance)) == (2, 0, 0)

@@ -210,3 +210,12 @@ def test_a_batch_is_read_once_and_only_its_new_trips_are_added(
         live_reports.stream_daily_metrics(stream, table, schedule).awaitTermination()
     live_reports.stream_daily_metrics(stream, table, schedule).awaitTermination()
     assert added == [[9], [1], [1]] and values(table.read(), "trips", "avg_tip") == [(10, 5.0)]
+
+
+def test_a_file_without_rows_is_a_batch_that_loads_nothing(spark, warehouse, tmp_path):
+    folder, reports = tmp_path / "arrivals", []
+    folder.mkdir()
+    write_file(folder / "a.parquet", [])
+    arrivals, schedule = watch_folder(spark, str(folder)), Schedule(str(tmp_path / "progress"))
+    stream_load(arrivals, warehouse, schedule, reports.append).awaitTermination()
+    assert [(report.rows_read, report.rows_inserted) for report in reports] == [(0, 0)]
