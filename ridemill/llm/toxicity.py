@@ -1,7 +1,7 @@
 """Score toxicity by weak supervision, with few labels or none.
 
 1. Labelled examples, if there are any, extend the voters' lexicons to the corpus's languages.
-2. Every document gets the voters' ballot, and the label model is fitted to the ballots' counts.
+2. Every distinct text gets the voters' ballot, and the label model is fitted to their counts.
 3. A logistic regression learns the model's posterior labels from the terms of the texts, and so
    picks up abuse that no voter lists. It alone gives the scores, which depend only on the text.
 """
@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from ridemill.llm import blocks, ragged
 from ridemill.llm.label_model import MAX_VOTERS, LabelModel, fit_label_model, sigmoid
 from ridemill.llm.voters import Terms, Voter, abusive_terms, ballots, standard_voters
+from ridemill.operators.joins import join_lookup
 from ridemill.operators.lineage import checkpoint, lookup_table
 from ridemill.sources.literals import small_table
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 2048
 
 # A telling term has this share of toxic documents, and this log-likelihood ratio against chance.
 MIN_PRECISION = 0.7
@@ -41,18 +41,23 @@ TERM_PENALTY, SUMMARY_PENALTY = 1.0, 0.02
 
 
 def _examples(texts: DataFrame, labels: DataFrame | None, max_examples: int) -> DataFrame:
-    """The `text` and `label` of up to `max_examples` labelled ids, and as many unlabelled ones."""
-    ids = texts.select("id", F.lit(None).cast("int").alias("label"), F.lit(True).alias("has_text"))
-    if labels is not None:
-        ids = ids.unionByName(labels, allowMissingColumns=True)
-    ids = ids.groupBy("id").agg(F.max("label").alias("label"), F.max("has_text").alias("has_text"))
-    ids = ids.where("has_text AND id IS NOT NULL").drop("has_text")
+    """The `digest`, `label` and `text` of distinct texts: up to `max_examples` labelled ones, and
+    as many others. A text has the highest label of any of its copies.
+    """
+    texts = texts.where("id IS NOT NULL")
+    copies = texts.select("id", "digest")
+    if labels is None:
+        copies = copies.withColumn("label", F.lit(None).cast("int"))
+    else:
+        per_id = labels.groupBy("id").agg(F.max("label").alias("label"))
+        copies = join_lookup(copies, per_id, ["id"], "left")
+    distinct = checkpoint(copies.groupBy("digest").agg(F.max("label").alias("label")))
     labelled, unlabelled = (
-        ids.where(kind("label")).orderBy(F.xxhash64("id")).limit(max_examples)
+        distinct.where(kind("label")).orderBy("digest").limit(max_examples)
         for kind in (F.isnotnull, F.isnull)
     )
-    chosen = texts.join(lookup_table(labelled.union(unlabelled)), "id")
-    return checkpoint(chosen.groupBy("id", "label").agg(F.min("text").alias("text")).drop("id"))
+    chosen = texts.join(lookup_table(labelled.union(unlabelled)), "digest")
+    return checkpoint(chosen.groupBy("digest", "label").agg(F.min("text").alias("text")))
 
 
 def _term_tallies(batches: blocks.Batches) -> blocks.Batches:
@@ -66,21 +71,22 @@ def _term_tallies(batches: blocks.Batches) -> blocks.Batches:
 
 
 def _telling_terms(examples: DataFrame) -> pa.Array:
-    """The terms that best mark the `text`s with a high `chance` of being toxic, best first."""
+    """All the terms that mark the `text`s with a high `chance` of being toxic, best first."""
     rate = (examples.agg(F.avg("chance")).first()[0] or 0) / CERTAIN
     if not 0 < rate < 1:
         return pa.array([], pa.string())
     tallies = blocks.map_batches(examples, _term_tallies, "term string, texts long, toxic long")
     share = F.col("toxic") / F.col("texts")
     surprise = share * F.log(share / rate) + (1 - share) * F.log((1 - share + 1e-12) / (1 - rate))
-    ranked = (
+    telling = (
         tallies.groupBy("term")
         .agg(F.sum("texts").alias("texts"), (F.sum("toxic") / CERTAIN).alias("toxic"))
         .withColumn("evidence", F.col("texts") * surprise)
         .where((share >= max(MIN_PRECISION, rate)) & (F.col("evidence") >= MIN_EVIDENCE))
-        .orderBy(F.desc("evidence"), "term")
+        .select("term", "evidence")
     )
-    return pa.array([row.term for row in ranked.take(MAX_TERMS)], pa.string())
+    ranked = telling.toArrow().sort_by([("evidence", "descending"), ("term", "ascending")])
+    return ranked["term"].combine_chunks().cast(pa.string())
 
 
 def _nominations(candidates: pa.Array, batches: blocks.Batches) -> blocks.Batches:
@@ -94,7 +100,7 @@ def mine_lexicon(labelled: DataFrame) -> frozenset[str]:
     """Abusive words and stems from rows of `text` and `label`.
 
     Each toxic example names only its most telling terms. Otherwise every rare word of a toxic
-    document with many copies would be taken for abuse.
+    document with many near copies would be taken for abuse.
     """
     candidates = _telling_terms(labelled.select("text", (F.col("label") * CERTAIN).alias("chance")))
     toxic = labelled.where("label = 1").select("text")
@@ -106,7 +112,8 @@ def _count_ballots(rows: DataFrame, voters: Sequence[Voter]) -> dict[tuple[int,
     if len(voters) > MAX_VOTERS:
         raise ValueError(f"The label model takes at most {MAX_VOTERS} voters")
     ballot = blocks.from_texts(rows.sparkSession, partial(ballots, voters), "text", "long")
-    counts = rows.select(ballot.alias("ballot"), "label").groupBy("ballot", "label").count()
+    per_text = rows.select("digest", ballot.alias("ballot"), "label").distinct()
+    counts = per_text.groupBy("ballot", "label").count()
     return {(ballot, label): count for ballot, label, count in counts.collect()}
 
 
@@ -156,7 +163,7 @@ def _fit_weights(examples: DataFrame, features: Features) -> np.ndarray:
 
     Terms can only count against a text, so no amount of harmless prose outweighs abuse.
     """
-    fields = "terms array<short>, words long, abusive long"
+    fields = "terms array<int>, words long, abusive long"
     extracted = blocks.from_texts(examples.sparkSession, features.extract, "text", fields)
     # A harmless and an abusive example keep the fit defined when the corpus has only one kind.
     anchors = [
@@ -210,12 +217,14 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Fit to a corpus and to `labels`, rows of an id and `toxic` (0 or 1), if there are any.
 
-    Ballots are counted over all documents. Lexicons and the classifier are fitted to a sample by
-    hash of at most `max_examples` labelled documents and as many others. Labels that are null or
-    have no document are ignored, and an id with both labels is toxic. Documents with a null id
+    A copy is no new evidence, so texts with the same 64-bit hash count once throughout. Ballots
+    are counted over all distinct texts. Lexicons and the classifier are fitted to a sample by
+    hash of at most `max_examples` labelled texts and as many others. Labels that are null or
+    have no document are ignored, and a text with both labels is toxic. Documents with a null id
     vote but are no examples. Even an empty corpus gives a model, which knows the built-in abuse.
     """
     texts = docs.select(F.col(id_col).alias("id"), blocks.whole_text(text_col).alias("text"))
+    texts = texts.withColumn("digest", F.xxhash64("text"))
     if labels is not None:
         label = F.col("toxic").cast("boolean").cast("int")
         labels = labels.select(F.col(id_col).alias("id"), label.alias("label"))

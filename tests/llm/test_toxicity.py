@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ridemill.llm import queries, toxicity
 from ridemill.llm.label_model import fit_label_model
@@ -74,6 +75,60 @@ def test_labels_teach_a_new_language_and_copies_do_not_taint_their_words(spark):
     assert [score >= 0.5 for score in model.score(unseen).to_pylist()] == [True, False]
 
 
+def test_copies_change_neither_the_sample_nor_the_model(spark, either_join):
+    rows = [(n, f"{prose(n)} zörkish zörkery") for n in range(30)]
+    rows += [(100 + n, prose(100 + n)) for n in range(200)]
+
+    def fit(rows: list[tuple]) -> toxicity.ToxicityModel:
+        marks = [(id_, int("zörk" in text)) for id_, text in rows if id_ % 3]
+        labels = table(spark, marks, "doc_id long, toxic int")
+        return toxicity.fit_toxicity_model(documents(spark, rows), labels, max_examples=100)
+
+    plain, copied = fit(rows), fit(rows + [(1000 + n, rows[1][1]) for n in range(115)])
+    assert copied.features == plain.features
+    assert np.array_equal(copied.label_model.joint, plain.label_model.joint)
+    assert np.array_equal(copied.weights, plain.weights)
+
+
+def test_every_telling_term_is_kept_and_gets_a_weight(spark):
+    words = [f"q{n:05}" for n in range(33_000)]
+    rows = [(n, f"stupid worthless trash {prose(n)} {' '.join(words)}") for n in range(5)]
+    rows += [(100 + n, prose(100 + n)) for n in range(100)]
+    model = toxicity.fit_toxicity_model(documents(spark, rows))
+    of_terms = model.weights[toxicity.DesignMatrix.SUMMARIES :]
+    weighted = set(model.features.terms.filter(of_terms > 0).to_pylist())
+    assert len(weighted.intersection(words)) == len(words)
+
+
+def test_the_lexicon_has_the_abuse_of_examples_whose_terms_rank_last(spark):
+    passage = " ".join(f"q{n:04}" for n in range(3000))
+    rows = [(f"{passage} {prose(n)}", 1) for n in range(10)]
+    rows += [(f"{prose(10 + n)} zörkish zörkery", 1) for n in range(5)]
+    rows += [(prose(100 + n), 0) for n in range(100)]
+    assert "zörk*" in toxicity.mine_lexicon(table(spark, rows, "text string, label int"))
+
+
+@pytest.mark.parametrize("share", [0.05, 1 / 3])
+def test_held_out_abuse_is_found_among_many_toxic_copies(spark, data_root, share):
+    folder = str(data_root / "sf0.1")
+    docs = queries.table(spark, folder, "documents").select("doc_id", "text")
+    labels = queries.table(spark, folder, "labels").select("doc_id", "toxic")
+    training = labels.where(~queries.held_out())
+    toxic = docs.join(training, "doc_id").where("toxic = 1 AND length(text) < 20000")
+    originals = toxic.orderBy(F.length("text").desc(), "doc_id").take(2)
+    text = F.when(F.col("id") % 2 == 0, originals[0].text).otherwise(originals[1].text)
+    ids = spark.range(-round(docs.count() * share / (1 - share)), 0)
+    copies = ids.select(F.col("id").alias("doc_id"), text.alias("text"), F.lit(1).alias("toxic"))
+
+    model = toxicity.fit_toxicity_model(
+        docs.unionByName(copies.drop("toxic")), training.unionByName(copies.drop("text"))
+    )
+    unseen = toxicity.score_toxicity(docs, model).join(labels.where(queries.held_out()), "doc_id")
+    verdicts = bag(unseen.select("toxic", F.col("score") >= toxicity.THRESHOLD))
+    found, missed, false_alarms = verdicts[1, True], verdicts[1, False], verdicts[0, True]
+    assert found / (found + missed) > 0.9 and found / (found + false_alarms) > 0.95, verdicts
+
+
 def test_an_empty_corpus_gives_a_model_of_the_built_in_abuse(spark):
     nothing = documents(spark, [])
     model = toxicity.fit_toxicity_model(nothing, table(spark, [], "doc_id long, toxic int"))
