@@ -50,14 +50,20 @@ class Propagation:
     """How far scores travel, and how much distrust blocks a host.
 
     Every seed gives out a score of 1 in all, so thresholds mean the same in a graph of any size.
-    The walk ends after `max_steps`, or once less than `tolerance` per seed is still on its way.
+    The walk ends once the trust and the distrust still on their way are each below `tolerance`.
+    No host's score is then short by more than that, so it should be small against `min_distrust`.
+    Setting `max_steps` may end the walk sooner, without that bound.
     """
 
     damping: float = 0.85
-    max_steps: int = 20
+    max_steps: int | None = None
     tolerance: float = 1e-4
     min_distrust: float = 0.01
 
+    def __post_init__(self):
+        if self.max_steps is None and not (self.damping < 1 and self.tolerance > 0):
+            raise ValueError("Without max_steps, damping must be below 1 and tolerance above 0")
+
 
 def winning_rule(rules: Sequence[UrlRule]) -> Column:
     """The `rule` and `verdict` of the longest rule that fits `host` and `path`, or null.
@@ -125,14 +131,15 @@ def host_reputation(
     """
     seeds = seeds.select("host", "trusted").dropna().groupBy("host")
     arriving = seeds.agg(F.min("trusted").alias("trusted"), F.lit(1.0).alias("score"))
-    steps, arrivals, seed_count = _steps(links), [], None
-    while len(arrivals) <= settings.max_steps:
-        arrived, (total, *size) = checkpoint_and_measure(
-            arriving, F.sum("score"), F.count("*"), variable_bytes(arriving)
+    flows = F.col("trusted"), ~F.col("trusted")
+    totals = [F.sum(F.when(flow, F.col("score")).otherwise(0)) for flow in flows]
+    steps, arrivals = _steps(links), []
+    while settings.max_steps is None or len(arrivals) <= settings.max_steps:
+        arrived, (moving, *size) = checkpoint_and_measure(
+            arriving, F.greatest(*totals), F.count("*"), variable_bytes(arriving)
         )
         arrivals.append(arrived.withColumn("is_seed", F.lit(not arrivals)))
-        seed_count = seed_count or size[0]
-        if not total or total < settings.tolerance * seed_count:
+        if not moving or moving < settings.tolerance:
             break
         arriving = (
             join_measured(steps, arrived, size, ["trusted", "host"])
@@ -140,10 +147,7 @@ def host_reputation(
             .agg((settings.damping * F.sum(F.col("score") * F.col("share"))).alias("score"))
         )
 
-    def rank(flow: Column) -> Column:
-        return (1 - settings.damping) * F.sum(F.when(flow, F.col("score")).otherwise(0))
-
-    trust, distrust = rank(F.col("trusted")), rank(~F.col("trusted"))
+    trust, distrust = ((1 - settings.damping) * total for total in totals)
     seeded = F.max(F.when(F.col("is_seed"), ~F.col("trusted")))
     blocked = F.coalesce(seeded, (distrust >= settings.min_distrust) & (distrust > trust))
     hosts = reduce(DataFrame.unionByName, arrivals).groupBy("host")

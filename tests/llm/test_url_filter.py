@@ -97,6 +97,38 @@ def test_distrust_reaches_those_who_link_to_spam_but_not_its_victims(spark):
     assert blocked == {"spam.org", "farm.org", "feeder.org"}
 
 
+def test_unrelated_seeds_do_not_shorten_the_walk(spark):
+    web = {"feeder.org": linking("farm.org"), "farm.org": linking("spam.org"), "spam.org": ""}
+    web |= {f"site{n}.com": "" for n in range(20_000)}
+    rows = [(n, f"http://{host}/", html) for n, (host, html) in enumerate(web.items())]
+    judged = url_filter.judge_urls(pages(spark, rows), queries.URL_RULES)
+    blocked = dict(judged.where("verdict = 'block'").select("host", "distrust").collect())
+    assert blocked == pytest.approx({"spam.org": 0.15, "farm.org": 0.1275, "feeder.org": 0.108375})
+
+
+def test_distrust_travels_as_far_as_it_can_block(spark):
+    spam = [f"spam{n}" for n in range(10)]
+    edges = [("0", host) for host in spam] + [(str(n + 1), str(n)) for n in range(21)]
+    links = table(spark, edges, "source string, target string")
+    seeds = table(spark, [(host, False) for host in spam], "host string, trusted boolean")
+    found = url_filter.host_reputation(links, seeds).where("host = '21'").collect()
+    assert [(row.distrust, row.blocked) for row in found] == [(pytest.approx(1.5 * 0.85**22), True)]
+
+
+def test_a_walk_in_circles_ends_within_the_tolerance(spark):
+    links = table(spark, [("a", "b"), ("b", "a")], "source string, target string")
+    seeds = table(spark, [("a", False)], "host string, trusted boolean")
+    found = url_filter.host_reputation(links, seeds, Propagation(damping=0.25))
+    distrust = dict(found.select("host", "distrust").collect())
+    assert distrust == pytest.approx({"a": 0.8, "b": 0.2}, abs=1e-4)
+
+
+@pytest.mark.parametrize("settings", [{"damping": 1}, {"tolerance": 0}])
+def test_a_walk_that_might_never_end_is_refused(settings):
+    with pytest.raises(ValueError, match="max_steps"):
+        Propagation(**settings)
+
+
 def test_no_pages_and_no_rules(spark):
     assert url_filter.judge_urls(pages(spark, []), []).collect() == []
 
