@@ -112,6 +112,8 @@ class Element:
     end: int = 0
     in_article: bool = False
     in_item: str = ""
+    nearest_name: str = ""
+    cells: int = 0
     chars: int = 0
     link_chars: int = 0
     links: int = 0
@@ -201,7 +203,12 @@ class Page:
         in_code = self._open["pre"] or self._open["code"]
         read = _remembered_kind if len(attributes) <= MAX_REMEMBERED_CHARS else kind_of
         parent, kind = self._current, read(tag, "" if in_code else attributes)
+        parent.cells += tag in ("td", "th")
+        if tag == "td" and not kind.exact_name:
+            # In a table layout, only the column tells an article from what stands beside it.
+            kind = kind._replace(step=f"{kind.step}:{parent.cells}")
         self._current = element = Element(tag, kind, parent, len(self.fragments))
+        element.nearest_name = kind.exact_name or parent.nearest_name
         element.in_article = parent.in_article or kind.bonus > 1
         element.in_item = tag if tag in ITEMS else "" if tag in BLOCKS else parent.in_item
         self.elements.append(element)
@@ -274,8 +281,8 @@ class Page:
         """The containers with text. A path keeps its digits only where they tell two apart."""
         holding = (e for e in self.elements if e.tag in CONTAINERS and e.prose and not e.dropped)
         found = [(element.path(self.PATH_STEPS), element) for element in holding]
-        names = Counter(path for path, _ in {(path, e.kind.exact_name) for path, e in found})
-        return [(p if names[p] == 1 else f"{p}[{e.kind.exact_name}]", e) for p, e in found]
+        names = Counter(path for path, _ in {(path, e.nearest_name) for path, e in found})
+        return [(p if names[p] == 1 else f"{p}[{e.nearest_name}]", e) for p, e in found]
 
     def best_path(self) -> str | None:
         """The path of the container with the highest score, the first among equals."""
@@ -289,13 +296,10 @@ class Page:
     def text_at(self, path: str | None) -> str:
         """The blocks of the containers at `path`, one per line, without their boilerplate.
 
-        Containers with the same class names are parts of one text. Of those without any name,
-        only the best counts.
+        All containers at one path, with or without a name, are parts of one text.
         """
         wanted = bytearray(len(self.fragments))
         chosen = [element for own, element in self.containers if own == path]
-        if chosen and not chosen[0].kind.exact_name:
-            chosen = [max(chosen, key=Element.score)]
         for flag, elements in (b"\1", chosen), (b"\0", (e for e in self.elements if e.dropped)):
             done = 0
             for element in elements:

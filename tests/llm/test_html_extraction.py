@@ -59,6 +59,26 @@ def test_blocks_entities_and_white_space(source, text):
     assert alone(source) == text
 
 
+SPLIT_ARTICLES = [
+    f"<div>{ARTICLE}</div><div class=ad>Buy</div><div><p>Second part</p></div><div>{LINKS}</div>",
+    f"<article>{ARTICLE}</article><aside>{FILLER}</aside><article>Second part</article>",
+    f"<table><tr><td>Left<td>{ARTICLE}<tr><td class=ad>Buy<tr><td>Left<td>Second part</table>",
+    f"<table><tr><td><div>{ARTICLE}</div><div>Second part</div><td><div>{FILLER}</div></table>",
+    f"<div class=col-8><div>{ARTICLE}</div><div>Second part</div></div><div class=col-4><div>Hi",
+]
+
+
+@pytest.mark.parametrize("layout", range(len(SPLIT_ARTICLES)))
+def test_every_unnamed_part_of_an_article_stays(layout):
+    assert alone(SPLIT_ARTICLES[layout]) == f"{TEXT}\nSecond part"
+
+
+def test_every_unnamed_part_at_the_winning_path_of_a_host_stays(spark):
+    rows = [(n, f"http://a.org/{n}", SPLIT_ARTICLES[0]) for n in range(3)]
+    found = extract_main_text(pages(spark, rows)).select("text", "path", "by_consensus")
+    assert bag(found) == bag([(f"{TEXT}\nSecond part", "body>div", True)] * 3)
+
+
 def test_pages_built_to_be_slow_take_linear_time():
     assert alone("<div>x" * 30_000) == "\n".join("x" * 30_000)
     for source in ("<a ", '<a b="', "<!--", "<script>", "<p " + "a" * 9, "</x>"):
