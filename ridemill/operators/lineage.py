@@ -71,6 +71,11 @@ def fits_broadcast(rows: DataFrame, row_count: int, extra_bytes: int = 0) -> boo
     return slots * SLOT_BYTES + extra_bytes <= MAX_BROADCAST_BYTES
 
 
+def rows_per_broadcast(column_count: int) -> int:
+    """The most rows of so many fixed-width columns that may be sent to every executor."""
+    return MAX_BROADCAST_BYTES // ((SLOTS_PER_ROW + column_count) * SLOT_BYTES)
+
+
 def sized_for_join(rows: DataFrame, row_count: int, extra_bytes: int = 0) -> DataFrame:
     """Mark one side of a join for broadcast if its measured size allows it.
 

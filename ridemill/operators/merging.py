@@ -5,8 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridemill.operators.bloom import likely_matches
 from ridemill.operators.layout import on_days
-from ridemill.operators.lineage import fits_broadcast, lookup_table
+from ridemill.operators.lineage import (
+    checkpoint_and_measure,
+    fits_broadcast,
+    lookup_table,
+    sized_for_join,
+    variable_bytes,
+)
 from ridemill.schemas import LICENSE, MAX_LICENSE_BYTES, STORED_TRIP_SCHEMA
 
 # Equal trips agree on all of these. By the 64-bit key alone, a table of a few billion trips would
@@ -29,17 +36,25 @@ def stored_counterparts(
     """The identities in `stored` that cleaned trips may have, given the trips' count and days.
 
     A key that cleaning computed can only be stored under its own date, so no other date is read,
-    however much history the table holds. A small batch goes further: its keys are broadcast, so a
-    few late trips do not make Spark shuffle the stored keys of all their dates. Trips that have
-    not met the storage constraints need their measured `license_bytes`.
+    however much history the table holds. Nor do late trips make Spark shuffle the stored keys of
+    all their dates: a small batch broadcasts its keys, and a larger one a Bloom filter of them,
+    whose matches are checked exactly and stored for every later use. Trips that have not met the
+    storage constraints need their measured `license_bytes`.
     """
-    known = stored.where(on_days(days)).select(*TRIP_IDENTITY)
+    known, keys = stored.where(on_days(days)).select(*TRIP_IDENTITY), trips.select("trip_key")
     if license_bytes is None:
         license_bytes = row_count * MAX_LICENSE_BYTES
-    if not fits_broadcast(known, row_count, license_bytes):
+    if fits_broadcast(known, row_count, license_bytes):
+        # A key is stored once, so the matches are no more numerous than the batch.
+        return F.broadcast(known.join(F.broadcast(keys), "trip_key", "left_semi"))
+    if known.count() <= row_count:
         return known
-    # A key is stored once, so the matches are no more numerous than the batch.
-    return F.broadcast(known.join(F.broadcast(trips.select("trip_key")), "trip_key", "left_semi"))
+    matches = likely_matches(known, keys, row_count).join(keys.distinct(), "trip_key", "left_semi")
+    matches, (count, text_bytes) = checkpoint_and_measure(
+        matches, F.count("*"), variable_bytes(matches)
+    )
+    # Every column is a join key, so a hash table holds each row twice.
+    return sized_for_join(matches, 2 * count, 2 * text_bytes)
 
 
 def unseen_trips(trips: DataFrame, counterparts: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from ridemill.errors import ConstraintError
 from ridemill.functions.rules import any_of, cleaning_rules, storage_constraints
 from ridemill.operators.cleaning import (
+    add_duration,
+    add_pickup_calendar,
     add_trip_key,
     parse_delivery,
     select_trip_columns,
@@ -49,6 +51,8 @@ log = logging.getLogger(__name__)
 
 COUNTER_COLUMNS = "rows_read long, rows_kept long, rows_inserted long"
 
+DERIVED_FROM_TIMES = ("trip_duration_minutes", "pickup_date", "pickup_hour")
+
 
 @dataclass(frozen=True)
 class StagedBatch:
@@ -132,17 +136,20 @@ def count_copies(delivery: DataFrame) -> DataFrame:
     """Each storable trip once with its number of `copies`, and a few rows that count all others.
 
     Those rows have null for every trip column. `is_valid` and a column per storage constraint say
-    what they count.
+    what they count. Columns that follow from the two times are computed after the shuffle.
     """
     is_valid = ~any_of(cleaning_rules().values())
     broken = {name: F.col("is_valid") & rule for name, rule in storage_constraints().items()}
     rows = add_trip_key(parse_delivery(delivery)).withColumn("is_valid", is_valid)
     rows = rows.withColumns(broken)
     rows = rows.withColumn("fits", F.col("is_valid") & ~any_of(map(F.col, broken)))
-    stored = (F.when(F.col("fits"), stored_value(f)).alias(f.name) for f in STORED_TRIP_SCHEMA)
-    others = (F.first(n).alias(n) for n in STORED_TRIP_SCHEMA.names if n not in TRIP_IDENTITY)
-    groups = rows.select(*stored, "is_valid", *broken).groupBy(*TRIP_IDENTITY, "is_valid", *broken)
-    return groups.agg(*others, F.count("*").alias("copies"))
+    shuffled = [f for f in STORED_TRIP_SCHEMA if f.name not in DERIVED_FROM_TIMES]
+    stored = (F.when(F.col("fits"), stored_value(f)).alias(f.name) for f in shuffled)
+    identity = (f.name for f in shuffled if f.name in TRIP_IDENTITY)
+    others = (F.first(f.name).alias(f.name) for f in shuffled if f.name not in TRIP_IDENTITY)
+    groups = rows.select(*stored, "is_valid", *broken).groupBy(*identity, "is_valid", *broken)
+    counted = add_pickup_calendar(add_duration(groups.agg(*others, F.count("*").alias("copies"))))
+    return counted.withColumns({n: stored_value(STORED_TRIP_SCHEMA[n]) for n in DERIVED_FROM_TIMES})
 
 
 def draft_distinct_trips(

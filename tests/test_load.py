@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridemill.errors import ConstraintError, MissingTableError, SourceError
+from ridemill.operators import lineage
 from ridemill.operators.cleaning import clean_trips
 from ridemill.plans.load import backfill, load_batch, load_delivery, merge_batch, stage_batch
 from ridemill.plans.quarantine import load_with_quarantine, quarantine_table
@@ -207,6 +208,26 @@ def test_a_backfill_credits_the_first_source_and_can_be_repeated(warehouse, tmp_
     assert [[run[name].rows_inserted for name in paths] for run in runs] == [[4, 1], [0, 0]]
 
 
+@pytest.mark.parametrize("limit", [-1, 280])
+def test_a_backfill_too_large_to_broadcast_finds_repeats_and_collisions(
+    warehouse, tmp_path, set_conf, monkeypatch, limit
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(lineage, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr("ridemill.operators.cleaning.trip_key", lambda: F.col("pu_location_id"))
+    trips = [raw_trip(PULocationID=zone) for zone in range(50)]
+    colliding = raw_trip(PULocationID=0, hvfhs_license_num="RH0102")
+    deliveries = {"first": trips[:40], "resent": [*trips[39:45] * 2, colliding], "late": trips[45:]}
+    paths = {name: write_file(tmp_path / name, rows) for name, rows in deliveries.items()}
+    runs = [backfill(warehouse, paths).values() for _ in range(2)]
+    assert [[(r.rows_inserted, r.key_collisions) for r in run] for run in runs] == [
+        [(40, 0), (6, 1), (5, 0)],
+        [(0, 1), (0, 1), (0, 0)],
+    ]
+    assert stored_keys(warehouse) == [0, *range(50)]
+    assert_staging_is_empty(warehouse)
+
+
 def test_a_backfill_with_a_faulty_source_changes_nothing(warehouse, tmp_path):
     paths = {
         "sound": write_file(tmp_path / "sound.parquet", raw_trips(4)),

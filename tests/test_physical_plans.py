@@ -16,7 +16,7 @@ from ridemill.operators.filters import TripFilter
 from ridemill.operators.layout import size_and_days
 from ridemill.operators.merging import stored_counterparts, unseen_trips
 from ridemill.plans.current_rides import staged_versions
-from ridemill.plans.load import counterparts_in
+from ridemill.plans.load import count_copies, counterparts_in
 from ridemill.quality.deliveries import trips_of_both
 from ridemill.reports.metrics import avg_tips_by_hour
 from ridemill.reports.monitor import filter_options
@@ -89,6 +89,32 @@ def test_a_merge_reads_only_its_dates_and_broadcasts_only_small_batches(
     assert plan.count("BroadcastExchange") == broadcasts
 
 
+def test_a_large_batch_shuffles_only_the_stored_keys_that_it_may_have(
+    spark, plan_of, set_conf, monkeypatch
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(lineage, "MAX_BROADCAST_BYTES", 1000)
+    checkpoint, plans = lineage.checkpoint, []
+
+    def explain_and_checkpoint(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(lineage, "checkpoint", explain_and_checkpoint)
+    rows = [fact_trip() for _ in range(5050)]
+    stored, trips = fact_frame(spark, rows[:5000]), fact_frame(spark, rows[4950:])
+    known = stored_counterparts(trips, stored, *trips.agg(*size_and_days()).first())
+    assert (known.count(), unseen_trips(trips, known).count()) == (50, 50)
+    (plan,) = plans
+    assert re.search(r"Exchange hashpartitioning\(trip_key.*\n.*BroadcastHashJoin.*LeftSemi", plan)
+
+
+def test_columns_that_follow_from_the_times_are_not_shuffled(spark, plan_of):
+    plan = plan_of(count_copies(frame(spark, raw_trips(3))))
+    shuffled = re.search(r"Exchange.*\n(.*partial_.*)", plan)[1]
+    assert not re.search("pickup_date#|pickup_hour|trip_duration_minutes", shuffled)
+
+
 def test_a_dominant_date_is_written_by_several_tasks(spark, warehouse, set_conf):
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     warehouse.fact.append(fact_frame(spark, [fact_trip() for _ in range(10_000)]))
