Skip the insert for a batch that is stored already

Symptom: load_rerun_counts read 26,179,574 rows to load a delivery of 2,500,000 twice; the second load joined every staged row to the fact table only to insert nothing.
Evidence: the collision count and the insert each scanned the staged batch and the stored keys, and the insert's sort-merge join shuffled 171 MB for an empty result.
Fix: the comparison of keys now runs first and also counts the keys that the table lacks; the join and insert run only if a key is new or shared by several trips.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 755 -> 791 s, shuffle 7.54 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.71 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 3675 -> 2744 s, shuffle 45.25 -> 34.30 GB, spill 0.00 -> 0.00 GB, read 22.80 -> 16.26 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 788 -> 728 s, shuffle 7.60 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 2.73 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -1,6 +1,7 @@
 """Decide which incoming rows an insert-only table still lacks. The first write always wins."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,22 @@ from ridemill.schemas import LICENSE, MAX_LICENSE_BYTES, STORED_TRIP_SCHEMA
 # lose some to hash collisions; this way two trips would also have to start at the same instant.
 TRIP_IDENTITY = ["trip_key", "pickup_date", "pickup_datetime", LICENSE]
 
+# Flags for the sides of a comparison on which a key occurs.
+INCOMING, STORED = 1, 2
+
+
+@dataclass(frozen=True)
+class KeyCounts:
+    """How many keys of a batch are `shared` by several trips, and how many are `new`."""
+
+    shared: int
+    new: int
+
+    @property
+    def all_stored(self) -> bool:
+        """Whether each key is stored, and for the same trip. A shared one may hide a new trip."""
+        return not (self.new or self.shared)
+
 
 def distinct_trips(trips: DataFrame) -> DataFrame:
     """One row per cleaned trip. Copies collapse before the shuffle, however many there are."""
@@ -62,14 +79,19 @@ def unseen_trips(trips: DataFrame, counterparts: DataFrame) -> DataFrame:
     return trips.join(counterparts, TRIP_IDENTITY, "left_anti").select(*trips.columns)
 
 
-def count_shared_keys(trips: DataFrame, counterparts: DataFrame | None = None) -> int:
-    """How many keys of `trips` belong to several trips, there or among their counterparts."""
+def count_shared_keys(trips: DataFrame, counterparts: DataFrame | None = None) -> KeyCounts:
+    """How many keys of `trips` belong to several trips, there or among their counterparts.
+
+    The same pass counts the keys that no counterpart has.
+    """
     identity = F.xxhash64(*TRIP_IDENTITY).alias("identity")
-    rows = trips.select("trip_key", identity, F.lit(True).alias("incoming"))
+    rows = trips.select("trip_key", identity, F.lit(INCOMING).alias("side"))
     if counterparts is not None:
-        rows = rows.union(counterparts.select("trip_key", identity, F.lit(False)))
-    shared = F.max("incoming") & (F.min("identity") != F.max("identity"))
-    return rows.groupBy("trip_key").agg(shared.alias("shared")).where("shared").count()
+        rows = rows.union(counterparts.select("trip_key", identity, F.lit(STORED)))
+    sides = F.bit_or("side")
+    shared = (sides != STORED) & (F.min("identity") != F.max("identity"))
+    keys = rows.groupBy("trip_key").agg(shared.alias("shared"), (sides == INCOMING).alias("new"))
+    return KeyCounts(*keys.agg(F.count_if("shared"), F.count_if("new")).first())
 
 
 def known_keys(staged: DataFrame, fact: DataFrame) -> DataFrame:

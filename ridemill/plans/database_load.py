@@ -144,7 +144,7 @@ def load_into_database(
         trips = read_with_schema(database.spark, draft.path, STORED_TRIP_SCHEMA)
         load_time = load_time or datetime.now()
         inserted = copy_into_database(database, trips, load_time, rows_per_batch, confirm)
-        collisions = count_shared_keys(trips)
+        collisions = count_shared_keys(trips).shared
     report = LoadReport(load.batch_id, load.rows_read, load.rows_kept, inserted, collisions)
     log.info("Loaded %s", report)
     return report

@@ -223,14 +223,18 @@ def _staged_once(warehouse: Warehouse, batch: StagedBatch) -> Iterator[DataFrame
 def merge_batch(
     warehouse: Warehouse, batch: StagedBatch, load_time: datetime | None = None
 ) -> LoadReport:
-    """Insert the new trips of a batch that `stage_batch` staged, then clear it from staging."""
+    """Insert the new trips of a batch that `stage_batch` staged, then clear it from staging.
+
+    Keys are compared first, so the full rows of a batch that is stored already are never joined.
+    """
     fact, staging, inserted, collisions = warehouse.fact, warehouse.staging, 0, 0
     if batch.rows_kept:
         with _staged_once(warehouse, batch) as trips, fact.lock():
             known = counterparts_in(fact, trips, batch.rows_kept, batch.pickup_days)
-            insert = partial(fact.insert, unseen_trips(trips, known), load_time)
-            count = partial(count_shared_keys, trips, known)
-            inserted, collisions = run_together(warehouse.spark, [insert, count])
+            keys = count_shared_keys(trips, known)
+            collisions = keys.shared
+            if not keys.all_stored:
+                inserted = fact.insert(unseen_trips(trips, known), load_time)
             staging.remove([batch.batch_id])
     report = LoadReport(batch.batch_id, batch.rows_read, batch.rows_kept, inserted, collisions)
     log.info("Loaded %s", report)

@@ -1,5 +1,7 @@
 """Ways to make jobs fail on purpose, and to see how much they read."""
 
+from collections.abc import Callable
+
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
 
@@ -18,3 +20,16 @@ def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
             yield batch
 
     return rows.mapInArrow(count, rows.schema), read
+
+
+def count_reads_through(monkeypatch, owner: object, method: str) -> Callable[[], int]:
+    """A function that tells how many rows were read so far from all that a method returned."""
+    original, counters = getattr(owner, method), []
+
+    def counted(*arguments) -> DataFrame:
+        rows, read = counting_reads(original(*arguments))
+        counters.append(read)
+        return rows
+
+    monkeypatch.setattr(owner, method, counted)
+    return lambda: sum(read.value for read in counters)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ridemill.errors import ConstraintError, MissingTableError, SourceError
 from ridemill.operators import lineage
 from ridemill.operators.cleaning import clean_trips
+from ridemill.plans import load
 from ridemill.plans.load import backfill, load_batch, load_delivery, merge_batch, stage_batch
 from ridemill.plans.quarantine import load_with_quarantine, quarantine_table
 from ridemill.plans.resumable import ResumableLoad
@@ -19,7 +20,7 @@ from ridemill.schemas import DELIVERY_SCHEMA
 from ridemill.session import run_together
 from ridemill.sources.deliveries import number_rows, preview, read_delivery
 from ridemill.sources.warehouse import Warehouse, scratch_warehouse
-from tests.faults import counting_reads
+from tests.faults import count_reads_through, counting_reads
 from tests.rows import (
     RAW_SCHEMA,
     TEXT_SCHEMA,
@@ -82,6 +83,36 @@ def test_trips_whose_keys_collide_are_all_stored_and_reported(spark, warehouse,
     assert "key collisions 1" in str(reports[-1])
 
 
+def test_a_repeated_load_reads_staged_and_stored_trips_once(spark, warehouse, monkeypatch):
+    delivery = frame(spark, raw_trips(5) * 2)
+    load_batch(warehouse, delivery)
+    monkeypatch.setattr(lineage, "MAX_BROADCAST_BYTES", -1)
+    staged = count_reads_through(monkeypatch, warehouse.staging, "read")
+    stored = count_reads_through(monkeypatch, load, "counterparts_in")
+    assert counters(load_batch(warehouse, delivery)) == (10, 10, 0)
+    assert (staged(), stored()) == (5, 5)
+    assert_staging_is_empty(warehouse)
+
+
+@pytest.mark.usefixtures("either_join")
+def test_one_new_trip_among_resent_odd_rows_is_stored(spark, warehouse):
+    invalid = [raw_trip(hvfhs_license_num=None), dict.fromkeys(RAW_SCHEMA.names)]
+    rows = [raw_trip(tips=None), raw_trip(hvfhs_license_num=""), *invalid] * 2
+    batches = [rows, rows, [], invalid, [*rows, raw_trip(driver_pay=None)]]
+    reports = [load_batch(warehouse, frame(spark, batch)) for batch in batches]
+    assert list(map(counters, reports)) == [(8, 4, 2), (8, 4, 0), (0, 0, 0), (2, 0, 0), (9, 5, 1)]
+    assert stored_keys(warehouse) == keys_of(spark, batches[-1])
+
+
+@pytest.mark.usefixtures("either_join")
+def test_a_resent_batch_reports_only_collisions_of_its_own_keys(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("ridemill.operators.cleaning.trip_key", lambda: F.col("pu_location_id"))
+    colliding, other = raw_trips(2), [raw_trip(PULocationID=11)] * 3
+    batches = [colliding + other, other, colliding]
+    reports = [load_batch(warehouse, frame(spark, batch)) for batch in batches]
+    assert [(r.rows_inserted, r.key_collisions) for r in reports] == [(3, 1), (0, 0), (0, 1)]
+
+
 def test_repeats_are_removed_before_the_lock_is_taken(spark, warehouse, monkeypatch):
     batch, lock = stage_batch(warehouse, frame(spark, raw_trips(3) * 9), "b"), warehouse.fact.lock
     waiting = []
