@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ridemill.operators.bloom import likely_matches
 from ridemill.operators.layout import on_days
 from ridemill.operators.lineage import (
+    checkpoint,
     checkpoint_and_measure,
     fits_broadcast,
     lookup_table,
@@ -49,21 +50,24 @@ def stored_counterparts(
     row_count: int,
     days: Sequence[int],
     license_bytes: int | None = None,
+    reused: bool = False,
 ) -> DataFrame:
     """The identities in `stored` that cleaned trips may have, given the trips' count and days.
 
     A key that cleaning computed can only be stored under its own date, so no other date is read,
     however much history the table holds. Nor do late trips make Spark shuffle the stored keys of
     all their dates: a small batch broadcasts its keys, and a larger one a Bloom filter of them,
-    whose matches are checked exactly and stored for every later use. Trips that have not met the
-    storage constraints need their measured `license_bytes`.
+    whose matches are checked exactly and stored for every later use. A small batch's matches are
+    stored only if they are `reused` by several jobs. Trips that have not met the storage
+    constraints need their measured `license_bytes`.
     """
     known, keys = stored.where(on_days(days)).select(*TRIP_IDENTITY), trips.select("trip_key")
     if license_bytes is None:
         license_bytes = row_count * MAX_LICENSE_BYTES
     if fits_broadcast(known, row_count, license_bytes):
         # A key is stored once, so the matches are no more numerous than the batch.
-        return F.broadcast(known.join(F.broadcast(keys), "trip_key", "left_semi"))
+        matches = known.join(F.broadcast(keys), "trip_key", "left_semi")
+        return F.broadcast(checkpoint(matches) if reused and days else matches)
     if known.count() <= row_count:
         return known
     matches = likely_matches(known, keys, row_count).join(keys.distinct(), "trip_key", "left_semi")

@@ -199,14 +199,14 @@ def stage_batch(
 
 
 def counterparts_in(
-    fact: FactTable, trips: DataFrame, row_count: int, days: list[int]
+    fact: FactTable, trips: DataFrame, row_count: int, days: list[int], reused: bool = False
 ) -> DataFrame:
     """The `stored_counterparts` of trips, for the holder of the table's lock.
 
     If the table has none of their dates, Spark sees that this is empty and plans no join with it.
     """
     held_days = among_partitions(days, fact.recover_partitions())
-    return stored_counterparts(trips, fact.read(), row_count, held_days)
+    return stored_counterparts(trips, fact.read(), row_count, held_days, reused=reused)
 
 
 @contextmanager
@@ -230,7 +230,7 @@ def merge_batch(
     fact, staging, inserted, collisions = warehouse.fact, warehouse.staging, 0, 0
     if batch.rows_kept:
         with _staged_once(warehouse, batch) as trips, fact.lock():
-            known = counterparts_in(fact, trips, batch.rows_kept, batch.pickup_days)
+            known = counterparts_in(fact, trips, batch.rows_kept, batch.pickup_days, reused=True)
             keys = count_shared_keys(trips, known)
             collisions = keys.shared
             if not keys.all_stored:

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     # A few late trips can touch hundreds of dates, and one task would write those files in turn.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A running stream would otherwise leave a checkpoint behind for each of its batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -239,6 +239,23 @@ def test_a_backfill_credits_the_first_source_and_can_be_repeated(warehouse, tmp_
     assert [[run[name].rows_inserted for name in paths] for run in runs] == [[4, 1], [0, 0]]
 
 
+def test_a_backfill_reads_the_stored_trips_once_per_delivery(warehouse, tmp_path, monkeypatch):
+    trips = [raw_trip(PULocationID=zone, tips=None) for zone in range(22)]
+    no_license = raw_trip(hvfhs_license_num=None)
+    deliveries = {
+        "first": trips[:20],
+        "resent": [*trips[19:21], no_license] * 2,
+        "empty": [],
+        "late": trips[20:],
+    }
+    paths = {name: write_file(tmp_path / name, rows) for name, rows in deliveries.items()}
+    stored = count_reads_through(monkeypatch, warehouse.fact, "read")
+    reports = backfill(warehouse, paths).values()
+    assert list(map(counters, reports)) == [(20, 20, 20), (6, 4, 1), (0, 0, 0), (2, 2, 1)]
+    assert stored() == 20 + 21
+    assert stored_keys(warehouse) == keys_of(warehouse.spark, trips)
+
+
 @pytest.mark.parametrize("limit", [-1, 280])
 def test_a_backfill_too_large_to_broadcast_finds_repeats_and_collisions(
     warehouse, tmp_path, set_conf, monkeypatch, limit
