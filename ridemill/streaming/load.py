@@ -1,6 +1,7 @@
 """Load trips continuously as raw files arrive."""
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,13 +18,14 @@ def stream_load(
     warehouse: Warehouse,
     schedule: Schedule,
     on_batch: Callable[[LoadReport], None] = lambda report: None,
+    load_time: datetime | None = None,
 ) -> StreamingQuery:
     """Start loading a stream of raw rows; each batch's counters are logged and go to `on_batch`.
 
     Every batch is an ordinary load. The fact table itself is the memory of which trips were seen,
     so the stream keeps no state, a repeat is caught however late it comes, and a replayed batch
     inserts nothing. A batch that breaks a constraint, or has a file without a required column,
-    stops the stream before anything is stored.
+    stops the stream before anything is stored. `load_time` defaults to the time of each batch.
     """
     warehouse.require_tables()
 
@@ -34,6 +36,6 @@ def stream_load(
         except SourceError:
             warehouse.staging.remove([batch_id])
             raise
-        on_batch(merge_batch(warehouse, staged))
+        on_batch(merge_batch(warehouse, staged, load_time))
 
     return schedule.start(deliveries, load)

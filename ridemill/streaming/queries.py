@@ -6,13 +6,15 @@ in the shared folder, and returns what it stored.
 
 from collections.abc import Callable
 from dataclasses import asdict
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ridemill.operators.grouping import count_trips, summarise
+from ridemill.operators.grouping import count_trips, summarise, tally
+from ridemill.operators.lineage import checkpoint
 from ridemill.plans.load import COUNTER_COLUMNS
 from ridemill.schemas import DELIVERY_SCHEMA, FACT_SCHEMA
 from ridemill.sources import dataset
@@ -63,13 +65,20 @@ def stream_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, schedule = scratch_warehouse(spark), Schedule(scratch_folder(spark))
     inbox = scratch_folder(spark)
 
-    def receive(name: str) -> DataFrame:
+    def receive(name: str) -> datetime:
         land_delivery(dataset.delivery(spark, data_dir, name), inbox)
-        stream_load(watch_folder(spark, inbox), warehouse, schedule).awaitTermination()
-        return warehouse.fact.snapshot()
-
-    at_the_stop = count_trips(receive(FIRST_DELIVERY), "pickup_date").toDF("pickup_date", "before")
-    at_the_end = summarise(receive(SECOND_DELIVERY), ["pickup_date"], ["trips", "total_driver_pay"])
+        arrivals, started = watch_folder(spark, inbox), datetime.now()
+        stream_load(arrivals, warehouse, schedule, load_time=started).awaitTermination()
+        return started
+
+    first_run = F.lit(receive(FIRST_DELIVERY).isoformat()).cast("timestamp_ntz")
+    receive(SECOND_DELIVERY)
+    # Rows keep the time of the run that stored them, so one scan shows the table at both moments.
+    figures = ["trips", "total_driver_pay"]
+    by_run = checkpoint(tally(warehouse.fact.snapshot(), ["pickup_date", "ingested_at"], figures))
+    until_the_stop = by_run.where(F.col("ingested_at") == first_run)
+    at_the_stop = count_trips(until_the_stop, "pickup_date").toDF("pickup_date", "before")
+    at_the_end = summarise(by_run, ["pickup_date"], figures)
     before = F.coalesce("before", F.lit(0))
     return at_the_end.join(at_the_stop, "pickup_date", "left").select(
         "pickup_date",

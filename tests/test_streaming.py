@@ -8,11 +8,14 @@ from ridemill.errors import SourceError
 from ridemill.schemas import DELIVERY_SCHEMA, FACT_SCHEMA
 from ridemill.sources.catalog import Namespace, PublishedTable
 from ridemill.sources.scratch import scratch_name
+from ridemill.sources.warehouse import FactTable
 from ridemill.streaming import live_reports
 from ridemill.streaming.files import Schedule, land_delivery, watch_folder
 from ridemill.streaming.load import stream_load
+from ridemill.streaming.queries import stream_load_restart
 from ridemill.streaming.sums import RunningSums
-from tests.faults import counting_reads, fail
+from tests.data_folders import write_folder
+from tests.faults import count_reads_through, counting_reads, fail
 from tests.rows import (
     PICKUP,
     RAW_SCHEMA,
@@ -59,6 +62,26 @@ def test_a_restart_reads_only_new_files_however_old_they_are(spark, inbox, wareh
     assert warehouse.fact.read().count() == 6
 
 
+def test_one_scan_compares_the_table_before_and_after_a_restart(spark, tmp_path, monkeypatch):
+    days = [PICKUP + timedelta(days=day) for day in range(3)]
+    first = [raw_trip(), raw_trip(days[1], driver_pay=None), raw_trip(hvfhs_license_num=None)] * 2
+    resent = [raw_trip(), raw_trip(driver_pay=0.5), raw_trip(days[2]), raw_trip(days[2])]
+    folder = write_folder(tmp_path, raw_trips=first, raw_trips_resent=resent)
+    stored = count_reads_through(monkeypatch, FactTable, "snapshot")
+    assert sorted(values(stream_load_restart(spark, folder))) == [
+        (days[0].date(), 1, 1, 20.5),
+        (days[1].date(), 1, 0, 0),
+        (days[2].date(), 0, 1, 20),
+    ]
+    assert stored() == 4
+
+
+@pytest.mark.parametrize("filled, before, added", [("raw_trips", 1, 0), ("raw_trips_resent", 0, 1)])
+def test_either_run_of_a_restarted_stream_may_store_nothing(spark, tmp_path, filled, before, added):
+    folder = write_folder(tmp_path, **{filled: [raw_trip()]})
+    assert values(stream_load_restart(spark, folder)) == [(PICKUP.date(), before, added, 20)]
+
+
 def test_a_replayed_batch_inserts_nothing(spark, inbox, warehouse, schedule):
     write_file(inbox / "a.parquet", raw_trips(3))
     with pytest.raises(StreamingQueryException):
