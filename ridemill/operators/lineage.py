@@ -65,6 +65,11 @@ def variable_bytes(rows: DataFrame) -> Column:
     return F.coalesce(F.sum(per_row), F.lit(0))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of `rows`, for which it lists files but opens none."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame, row_count: int, extra_bytes: int = 0) -> bool:
     """Whether `rows` may be sent to every executor, given their count and `variable_bytes`."""
     slots = row_count * (SLOTS_PER_ROW + len(rows.columns))

@@ -11,6 +11,7 @@ from ridemill.operators.layout import on_days
 from ridemill.operators.lineage import (
     checkpoint,
     checkpoint_and_measure,
+    estimated_bytes,
     fits_broadcast,
     lookup_table,
     sized_for_join,
@@ -25,6 +26,9 @@ TRIP_IDENTITY = ["trip_key", "pickup_date", "pickup_datetime", LICENSE]
 # Flags for the sides of a comparison on which a key occurs.
 INCOMING, STORED = 1, 2
 
+# Bytes per row vary with compression, so only so many times the bytes are taken for more rows.
+CLEARLY_LARGER = 4
+
 
 @dataclass(frozen=True)
 class KeyCounts:
@@ -68,7 +72,8 @@ def stored_counterparts(
         # A key is stored once, so the matches are no more numerous than the batch.
         matches = known.join(F.broadcast(keys), "trip_key", "left_semi")
         return F.broadcast(checkpoint(matches) if reused and days else matches)
-    if known.count() <= row_count:
+    batch_bytes = estimated_bytes(trips.select(*TRIP_IDENTITY))
+    if estimated_bytes(known) <= CLEARLY_LARGER * batch_bytes and known.count() <= row_count:
         return known
     matches = likely_matches(known, keys, row_count).join(keys.distinct(), "trip_key", "left_semi")
     matches, (count, text_bytes) = checkpoint_and_measure(

@@ -26,8 +26,8 @@ def count_reads_through(monkeypatch, owner: object, method: str) -> Callable[[],
     """A function that tells how many rows were read so far from all that a method returned."""
     original, counters = getattr(owner, method), []
 
-    def counted(*arguments) -> DataFrame:
-        rows, read = counting_reads(original(*arguments))
+    def counted(*arguments, **options) -> DataFrame:
+        rows, read = counting_reads(original(*arguments, **options))
         counters.append(read)
         return rows
 

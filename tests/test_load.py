@@ -20,7 +20,7 @@ from ridemill.schemas import DELIVERY_SCHEMA
 from ridemill.session import run_together
 from ridemill.sources.deliveries import number_rows, preview, read_delivery
 from ridemill.sources.warehouse import Warehouse, scratch_warehouse
-from tests.faults import count_reads_through, counting_reads
+from tests.faults import count_reads_through, counting_reads, fail
 from tests.rows import (
     RAW_SCHEMA,
     TEXT_SCHEMA,
@@ -256,6 +256,16 @@ def test_a_backfill_reads_the_stored_trips_once_per_delivery(warehouse, tmp_path
     assert stored_keys(warehouse) == keys_of(warehouse.spark, trips)
 
 
+def test_a_far_larger_table_is_not_counted_to_plan_a_merge(spark, warehouse, monkeypatch):
+    trips = [raw_trip(tips=float(tips)) for tips in range(5001)]
+    load_batch(warehouse, frame(spark, trips[:-1]))
+    resent = frame(spark, [*trips[-20:], raw_trip(tips=None), raw_trip(trip_miles=None)] * 2)
+    monkeypatch.setattr(lineage, "MAX_BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(type(resent), "count", fail)
+    assert counters(load_batch(warehouse, resent)) == (44, 42, 2)
+    assert stored_keys(warehouse) == keys_of(spark, [*trips, raw_trip(tips=None)])
+
+
 @pytest.mark.parametrize("limit", [-1, 280])
 def test_a_backfill_too_large_to_broadcast_finds_repeats_and_collisions(
     warehouse, tmp_path, set_conf, monkeypatch, limit
